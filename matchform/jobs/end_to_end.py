@@ -9,6 +9,7 @@ from matchform.jobs import seasons, training
 from matchform.jobs.scoring import Analyst
 from matchform.jobs.tables import feature_table, match_table
 from matchform.models.fitting import side_by_side
+from matchform.operators.form import with_row_ids
 from matchform.operators.season_files import distinct_matches
 from matchform.operators.serving import division_pairings, selectable_teams
 from matchform.schema import MATCH_KEY
@@ -39,7 +40,8 @@ def recommend_from_season_files(
     recommendations = StoredTable(spark, f"{work_folder}/recommendations")
 
     def load() -> None:
-        matches.replace(distinct_matches(seasons.load_season_files(spark, raw_folder, f"{work_folder}/rejects", pattern)))
+        loaded = seasons.load_season_files(spark, raw_folder, f"{work_folder}/rejects", pattern)
+        matches.replace(with_row_ids(distinct_matches(loaded)))
 
     def train(name: str, job: Callable[[SparkSession, str, str], DataFrame]) -> None:
         _stage(training.evaluation_table(spark, models, name), lambda: job(spark, features.folder, models))

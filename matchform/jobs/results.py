@@ -22,13 +22,16 @@ def quarantine_lines(lines: DataFrame, quarantine_folder: str) -> DataFrame:
 
 def _feature_inputs(stored_matches: DataFrame) -> DataFrame:
     competition = (name for name in COMPETITION if name in stored_matches.columns)
-    return updates.standing_matches(stored_matches).select(*competition, *MATCH_KEY, *SCORE)
+    return updates.standing_matches(stored_matches).select("row_id", *competition, *MATCH_KEY, *SCORE)
 
 
 def store_match_features(stored_matches: DataFrame, feature_folder: str) -> DataFrame:
     """Replace the feature table with the form of a match table's rows and read it back."""
-    features = form.match_features(_feature_inputs(stored_matches))
-    return feature_table(stored_matches.sparkSession, feature_folder).replace(features).read()
+    matches = _feature_inputs(stored_matches)
+    if "update_id" in stored_matches.columns:
+        # Matches that only the feed has reported have no row id.
+        matches = materialize(form.with_row_ids(matches))
+    return feature_table(matches.sparkSession, feature_folder).replace(form.match_features(matches)).read()
 
 
 def store_team_form(matches: DataFrame, form_folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchform.jobs.tables import feature_table
 from matchform.operators import season_files
-from matchform.operators.form import match_features
+from matchform.operators.form import match_features, with_row_ids
 from matchform.schema import MATCH_KEY, SCORE
 from matchform.sources import folders
 from matchform.sources.raw_folder import SEASON_FILE_PATTERN, read_season_folder
@@ -54,8 +54,8 @@ def load_season_files(
 
 
 def store_season_features(matches: DataFrame, feature_folder: str) -> DataFrame:
-    """Replace the feature table, as CSV, with the form of these distinct matches, and read it back."""
-    features = match_features(matches.select(*MATCH_KEY, *SCORE))
+    """Replace the feature table, as CSV, with the form of stored distinct matches, and read it back."""
+    features = match_features(matches.select("row_id", *MATCH_KEY, *SCORE))
     return feature_table(matches.sparkSession, feature_folder).replace(features, "csv").read()
 
 
@@ -64,7 +64,7 @@ def build_feature_table(
 ) -> DatasetCounts:
     """The whole dataset job. Rejected files and lines go to the subfolder ``rejects``."""
     loaded = load_season_files(spark, raw_folder, f"{feature_folder}/rejects", pattern, strict)
-    matches = materialize(season_files.distinct_matches(loaded).select(*MATCH_KEY, *SCORE))
+    matches = materialize(with_row_ids(season_files.distinct_matches(loaded).select(*MATCH_KEY, *SCORE)))
     features = store_season_features(matches, feature_folder)
     n_loaded, n_identified = loaded.selectExpr("count(*)", f"count_if({season_files.IDENTIFIES_MATCH})").first()
     counts = DatasetCounts(n_loaded, n_identified - matches.count(), features.count())

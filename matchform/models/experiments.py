@@ -71,7 +71,7 @@ def tune_winner(
 
     Ties go to the shorter length, then the smaller C.
     """
-    history = matches.where(is_training_row(split_date)).select(*MATCH_KEY, *SCORE)
+    history = matches.where(is_training_row(split_date)).select("row_id", *MATCH_KEY, *SCORE)
     rows = materialize(match_features(history, lengths).where(has_known_result()).drop("home_team", "away_team"))
     grid = list(product(sorted(lengths), sorted(cs)))
     recipes = [Recipe("winner", model_features(length), 1 / c, validation_date) for length, c in grid]

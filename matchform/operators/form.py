@@ -47,7 +47,9 @@ def rolling_form(
     """
     longest, end = max(lengths), 0 if include_match else -1
     sides = split_with_overlap(team_matches(matches), ["team"], match_order(), longest, ["is_home"], min_piece_rows)
-    in_order = [F.asc_nulls_last(name) for name in MATCH_KEY]
+    # Among one team's rows this is match order, and it keeps the two team columns out of the shuffle.
+    sides = sides.selectExpr("*", "CASE WHEN is_home = 1 THEN 0 WHEN opponent < team THEN -1 ELSE 1 END AS host_rank")
+    in_order = ("match_date", "host_rank", F.asc_nulls_last("opponent"))
     anywhere = Window.partitionBy("team", PIECE).orderBy(*in_order)
     at_venue = Window.partitionBy("team", PIECE, "is_home").orderBy(*in_order)
 
@@ -61,15 +63,21 @@ def rolling_form(
         overall |= {name: full_sum(value, anywhere, length) for name, value in zip(names, ("points", "gf", "ga"))}
         by_venue[venue_name] = full_sum("points", at_venue, length)
     by_venue["has_history"] = F.row_number().over(at_venue) + end >= longest
-    return drop_overlap(sides.withColumns(overall).withColumns(by_venue))
+    return drop_overlap(sides.withColumns(overall).withColumns(by_venue)).drop("host_rank")
+
+
+def with_row_ids(matches: DataFrame) -> DataFrame:
+    """Give matches a unique ``row_id``. The ids are arbitrary, so store the result before using it twice."""
+    return matches.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def match_features(
     matches: DataFrame, lengths: Sequence[int] = (FORM_LENGTH,), min_piece_rows: int = MIN_PIECE_ROWS
 ) -> DataFrame:
-    """The matches for which both sides' pre-match form is fully known, with its eight sums per length.
+    """The matches for which both sides' pre-match form is fully known, with eight sums per length.
 
-    The two team rows of a match are folded back by one aggregate, which is cheaper than two joins.
+    Only the unique ``row_id`` and the numbers go through the windows. One shuffle on that id then serves
+    both to fold a match's two team rows together and to join its other columns back on.
     """
     sums = {
         feature: F.expr(f"max(if(is_home = {is_home}, {name}, NULL)) AS {feature}")
@@ -79,7 +87,8 @@ def match_features(
     }
     form = rolling_form(matches, lengths, min_piece_rows=min_piece_rows)
     known = form.dropna(subset=form_columns(max(lengths)))
-    return known.groupBy(*matches.columns).agg(*sums.values()).dropna(subset=list(sums))
+    paired = known.repartition("row_id").groupBy("row_id").agg(*sums.values()).dropna()
+    return matches.join(paired.hint("merge"), "row_id").drop("row_id")
 
 
 def attach_form(matches: DataFrame, form: DataFrame) -> DataFrame:
@@ -87,7 +96,8 @@ def attach_form(matches: DataFrame, form: DataFrame) -> DataFrame:
     attached = matches
     for side, is_home in SIDES.items():
         side_form = form.where(F.col("is_home") == is_home).select("row_id", "has_history", *FORM)
-        attached = attached.join(side_form.toDF("row_id", f"{side}_history", *side_features(side)), "row_id", "left")
+        side_form = side_form.toDF("row_id", f"{side}_history", *side_features(side))
+        attached = attached.join(side_form.hint("merge"), "row_id", "left")
     status = (
         F.when(~has_two_teams(), "missing_team")
         .when(F.expr("NOT (home_history AND away_history)"), "short_history")

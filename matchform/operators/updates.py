@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchform.functions.dates import utc_day
 from matchform.functions.matches import has_plausible_goals, has_two_teams, is_played
-from matchform.operators.form import match_features
+from matchform.operators.form import match_features, with_row_ids
 from matchform.operators.keyed import join_on, latest_per
 from matchform.schema import AWAY_FEATURES, COMPETITION, HOME_FEATURES, MATCH_KEY, SCORE, TEAMS
 from matchform.sources.scratch import materialize
@@ -111,7 +111,8 @@ def feature_changes(features: DataFrame, matches: DataFrame, changed: DataFrame)
     only their own two teams. Nothing else is recomputed. Removed rows keep their old values.
     """
     reach = _first_days(changed)
-    history = materialize(_involving(matches, _first_days(_involving(matches, reach)), whole_history=True))
+    needed = _involving(matches, _first_days(_involving(matches, reach)), whole_history=True)
+    history = materialize(with_row_ids(needed))
     details = [name for name in features.columns if name not in MATCH_KEY]
     compared = F.struct(*SCORE, *HOME_FEATURES, *AWAY_FEATURES)
     old, new = (

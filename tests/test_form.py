@@ -1,5 +1,6 @@
 """Form, on a history small enough to work out by hand."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -56,11 +57,12 @@ def test_served_form_leaves_out_the_latest_matches(spark, derby):
     assert form.current_form(derby).where("team = 'Ash'").first().points_last_5 == 5
 
 
-def test_features_take_one_scan_two_shuffles_and_no_python(derby):
+def test_features_shuffle_by_team_once_and_use_no_python(derby):
     plan = final_plan(form.match_features(derby))
 
-    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
-    assert not any(word in plan for word in ("Python", "Arrow", "Join"))
+    assert re.findall(r"Exchange \w+\((\w+)", plan) == ["row_id", "row_id", "team"]
+    assert plan.count("Window [") == 2
+    assert not any(word in plan for word in ("Python", "Arrow", "Broadcast"))
 
 
 def test_cleaning_reads_only_what_it_needs(spark, made_up_dir, settings):
