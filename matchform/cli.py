@@ -23,6 +23,7 @@ from matchform.streaming.team_form import follow_team_form
 
 Options = argparse.Namespace
 
+_MARKETS = {market.label: market for market in (training.BOTH_SCORE, training.OVER_LINE)}
 _ARGUMENTS = {
     "raw": {"help": "folder of season CSV files"},
     "lines": {"help": "Parquet folder of landed result lines"},
@@ -32,6 +33,8 @@ _ARGUMENTS = {
     "matches": {"help": "folder of the stored match table"},
     "features": {"help": "folder of the stored feature table"},
     "models": {"help": "folder of the saved models"},
+    "predictions": {"help": "folder of the stored predictions"},
+    "market": {"choices": list(_MARKETS)},
     "work": {"help": "folder for the job's tables and its progress"},
     "home": {"help": "name of the host"},
     "away": {"help": "name of the visitor"},
@@ -39,7 +42,11 @@ _ARGUMENTS = {
     "data": {"help": "folder of the input tables"},
     "--pattern": {"default": SEASON_FILE_PATTERN, "help": "names of the season files (default: %(default)s)"},
     "--strict": {"action": "store_true", "help": "fail on a missing column or an unreadable date"},
-    "--split-date": {"type": date.fromisoformat, "default": schema.SPLIT_DATE, "help": "first held-out day (default: %(default)s)"},
+    "--split-date": {
+        "type": date.fromisoformat,
+        "default": schema.SPLIT_DATE,
+        "help": "first held-out day (default: %(default)s)",
+    },
     "--every": {"help": "keep running, with a batch this often, such as '1 minute' (default: stop when caught up)"},
     "--files-per-batch": {"type": int, "help": "most input files in one batch"},
     "--output": {"help": "new folder to write the result to as Parquet (default: print its first rows)"},
@@ -91,6 +98,30 @@ def _train_goals(spark: SparkSession, options: Options) -> DataFrame:
     return training.train_goals(spark, options.features, options.models, options.split_date)
 
 
+@_command("train-market", "market", "features", "models", "--split-date")
+def _train_market(spark: SparkSession, options: Options) -> DataFrame:
+    """Fit, save and evaluate a model of both teams scoring or of the goal line."""
+    return training.train_market(spark, options.features, options.models, _MARKETS[options.market], options.split_date)
+
+
+@_command("train-challenger", "features", "models", "--split-date")
+def _train_challenger(spark: SparkSession, options: Options) -> DataFrame:
+    """Fit, save and evaluate the non-linear winner model."""
+    return training.train_challenger(spark, options.features, options.models, options.split_date)
+
+
+@_command("train-per-league", "features", "models", "--split-date")
+def _train_per_league(spark: SparkSession, options: Options) -> DataFrame:
+    """Fit, save and evaluate a winner model for every league."""
+    return training.train_winner_per_league(spark, options.features, options.models, options.split_date)
+
+
+@_command("train-per-division", "features", "models", "--split-date")
+def _train_per_division(spark: SparkSession, options: Options) -> DataFrame:
+    """Fit, save and evaluate goals models for every division."""
+    return training.train_goals_per_division(spark, options.features, options.models, options.split_date)
+
+
 @_command("analyse", "features", "models", "home", "away")
 def _analyse(spark: SparkSession, options: Options) -> DataFrame:
     """Report on one fixture."""
@@ -104,6 +135,13 @@ def _analyse_requests(spark: SparkSession, options: Options) -> DataFrame:
     return scoring.analyse_requests(spark.read.parquet(options.requests), options.features, options.models)
 
 
+@_command("score-upcoming", "lines", "matches", "features", "models", "predictions")
+def _score_upcoming(spark: SparkSession, options: Options) -> DataFrame:
+    """Predict the fixtures that the result lines list without a score."""
+    lines = spark.read.parquet(options.lines)
+    return scoring.score_upcoming(lines, options.matches, options.features, options.models, options.predictions)
+
+
 @_command("run-all", "raw", "work", "--pattern")
 def _run_all(spark: SparkSession, options: Options) -> DataFrame:
     """Go from season files to recommendations, resuming after a stop."""
@@ -113,8 +151,8 @@ def _run_all(spark: SparkSession, options: Options) -> DataFrame:
 @_command("follow-season-files", "raw", *_STREAM_OPTIONS, "--pattern")
 def _follow_season_files(spark: SparkSession, options: Options) -> DataFrame:
     """Keep a match table current as season files arrive."""
-    job = follow_season_folder(spark, options.raw, options.work, options.files_per_batch, options.every, options.pattern)
-    return job.result()
+    pace = options.files_per_batch, options.every
+    return follow_season_folder(spark, options.raw, options.work, *pace, options.pattern).result()
 
 
 @_command("follow-results", "updates", *_STREAM_OPTIONS)

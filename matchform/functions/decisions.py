@@ -88,6 +88,8 @@ def report_labels() -> dict[str, Column]:
     return {
         "verdict": F.concat("predicted_result", F.lit(" ("), "confidence", F.lit(")")),
         "scoreline": F.concat(fixed(F.col("exp_home"), 1), F.lit(" - "), fixed(F.col("exp_away"), 1)),
+        "home_goals_text": fixed(F.col("exp_home"), 2),
+        "away_goals_text": fixed(F.col("exp_away"), 2),
         "total_text": fixed(expected_total(), 2),
         "goals_call": F.when(over, f"OVER {GOAL_LINE}").when(~over, f"UNDER {GOAL_LINE}"),
         "home_pct": percent("p_home"),

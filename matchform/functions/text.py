@@ -40,4 +40,4 @@ def parse_goals(text: Column) -> Column:
 
 def fold_name(name: Column) -> Column:
     """A name in lower case, with runs of spaces, tabs and no-break spaces made one space, and trimmed."""
-    return F.trim(F.regexp_replace(F.lower(name), r"[ \t ]+", " "))
+    return F.trim(F.regexp_replace(F.lower(name), r"[ \t\xA0]+", " "))

@@ -54,7 +54,9 @@ def recommend_from_season_files(
     _stage(matches, load)
     _stage(features, lambda: seasons.store_season_features(matches.read(), features.folder))
     side_by_side(
-        spark, lambda: train(training.WINNER, training.train_winner), lambda: train(training.GOALS, training.train_goals)
+        spark,
+        lambda: train(training.WINNER, training.train_winner),
+        lambda: train(training.GOALS, training.train_goals),
     )
     _stage(recommendations, score)
     return recommendations.read()

@@ -34,7 +34,8 @@ def rejects_table(spark: SparkSession, folder: str) -> StoredTable:
 def empty_file_rejects(spark: SparkSession, raw_folder: str, pattern: str = SEASON_FILE_PATTERN) -> DataFrame:
     """Reject rows for zero-byte season files, which no scan returns."""
     lacking = ",".join(season_files.REQUIRED_HEADERS)
-    rows = ((name, 1, "missing_columns", lacking) for name in folders.empty_file_names(spark, f"{raw_folder}/{pattern}"))
+    names = folders.empty_file_names(spark, f"{raw_folder}/{pattern}")
+    rows = ((name, 1, "missing_columns", lacking) for name in names)
     return small_table(spark, rows, "file_name string, line_no int, reason string, detail string")
 
 

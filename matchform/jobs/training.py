@@ -37,7 +37,9 @@ class Market(NamedTuple):
     implied_chance: Callable[[], Column]
 
 
-BOTH_SCORE = Market("btts", "p_btts", both_scored, lambda: poisson.chance_both_score(F.col("exp_home"), F.col("exp_away")))
+BOTH_SCORE = Market(
+    "btts", "p_btts", both_scored, lambda: poisson.chance_both_score(F.col("exp_home"), F.col("exp_away"))
+)
 OVER_LINE = Market("over_2_5", "p_over", went_over, lambda: poisson.chance_over(GOAL_LINE, F.col("exp_total")))
 
 
@@ -79,7 +81,9 @@ def train_goals(
     return _report(evaluation.goals_evaluation(features, goals, split_date), model_folder, GOALS)
 
 
-def train_for_scoring(spark: SparkSession, feature_folder: str, model_folder: str, split_date: date = SPLIT_DATE) -> None:
+def train_for_scoring(
+    spark: SparkSession, feature_folder: str, model_folder: str, split_date: date = SPLIT_DATE
+) -> None:
     """Fit and save the winner and goals models together, without evaluating them."""
     training = fitting.training_set(feature_table(spark, feature_folder).read(), split_date)
     for name, model in zip((WINNER, GOALS), fitting.fit_winner_and_goals(training)):
@@ -93,7 +97,9 @@ def train_market(
     features = feature_table(spark, feature_folder).read()
     training = fitting.training_set(features, split_date)
     happened = market.happened()
-    model, goals = fitting.side_by_side(spark, lambda: fitting.fit_event(training, happened), lambda: fitting.fit_goals(training))
+    model, goals = fitting.side_by_side(
+        spark, lambda: fitting.fit_event(training, happened), lambda: fitting.fit_goals(training)
+    )
     model = _saved(spark, model, model_folder, market.label)
     scored = with_probabilities(features, model.margins(), {"yes": market.probability})
     figures = evaluation.event_evaluation(scored, happened, F.col(market.probability) > 0.5, split_date)
@@ -106,11 +112,15 @@ def train_market(
     )
 
 
-def train_challenger(spark: SparkSession, feature_folder: str, model_folder: str, split_date: date = SPLIT_DATE) -> DataFrame:
-    """Fit and save the non-linear challenger, report its log loss beside the winner model's, and score the test matches."""
+def train_challenger(
+    spark: SparkSession, feature_folder: str, model_folder: str, split_date: date = SPLIT_DATE
+) -> DataFrame:
+    """Fit and save the non-linear challenger, compare it with the winner model and score the test matches."""
     features = feature_table(spark, feature_folder).read()
     training = fitting.training_set(features, split_date)
-    pipeline, winner = fitting.side_by_side(spark, lambda: challenger.fit_challenger(training), lambda: fitting.fit_winner(training))
+    pipeline, winner = fitting.side_by_side(
+        spark, lambda: challenger.fit_challenger(training), lambda: fitting.fit_winner(training)
+    )
     challenger.save_challenger(spark, pipeline, f"{model_folder}/{CHALLENGER}")
     pipeline = challenger.load_challenger(spark, f"{model_folder}/{CHALLENGER}")
     scored = challenger.with_challenger_probabilities(features.where(~is_training_row(split_date)), pipeline)

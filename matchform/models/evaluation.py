@@ -12,7 +12,8 @@ from matchform.functions.matches import has_known_result, is_training_row, total
 from matchform.models.linear import LinearModel, joined_margins, with_expected_goals, with_probabilities
 from matchform.models.scoring import predict_goals, predict_results
 from matchform.operators.keyed import join_on
-from matchform.schema import GOALS_OF, OUTCOMES, PROBABILITY_OF, SPLIT_DATE
+from matchform.operators.serving import with_form_as_served
+from matchform.schema import GOALS_OF, OUTCOMES, PROBABILITY_OF, SPLIT_DATE, side_features
 from matchform.sources.tables import small_table
 
 # How the classification report names the results.
@@ -82,15 +83,15 @@ def goals_evaluation(features: DataFrame, goals: LinearModel, split_date: date =
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """Counts by actual result (rows) and predicted result (columns), zeros included."""
-    rows = (
-        F.struct(
-            F.lit(actual).alias("actual"),
-            *(F.expr(f"count_if(ftr = '{actual}' AND predicted_result = '{code}') AS pred_{code.lower()}") for code in OUTCOMES),
-            F.expr(f"count_if(ftr = '{actual}') AS support"),
+
+    def row(actual: str) -> Column:
+        occurs = F.col("ftr") == actual
+        cells = (
+            F.count_if(occurs & (F.col("predicted_result") == code)).alias(f"pred_{code.lower()}") for code in OUTCOMES
         )
-        for actual in OUTCOMES
-    )
-    return scored.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+        return F.struct(F.lit(actual).alias("actual"), *cells, F.count_if(occurs).alias("support"))
+
+    return scored.agg(F.array(*map(row, OUTCOMES)).alias("rows")).select(F.inline("rows"))
 
 
 def classification_report(scored: DataFrame) -> DataFrame:
@@ -98,14 +99,17 @@ def classification_report(scored: DataFrame) -> DataFrame:
     counts = np.array([row[1:-1] for row in sorted(confusion_matrix(scored).collect())])
     right, support, predicted = counts.diagonal(), counts.sum(1), counts.sum(0)
     total = int(support.sum())
-    scores = np.column_stack([right, right, 2 * right]) / np.column_stack([predicted, support, predicted + support]).clip(1)
+    precision, recall = right / predicted.clip(1), right / support.clip(1)
+    f1 = 2 * right / (predicted + support).clip(1)
+    scores = np.column_stack([precision, recall, f1])
     rows = [
         *((RESULT_LABELS[code], *score, n) for code, score, n in zip(OUTCOMES, scores, support)),
         ("accuracy", None, None, right.sum() / max(total, 1), total),
         ("macro avg", *scores.mean(0), total),
         ("weighted avg", *(support @ scores / max(total, 1)), total),
     ]
-    return small_table(scored.sparkSession, rows, "label string, precision double, recall double, f1 double, support bigint")
+    schema = "label string, precision double, recall double, f1 double, support bigint"
+    return small_table(scored.sparkSession, rows, schema)
 
 
 def accuracy_gain_interval(scored: DataFrame, majority: str, resamples: int = 20_000, seed: int = 0) -> DataFrame:
@@ -115,7 +119,8 @@ def accuracy_gain_interval(scored: DataFrame, majority: str, resamples: int = 20
     counts from a multinomial distribution. The matches are read once, however many resamples are drawn.
     """
     edge = f"int(predicted_result = ftr) - int(ftr = '{majority}')"
-    counts = np.array(scored.where(has_known_result()).selectExpr(*(f"count_if({edge} = {d})" for d in (-1, 0, 1))).first())
+    tallies = (f"count_if({edge} = {value})" for value in (-1, 0, 1))
+    counts = np.array(scored.where(has_known_result()).selectExpr(*tallies).first())
     n_test = int(counts.sum())
     figures = (None,) * 4
     if n_test:
@@ -143,6 +148,33 @@ def recommendation_backtest(recommended: DataFrame) -> DataFrame:
     )
 
 
+def served_form_backtest(
+    features: DataFrame, winner: LinearModel, goals: LinearModel, split_date: date = SPLIT_DATE
+) -> DataFrame:
+    """Both models' test figures with ``true`` pre-match form and with the lagging form that is ``served``.
+
+    Both rows cover the same matches: the labelled ones that the scoring job could have answered.
+    """
+    answerable = with_form_as_served(features).dropna(subset=["home_served", "away_served"])
+    tested = answerable.where(has_known_result() & ~is_training_row(split_date))
+    inputs = {
+        name: F.expr(f"if(form = 'true', {name}, {side}_served.{name})")
+        for side in GOALS_OF
+        for name in side_features(side)
+    }
+    both_ways = tested.withColumn("form", F.explode(F.lit(["true", "served"]))).withColumns(inputs)
+    return (
+        predict_goals(predict_results(both_ways, winner), goals)
+        .groupBy("form")
+        .agg(
+            F.count("*").alias("n"),
+            metrics.accuracy(F.col("ftr"), F.col("predicted_result")).alias("accuracy"),
+            metrics.log_loss(F.col("ftr")).alias("log_loss"),
+            metrics.mean_absolute_error(total_goals(), F.col("exp_total")).alias("mae"),
+        )
+    )
+
+
 def challenger_evaluation(challenged: DataFrame, winner: LinearModel) -> DataFrame:
     """The log loss of rows' own probabilities beside that of the winner model on the same rows."""
     of_winner = probability_columns("winner")
@@ -166,7 +198,8 @@ def winner_evaluation_by(
     complete = models.where(F.size("model.weights") == len(OUTCOMES))
     tested = join_on(labelled.where(~is_training_row(split_date)), complete, [key], "inner")
     of_shared = probability_columns("shared")
-    scored = with_probabilities(with_probabilities(tested, joined_margins("model", OUTCOMES)), shared.margins(), of_shared)
+    scored = with_probabilities(tested, joined_margins("model", OUTCOMES))
+    scored = with_probabilities(scored, shared.margins(), of_shared)
     measured = scored.groupBy(key).agg(
         F.count("*").alias("n_test"),
         metrics.log_loss(F.col("ftr")).alias("log_loss"),

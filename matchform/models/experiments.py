@@ -138,7 +138,8 @@ def _testable_seasons(features: DataFrame) -> list[tuple[int, date, int, str]]:
     for summary in sorted(summaries.collect()):
         if all(earlier[name] for name in (*OUTCOMES, *GOALS_OF)) and any(summary[code] for code in OUTCOMES):
             cutoff = date(summary["year"], SEASON_START_MONTH, 1)
-            seasons.append((cutoff.year, cutoff, sum(earlier[code] for code in OUTCOMES), max(OUTCOMES, key=earlier.get)))
+            n_train = sum(earlier[code] for code in OUTCOMES)
+            seasons.append((cutoff.year, cutoff, n_train, max(OUTCOMES, key=earlier.get)))
         earlier.update(summary.asDict())
     return seasons
 

@@ -22,9 +22,9 @@ from matchform.functions.matches import has_known_result, is_training_row
 from matchform.models.linear import LinearModel, Scaling
 from matchform.schema import FEATURES, GOALS_OF, OUTCOMES, SPLIT_DATE
 
-SOLVER_LIMITS = {"maxIter": 1_000, "tol": 1e-12}
-# Steps of the Poisson fit shrink quadratically, so the error left after one this small is negligible.
-_LAST_STEP = 1e-5
+# With these settings both solvers end within about 1e-7 of the exact weights.
+_LOGISTIC = {"standardization": False, "maxIter": 1_000, "tol": 1e-12}
+_POISSON = {"family": "poisson", "link": "log", "maxIter": 100, "tol": 1e-7}
 _LEAST_VARIANCE = 1e-9
 
 
@@ -130,7 +130,7 @@ def fit_winner(training: TrainingSet, c: float = 1.0) -> LinearModel:
         levels = np.log(list(training.results.values()))
         return training.constant(dict(zip(training.results, (levels - levels.mean()).tolist())))
     penalty = 1 / (c * sum(training.results.values()))
-    estimator = LogisticRegression(family="multinomial", regParam=penalty, standardization=False, **SOLVER_LIMITS)
+    estimator = LogisticRegression(family="multinomial", regParam=penalty, **_LOGISTIC)
     fitted = estimator.fit(rows.select(training.vector(), "label"))
     intercepts = fitted.interceptVector.toArray()
     solutions = map(training.weights, fitted.coefficientMatrix.toArray(), intercepts - intercepts.mean())
@@ -144,7 +144,7 @@ def fit_event(training: TrainingSet, happened: Column, c: float = 1.0) -> Linear
     if len(counts) == 1 or training.axes.size == 0:
         return training.constant({label: math.log(n) for label, n in counts.items()})
     penalty = 1 / (c * training.size)
-    estimator = LogisticRegression(family="binomial", regParam=penalty, standardization=False, **SOLVER_LIMITS)
+    estimator = LogisticRegression(family="binomial", regParam=penalty, **_LOGISTIC)
     fitted = estimator.fit(training.rows.select(training.vector(), happened.cast("double").alias("label")))
     weights = training.weights(fitted.coefficients.toArray(), fitted.intercept)
     return LinearModel(training.scaling, {"no": [0.0] * len(weights), "yes": weights})
@@ -164,9 +164,7 @@ def fit_goals(training: TrainingSet, alpha: float = 1.0) -> LinearModel:
         return training.constant({side: math.log(mean) for side, mean in mean_goals.items()})
 
     def fit(side: str) -> list[float]:
-        estimator = GeneralizedLinearRegression(
-            family="poisson", labelCol=GOALS_OF[side], regParam=alpha / mean_goals[side], maxIter=100, tol=_LAST_STEP
-        )
+        estimator = GeneralizedLinearRegression(labelCol=GOALS_OF[side], regParam=alpha / mean_goals[side], **_POISSON)
         fitted = estimator.fit(rows)
         return training.weights(fitted.coefficients.toArray(), fitted.intercept)
 

@@ -92,9 +92,8 @@ def with_probabilities(rows: DataFrame, margins: Margins, columns: Mapping[str,
         return f"1 / ({' + '.join(f'exp({other} - {named[label]})' for other in named.values())})"
 
     with_margins = rows.selectExpr("*", *(f"{margins[label]} AS {name}" for label, name in named.items()))
-    return with_margins.selectExpr(
-        f"* EXCEPT ({', '.join(named.values())})", *(f"{probability(label)} AS {name}" for label, name in columns.items())
-    )
+    chances = (f"{probability(label)} AS {name}" for label, name in columns.items())
+    return with_margins.selectExpr(f"* EXCEPT ({', '.join(named.values())})", *chances)
 
 
 def with_expected_goals(rows: DataFrame, margins: Margins) -> DataFrame:

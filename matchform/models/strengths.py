@@ -25,7 +25,8 @@ _MAX_STEPS = 2_000
 
 _TABLE = ("division", "season")
 _LOG_STRENGTHS = (
-    "division string, season string, team string, n_matches bigint, attack double, leak double, base double, home double"
+    "division string, season string, team string, n_matches bigint, "
+    "attack double, leak double, base double, home double"
 )
 
 
@@ -144,7 +145,8 @@ def _solve_by_joins(pairings: DataFrame) -> DataFrame:
         for scorer, keeper, hosts, goals in ((*TEAMS, 1, "fthg"), (*TEAMS[::-1], 0, "ftag"))
         for own, role, other, other_role in ((scorer, "attack", keeper, "leak"), (keeper, "leak", scorer, "attack"))
     )
-    links = pairings.selectExpr(*_TABLE, "n", f"stack(4, {', '.join(views)}) AS (team, role, node, partner, hosts, goals)")
+    stacked = f"stack(4, {', '.join(views)}) AS (team, role, node, partner, hosts, goals)"
+    links = pairings.selectExpr(*_TABLE, "n", stacked)
     components = connected_components(links.where("role = 'attack'").select("node", "partner"))
     links = materialize(join_on(links, components, ["node"]))
 

@@ -74,11 +74,10 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def upcoming_fixtures(lines: DataFrame) -> DataFrame:
+def upcoming_fixtures(lines: DataFrame, matches: DataFrame) -> DataFrame:
     """The distinct fixtures listed without a score, unless either team has played on or after their day."""
     last_played = (
-        valid_lines(lines)
-        .select(F.explode(F.array(*TEAMS)).alias("team"), "match_date")
+        matches.select(F.explode(F.array(*TEAMS)).alias("team"), "match_date")
         .groupBy("team")
         .agg(F.max("match_date").alias("last_played"))
     )

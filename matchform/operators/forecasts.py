@@ -148,7 +148,8 @@ def threshold_sweep(settled: DataFrame, lowest_pct: int = 33) -> DataFrame:
             f"{total('hits', 'threshold_pct')} AS n_hit",
             f"{total('n', '0')} AS n_settled",
         )
-        .selectExpr("* EXCEPT (n_settled)", "n_picked / n_settled AS coverage", "try_divide(n_hit, n_picked) AS accuracy")
+        .selectExpr("*", "n_picked / n_settled AS coverage", "try_divide(n_hit, n_picked) AS accuracy")
+        .drop("n_settled")
     )
 
 

@@ -115,8 +115,7 @@ def recent_matches(sides: DataFrame) -> DataFrame:
     """
     newest_first = Window.partitionBy("team", "is_home").orderBy(*map(F.desc_nulls_first, MATCH_KEY))
     kept = sides.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= FORM_LENGTH)
-    details = [name for name in sides.columns if name not in ("team", *MATCH_KEY)]
-    entry = F.struct(match_order().alias("place"), *details)
+    entry = F.struct(match_order().alias("place"), "is_home", "points", "gf", "ga")
     return kept.groupBy("team").agg(F.sort_array(F.collect_list(entry), asc=False).alias("recent"))
 
 
@@ -137,18 +136,18 @@ def with_current_sums(teams: DataFrame) -> DataFrame:
 
 def current_form(matches: DataFrame) -> DataFrame:
     """Each team's form after its latest match: the sums that its next match would get."""
-    sides = team_matches(matches).select("team", *MATCH_KEY, "is_home", "points", "gf", "ga")
+    sides = team_matches(matches)
     counts = sides.groupBy("team").agg(F.count("*").alias("n_matches"))
     return with_current_sums(recent_matches(sides)).join(counts, "team").select(*CURRENT_FORM)
 
 
-def form_as_of(fixtures: DataFrame, matches: DataFrame, min_piece_rows: int = MIN_PIECE_ROWS) -> DataFrame:
+def form_as_of(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
     """Give fixtures the eight sums as they truly stood when their ``as_of`` day began.
 
     Both inputs are reduced to one row per team and day before they are merged into a timeline, so the
     calendar bounds a team's window however often it plays or is asked for.
     """
-    after_match = rolling_form(matches.select(*MATCH_KEY, "fthg", "ftag", "ftr"), (FORM_LENGTH,), True, min_piece_rows)
+    after_match = rolling_form(matches, include_match=True)
     # Each state is a struct, so that a null sum replaces an older known one as it is carried forward.
     states = {"overall": F.max_by(F.struct(*FORM[:3]), match_order())}
     for side, is_home in SIDES.items():

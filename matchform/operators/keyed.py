@@ -29,11 +29,18 @@ def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def newer_than_stored(changes: DataFrame, stored: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    """The changes whose key is not stored yet, or is stored with a smaller `order`.
+def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in `wanted`. The first key column, such as a date, must not be null.
 
-    The stored table is first cut down to the changed keys, so a small batch never shuffles it.
+    Its range is pushed into the scan, and a small batch of keys is broadcast, so looking up a batch neither
+    reads all of a table that is sorted by that column nor shuffles it.
     """
-    touched = join_on(stored, changes.select(*keys), keys, "semi").select(*keys, order.alias("_stored_order"))
+    first, last = wanted.agg(F.min(keys[0]), F.max(keys[0])).first()
+    return join_on(stored.where(F.col(keys[0]).between(first, last)), wanted.select(*keys).distinct(), keys, "semi")
+
+
+def newer_than_stored(changes: DataFrame, stored: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """The changes whose key is not stored yet, or is stored with a smaller `order`."""
+    touched = matching(stored, changes, keys).select(*keys, order.alias("_stored_order"))
     is_newer = F.col("_stored_order").isNull() | (order > F.col("_stored_order"))
     return join_on(changes, touched, keys).where(is_newer).drop("_stored_order")

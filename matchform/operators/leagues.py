@@ -14,7 +14,7 @@ from matchform.functions.matches import (
 )
 from matchform.operators.form import team_matches
 from matchform.operators.keyed import join_on
-from matchform.operators.pieces import MIN_PIECE_ROWS, with_ranks
+from matchform.operators.pieces import with_ranks
 from matchform.schema import TEAMS
 from matchform.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ from matchform.sources.scratch import materialize
 _SKETCH_BITS = 14
 
 
-def division_standings(matches: DataFrame, min_piece_rows: int = MIN_PIECE_ROWS) -> DataFrame:
+def division_standings(matches: DataFrame) -> DataFrame:
     """The points table of every division and season; teams level on points and goals share a place."""
     table = ("division", "season")
     results = {"won": WIN_POINTS, "drawn": DRAW_POINTS, "lost": LOSS_POINTS}
@@ -39,7 +39,7 @@ def division_standings(matches: DataFrame, min_piece_rows: int = MIN_PIECE_ROWS)
         )
     )
     best_first = F.expr("struct(division, season, -points, goals_against - goals_for, -goals_for)")
-    ranked = with_ranks(records, best_first, {"place": table}, min_piece_rows)
+    ranked = with_ranks(records, best_first, {"place": table})
     return ranked.select(
         *table, "team", F.col("place").cast("int"), "played", *results, "goals_for", "goals_against", "points"
     )

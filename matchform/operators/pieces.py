@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from matchform.operators.keyed import join_on
+from matchform.sources.scratch import materialize
 
 PIECE = "_piece"
 _BORROWED = "_borrowed"
@@ -25,27 +26,41 @@ _SAMPLES_PER_PIECE = 20
 
 
 def _piece_number(rows: DataFrame, keys: Sequence[str], order: Column, min_piece_rows: int) -> Column | None:
-    """A number that rises along `order` within large groups, or None if no group is large."""
+    """A number that rises along `order` within large groups, or None if no group is large.
+
+    Pieces grow with the table, so the sample and the list of cuts stay bounded by `MAX_PIECES`.
+    """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece_rows = max(min_piece_rows, rows.count() // min(_PIECES_PER_TASK * tasks, MAX_PIECES))
     stride = min(_SAMPLES_PER_PIECE, piece_rows)
     position = F.struct(*keys, order.alias("place"))
 
     sample = rows.select(position.alias("at")).sample(stride / piece_rows, seed=0)
-    by_group = sample.groupBy(*(f"at.{key}" for key in keys)).agg(F.expr("sort_array(collect_list(at)) AS ats"))
-    cut_rows = by_group.selectExpr("posexplode(ats) AS (n, at)").where(f"(n + 1) % {stride} = 0")
-    n_cuts, cuts_json = cut_rows.selectExpr("count(*)", "to_json(sort_array(collect_list(at)))").first()
+    n_cuts, cuts_json = (
+        sample.groupBy(*(f"at.{key}" for key in keys))
+        .agg(F.expr("sort_array(collect_list(at)) AS in_order"))
+        .selectExpr("posexplode(in_order) AS (n, at)")
+        .where(f"(n + 1) % {stride} = 0")
+        .selectExpr("count(*)", "to_json(sort_array(collect_list(at)))")
+        .first()
+    )
     if n_cuts == 0:
         return None
+    return _cuts_passed(position, F.from_json(F.lit(cuts_json), ArrayType(sample.schema["at"].dataType)), n_cuts)
+
 
-    # Binary search for the number of cuts at or before the row. There are about MAX_PIECES cuts at most.
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(sample.schema["at"].dataType))
+def _cuts_passed(position: Column, cuts: Column, n_cuts: int) -> Column:
+    """How many of the sorted cuts lie at or before a position, by binary search."""
     steps = F.lit([1 << bit for bit in reversed(range(n_cuts.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: passed + F.when(F.try_element_at(cuts, passed + step) <= position, step).otherwise(0),
-    )
+
+    def search(at: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return passed + F.when(F.try_element_at(cuts, passed + step) <= at, step).otherwise(0)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # Passing the position through a one-element array has it built once per row and not once per step.
+    return F.transform(F.array(position), search)[0]
 
 
 def split_with_overlap(
@@ -99,11 +114,14 @@ def with_ranks(
     """
     piece = _piece_number(rows, (), order, min_piece_rows)
     pieced = rows.withColumn(PIECE, F.lit(0) if piece is None else piece)
+    all_keys = dict.fromkeys(key for keys in groupings.values() for key in keys)
+    sizes = materialize(pieced.groupBy(*all_keys, PIECE).count())
     ranked = pieced
     for name, keys in groupings.items():
         ranked = ranked.withColumn(name, F.rank().over(Window.partitionBy(PIECE, *keys).orderBy(order)))
     for name, keys in groupings.items():
-        ranked = _add_earlier_rows(ranked, pieced.groupBy(*keys, PIECE).count(), keys, name)
+        group_sizes = sizes.groupBy(*keys, PIECE).agg(F.sum("count").alias("count"))
+        ranked = _add_earlier_rows(ranked, group_sizes, keys, name)
     return ranked.drop(PIECE)
 
 

@@ -9,7 +9,7 @@ from matchform.functions.matches import has_known_result, match_order, result_fr
 from matchform.functions.text import fold_name
 from matchform.operators.form import team_matches
 from matchform.operators.keyed import join_on
-from matchform.schema import SPLIT_DATE
+from matchform.schema import SPLIT_DATE, TEAMS
 from matchform.sources.scratch import materialize
 
 
@@ -35,6 +35,35 @@ def same_day_clashes(matches: DataFrame) -> DataFrame:
     )
 
 
+def missing_return_matches(matches: DataFrame) -> DataFrame:
+    """The absent leg of every pairing that was played at only one ground in a division's season.
+
+    A division's newest season is left out, since its return matches may still be ahead.
+    """
+    placed = matches.dropna(subset=["division", "season", *TEAMS])
+    one_sided = (
+        placed.groupBy("division", "season", F.least(*TEAMS).alias("first"), F.greatest(*TEAMS).alias("second"))
+        .agg(
+            F.expr("bool_or(home_team < away_team) AS first_hosted"),
+            F.expr("bool_or(home_team > away_team) AS second_hosted"),
+            F.min("match_date").alias("first_leg_date"),
+        )
+        .where("first_hosted <> second_hosted")
+    )
+    newest = placed.select("division", "season").distinct().groupBy("division").agg(F.max("season").alias("newest"))
+    return (
+        join_on(one_sided, newest, ["division"])
+        .where("season < newest")
+        .selectExpr(
+            "division",
+            "season",
+            "if(first_hosted, second, first) AS home_team",
+            "if(first_hosted, first, second) AS away_team",
+            "first_leg_date",
+        )
+    )
+
+
 def team_name_variants(matches: DataFrame) -> DataFrame:
     """Spellings that differ only in case or spacing, each with the commonest of them as ``usual_name``."""
     counted = team_matches(matches).groupBy("team").agg(F.count("*").alias("n_matches"))

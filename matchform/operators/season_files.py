@@ -129,13 +129,17 @@ def dataset_register(files: DataFrame, pattern: str = SEASON_FILE_PATTERN) -> Da
             F.expr("max(if(verdict = 'loaded', match_date, NULL)) AS last_date"),
         )
     )
-    status = "CASE WHEN n_lines IS NOT NULL THEN 'loaded' WHEN missing_columns IS NOT NULL THEN 'rejected' ELSE 'ignored' END"
+    status = (
+        F.when(F.col("n_lines").isNotNull(), "loaded")
+        .when(F.col("missing_columns").isNotNull(), "rejected")
+        .otherwise("ignored")
+    )
     return files.join(outcomes, "file_name", "left").select(
         "file_name",
         "source_site",
         *COMPETITION,
         utc_day(F.col("downloaded_at")).alias("download_date"),
-        F.expr(status).alias("status"),
+        status.alias("status"),
         *outcomes.columns[1:],
     )
 
@@ -148,7 +152,11 @@ def header_drift(files: DataFrame, pattern: str = SEASON_FILE_PATTERN) -> DataFr
     names = (
         headed.selectExpr("season", "header", "explode(array_remove(array_distinct(header), '')) AS column_name")
         .groupBy("season", "column_name")
-        .agg(F.count("*").alias("n_files"), F.min(position).alias("min_position"), F.max(position).alias("max_position"))
+        .agg(
+            F.count("*").alias("n_files"),
+            F.min(position).alias("min_position"),
+            F.max(position).alias("max_position"),
+        )
     )
     return join_on(names, totals, ["season"]).select(
         "season",

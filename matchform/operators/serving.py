@@ -6,30 +6,32 @@ that match, so it lags the truth; `served_form_staleness` measures by how much.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.functions.matches import has_two_teams, match_order
 from matchform.operators.form import current_form, team_matches
 from matchform.operators.keyed import join_on, latest_per
-from matchform.schema import AWAY_FEATURES, FEATURES, FORM, HOME_FEATURES, side_features
+from matchform.operators.pieces import PIECE, drop_overlap, split_with_overlap
+from matchform.schema import AWAY_FEATURES, FEATURES, FORM, HOME_FEATURES, MATCH_KEY, side_features
 from matchform.sources.scratch import materialize
 
 # Captions of the four form sums, in the order of FORM.
 FORM_CAPTIONS = ("Points (Last 5)", "Goals Scored (Last 5)", "Goals Conceded (Last 5)", "Venue Form Points")
 TEAMS_PER_BLOCK = 500
+_OPPONENT = {"home": "away_team", "away": "home_team"}
 
 
-def _latest_on_side(features: DataFrame, side: str) -> DataFrame:
-    opponent = "away_team" if side == "home" else "home_team"
-    rows = features.select(f"{side}_team", F.lit(side), "match_date", opponent, *side_features(side))
-    named = rows.toDF("team", "side", "match_date", "opponent", *FORM)
-    return latest_per(named, ("team", "side"), F.struct("match_date", "opponent"))
+def _side_rows(features: DataFrame, side: str) -> DataFrame:
+    rows = features.select(f"{side}_team", F.lit(side), "match_date", _OPPONENT[side], *side_features(side))
+    return rows.toDF("team", "side", "match_date", "opponent", *FORM)
 
 
 def latest_form(features: DataFrame) -> DataFrame:
     """Each team's newest feature row as host and as visitor."""
-    return _latest_on_side(features, "home").unionByName(_latest_on_side(features, "away"))
+    in_turn = F.struct("match_date", "opponent")
+    hosts, visitors = (latest_per(_side_rows(features, side), ("team", "side"), in_turn) for side in _OPPONENT)
+    return hosts.unionByName(visitors)
 
 
 def fixture_features(fixtures: DataFrame, served: DataFrame) -> DataFrame:
@@ -94,6 +96,23 @@ def division_pairings(teams: DataFrame, teams_per_block: int = TEAMS_PER_BLOCK)
     )
 
 
+def with_form_as_served(features: DataFrame) -> DataFrame:
+    """Add the structs ``home_served`` and ``away_served``: the sums that scoring would have used for the match.
+
+    They come from the team's previous feature row on that side, and are null if there is none.
+    """
+    in_turn = F.struct("match_date", "opponent")
+    served = features
+    for side in ("home", "away"):
+        rows = split_with_overlap(_side_rows(features, side), ["team"], in_turn, overlap=1)
+        sums = F.struct(*(F.col(name).alias(feature) for name, feature in zip(FORM, side_features(side))))
+        previous = F.lag(sums).over(Window.partitionBy("team", PIECE).orderBy("match_date", "opponent"))
+        lagged = drop_overlap(rows.withColumn("served", previous)).select("match_date", "team", "opponent", "served")
+        lagged = lagged.toDF("match_date", f"{side}_team", _OPPONENT[side], f"{side}_served")
+        served = served.join(lagged.hint("merge"), list(MATCH_KEY))
+    return served
+
+
 def served_form_staleness(served: DataFrame, matches: DataFrame) -> DataFrame:
     """How many matches, days, points and goals each `latest_form` row is behind the team's true form."""
     served_match = served.selectExpr(

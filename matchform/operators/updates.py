@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchform.functions.dates import utc_day
 from matchform.functions.matches import has_plausible_goals, has_two_teams, is_played
 from matchform.operators.form import match_features, with_row_ids
-from matchform.operators.keyed import join_on, latest_per
+from matchform.operators.keyed import join_on, latest_per, matching
 from matchform.schema import AWAY_FEATURES, COMPETITION, HOME_FEATURES, MATCH_KEY, SCORE, TEAMS
 from matchform.sources.scratch import materialize
 
@@ -61,8 +61,7 @@ def _with_update_columns(stored: DataFrame) -> DataFrame:
 def match_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The rows to upsert into a stored match table: one per match that gets a newer deciding message."""
     valid = valid_updates(updates).select(*MATCH_KEY, *COMPETITION, *SCORE, "issued_at", "update_id")
-    touched = join_on(_with_update_columns(stored), valid.select(*MATCH_KEY).distinct(), MATCH_KEY, "semi")
-    before = touched.select(*MATCH_KEY, F.struct("*").alias("old"))
+    before = matching(_with_update_columns(stored), valid, MATCH_KEY).select(*MATCH_KEY, F.struct("*").alias("old"))
     return (
         join_on(latest_per(valid, MATCH_KEY, update_order()), before, MATCH_KEY)
         .where(F.col("old.update_id").isNull() | (update_order() > F.struct("old.issued_at", "old.update_id")))

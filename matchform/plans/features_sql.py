@@ -54,8 +54,9 @@ SELECT league, feature, count(*) FILTER (split = 'train') AS n_train, count(*) F
        max(gap) AS max_cdf_gap
 FROM gaps GROUP BY league, feature HAVING n_train > 0 AND n_test > 0"""
 
-FEATURE_CORRELATIONS = f"WITH train AS MATERIALIZED (FROM ({SPLIT_FEATURES}) WHERE split = 'train') " + " UNION ALL ".join(
+_PAIR_ROWS = " UNION ALL ".join(
     f"""SELECT '{a}' AS variable_a, '{b}' AS variable_b, count(*) AS n,
                nullif(corr({a}, {b}), 'NaN'::DOUBLE) AS correlation FROM train"""
     for a, b in combinations(sorted((*FEATURES, "fthg", "ftag")), 2)
 )
+FEATURE_CORRELATIONS = f"WITH train AS MATERIALIZED (FROM ({SPLIT_FEATURES}) WHERE split = 'train') {_PAIR_ROWS}"

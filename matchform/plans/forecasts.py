@@ -21,14 +21,15 @@ def _settled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision engine applied to every usable forecast: result, goals call, confidence tier and markets."""
-    return recommend_forecasts(_forecasts(spark, data_dir), scratch_folder(spark, "rejects")).select("forecast_id", *CALLS)
+    called = recommend_forecasts(_forecasts(spark, data_dir), scratch_folder(spark, "rejects"))
+    return called.select("forecast_id", *CALLS)
 
 
 def forecast_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable forecast as the texts of a match report."""
     labels = {"date_text": F.date_format("match_date", "yyyy-MM-dd"), **report_labels()}
     called = forecasts.usable_forecasts(_forecasts(spark, data_dir)).withColumns(calls())
-    return called.withColumns(labels).select("forecast_id", *labels)
+    return called.withColumns(labels).select("forecast_id", *labels).drop("home_goals_text", "away_goals_text")
 
 
 def goal_market_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confidence_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coverage against accuracy for every confidence threshold, to judge the limits of the tiers."""
+    """Coverage against accuracy for every confidence threshold, to check the limits of the tiers."""
     return forecasts.threshold_sweep(_settled(spark, data_dir))
 
 

@@ -50,18 +50,18 @@ FROM ({CALLED_FORECASTS}) WHERE epoch_us(issued_at) < epoch_us(match_date::TIMES
 QUALIFY row_number() OVER (PARTITION BY forecaster, match_date, home_team, away_team
                            ORDER BY issued_at DESC, forecast_id DESC) = 1"""
 
-JUDGED_FORECASTS = f"""
+FORECAST_OUTCOMES = f"""
 SELECT f.*, league, ftr, fthg + ftag AS total_goals, predicted_result = ftr AS result_hit,
        predicted_over = (total_goals > 2.5) AS over_hit, abs(total_goals - total) AS goals_error
 FROM ({STANDING_FORECASTS}) f
 LEFT JOIN (FROM ({CLEAN_MATCHES}) WHERE ftr IN ('H', 'D', 'A')) USING (match_date, home_team, away_team)"""
 
-SETTLED_FORECASTS = f"FROM ({JUDGED_FORECASTS}) WHERE ftr IS NOT NULL"
+SETTLED_FORECASTS = f"FROM ({FORECAST_OUTCOMES}) WHERE ftr IS NOT NULL"
 
 SETTLE_FORECASTS = f"""
 SELECT forecast_id, forecaster, if(ftr IS NULL, 'open', 'settled') AS status, league, ftr, total_goals,
        result_hit, over_hit, goals_error
-FROM ({JUDGED_FORECASTS})"""
+FROM ({FORECAST_OUTCOMES})"""
 
 CLAIMS = f"""
 SELECT *, unnest(['H', 'D', 'A']) AS outcome, unnest([p_home, p_draw, p_away]) AS p FROM ({SETTLED_FORECASTS})"""

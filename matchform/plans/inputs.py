@@ -1,5 +1,7 @@
 """The tables that most queries start from, built afresh from a data folder."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.jobs.results import store_clean_matches, store_match_features
@@ -9,6 +11,14 @@ from matchform.sources.scratch import scratch_folder
 from matchform.sources.tables import read_table
 
 
+class Folders(NamedTuple):
+    """Where a query's jobs keep the match table, the feature table and the models."""
+
+    matches: str
+    features: str
+    models: str
+
+
 def result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result lines as they landed."""
     return read_table(spark, data_dir, "match_results", spread_by="row_id")
@@ -34,15 +44,15 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_match_features(stored_matches(spark, data_dir), scratch_folder(spark, "features"))
 
 
-def feature_folder(spark: SparkSession, data_dir: str) -> str:
-    """A folder that holds the feature table of all clean matches."""
-    folder = scratch_folder(spark, "features")
-    store_match_features(stored_matches(spark, data_dir), folder)
-    return folder
+def prepared_folders(spark: SparkSession, data_dir: str) -> Folders:
+    """New folders that hold the match table and its feature table, and no models yet."""
+    folders = Folders(*(scratch_folder(spark, name) for name in Folders._fields))
+    store_match_features(store_clean_matches(result_lines(spark, data_dir), folders.matches), folders.features)
+    return folders
 
 
-def scoring_folders(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """A feature folder, and a model folder with the winner and goals models trained on it."""
-    folders = feature_folder(spark, data_dir), scratch_folder(spark, "models")
-    train_for_scoring(spark, *folders)
+def trained_folders(spark: SparkSession, data_dir: str) -> Folders:
+    """`prepared_folders` with the winner and goals models saved as well."""
+    folders = prepared_folders(spark, data_dir)
+    train_for_scoring(spark, folders.features, folders.models)
     return folders

@@ -33,6 +33,11 @@ def same_day_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.same_day_clashes(inputs.matches(spark, data_dir))
 
 
+def missing_return_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holes in the history: return matches that a division's finished seasons have no result for."""
+    return quality.missing_return_matches(inputs.stored_matches(spark, data_dir))
+
+
 def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of one team that differ only in case or spacing, and so split its history."""
     return quality.team_name_variants(inputs.matches(spark, data_dir))

@@ -13,7 +13,8 @@ from matchform.sources.scratch import scratch_folder
 
 
 def _folders(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return inputs.feature_folder(spark, data_dir), scratch_folder(spark, "models")
+    folders = inputs.prepared_folders(spark, data_dir)
+    return folders.features, folders.models
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, DataFrame]:
@@ -75,7 +76,8 @@ def goals_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def winner_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome chances and the predicted result of every held-out match."""
     train, test = _split(spark, data_dir)
-    return scoring.predict_results(test, fit_winner(train)).select(*MATCH_KEY, "ftr", *PROBABILITIES, "predicted_result")
+    scored = scoring.predict_results(test, fit_winner(train))
+    return scored.select(*MATCH_KEY, "ftr", *PROBABILITIES, "predicted_result")
 
 
 def goal_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +115,12 @@ def accuracy_gain_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.accuracy_gain_interval(scoring.predict_results(test, fit_winner(train)), train.majority_result())
 
 
+def served_form_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What serving lagging form costs: held-out matches scored from their true form and from the served one."""
+    features = inputs.features(spark, data_dir)
+    return evaluation.served_form_backtest(features, *fit_winner_and_goals(training_set(features)))
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models refitted before each season and tested on it, to see whether their quality holds."""
     return experiments.walk_forward(inputs.features(spark, data_dir))

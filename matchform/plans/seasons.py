@@ -49,6 +49,11 @@ def dataset_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.register_files(_archive(spark, data_dir), scratch_folder(spark, "register"))
 
 
+def rejected_season_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The season files and lines that loading sets aside, with the reason, for repairing or fetching again."""
+    return season_files.rejected_lines(season_files.season_lines(_archive(spark, data_dir)))
+
+
 def season_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns each season's files carry and where, so that a change of layout gets noticed."""
     return season_files.header_drift(read_table(spark, data_dir, "season_files"))

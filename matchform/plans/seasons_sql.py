@@ -18,7 +18,7 @@ FILE_HEADERS = f"""
 SELECT file_name, cells AS header, [name FOR name IN {_REQUIRED} IF NOT list_contains(cells, name)] AS lacking
 FROM ({SPLIT_LINES}) WHERE line_no = 1"""
 
-JUDGED_LINES = rf"""
+TYPED_LINES = rf"""
 WITH picked AS (
     SELECT file_name, line_no, line,
            [if(list_contains(['', 'NA', 'N/A', 'NULL', 'NaN'], cell), NULL, cell)
@@ -33,7 +33,13 @@ SELECT file_name, line_no, line, {PARSED_DATE} AS match_date, v[2] AS home_team,
             WHEN fthg + ftag IS NULL THEN 'bad_goals' ELSE 'loaded' END AS verdict
 FROM picked"""
 
-LOAD_SEASON_FILES = f"SELECT * EXCLUDE (line_no, line, verdict) FROM ({JUDGED_LINES}) WHERE verdict = 'loaded'"
+LOAD_SEASON_FILES = f"SELECT * EXCLUDE (line_no, line, verdict) FROM ({TYPED_LINES}) WHERE verdict = 'loaded'"
+
+REJECTED_SEASON_LINES = f"""
+SELECT file_name, line_no::INT AS line_no, verdict AS reason, line AS detail
+FROM ({TYPED_LINES}) WHERE verdict IN ('bad_date', 'bad_goals')
+UNION ALL
+SELECT file_name, 1, 'missing_columns', array_to_string(lacking, ',') FROM ({FILE_HEADERS}) WHERE len(lacking) > 0"""
 
 NEWEST_DOWNLOADED_MATCHES = f"""
 SELECT match_date, home_team, away_team, fthg, ftag, ftr, file_name
@@ -54,7 +60,7 @@ WITH tallies AS (
            count(*) FILTER (verdict = 'loaded') AS n_loaded,
            min(match_date) FILTER (verdict = 'loaded') AS first_date,
            max(match_date) FILTER (verdict = 'loaded') AS last_date
-    FROM ({FILE_HEADERS}) LEFT JOIN ({JUDGED_LINES}) USING (file_name) WHERE len(lacking) = 0 GROUP BY file_name)
+    FROM ({FILE_HEADERS}) LEFT JOIN ({TYPED_LINES}) USING (file_name) WHERE len(lacking) = 0 GROUP BY file_name)
 SELECT file_name, source_site, league, division, season,
        make_timestamp(epoch_us(downloaded_at))::DATE AS download_date,
        CASE WHEN lacking IS NULL THEN 'ignored' WHEN len(lacking) > 0 THEN 'rejected' ELSE 'loaded' END AS status,

@@ -41,6 +41,12 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return status.getLen() if status.isFile() else None
 
 
+def total_size(spark: SparkSession, folder: str) -> int:
+    """Bytes in all files under a folder."""
+    file_system, hadoop_path = _open(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def count_files(spark: SparkSession, pattern: str) -> int:
     """How many paths match a glob."""
     file_system, hadoop_path = _open(spark, pattern)

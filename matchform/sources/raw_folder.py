@@ -10,7 +10,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchform.sources import folders
 from matchform.sources.stored import StoredTable

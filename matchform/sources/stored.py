@@ -19,7 +19,10 @@ from matchform.sources import folders
 
 DELETED = "is_deleted"
 _VERSION = "change_no"
-_CHANGES = "changes"
+# Kinds of version that amend a whole one: a single upsert, or all upserts since the whole version in one.
+_CHANGES, _DIGEST = "changes", "digest"
+# A table is rewritten once its changes have grown to this share of its size.
+_REWRITE_SHARE = 0.25
 _MARKER = "_COMMITTED"
 
 # Text survives exactly: quotes are doubled, outer spaces are kept and only a line feed ends a record.
@@ -52,12 +55,14 @@ def _all_versions(spark: SparkSession, folder: str) -> list[Version]:
 
 
 def live_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """The newest complete whole version and the complete change sets after it, oldest first."""
-    live = []
+    """The newest complete whole version and the complete changes that apply to it, oldest first."""
+    live: list[Version] = []
     for version in reversed(_all_versions(spark, folder)):
-        if folders.exists(spark, f"{version.path}/{_MARKER}"):
+        is_whole = version.kind not in (_CHANGES, _DIGEST)
+        is_digested = not is_whole and bool(live) and live[-1].kind == _DIGEST
+        if not is_digested and folders.exists(spark, f"{version.path}/{_MARKER}"):
             live.append(version)
-            if version.kind != _CHANGES:
+            if is_whole:
                 break
     return live[::-1]
 
@@ -65,7 +70,7 @@ def live_versions(spark: SparkSession, folder: str) -> list[Version]:
 def superseded_versions(spark: SparkSession, folder: str) -> list[str]:
     """Paths that no new reader will open."""
     live = live_versions(spark, folder)
-    return [version.path for version in _all_versions(spark, folder) if live and version < live[0]]
+    return [old.path for old in _all_versions(spark, folder) if live and old < live[-1] and old not in live]
 
 
 def publish(spark: SparkSession, folder: str, kind: str, write: Callable[[Version], None]) -> None:
@@ -95,17 +100,14 @@ class StoredTable:
         live = live_versions(self.spark, self.folder)
         if not live:
             raise FileNotFoundError(f"No complete table is stored at {self.folder}")
-        whole, *change_sets = live
+        whole, *amendments = live
         schema = self.csv_schema if whole.kind == "csv" else None
         rows = self.spark.read.load(whole.path, whole.kind, schema, **_FORMAT_OPTIONS[whole.kind])
-        if not change_sets:
+        if not amendments:
             return rows
-        self._require_key()
-        changes = self.spark.read.parquet(*(version.path for version in change_sets))
-        newest = latest_per(changes, self.key, F.col(_VERSION)) if len(change_sets) > 1 else changes
+        changes = self._newest_changes(amendments)
         untouched = join_on(rows, changes.select(*self.key), self.key, "anti")
-        kept = newest.where(~F.col(DELETED)).drop(DELETED, _VERSION)
-        return untouched.unionByName(kept, allowMissingColumns=True)
+        return untouched.unionByName(changes.where(~F.col(DELETED)).drop(DELETED), allowMissingColumns=True)
 
     def replace(self, rows: DataFrame, file_format: str = "parquet") -> "StoredTable":
         """Make `rows` the table's whole content."""
@@ -116,7 +118,8 @@ class StoredTable:
     def upsert(self, changes: DataFrame) -> "StoredTable":
         """Insert or replace one row per key, and remove the keys whose optional ``is_deleted`` is true.
 
-        Only the changes are written. Every `compact_after` upserts they are folded into a whole version.
+        Only the changes are written. Every `compact_after` upserts they are folded together, and into the
+        table itself only if they are large, so a small batch never costs a rewrite of a large table.
         """
         self._require_key()
         if DELETED not in changes.columns:
@@ -124,14 +127,31 @@ class StoredTable:
         live = live_versions(self.spark, self.folder)
         if not live:
             return self.replace(changes.where(~F.col(DELETED)).drop(DELETED))
+        self._amend(changes, _CHANGES)
+        if len(live) >= self.compact_after:
+            self._compact()
+        return self
 
+    def _amend(self, changes: DataFrame, kind: str) -> None:
         def write(version: Version) -> None:
             changes.withColumn(_VERSION, F.lit(version.number)).write.parquet(version.path)
 
-        publish(self.spark, self.folder, _CHANGES, write)
-        if len(live) >= self.compact_after:
-            self.replace(self.read(), live[0].kind)
-        return self
+        publish(self.spark, self.folder, kind, write)
+
+    def _newest_changes(self, amendments: Sequence[Version]) -> DataFrame:
+        self._require_key()
+        changes = self.spark.read.parquet(*(version.path for version in amendments))
+        if len(amendments) > 1:
+            changes = latest_per(changes, self.key, F.col(_VERSION))
+        return changes.drop(_VERSION)
+
+    def _compact(self) -> None:
+        whole, *amendments = live_versions(self.spark, self.folder)
+        changed_bytes = sum(folders.total_size(self.spark, version.path) for version in amendments)
+        if changed_bytes >= _REWRITE_SHARE * folders.total_size(self.spark, whole.path):
+            self.replace(self.read(), whole.kind)
+        else:
+            self._amend(self._newest_changes(amendments), _DIGEST)
 
     def _require_key(self) -> None:
         if not self.key:

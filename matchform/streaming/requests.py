@@ -22,5 +22,5 @@ def follow_requests(
     analyst = replace(analyst, served=materialize(analyst.served))
     answers = StoredTable(requests.sparkSession, f"{work_folder}/answers", key=["request_id"])
     unanswered = requests.select("request_id", *TEAMS).dropDuplicates(["request_id"])
-    query = start_writing(unanswered, answers, every, lambda batch, batch_id: analyst.answer(batch))
+    query = start_writing(unanswered, answers, every, lambda batch, batch_id: answers.upsert(analyst.answer(batch)))
     return RunningJob([query], answers)

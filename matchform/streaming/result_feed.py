@@ -7,11 +7,13 @@ from matchform.functions.matches import has_known_result
 from matchform.jobs.tables import match_table
 from matchform.operators import updates
 from matchform.operators.forecasts import FORECAST_KEY, hits, timely_forecasts
-from matchform.operators.keyed import join_on, latest_per
+from matchform.operators.keyed import join_on, latest_per, matching
 from matchform.schema import MATCH_KEY, PROBABILITIES, SCORE
-from matchform.sources.scratch import materialize
 from matchform.sources.stored import DELETED, StoredTable
-from matchform.streaming.runner import RunningJob, start_writing
+from matchform.streaming.runner import RunningJob, cached, start_writing
+
+_OPINION = (*FORECAST_KEY, "forecast_id", *PROBABILITIES, "exp_home", "exp_away")
+_RESULT = (*MATCH_KEY, "update_id", *SCORE)
 
 
 def follow_results(messages: DataFrame, work_folder: str, every: str | None = None) -> RunningJob:
@@ -19,9 +21,13 @@ def follow_results(messages: DataFrame, work_folder: str, every: str | None = No
     spark = messages.sparkSession
     results = match_table(spark, f"{work_folder}/results")
     quarantine = StoredTable(spark, f"{work_folder}/quarantine", key=["update_id"])
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        quarantine.upsert(updates.invalid_updates(batch))
+
     queries = [
         start_writing(updates.match_states(messages), results, every),
-        start_writing(messages, quarantine, every, lambda batch, batch_id: updates.invalid_updates(batch)),
+        start_writing(messages, quarantine, every, set_aside),
     ]
     return RunningJob(queries, results)
 
@@ -32,7 +38,9 @@ def follow_feed_activity(messages: DataFrame, work_folder: str, every: str | Non
     return RunningJob([start_writing(updates.feed_activity(messages), activity, every)], activity)
 
 
-def follow_settlements(forecasts: DataFrame, messages: DataFrame, work_folder: str, every: str | None = None) -> RunningJob:
+def follow_settlements(
+    forecasts: DataFrame, messages: DataFrame, work_folder: str, every: str | None = None
+) -> RunningJob:
     """Keep the verdict on every standing forecast with a result in ``settlements``.
 
     A stream-stream join can't take a row back, so both streams feed one aggregate instead, in which a result
@@ -42,23 +50,23 @@ def follow_settlements(forecasts: DataFrame, messages: DataFrame, work_folder: s
     spark = forecasts.sparkSession
     standing = StoredTable(spark, f"{work_folder}/standing", FORECAST_KEY)
     settlements = StoredTable(spark, f"{work_folder}/settlements", FORECAST_KEY)
-    numbers = ("forecast_id", *PROBABILITIES, "exp_home", "exp_away")
-    statements = (
-        timely_forecasts(forecasts)
-        .select(*FORECAST_KEY, "issued_at", *numbers)
-        .unionByName(
-            updates.valid_updates(messages).select(*MATCH_KEY, "issued_at", "update_id", *SCORE), allowMissingColumns=True
-        )
-    )
-
-    def settle(batch: DataFrame, batch_id: int) -> DataFrame:
-        changed = materialize(batch)
-        touched = join_on(standing.upsert(changed).read(), changed.select(*MATCH_KEY).distinct(), MATCH_KEY, "semi")
-        results = touched.where("forecaster IS NULL").select(*MATCH_KEY, "update_id", *SCORE)
-        opinions = touched.where("forecaster IS NOT NULL").select(*FORECAST_KEY, *numbers)
-        verdicts = {**hits(), DELETED: F.col("ftr").isNull() | ~has_known_result()}
-        settled = join_on(opinions, results, MATCH_KEY, "inner").withColumns(verdicts)
-        return settled.select(*FORECAST_KEY, "forecast_id", "update_id", "ftr", *verdicts)
-
+    opinions = timely_forecasts(forecasts).select(*_OPINION, "issued_at")
+    results = updates.valid_updates(messages).select(*_RESULT, "issued_at")
+    statements = opinions.unionByName(results, allowMissingColumns=True)
     latest = latest_per(statements, FORECAST_KEY, F.expr("struct(issued_at, coalesce(forecast_id, update_id))"))
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            standing.upsert(batch)
+            settlements.upsert(_verdicts(matching(standing.read(), batch, MATCH_KEY)))
+
     return RunningJob([start_writing(latest, settlements, every, settle)], settlements)
+
+
+def _verdicts(statements: DataFrame) -> DataFrame:
+    """Settlement rows for the forecasts whose match has a deciding message; a void or unknown code deletes."""
+    opinions = statements.where("forecaster IS NOT NULL").select(*_OPINION)
+    results = statements.where("forecaster IS NULL").select(*_RESULT)
+    verdicts = {**hits(), DELETED: F.col("ftr").isNull() | ~has_known_result()}
+    settled = join_on(opinions, results, MATCH_KEY, "inner").withColumns(verdicts)
+    return settled.select(*FORECAST_KEY, "forecast_id", "update_id", "ftr", *verdicts)

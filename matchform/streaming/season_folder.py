@@ -8,8 +8,7 @@ from matchform.operators import season_files
 from matchform.operators.keyed import newer_than_stored
 from matchform.schema import MATCH_KEY
 from matchform.sources.raw_folder import SEASON_FILE_PATTERN, whole_files, with_download_details
-from matchform.sources.scratch import materialize
-from matchform.streaming.runner import RunningJob, folder_reader, start_writing
+from matchform.streaming.runner import RunningJob, cached, folder_reader, start_writing
 
 
 def follow_season_folder(
@@ -28,13 +27,13 @@ def follow_season_folder(
     matches = match_table(spark, f"{work_folder}/matches")
     rejects = rejects_table(spark, f"{work_folder}/rejects").upsert(empty_file_rejects(spark, raw_folder, pattern))
 
-    def load(files: DataFrame, batch_id: int) -> DataFrame:
-        lines = materialize(season_files.season_lines(with_download_details(files, raw_folder), pattern))
-        rejects.upsert(season_files.rejected_lines(lines))
-        arrived = season_files.distinct_matches(season_files.loaded_lines(lines))
-        if not matches.exists():
-            return arrived
-        return newer_than_stored(arrived, matches.read(), MATCH_KEY, season_files.download_order())
+    def load(files: DataFrame, batch_id: int) -> None:
+        with cached(season_files.season_lines(with_download_details(files, raw_folder), pattern)) as lines:
+            rejects.upsert(season_files.rejected_lines(lines))
+            arrived = season_files.distinct_matches(season_files.loaded_lines(lines))
+            if matches.exists():
+                arrived = newer_than_stored(arrived, matches.read(), MATCH_KEY, season_files.download_order())
+            matches.upsert(arrived)
 
     scan = folder_reader(spark, files_per_batch).text(raw_folder, wholetext=True, pathGlobFilter=pattern)
     return RunningJob([start_writing(whole_files(scan), matches, every, load)], matches)

@@ -4,41 +4,64 @@ A team's row holds its last five home and away matches beside the sums. Matches
 ten and the new lines are all that a batch needs: a late or corrected match outside them changes no sum.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.operators.cleaning import valid_lines
-from matchform.operators.form import recent_matches, team_matches, with_current_sums
-from matchform.operators.keyed import latest_per
-from matchform.schema import MATCH_KEY, SCORE
-from matchform.sources.scratch import materialize
+from matchform.operators.form import SIDES, recent_matches, team_matches, with_current_sums
+from matchform.operators.keyed import matching
+from matchform.schema import FORM_LENGTH, MATCH_KEY, SCORE
 from matchform.sources.stored import StoredTable
-from matchform.streaming.runner import RunningJob, start_writing
-
-_DETAILS = ("row_id", "is_home", "points", "gf", "ga")
+from matchform.streaming.runner import RunningJob, cached, start_writing
 
 
 def follow_team_form(lines: DataFrame, work_folder: str, every: str | None = None) -> RunningJob:
     """Keep `current_form`, and the recent matches behind it, in ``team_form``."""
     table = StoredTable(lines.sparkSession, f"{work_folder}/team_form", key=["team"])
-    valid = valid_lines(lines).select("row_id", *MATCH_KEY, *SCORE)
-    # Spark remembers which matches it has seen, so each is counted once however often it is loaded.
-    first_sightings = valid.select(*MATCH_KEY).dropDuplicates()
-    events = valid.unionByName(first_sightings, allowMissingColumns=True)
-
-    def fold(batch: DataFrame, batch_id: int) -> DataFrame:
-        sides = team_matches(materialize(batch))
-        counts = sides.groupBy("team").agg(F.expr("count_if(row_id IS NULL) AS n_matches"))
-        candidates = sides.where("row_id IS NOT NULL").select("team", *MATCH_KEY, *_DETAILS)
-        if table.exists():
-            known = materialize(table.read().join(counts, "team", "semi"))
-            remembered = known.select("team", F.inline("recent"))
-            candidates = candidates.union(remembered.select("team", *(f"place.{name}" for name in MATCH_KEY), *_DETAILS))
-            # A row that this batch has written before, in a run that stopped, already includes its count.
-            total = f"CASE batch_id WHEN {batch_id} THEN n_known ELSE ifnull(n_known, 0) + n_matches END AS n_matches"
-            earlier = known.selectExpr("team", "batch_id", "n_matches AS n_known")
-            counts = counts.join(earlier, "team", "left").selectExpr("team", total)
-        recent = recent_matches(latest_per(candidates, ("team", *MATCH_KEY), F.col("row_id")))
-        return with_current_sums(counts.join(recent, "team")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-
-    return RunningJob([start_writing(events, table, every, fold)], table)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with cached(team_matches(batch)) as sides, cached(_arrivals(sides, batch_id)) as teams:
+            if table.exists():
+                teams = _merged(teams, matching(table.read(), teams, ["team"]))
+            table.upsert(with_current_sums(teams))
+
+    return RunningJob([start_writing(_standing_scores(lines), table, every, update)], table)
+
+
+def _standing_scores(lines: DataFrame) -> DataFrame:
+    """For each match that a batch mentions, the score of its highest row so far and whether it ``is_new``.
+
+    In a stream the current timestamp is the batch's own, and stays the same when a batch is run again.
+    """
+    return (
+        valid_lines(lines)
+        .withColumn("seen_at", F.current_timestamp())
+        .groupBy(*MATCH_KEY)
+        .agg(F.max_by(F.struct(*SCORE), "row_id").alias("score"), F.expr("min(seen_at) = max(seen_at) AS is_new"))
+        .select(*MATCH_KEY, "score.*", "is_new")
+    )
+
+
+def _arrivals(sides: DataFrame, batch_id: int) -> DataFrame:
+    """Per team, a batch's number of new matches and the most recent ones that it mentions."""
+    counts = sides.groupBy("team").agg(F.count_if("is_new").alias("n_matches"))
+    return counts.join(recent_matches(sides), "team").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+def _merged(arrivals: DataFrame, known: DataFrame) -> DataFrame:
+    """`_arrivals` on top of the teams' stored rows."""
+    stored = known.select("team", F.struct("n_matches", "recent", "batch_id").alias("old"))
+    # A row that this batch has written before, in a run that stopped, already includes its count.
+    n_matches = F.expr("ifnull(old.n_matches, 0) + if(old.batch_id <=> batch_id, 0, n_matches)")
+    remembered = F.expr("ifnull(filter(old.recent, m -> NOT array_contains(recent.place, m.place)), array())")
+    return (
+        arrivals.join(stored, "team", "left")
+        .withColumns({"n_matches": n_matches, "recent": F.sort_array(F.concat("recent", remembered), asc=False)})
+        .withColumn("recent", _newest_per_venue())
+        .drop("old")
+    )
+
+
+def _newest_per_venue() -> Column:
+    venues = (f"slice(filter(recent, m -> m.is_home = {is_home}), 1, {FORM_LENGTH})" for is_home in SIDES.values())
+    return F.sort_array(F.concat(*map(F.expr, venues)), asc=False)

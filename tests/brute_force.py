@@ -123,7 +123,8 @@ def majority(rows):
 def accuracy_and_f1(rows, predict):
     pairs = [(row.ftr, predict(row)) for row in labelled(rows)]
     seen = [code for pair in pairs for code in pair]
-    return fmean(a == b for a, b in pairs), fmean(2 * pairs.count((code, code)) / seen.count(code) for code in set(seen))
+    scores = (2 * pairs.count((code, code)) / seen.count(code) for code in set(seen))
+    return fmean(a == b for a, b in pairs), fmean(scores)
 
 
 def answer(row, winner, goals):
@@ -133,7 +134,8 @@ def answer(row, winner, goals):
     tiers = [("LOW CONFIDENCE / UNPREDICTABLE", "red"), ("MODERATE CONFIDENCE", "yellow"), ("HIGH CONFIDENCE", "green")]
     primary = {"H": f"{row.home_team} Win", "A": f"{row.away_team} Win", "D": "Draw / Double Chance"}[result]
     secondary = "Over 2.5 Goals" if over and result != "D" else "Under 2.5 Goals"
-    return (*chances.values(), *means, sum(means), result, over, *tiers[(top >= 0.42) + (top >= 0.55)], primary, secondary)
+    tier = tiers[(top >= 0.42) + (top >= 0.55)]
+    return (*chances.values(), *means, sum(means), result, over, *tier, primary, secondary)
 
 
 class Desk:
@@ -170,19 +172,27 @@ def elo(matches):
 
 
 def strengths(matches):
-    rows = []
-    for table, played in grouped([row for row in matches if None not in key(row)], "division", "season").items():
-        games = Counter(team for row in played for team in (row.home_team, row.away_team))
-        place, size = {team: i for i, team in enumerate(games)}, len(games)
-        design, goals = np.zeros((2 * len(played), 2 * size + 2)), []
-        for row in played:
-            for team, rival, hosts, scored in ((row.home_team, row.away_team, 1, row.fthg), (row.away_team, row.home_team, 0, row.ftag)):
-                design[len(goals), [place[team], size + place[rival], -2, -1]] = 1, -1, 1, hosts
-                goals.append(scored)
-        step = 1 / (3 * (sum(goals) + len(goals)))
-        fitted = np.exp(descend(lambda w: design.T @ (np.exp(design @ w) - goals) + w, np.zeros(2 * size + 2), step)).tolist()
-        rows += [(*table, team, games[team], fitted[i], fitted[size + i], *fitted[-2:]) for team, i in place.items()]
-    return rows
+    tables = grouped([row for row in matches if None not in key(row)], "division", "season")
+    return [(*table, *row) for table, played in tables.items() for row in _table_strengths(played)]
+
+
+def _table_strengths(played):
+    sides = [(row.home_team, row.away_team, 1, row.fthg) for row in played]
+    sides += [(row.away_team, row.home_team, 0, row.ftag) for row in played]
+    games = Counter(team for team, *_ in sides)
+    place, size = {team: i for i, team in enumerate(games)}, len(games)
+    design, goals = np.zeros((len(sides), 2 * size + 2)), np.array([scored for *_, scored in sides])
+    for terms, (team, rival, hosts, _) in zip(design, sides):
+        terms[[place[team], size + place[rival], -2, -1]] = 1, -1, 1, hosts
+    step = 1 / (3 * (goals + 1).sum())
+    optimum = descend(lambda w: design.T @ (np.exp(design @ w) - goals) + w, np.zeros(2 * size + 2), step)
+    factors = np.exp(optimum).tolist()
+    return [(team, games[team], factors[i], factors[size + i], *factors[-2:]) for team, i in place.items()]
+
+
+def weight_rows(model, outputs):
+    terms = product(enumerate(outputs), enumerate((*FEATURES, "intercept")))
+    return [(output, term, model.weights[j, k], math.exp(model.weights[j, k])) for (k, output), (j, term) in terms]
 
 
 class BruteForce:
@@ -217,15 +227,14 @@ class BruteForce:
     def train_goals_model(self):
         baseline = int(fmean(map(is_over, self.train)) > 0.5)
         figures = self.goals.mae(self.test), self.goals.over_accuracy(self.test)
-        return [(len(self.train), len(self.test), *figures, baseline, fmean(is_over(row) == baseline for row in self.test))]
+        baseline_accuracy = fmean(is_over(row) == baseline for row in self.test)
+        return [(len(self.train), len(self.test), *figures, baseline, baseline_accuracy)]
 
     def winner_model_weights(self):
-        terms = product(enumerate(self.winner.classes), enumerate((*FEATURES, "intercept")))
-        return [(code, term, self.winner.weights[j, k], math.exp(self.winner.weights[j, k])) for (k, code), (j, term) in terms]
+        return weight_rows(self.winner, self.winner.classes)
 
     def goals_model_weights(self):
-        terms = product(enumerate(("home", "away")), enumerate((*FEATURES, "intercept")))
-        return [(side, term, self.goals.weights[j, k], math.exp(self.goals.weights[j, k])) for (k, side), (j, term) in terms]
+        return weight_rows(self.goals, ("home", "away"))
 
     def winner_predictions(self):
         return [(*key(row), row.ftr, *self.winner.chances(row).values(), self.winner.predict(row)) for row in self.test]
@@ -243,7 +252,8 @@ class BruteForce:
         rows = []
         for code, name in zip("ADH", ("Away (A)", "Draw (D)", "Home (H)")):
             right, occurs, called = pairs.count((code, code)), *(side.count(code) for side in zip(*pairs))
-            rows.append((name, right / (called or 1), right / (occurs or 1), 2 * right / (occurs + called or 1), occurs))
+            f1 = 2 * right / (occurs + called or 1)
+            rows.append((name, right / (called or 1), right / (occurs or 1), f1, occurs))
         _, *scores, support = zip(*rows)
         return rows + [
             ("accuracy", None, None, fmean(a == b for a, b in pairs), len(pairs)),
@@ -255,11 +265,14 @@ class BruteForce:
         row = min(self.test, key=key)
         means, outcome = self.goals.means_of(row), (row.fthg, row.ftag, row.ftr, row.fthg + row.ftag)
         overs = ("Yes" if over else "No" for over in (sum(means) > 2.5, is_over(row)))
-        return [(*key(row), *outcome, *self.winner.chances(row).values(), self.winner.predict(row), *means, sum(means), *overs)]
+        result = (*self.winner.chances(row).values(), self.winner.predict(row))
+        return [(*key(row), *outcome, *result, *means, sum(means), *overs)]
 
     def _market(self, happened, implied):
         model = Event(self.train, happened)
-        return [(*key(row), int(happened(row)), model.chance(row), implied(*self.goals.means_of(row))) for row in self.test]
+        return [
+            (*key(row), int(happened(row)), model.chance(row), implied(*self.goals.means_of(row))) for row in self.test
+        ]
 
     def train_btts_model(self):
         return self._market(lambda row: row.fthg * row.ftag > 0, lambda h, a: (1 - math.exp(-h)) * (1 - math.exp(-a)))
@@ -275,12 +288,27 @@ class BruteForce:
             tiers[tier].append((*wins, all(wins)))
         return [(tier, len(wins), len(wins) / len(rows), *map(fmean, zip(*wins))) for tier, wins in tiers.items()]
 
+    def served_form_backtest(self):
+        hosts, visitors, rows = {}, {}, defaultdict(list)
+        for row in sorted(self.features, key=key):
+            host, visitor = hosts.get(row.home_team), visitors.get(row.away_team)
+            if host and visitor and row.match_date >= SPLIT and labelled([row]):
+                served = {name: getattr(host if name in HOME_FEATURES else visitor, name) for name in FEATURES}
+                rows["true"].append(row)
+                rows["served"].append(row._replace(**served))
+            hosts[row.home_team] = visitors[row.away_team] = row
+        return [
+            (form, len(of), accuracy_and_f1(of, self.winner.predict)[0], self.winner.log_loss(of), self.goals.mae(of))
+            for form, of in rows.items()
+        ]
+
     def winner_models_by_league(self):
         rows = []
         for (league,), group in grouped(self.features, "league").items():
             train, test = between(group, end=SPLIT), labelled(between(group, SPLIT))
             if test and {row.ftr for row in train} >= set("HDA"):
-                rows.append((league, len(labelled(train)), len(test), Winner(train).log_loss(test), self.winner.log_loss(test)))
+                losses = Winner(train).log_loss(test), self.winner.log_loss(test)
+                rows.append((league, len(labelled(train)), len(test), *losses))
         return rows
 
     def goals_models_by_division(self):
@@ -289,7 +317,8 @@ class BruteForce:
             train, test = between(group, end=SPLIT), between(group, SPLIT)
             if test and any(row.fthg for row in train) and any(row.ftag for row in train):
                 model = Goals(train)
-                rows.append((division, len(train), len(test), *map(fmean, zip(*map(model.means_of, test))), model.mae(test)))
+                means = map(fmean, zip(*map(model.means_of, test)))
+                rows.append((division, len(train), len(test), *means, model.mae(test)))
         return rows
 
     def walk_forward_backtest(self):
@@ -299,8 +328,10 @@ class BruteForce:
             train, test = between(self.features, end=cutoff), between(self.features, cutoff, date(year + 1, 8, 1))
             if labelled(test) and {row.ftr for row in train} >= set("HDA"):
                 goals, commonest = Goals(train), majority(train)
-                figures = (*accuracy_and_f1(test, Winner(train).predict), fmean(row.ftr == commonest for row in labelled(test)))
-                rows.append((cutoff, len(labelled(train)), len(labelled(test)), *figures, goals.mae(test), goals.over_accuracy(test)))
+                sizes = len(labelled(train)), len(labelled(test))
+                baseline = fmean(row.ftr == commonest for row in labelled(test))
+                figures = (*accuracy_and_f1(test, Winner(train).predict), baseline)
+                rows.append((cutoff, *sizes, *figures, goals.mae(test), goals.over_accuracy(test)))
         return rows
 
     def tune_winner_model(self):
@@ -343,7 +374,9 @@ class BruteForce:
         }
         kept = {name: [feature for feature in FEATURES if feature not in group] for name, group in dropped.items()}
         n_test = len(labelled(self.test))
-        return [(name, len(names), n_test, Winner(self.train, names).log_loss(self.test)) for name, names in kept.items()]
+        return [
+            (name, len(names), n_test, Winner(self.train, names).log_loss(self.test)) for name, names in kept.items()
+        ]
 
     def fixture_analysis(self):
         requests = self.rows("SELECT DISTINCT request_id, home_team, away_team FROM fixture_requests")
@@ -351,16 +384,28 @@ class BruteForce:
 
     stream_fixture_analysis = fixture_analysis
 
+    def fixture_reports(self):
+        def texts(p_home, p_draw, p_away, home, away, total, result, over, tier, *advice):
+            goals = f"{home:.1f} - {away:.1f}", f"{home:.2f}", f"{away:.2f}", f"{total:.2f}"
+            chances = (f"{chance:.1%}" for chance in (p_home, p_draw, p_away))
+            return f"{result} ({tier})", *goals, "OVER 2.5" if over else "UNDER 2.5", *chances, *advice
+
+        return [(*row[:4], *(texts(*row[4:]) if row[3] == "ok" else [None] * 12)) for row in self.fixture_analysis()]
+
     def score_unplayed_matches(self):
         last = dict(self.rows(f"SELECT team, max(match_date) AS day FROM ({matches_sql.TEAM_VIEWS}) GROUP BY team"))
         blank = self.rows(
             f"""SELECT DISTINCT match_date, home_team, away_team FROM ({matches_sql.CHECKED_LINES})
-                WHERE coalesce(fthg, ftag) IS NULL AND ftr IS NULL AND match_date IS NOT NULL AND home_team <> away_team"""
+                WHERE coalesce(fthg, ftag) IS NULL AND ftr IS NULL
+                      AND match_date IS NOT NULL AND home_team <> away_team"""
         )
-        return [(day, *self.desk.answer(*teams)) for day, *teams in blank if all(last.get(team, date.min) < day for team in teams)]
+        ahead = ((day, teams) for day, *teams in blank if all(last.get(team, date.min) < day for team in teams))
+        return [(day, *self.desk.answer(*teams)) for day, teams in ahead]
 
     def explain_fixture_predictions(self):
-        pairs = self.rows(f"SELECT DISTINCT * EXCLUDE (request_id) FROM ({fixtures_sql.FIXTURE_FEATURES}) WHERE status = 'ok'")
+        pairs = self.rows(
+            f"SELECT DISTINCT * EXCLUDE (request_id) FROM ({fixtures_sql.FIXTURE_FEATURES}) WHERE status = 'ok'"
+        )
         tilts = self.winner.weights[:, -1] - self.winner.weights[:, 0]
         return [
             (row.home_team, row.away_team, term, getattr(row, term, None), math.exp(effect))

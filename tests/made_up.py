@@ -94,7 +94,7 @@ def _odd_lines(history: list[dict]) -> list[dict]:
         match(day, second, first, 0, 0, league="UNLISTED"),
         match(day, "", "Loner"),
         match(day, "Hermit", None),
-        *(match(day, spelling, "Loner") for spelling in (first.upper(), f" {first} ", first.replace(" ", " \t"))),
+        *(match(day, spelling, "Loner") for spelling in (first.upper(), f" {first}\xa0", first.replace(" ", " \t"))),
         # Later lines for known matches: copies, a blank, corrections and unknown codes.
         *[history[40]] * 50,
         history[41] | {"fthg": None, "ftag": None, "ftr": None},
@@ -129,7 +129,7 @@ def _season_files() -> list[dict]:
     history = division_history("ELM-1", 9)
     for year in range(2020, 2025):
         season = [line for line in history if line["season"].startswith(str(year))]
-        fancy = "﻿" + season_text(season, shuffled, lineterminator="\r\n", quoting=csv.QUOTE_ALL)
+        fancy = "\ufeff" + season_text(season, shuffled, lineterminator="\r\n", quoting=csv.QUOTE_ALL)
         add(f"EPL_ELM-1_{year}.csv", "ELM-1", year, fancy if year % 2 else season_text(season))
     struck = match(date(2020, 8, 2), *teams_of("ELM-1")[:2])
     midway = [history[0] | {"fthg": 9}, history[1], history[1] | {"ftag": 8}, struck, history[2] | {"ftr": ""}]
@@ -183,8 +183,9 @@ def _result_updates(history: list[dict]) -> list[dict]:
 
 def _fixture_requests(history: list[dict]) -> list[dict]:
     first, second, *_ = teams_of("OAK-1")
-    odd = [(first, None), (None, None), (first, first), ("Nobody", first), (first, "Nobody"), (first, teams_of("FIR-1")[2])]
-    asked = [*history[::11], *(match(date(2022, 1, day), *pair) for pair in odd + [(second, "TBC")] for day in (5, 6))]
+    odd = [(first, other) for other in (None, first, "Nobody", "TBC", teams_of("FIR-1")[2])]
+    odd += [(None, None), ("Nobody", first), ("TBC", second)]
+    asked = [*history[::11], *(match(date(2022, 1, day), *pair) for pair in odd for day in (5, 6))]
     requests = [
         line | {"request_id": request_id, "requested_at": at(line["match_date"], seconds=request_id % 2 * 86_399)}
         for request_id, line in enumerate(asked, FIRST_ID)
@@ -196,7 +197,8 @@ def _outside_forecasts(history: list[dict]) -> list[dict]:
     random, ids, forecasts = np.random.default_rng(5), count(FIRST_ID), []
 
     def issue(forecaster, line, numbers, seconds=-3600, **changes):
-        issued = {"forecast_id": next(ids), "forecaster": forecaster, "issued_at": at(line["match_date"], seconds=seconds)}
+        issued_at = at(line["match_date"], seconds=seconds)
+        issued = {"forecast_id": next(ids), "forecaster": forecaster, "issued_at": issued_at}
         forecasts.append(line | issued | dict(zip(_NUMBERS, numbers)) | changes)
 
     for line in history[100:270]:
@@ -215,21 +217,25 @@ def _outside_forecasts(history: list[dict]) -> list[dict]:
         issue("edgy", line, (0.1, 0.1, 0.8, 1.0, 1.0))
         issue("edgy", line, numbers)
         issue("edgy", line, (0.8, 0.1, 0.1, 1.0, 1.0), seconds=0)
-    for fault in ({"p_home": None}, {"p_draw": np.nan}, {"p_away": 55.0}, {"exp_home": -0.1}, {"exp_away": np.nan},
-                  {"match_date": None}, {"away_team": None}):
+    bad_numbers = ({"p_home": None}, {"p_draw": np.nan}, {"p_away": 55.0}, {"exp_home": -0.1}, {"exp_away": np.nan})
+    for fault in (*bad_numbers, {"match_date": None}, {"away_team": None}):
         issue("edgy", history[120], on_the_edge[1], seconds=-1, **fault)
     issue("unlucky", match(date(2030, 1, 1), "Ghost", "Phantom"), on_the_edge[0])
     return forecasts
 
 
+def _placeholder_match(number: int) -> dict:
+    day = date(2021, 9, 1) + timedelta(number // 3 if number % 2 else 0)
+    guest = f"Guest {number // 4}"
+    teams = ("TBC", guest) if number % 4 < 2 else (guest, "TBC")
+    return match(day, *teams, number % 3, number % 5)
+
+
 def tables(placeholder_matches: int = 0) -> dict[str, pa.Table]:
     """All six input tables. The team TBC plays `placeholder_matches`, half of them on a single day."""
     divisions = ("OAK-1", "OAK-2", "FIR-1", "YEW-1")
     history = [line for seed, division in enumerate(divisions) for line in division_history(division, seed)]
-    placeholders = [
-        match(date(2021, 9, 1) + timedelta(n % 2 * n // 3), *("TBC", f"Guest {n // 4}")[:: 1 if n % 4 < 2 else -1], n % 3, n % 5)
-        for n in range(placeholder_matches)
-    ]
+    placeholders = [_placeholder_match(number) for number in range(placeholder_matches)]
     rows = {
         "match_results": result_lines(history + _odd_lines(history) + placeholders),
         "season_files": _season_files(),

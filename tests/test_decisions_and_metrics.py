@@ -32,7 +32,8 @@ def test_calls_at_the_boundaries(spark):
     }
 
     for row in called(spark, cases).collect():
-        got = (row.predicted_result, row.predicted_over, row.confidence_marker, row.primary_market, row.secondary_market)
+        markets = row.primary_market, row.secondary_market
+        got = (row.predicted_result, row.predicted_over, row.confidence_marker, *markets)
         assert got == cases[row[:5]]
         assert ("Ash" in row.narrative, "Birch" in row.narrative) == (got[0] == "H", got[0] == "A")
 
@@ -57,14 +58,19 @@ def test_labels_are_formatted_by_exact_binary_value(spark):
 def never_a_draw(spark):
     """740 predictions of a model that never calls a draw."""
     counts = {"AA": 128, "AH": 121, "DA": 50, "DH": 117, "HA": 68, "HH": 256}
-    return small_table(spark, [pair for pair, n in counts.items() for _ in range(n)], "ftr string, predicted_result string")
+    pairs = [pair for pair, n in counts.items() for _ in range(n)]
+    return small_table(spark, pairs, "ftr string, predicted_result string")
 
 
-@pytest.mark.parametrize(("predicted", "figures"), [("predicted_result", (0.518919, 0.381030)), ("'H'", (0.437838, 0.203008))])
+@pytest.mark.parametrize(
+    ("predicted", "figures"), [("predicted_result", (0.518919, 0.381030)), ("'H'", (0.437838, 0.203008))]
+)
 def test_a_class_that_is_never_hit_counts_in_macro_f1(never_a_draw, predicted, figures):
     pair = F.col("ftr"), F.expr(predicted)
 
-    assert tuple(never_a_draw.agg(metrics.accuracy(*pair), metrics.macro_f1(*pair)).first()) == pytest.approx(figures, abs=1e-6)
+    measured = never_a_draw.agg(metrics.accuracy(*pair), metrics.macro_f1(*pair)).first()
+
+    assert tuple(measured) == pytest.approx(figures, abs=1e-6)
 
 
 def test_classification_report(never_a_draw):

@@ -17,7 +17,10 @@ SCORES = [(2, 0), (1, 1), (0, 1), (3, 2), (1, 1), (0, 2), (4, 1), (0, 0), (1, 2)
 def weekly_derby(scores):
     """Two made-up teams that meet every week and take turns to host."""
     teams = ["Ash", "Birch"]
-    return [match(date(2023, 5, 23) + timedelta(weeks=n), teams[n % 2], teams[1 - n % 2], *score) for n, score in enumerate(scores)]
+    return [
+        match(date(2023, 5, 23) + timedelta(weeks=n), teams[n % 2], teams[1 - n % 2], *score)
+        for n, score in enumerate(scores)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +33,9 @@ def sums(matches):
 
 
 def test_a_match_needs_five_earlier_ones_at_the_same_venue_for_both_sides(derby):
-    assert_same_rows(sums(derby), [(date(2023, 8, 1), 7, 8, 5, 7, 7, 5, 8, 7), (date(2023, 8, 8), 7, 5, 9, 8, 7, 9, 5, 5)])
+    expected = [(date(2023, 8, 1), 7, 8, 5, 7, 7, 5, 8, 7), (date(2023, 8, 8), 7, 5, 9, 8, 7, 9, 5, 5)]
+
+    assert_same_rows(sums(derby), expected)
 
 
 def test_a_score_changes_only_later_sums(spark, derby):

@@ -64,7 +64,8 @@ def test_ranks_run_on_across_pieces_and_keep_ties(spark):
     def rank(row, rivals):
         return 1 + sum(other[2] < row[2] for other in rivals)
 
-    assert_same_rows(ranked, [(*row, rank(row, values), rank(row, [v for v in values if v[1] == row[1]])) for row in values])
+    expected = [(*row, rank(row, values), rank(row, [v for v in values if v[1] == row[1]])) for row in values]
+    assert_same_rows(ranked, expected)
 
 
 def test_spark_splits_a_hot_key_even_when_joined_to_a_fresh_aggregate(spark, settings):
@@ -92,7 +93,8 @@ def test_pools_follow_long_chains_and_hubs(spark):
 
 
 def test_elo_of_a_large_pool_equals_playing_through_it(spark):
-    seasons = [line for seed, name in enumerate(("OAK-1", "OAK-2", "FIR-1")) for line in division_history(name, seed, [2020, 2021])]
+    divisions = enumerate(("OAK-1", "OAK-2", "FIR-1"))
+    seasons = [line for seed, name in divisions for line in division_history(name, seed, [2020, 2021])]
     cup = [match(date(2022, 6, 1), teams_of(a)[0], teams_of(b)[0]) for a, b in (("OAK-1", "OAK-2"), ("OAK-2", "FIR-1"))]
     matches = match_frame(spark, seasons + cup + [match(date(2021, 1, 1), "Ash", "Birch", 0, 1)])
 
@@ -103,7 +105,8 @@ def test_strengths_of_a_large_table_reach_the_same_optimum(spark):
     merged = [line | {"division": "BIG"} for seed in (1, 2) for line in division_history(f"OAK-{seed}", seed, [2020])]
     matches = match_frame(spark, merged + division_history("FIR-1", 3, [2020]))
 
-    assert_same_rows(attack_defence_strengths(matches, task_pairings=40), brute_force.strengths(matches.collect()), 1e-6)
+    expected = brute_force.strengths(matches.collect())
+    assert_same_rows(attack_defence_strengths(matches, task_pairings=40), expected, tolerance=1e-6)
 
 
 def test_pairings_of_a_large_division_are_complete(spark):

@@ -18,7 +18,7 @@ CLUBS = {
 
 def history():
     names = {old: new for division, clubs in CLUBS.items() for old, new in zip(teams_of(division), clubs)}
-    lines = (line for seed, division in enumerate(CLUBS) for line in division_history(division, seed, [2020, 2021, 2022]))
+    lines = (line for seed, name in enumerate(CLUBS) for line in division_history(name, seed, [2020, 2021, 2022]))
     return [line | {side: names[line[side]] for side in ("home_team", "away_team")} for line in lines]
 
 
@@ -30,7 +30,8 @@ def mistype(name, chance):
 
 def resolve(spark, matches, pairs=()):
     requests = frame(spark, "fixture_requests", [{"home_team": home, "away_team": away} for home, away in pairs])
-    return {row.team: (row.club, row.link) for row in resolve_team_identities(match_frame(spark, matches), requests).collect()}
+    resolved = resolve_team_identities(match_frame(spark, matches), requests)
+    return {row.team: (row.club, row.link) for row in resolved.collect()}
 
 
 @pytest.fixture(scope="module")

@@ -36,8 +36,15 @@ def test_loading_fails_when_no_name_matches(spark, tmp_path):
 
 
 def test_rejects_are_set_aside_with_the_reason_and_raw_files_are_untouched(spark, tmp_path):
-    lines = '1/8/20,Ash,Birch,1,0,H\n31/2/20,Ash,Elm,1,0,H\n2/8/20,Ash,Fir,x,0,H\n3/8/20,"Broken,Ash,,,\n4/8/20,Yew,Ash,2.0,2,D'
-    raw = folder_of(tmp_path / "raw", {"EPL_a.csv": HEADER + lines, "EPL_b.csv": "Date,FTR,HomeTeam\n", "EPL_c.csv": ""})
+    lines = [
+        "1/8/20,Ash,Birch,1,0,H",
+        "31/2/20,Ash,Elm,1,0,H",
+        "2/8/20,Ash,Fir,x,0,H",
+        '3/8/20,"Broken,Ash,,,',
+        "4/8/20,Yew,Ash,2.0,2,D",
+    ]
+    files = {"EPL_a.csv": HEADER + "\n".join(lines), "EPL_b.csv": "Date,FTR,HomeTeam\n", "EPL_c.csv": ""}
+    raw = folder_of(tmp_path / "raw", files)
     before = contents(tmp_path / "raw")
 
     loaded = seasons.load_season_files(spark, raw, f"{tmp_path}/rejects")
@@ -56,15 +63,19 @@ def test_rejects_are_set_aside_with_the_reason_and_raw_files_are_untouched(spark
 
 
 @pytest.mark.parametrize(
-    ("text", "message"), [("Date,HomeTeam\n", "line 1: missing_columns"), (HEADER + "31/2/20,Ash,Elm,1,0,H", "line 2: bad_date")]
+    ("text", "message"),
+    [("Date,HomeTeam\n", "line 1: missing_columns"), (HEADER + "31/2/20,Ash,Elm,1,0,H", "line 2: bad_date")],
 )
 def test_strict_loading_fails(spark, tmp_path, text, message):
+    raw = folder_of(tmp_path / "raw", {"EPL_a.csv": text})
+
     with pytest.raises(ValueError, match=f"EPL_a.csv, {message}"):
-        seasons.load_season_files(spark, folder_of(tmp_path / "raw", {"EPL_a.csv": text}), f"{tmp_path}/rejects", strict=True)
+        seasons.load_season_files(spark, raw, f"{tmp_path}/rejects", strict=True)
 
 
 def test_without_a_download_log_the_newest_file_wins(spark, tmp_path):
-    files = {f"EPL_{name}.csv": season_text([match(date(2020, 8, 1), "Ash", "Birch", goals)]) for name, goals in (("a", 5), ("b", 1))}
+    texts = (season_text([match(date(2020, 8, 1), "Ash", "Birch", goals)]) for goals in (5, 1))
+    files = dict(zip(("EPL_a.csv", "EPL_b.csv"), texts))
     raw = folder_of(tmp_path / "raw", files)
     os.utime(f"{raw}/EPL_b.csv", (0, 86_400))
 
@@ -123,4 +134,5 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, made_up_di
     resumed = end_to_end.recommend_from_season_files(spark, f"{tmp_path}/gone", str(work))
 
     assert finished.items() <= contents(work).items()
-    assert_same_rows(resumed.drop("narrative"), BruteForce(connect(made_up_dir)).season_files_to_recommendations(), 1e-5)
+    expected = BruteForce(connect(made_up_dir)).season_files_to_recommendations()
+    assert_same_rows(resumed.drop("narrative"), expected, tolerance=1e-5)

@@ -23,7 +23,8 @@ def test_a_missing_table_is_named(spark, tmp_path):
 @pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.upsert])
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path, write):
     table = StoredTable(spark, str(tmp_path), ["team"]).replace(small_table(spark, [("Ash", 1)], LAYOUT))
-    failing = spark.range(0, 4, numPartitions=4).selectExpr("string(id) AS team", "int(if(id = 3, raise_error('lost'), id)) AS points")
+    points = "int(if(id = 3, raise_error('lost'), id)) AS points"
+    failing = spark.range(0, 4, numPartitions=4).selectExpr("string(id) AS team", points)
 
     with pytest.raises(SparkRuntimeException):
         write(table, failing)
@@ -51,9 +52,21 @@ def test_upserts_insert_replace_and_delete_before_and_after_compaction(spark, tm
     assert still_there == ["v000001-parquet", "v000002-changes", "v000003-changes", "v000004-changes"]
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+    rows = spark.range(50_000).selectExpr("string(id) AS team", "int(id) AS points")
+    table = StoredTable(spark, str(tmp_path), ["team"], compact_after=2).replace(rows)
+
+    for change in (("1", 0, True), ("2", -2, False), ("2", -3, False), ("Ash", -4, False)):
+        table.upsert(small_table(spark, [change], CHANGES))
+
+    assert [version[:2] for version in live_versions(spark, table.folder)] == [(1, "parquet"), (8, "digest")]
+    assert_same_rows(table.read().where("points < 4"), [("0", 0), ("2", -3), ("3", 3), ("Ash", -4)])
+
+
 def test_awkward_names_survive_csv(spark, tmp_path):
     # Made-up names with everything that CSV treats specially.
-    names = [" Ash ", 'The "Owls"', '"', "a,b", "back\\slash", 'end\\"', "#1", "tab\t", "mid\rline", "Ærø \U0001d400", " ", "null"]
+    names = [" Ash ", 'The "Owls"', '"', "a,b", "back\\slash", 'end\\"', "#1", "tab\t", "mid\rline", " ", "null"]
+    names.append("Ærø \U0001d400")
     layout = "day date, team string, points double"
     rows = [(date(1904, 2, 29), name, 7.0) for name in names]
 

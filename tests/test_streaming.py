@@ -107,11 +107,14 @@ def test_team_form(spark, made_up_dir, tmp_path, run_with_stops, expected):
 
 def test_requests(spark, made_up_dir, tmp_path, run_with_stops):
     requests = Inbox(spark, made_up_dir, "fixture_requests", schema.FIXTURE_REQUESTS_SCHEMA, tmp_path)
-    features, models = inputs.scoring_folders(spark, made_up_dir)
+    _, features, models = inputs.trained_folders(spark, made_up_dir)
     with pytest.raises(FileNotFoundError, match="No model is saved"):
         follow_requests(requests.stream, features, f"{tmp_path}/untrained", f"{tmp_path}/work")
 
-    result = run_with_stops(lambda: follow_requests(requests.stream, features, models, f"{tmp_path}/work"), requests.land)
+    def start():
+        return follow_requests(requests.stream, features, models, f"{tmp_path}/work")
+
+    result = run_with_stops(start, requests.land)
 
     assert_same_rows(result, analyse_requests(read_table(spark, made_up_dir, "fixture_requests"), features, models))
 
@@ -130,6 +133,7 @@ def test_season_folder(spark, made_up_dir, tmp_path, run_with_stops, expected):
 
     result = run_with_stops(lambda: follow_season_folder(spark, raw, f"{tmp_path}/work"), land)
 
-    assert_same_rows(result.select(*schema.MATCH_KEY, *schema.SCORE, "file_name"), expected(seasons_sql.NEWEST_DOWNLOADED_MATCHES))
+    columns = (*schema.MATCH_KEY, *schema.SCORE, "file_name")
+    assert_same_rows(result.select(*columns), expected(seasons_sql.NEWEST_DOWNLOADED_MATCHES))
     reasons = Counter(row.reason for row in rejects_table(spark, f"{tmp_path}/work/rejects").read().collect())
     assert reasons == {"missing_columns": 3, "bad_goals": 3, "bad_date": 2}

@@ -29,7 +29,8 @@ def test_messages_may_come_newest_first_and_again(spark, made_up_dir, messages,
     expected = connect(made_up_dir).sql(feeds_sql.MERGED_MATCHES).fetchall()
 
     def merge(batch):
-        return results.merge_updates(batch, match_folder, f"{tmp_path}/bad").select(*MATCH_KEY, *SCORE, "origin", "update_id")
+        merged = results.merge_updates(batch, match_folder, f"{tmp_path}/bad")
+        return merged.select(*MATCH_KEY, *SCORE, "origin", "update_id")
 
     merge(messages.where(is_revision))
     assert_same_rows(merge(messages.where(f"NOT ({is_revision})")), expected)
