@@ -1,7 +1,7 @@
 """Training jobs. Each reads a stored feature table and saves its model under a model folder.
 
-A model ``<name>`` is saved in the subfolder of that name and its test figures in ``<name>_evaluation``. The
-figures are computed with the reloaded model, so they describe what scoring will use.
+A model ``<name>`` is saved in the subfolder of that name and its test figures in ``<name>_evaluation``. A
+linear model is reloaded before it is evaluated, so its figures describe what scoring will use.
 """
 
 import logging
@@ -122,7 +122,6 @@ def train_challenger(
         spark, lambda: challenger.fit_challenger(training), lambda: fitting.fit_winner(training)
     )
     challenger.save_challenger(spark, pipeline, f"{model_folder}/{CHALLENGER}")
-    pipeline = challenger.load_challenger(spark, f"{model_folder}/{CHALLENGER}")
     scored = challenger.with_challenger_probabilities(features.where(~is_training_row(split_date)), pipeline)
     _report(evaluation.challenger_evaluation(scored, winner), model_folder, CHALLENGER)
     return scored.select(*MATCH_KEY, "ftr", *PROBABILITIES, predicted_result().alias("predicted_result"))

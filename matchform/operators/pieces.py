@@ -11,7 +11,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from matchform.operators.keyed import join_on
 from matchform.sources.scratch import materialize
@@ -33,7 +33,7 @@ def _piece_number(rows: DataFrame, keys: Sequence[str], order: Column, min_piece
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece_rows = max(min_piece_rows, rows.count() // min(_PIECES_PER_TASK * tasks, MAX_PIECES))
     stride = min(_SAMPLES_PER_PIECE, piece_rows)
-    position = F.struct(*keys, order.alias("place"))
+    position = _position(rows, keys, order)
 
     sample = rows.select(position.alias("at")).sample(stride / piece_rows, seed=0)
     n_cuts, cuts_json = (
@@ -49,6 +49,13 @@ def _piece_number(rows: DataFrame, keys: Sequence[str], order: Column, min_piece
     return _cuts_passed(position, F.from_json(F.lit(cuts_json), ArrayType(sample.schema["at"].dataType)), n_cuts)
 
 
+def _position(rows: DataFrame, keys: Sequence[str], order: Column) -> Column:
+    """Keys and order as one flat struct, which Spark compares several times faster than a nested one."""
+    layout = rows.select(order).schema[0].dataType
+    parts = [order[name] for name in layout.names] if isinstance(layout, StructType) else [order]
+    return F.struct(*keys, *(part.alias(f"part_{number}") for number, part in enumerate(parts)))
+
+
 def _cuts_passed(position: Column, cuts: Column, n_cuts: int) -> Column:
     """How many of the sorted cuts lie at or before a position, by binary search."""
     steps = F.lit([1 << bit for bit in reversed(range(n_cuts.bit_length()))])

@@ -3,32 +3,33 @@
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, hadoop_path = _open(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority spelled out."""
-    file_system, hadoop_path = _open(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it exists."""
-    file_system, hadoop_path = _open(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     file_system.create(hadoop_path, False).close()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside a folder; none if the folder is missing."""
-    file_system, hadoop_path = _open(spark, folder)
+    file_system, hadoop_path = resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
@@ -36,25 +37,25 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def file_size(spark: SparkSession, path: str) -> int | None:
     """Bytes in a file, or None for a folder."""
-    file_system, hadoop_path = _open(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     status = file_system.getFileStatus(hadoop_path)
     return status.getLen() if status.isFile() else None
 
 
 def total_size(spark: SparkSession, folder: str) -> int:
     """Bytes in all files under a folder."""
-    file_system, hadoop_path = _open(spark, folder)
+    file_system, hadoop_path = resolve(spark, folder)
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def count_files(spark: SparkSession, pattern: str) -> int:
     """How many paths match a glob."""
-    file_system, hadoop_path = _open(spark, pattern)
+    file_system, hadoop_path = resolve(spark, pattern)
     return len(file_system.globStatus(hadoop_path) or ())
 
 
 def empty_file_names(spark: SparkSession, pattern: str) -> list[str]:
     """Names of the zero-byte files that match a glob. Spark's readers pass over such files silently."""
-    file_system, hadoop_path = _open(spark, pattern)
+    file_system, hadoop_path = resolve(spark, pattern)
     statuses = file_system.globStatus(hadoop_path) or ()
     return [status.getPath().getName() for status in statuses if status.getLen() == 0 and status.isFile()]

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchform.sources import folders
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -27,7 +31,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     They are written as Parquet, so later steps read only the columns they need and know the table's size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for one block of code, so that a stream doesn't leave files behind with every batch.
+
+    What is removed afterwards is the uniquely named folder that this call has just made, and nothing else.
+    """
+    own_folder = scratch_folder(rows.sparkSession, "batch")
+    written = _written(rows, own_folder)
+    try:
+        yield written
+    finally:
+        file_system, hadoop_path = folders.resolve(rows.sparkSession, own_folder)
+        file_system.delete(hadoop_path, True)
+
+
+def _written(rows: DataFrame, new_folder: str) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(new_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)

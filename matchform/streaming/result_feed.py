@@ -9,8 +9,9 @@ from matchform.operators import updates
 from matchform.operators.forecasts import FORECAST_KEY, hits, timely_forecasts
 from matchform.operators.keyed import join_on, latest_per, matching
 from matchform.schema import MATCH_KEY, PROBABILITIES, SCORE
+from matchform.sources.scratch import materialized_briefly
 from matchform.sources.stored import DELETED, StoredTable
-from matchform.streaming.runner import RunningJob, cached, start_writing
+from matchform.streaming.runner import RunningJob, start_writing
 
 _OPINION = (*FORECAST_KEY, "forecast_id", *PROBABILITIES, "exp_home", "exp_away")
 _RESULT = (*MATCH_KEY, "update_id", *SCORE)
@@ -56,9 +57,10 @@ def follow_settlements(
     latest = latest_per(statements, FORECAST_KEY, F.expr("struct(issued_at, coalesce(forecast_id, update_id))"))
 
     def settle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            standing.upsert(batch)
-            settlements.upsert(_verdicts(matching(standing.read(), batch, MATCH_KEY)))
+        with materialized_briefly(batch) as changed:
+            touched = matching(standing.upsert(changed).read(), changed, MATCH_KEY)
+            with materialized_briefly(touched) as of_changed_matches:
+                settlements.upsert(_verdicts(of_changed_matches))
 
     return RunningJob([start_writing(latest, settlements, every, settle)], settlements)
 

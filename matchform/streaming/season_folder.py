@@ -8,7 +8,8 @@ from matchform.operators import season_files
 from matchform.operators.keyed import newer_than_stored
 from matchform.schema import MATCH_KEY
 from matchform.sources.raw_folder import SEASON_FILE_PATTERN, whole_files, with_download_details
-from matchform.streaming.runner import RunningJob, cached, folder_reader, start_writing
+from matchform.sources.scratch import materialized_briefly
+from matchform.streaming.runner import RunningJob, folder_reader, start_writing
 
 
 def follow_season_folder(
@@ -28,7 +29,8 @@ def follow_season_folder(
     rejects = rejects_table(spark, f"{work_folder}/rejects").upsert(empty_file_rejects(spark, raw_folder, pattern))
 
     def load(files: DataFrame, batch_id: int) -> None:
-        with cached(season_files.season_lines(with_download_details(files, raw_folder), pattern)) as lines:
+        parsed = season_files.season_lines(with_download_details(files, raw_folder), pattern)
+        with materialized_briefly(parsed) as lines:
             rejects.upsert(season_files.rejected_lines(lines))
             arrived = season_files.distinct_matches(season_files.loaded_lines(lines))
             if matches.exists():

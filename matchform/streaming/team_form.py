@@ -11,8 +11,9 @@ from matchform.operators.cleaning import valid_lines
 from matchform.operators.form import SIDES, recent_matches, team_matches, with_current_sums
 from matchform.operators.keyed import matching
 from matchform.schema import FORM_LENGTH, MATCH_KEY, SCORE
+from matchform.sources.scratch import materialized_briefly
 from matchform.sources.stored import StoredTable
-from matchform.streaming.runner import RunningJob, cached, start_writing
+from matchform.streaming.runner import RunningJob, start_writing
 
 
 def follow_team_form(lines: DataFrame, work_folder: str, every: str | None = None) -> RunningJob:
@@ -20,9 +21,11 @@ def follow_team_form(lines: DataFrame, work_folder: str, every: str | None = Non
     table = StoredTable(lines.sparkSession, f"{work_folder}/team_form", key=["team"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(team_matches(batch)) as sides, cached(_arrivals(sides, batch_id)) as teams:
+        with materialized_briefly(batch) as matches:
+            sides = team_matches(matches)
+            teams = _arrivals(sides, batch_id)
             if table.exists():
-                teams = _merged(teams, matching(table.read(), teams, ["team"]))
+                teams = _merged(teams, matching(table.read(), sides, ["team"]))
             table.upsert(with_current_sums(teams))
 
     return RunningJob([start_writing(_standing_scores(lines), table, every, update)], table)
