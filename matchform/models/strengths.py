@@ -8,22 +8,28 @@ with joins instead, its parameters staying in a DataFrame.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchform.models.linear import sql_double
 from matchform.operators.keyed import join_on
-from matchform.operators.pools import connected_components
 from matchform.schema import TEAMS
 from matchform.sources.scratch import materialize
 
 TASK_PAIRINGS = 500_000
 TOLERANCE = 1e-7
 _MAX_STEPS = 2_000
+_BLENDED = 15
+# One parameter's optimum with all others fixed: the x with goals = exposure * exp(x) + x, by Newton steps.
+_OPTIMUM = """aggregate(sequence(1, 30), greatest(0D, ln((goals + 1) / exposure)),
+                        (x, step) -> x + (goals - exposure * exp(x) - x) / (exposure * exp(x) + 1))"""
 
 _TABLE = ("division", "season")
+_TEAM = (*_TABLE, "team")
 _LOG_STRENGTHS = (
     "division string, season string, team string, n_matches bigint, "
     "attack double, leak double, base double, home double"
@@ -117,7 +123,9 @@ def _solve_tables(pairings: pa.Table) -> pa.Table:
     return pa.table({**identity, "n_matches": np.bincount(team, games).astype(np.int64), **values})
 
 
-def _conjugate_gradient(multiply, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+def _conjugate_gradient(
+    multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
+) -> np.ndarray:
     """Solve ``multiply(x) = target`` until a hundredth of the residual is left."""
     solution, residual = np.zeros_like(target), target
     direction = residual / diagonal
@@ -132,115 +140,85 @@ def _conjugate_gradient(multiply, diagonal: np.ndarray, target: np.ndarray) -> n
 
 
 def _solve_by_joins(pairings: DataFrame) -> DataFrame:
-    """Alternate between the best attacks for given leaks and the best leaks for given attacks.
+    """Repeat `_sweep` until nothing moves.
 
-    A node is one team's attack or leak in one table; a link says how often two nodes met and with what goals.
+    Plain repetition would take hundreds of sweeps. Anderson acceleration starts each one from the blend of
+    the last few results whose moves best cancel, which takes tens and collects only a few inner products.
     """
-
-    def node(team: str, role: str) -> str:
-        return f"to_json(array(division, season, {team}, '{role}'))"
-
-    views = (
-        f"{own}, '{role}', {node(own, role)}, {node(other, other_role)}, {hosts}, {goals}"
-        for scorer, keeper, hosts, goals in ((*TEAMS, 1, "fthg"), (*TEAMS[::-1], 0, "ftag"))
-        for own, role, other, other_role in ((scorer, "attack", keeper, "leak"), (keeper, "leak", scorer, "attack"))
-    )
-    stacked = f"stack(4, {', '.join(views)}) AS (team, role, node, partner, hosts, goals)"
-    links = pairings.selectExpr(*_TABLE, "n", stacked)
-    components = connected_components(links.where("role = 'attack'").select("node", "partner"))
-    links = materialize(join_on(links, components, ["node"]))
-
-    nodes = components.selectExpr("node", "0D AS value", "0D AS base", "0D AS home")
+    both_views = "stack(2, home_team, away_team, 1, fthg, ftag, away_team, home_team, 0, ftag, fthg)"
+    sides = materialize(pairings.selectExpr(*_TABLE, "n", f"{both_views} AS (team, opponent, is_home, gf, ga)"))
+    no_history = (f"CAST(array() AS array<array<double>>) AS {name}" for name in ("results", "moves"))
+    starts = materialize(sides.select(*_TEAM).distinct().selectExpr("*", "array(0D, 0D, 0D) AS start", *no_history))
+    products = np.zeros((0, 0))
     for _ in range(_MAX_STEPS):
-        attacks = materialize(_best_response(links.where("role = 'attack'"), nodes))
-        leaks = materialize(_best_response(links.where("role = 'leak'"), attacks))
-        before, nodes = nodes, materialize(_relevel(attacks.unionByName(leaks)))
-        moves = nodes.join(before.selectExpr("node", "struct(value, base, home) AS old"), "node")
-        moved = F.expr("greatest(abs(value - old.value), abs(base - old.base), abs(home - old.home))")
-        if moves.agg(F.max(moved)).first()[0] < TOLERANCE:
-            return nodes.groupBy(*_TABLE, "team", "n_matches").agg(
-                F.expr("max(if(role = 'attack', value, NULL)) AS attack"),
-                F.expr("max(if(role = 'leak', value, NULL)) AS leak"),
-                F.max("base").alias("base"),
-                F.max("home").alias("home"),
+        swept = materialize(
+            _sweep(sides, starts)
+            .join(starts, list(_TEAM))
+            .selectExpr(
+                "* EXCEPT (start, results, moves)",
+                f"slice(array_prepend(results, array(leak, base, home)), 1, {_BLENDED}) AS results",
+                "array(leak - start[0], base - start[1], home - start[2]) AS move",
+                f"slice(array_prepend(moves, move), 1, {_BLENDED}) AS moves",
             )
+        )
+        kept = range(min(len(products) + 1, _BLENDED))
+        with_newest = (f"sum({' + '.join(f'move[{i}] * moves[{age}][{i}]' for i in range(3))})" for age in kept)
+        moved, *newest = swept.selectExpr("max(greatest(array_max(move), -array_min(move)))", *with_newest).first()
+        if moved < TOLERANCE:
+            return swept.drop("results", "move", "moves")
+
+        products = np.pad(products, (1, 0))[: len(kept), : len(kept)]
+        products[0] = products[:, 0] = newest
+        shares = np.linalg.solve(products + 1e-10 * np.diag(products.diagonal()), np.ones(len(kept)))
+        shares /= shares.sum()
+        blend = (" + ".join(f"{sql_double(shares[age])} * results[{age}][{i}]" for age in kept) for i in range(3))
+        starts = swept.selectExpr(*_TEAM, f"array({', '.join(blend)}) AS start", "results", "moves")
     raise ArithmeticError("Team strengths did not converge.")
 
 
-def _best_response(links: DataFrame, partners: DataFrame) -> DataFrame:
-    """Each node's optimum with its partners held fixed: the x with ``goals = exposure * exp(x) + x``."""
-    exposure = "n * exp(value + base + hosts * home)"
-    root = """aggregate(sequence(1, 50), greatest(0D, ln((goals + 1) / exposure)),
-                        (x, step) -> x + (goals - exposure * exp(x) - x) / (exposure * exp(x) + 1))"""
+def _sweep(sides: DataFrame, starts: DataFrame) -> DataFrame:
+    """From each team's starting leak, base and home: the best attacks, then the best leaks, then the best home."""
+    leaks = starts.selectExpr(*_TEAM, "start[0] AS value", "start[1] AS base", "start[2] AS home")
+    attacks = materialize(_best_response(sides.selectExpr("*", "gf AS goals", "is_home AS by_host"), leaks))
+    leaks = _best_response(sides.selectExpr("*", "ga AS goals", "1 - is_home AS by_host"), attacks)
+    teams = materialize(leaks.join(attacks.selectExpr(*_TEAM, "value AS attack"), list(_TEAM)))
+
+    # Expected goals depend only on the sum of base, mean attack and mean leak. That level is dealt out to
+    # the three in the way that costs the least penalty, which alternation alone would only creep towards.
+    tables = teams.groupBy(*_TABLE).agg(
+        F.count("*").alias("n_teams"),
+        F.avg("attack").alias("mean_attack"),
+        F.avg("value").alias("mean_leak"),
+        F.expr("avg(base + attack + value) / (count(*) + 2) AS portion"),
+        F.sum("host_goals").alias("goals"),
+        F.expr("sum(host_exposure * exp(value - home)) AS exposure"),
+    )
+    tables = tables.withColumn("best_home", F.expr(_OPTIMUM)).drop("goals", "exposure")
+    return join_on(teams, tables, _TABLE).selectExpr(
+        *_TEAM,
+        "n_matches",
+        "attack - mean_attack + portion AS attack",
+        "value - mean_leak + portion AS leak",
+        "n_teams * portion AS base",
+        "best_home AS home",
+    )
+
+
+def _best_response(sides: DataFrame, opponents: DataFrame) -> DataFrame:
+    """Each team's best ``value`` for explaining its ``goals``, with its opponents' values held fixed."""
+    fixed = opponents.selectExpr(*_TABLE, "team AS opponent", "value", "base", "home")
     return (
-        join_on(links, partners.selectExpr("node AS partner", "value", "base", "home"), ["partner"])
-        .groupBy(*_TABLE, "team", "role", "node", "component")
+        join_on(sides, fixed, (*_TABLE, "opponent"))
+        .withColumn("exposure", F.expr("n * exp(value + base + by_host * home)"))
+        .groupBy(*_TEAM)
         .agg(
             F.max("base").alias("base"),
             F.max("home").alias("home"),
             F.sum("n").alias("n_matches"),
-            F.expr("sum(hosts * goals) AS home_goals"),
             F.sum("goals").alias("goals"),
-            F.expr(f"sum(hosts * {exposure}) AS home_exposure"),
-            F.expr(f"sum({exposure}) AS exposure"),
-        )
-        .withColumn("value", F.expr(root))
-    )
-
-
-def _relevel(nodes: DataFrame) -> DataFrame:
-    """Take a Newton step in each table's base and home, then remove all penalty that buys no fit.
-
-    Expected goals don't change if a component's attacks rise as its leaks fall, or if the base takes over
-    from all components at once. Alternation alone would creep along these directions; here they are solved.
-    """
-    components = nodes.groupBy(*_TABLE, "component").agg(
-        F.max("base").alias("base"),
-        F.max("home").alias("home"),
-        F.expr("avg(int(role = 'leak')) AS leak_share"),
-        F.expr("count_if(role = 'attack') AS n_attacks"),
-        F.expr("sum(if(role = 'attack', value, 0)) AS attacks"),
-        F.expr("avg(if(role = 'leak', value, -value)) AS tilt"),
-        # Every goal is seen from an attack and from a leak; the leaks were fitted last.
-        F.expr("sum(if(role = 'leak', goals, 0)) AS goals"),
-        F.expr("sum(if(role = 'leak', home_goals, 0)) AS home_goals"),
-        F.expr("sum(if(role = 'leak', exposure * exp(value), 0)) AS fitted"),
-        F.expr("sum(if(role = 'leak', home_exposure * exp(value), 0)) AS home_fitted"),
-    )
-    tables = (
-        components.groupBy(*_TABLE)
-        .agg(
-            F.expr("max(base) AS old_base"),
-            F.expr("sum(goals - fitted) - max(base) AS base_pull"),
-            F.expr("sum(home_goals - home_fitted) - max(home) AS home_pull"),
-            F.expr("sum(fitted) AS all_mass"),
-            F.expr("sum(home_fitted) AS home_mass"),
-            F.expr("sum(attacks + n_attacks * tilt) AS surplus"),
-            F.expr("sum(n_attacks * leak_share) AS stiffness"),
+            F.sum("exposure").alias("exposure"),
+            F.expr("sum(by_host * goals) AS host_goals"),
+            F.expr("sum(by_host * exposure) AS host_exposure"),
         )
-        .selectExpr(
-            *_TABLE,
-            "(all_mass + 1) * (home_mass + 1) - home_mass * home_mass AS determinant",
-            "((home_mass + 1) * base_pull - home_mass * home_pull) / determinant AS base_step",
-            "((all_mass + 1) * home_pull - home_mass * base_pull) / determinant AS home_step",
-            "1 + abs(base_step) + abs(home_step) AS damping",
-            "(surplus - old_base - base_step / damping) / (1 + stiffness) AS lift",
-        )
-    )
-    shifts = join_on(components, tables, _TABLE).selectExpr(
-        "component",
-        "base + base_step / damping + lift AS new_base",
-        "home + home_step / damping AS new_home",
-        "tilt - leak_share * lift AS attack_shift",
-        "-lift - attack_shift AS leak_shift",
-    )
-    return join_on(nodes, shifts, ["component"]).selectExpr(
-        *_TABLE,
-        "team",
-        "role",
-        "node",
-        "n_matches",
-        "value + if(role = 'attack', attack_shift, leak_shift) AS value",
-        "new_base AS base",
-        "new_home AS home",
+        .withColumn("value", F.expr(_OPTIMUM))
     )

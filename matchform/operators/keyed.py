@@ -29,14 +29,19 @@ def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def within_range(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose value lies between the least and the greatest in `wanted`, as a filter that Spark pushes down."""
+    least, greatest = wanted.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(least, greatest))
+
+
 def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in `wanted`. The first key column, such as a date, must not be null.
 
     Its range is pushed into the scan, and a small batch of keys is broadcast, so looking up a batch neither
     reads all of a table that is sorted by that column nor shuffles it.
     """
-    first, last = wanted.agg(F.min(keys[0]), F.max(keys[0])).first()
-    return join_on(stored.where(F.col(keys[0]).between(first, last)), wanted.select(*keys).distinct(), keys, "semi")
+    return join_on(within_range(stored, wanted, keys[0]), wanted.select(*keys).distinct(), keys, "semi")
 
 
 def newer_than_stored(changes: DataFrame, stored: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:

@@ -90,7 +90,7 @@ def division_pairings(teams: DataFrame, teams_per_block: int = TEAMS_PER_BLOCK)
     tasks = int(teams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         hosts.repartition(tasks, *tile)
-        .join(visitors.toDF(*tile, "away_team", "can_score"), tile)
+        .join(visitors.toDF(*tile, "away_team", "can_score").hint("merge"), tile)
         .where("home_team <> away_team")
         .select("division", "home_team", "away_team", "can_score")
     )

@@ -10,27 +10,44 @@ from matchform.schema import FEATURES, MATCH_KEY
 
 
 def goal_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The goal labels of every feature row, and whether its date puts it in the training or the test set."""
+    """The labels that goal markets are learned and checked against.
+
+    For each feature row: its total goals, whether it went over 2.5, whether both sides scored, and its split.
+    """
     labelled = feature_stats.with_goal_targets(inputs.features(spark, data_dir))
     return labelled.select(*MATCH_KEY, "split", "total_goals", "over_2_5", "btts")
 
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model-ready matrix: the eight features in model order, scaled by training statistics only."""
+    """The features as the models see them: standard scores, in model order.
+
+    Means and population deviations come from training rows alone, so nothing leaks from the test period.
+    """
     scaled = with_standard_scores(inputs.features(spark, data_dir))
     return scaled.select(*MATCH_KEY, split_name().alias("split"), "ftr", *(f"z_{name}" for name in FEATURES))
 
 
 def league_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bar for a model in each league: always predicting its commonest training outcome."""
+    """What a guess without any model achieves in each league.
+
+    For the result and for over 2.5: the commonest training value, and its accuracy and macro F1 on test rows.
+    """
     return feature_stats.league_baselines(inputs.features(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each feature's distribution differs before and after the split, per league."""
+    """A check that test matches still look like the ones the models learned from.
+
+    Per league and feature: both periods' means and deviations, and the largest gap between their cumulative
+    distributions.
+    """
     return feature_stats.feature_drift(inputs.features(spark, data_dir))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the features overlap with each other and relate to goals, on training rows."""
+    """Which features repeat each other, and which go with goals.
+
+    One row per pair among the eight sums and the two goal counts, over training rows; null if either is
+    constant.
+    """
     return feature_stats.feature_correlations(inputs.features(spark, data_dir))

@@ -20,46 +20,70 @@ def _settled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decision engine applied to every usable forecast: result, goals call, confidence tier and markets."""
+    """The advice that our rules would give on other people's numbers.
+
+    One row per usable forecast, revisions included; the unusable ones are stored with the reason.
+    """
     called = recommend_forecasts(_forecasts(spark, data_dir), scratch_folder(spark, "rejects"))
     return called.select("forecast_id", *CALLS)
 
 
 def forecast_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable forecast as the texts of a match report."""
+    """Each usable forecast as display texts that come out the same in any locale."""
     labels = {"date_text": F.date_format("match_date", "yyyy-MM-dd"), **report_labels()}
     called = forecasts.usable_forecasts(_forecasts(spark, data_dir)).withColumns(calls())
     return called.withColumns(labels).select("forecast_id", *labels).drop("home_goals_text", "away_goals_text")
 
 
 def goal_market_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chances for goal lines, both teams scoring and the likeliest score, from each forecast's expected goals."""
+    """Prices for goal markets, treating each forecast's expected goals as Poisson means.
+
+    Gives three goal lines, both teams to score and the likeliest score. ``calls_differ`` marks an over call
+    that is less likely than not.
+    """
     expected = forecasts.usable_forecasts(_forecasts(spark, data_dir)).select("forecast_id", "exp_home", "exp_away")
     return forecasts.with_goal_markets(expected).drop("exp_home", "exp_away")
 
 
 def settle_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each forecaster's last pre-match forecast beside the real result, with its hits marked."""
+    """Which forecasts came true.
+
+    A forecaster's last usable forecast from before the match day stands. It is settled once the match has a
+    known result, and open until then.
+    """
     return forecasts.settle(_forecasts(spark, data_dir), inputs.matches(spark, data_dir)).select(
         "forecast_id", "forecaster", "status", "league", "ftr", "total_goals", "result_hit", "over_hit", "goals_error"
     )
 
 
 def forecaster_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecasters side by side, by the measures used for the models and by probability scores."""
+    """A league table of forecasters.
+
+    Over settled forecasts: accuracy, macro F1, log loss and Brier score for results, and error and over/under
+    accuracy for goals.
+    """
     return forecasts.scorecard(_settled(spark, data_dir))
 
 
 def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether stated probabilities come true as often as they claim."""
+    """The data for a reliability diagram.
+
+    Per forecaster, outcome and tenth of stated probability: the mean claim and the share that came true.
+    """
     return forecasts.calibration(_settled(spark, data_dir))
 
 
 def confidence_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coverage against accuracy for every confidence threshold, to check the limits of the tiers."""
+    """What a stricter confidence limit would gain in accuracy and lose in coverage.
+
+    One row per forecaster and whole percentage from 33 to 100.
+    """
     return forecasts.threshold_sweep(_settled(spark, data_dir))
 
 
 def approx_goal_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of total-goals errors behind each forecaster's mean absolute error."""
+    """How bad each forecaster's typical and worst misses on total goals are.
+
+    Gives the 25th, 50th, 75th, 90th and 99th percentile from a mergeable summary.
+    """
     return forecasts.goal_error_quantiles(_settled(spark, data_dir))

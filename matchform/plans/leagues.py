@@ -9,30 +9,49 @@ from matchform.sources.tables import read_table
 
 
 def division_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points table of every division and season."""
+    """Final and running league tables.
+
+    Teams are placed by points, goal difference and goals scored within a division and season. Matches with an
+    unknown result don't count.
+    """
     return leagues.division_standings(inputs.matches(spark, data_dir))
 
 
 def league_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Base rates of all prediction targets by season, league and country, with totals."""
+    """How often each thing that we predict happens anyway.
+
+    Result shares and goal rates at four grains: season, league, country and all.
+    """
     return leagues.league_season_summary(inputs.matches(spark, data_dir), read_table(spark, data_dir, "leagues"))
 
 
 def approx_league_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many teams and pairings the history covers, per league and season, per league and overall."""
+    """The breadth of the history: exact match counts, and estimated numbers of teams and pairings.
+
+    Given at three grains: season, league and all.
+    """
     return leagues.league_coverage(inputs.matches(spark, data_dir))
 
 
 def team_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teams connected by any chain of matches: those between which form and ratings are comparable."""
+    """The sets of teams within which ratings can be compared, because matches connect them.
+
+    One row per team, with its pool's first name and size.
+    """
     return pools.team_pools(inputs.matches(spark, data_dir))
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every team's rating from its whole history, allowing for the strength of its opponents."""
+    """A strength for every team that, unlike form, knows whom the results came against.
+
+    Everyone starts at 1500 and a match moves at most 20 points; the highest value reached is given too.
+    """
     return elo.elo_ratings(inputs.stored_matches(spark, data_dir))
 
 
 def attack_defence_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's attack and defence per season, corrected for its opponents and home advantage."""
+    """What each team does to the goals for and against it, once schedule and venue are allowed for.
+
+    One row per division, season and team. Above 1, attack scores more and defence concedes less than usual.
+    """
     return strengths.attack_defence_strengths(inputs.matches(spark, data_dir))

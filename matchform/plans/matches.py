@@ -13,48 +13,78 @@ from matchform.sources.tables import read_table
 
 
 def clean_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per played match, the base of form, models and reports."""
+    """The played matches, once each and typed; nearly everything else starts here.
+
+    A line needs a readable date, a full score with 0 to 99 goals a side and teams that differ. The highest
+    ``row_id`` of a match stands.
+    """
     return inputs.stored_matches(spark, data_dir)
 
 
 def rejected_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed line that cleaning drops, with the reason and the line that replaced it, if any."""
+    """An account of every line that cleaning leaves out.
+
+    ``reason`` is unplayed, bad_date, bad_goals, bad_teams, repeated or corrected; the last two point to the
+    line that stands in ``kept_row_id``.
+    """
     rejected = quarantine_lines(inputs.result_lines(spark, data_dir), scratch_folder(spark, "quarantine"))
     return rejected.selectExpr("row_id", "reason", "kept_row_id", "match_date AS date_text", *TEAMS)
 
 
 def result_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matches whose recorded result code is unknown or disagrees with the score."""
+    """Matches whose result code can't be right, which matters because points follow the code.
+
+    ``derived_result`` is what the goals imply, and ``problem`` is contradicts_score or unknown_code.
+    """
     return quality.result_code_conflicts(inputs.matches(spark, data_dir).select("row_id", *MATCH_KEY, *SCORE))
 
 
 def same_day_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teams with several matches on one day, where form may use a result not known at kickoff."""
+    """Days on which a team played more than once, the one case where form can leak a result.
+
+    One row per team and day, with the row ids of its first and last match.
+    """
     return quality.same_day_clashes(inputs.matches(spark, data_dir))
 
 
 def missing_return_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holes in the history: return matches that a division's finished seasons have no result for."""
+    """Holes in the history, which make a last-five window reach back further than it should.
+
+    One row per return match that a division's finished season has no result for, with the day of the leg that
+    was played.
+    """
     return quality.missing_return_matches(inputs.stored_matches(spark, data_dir))
 
 
 def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spellings of one team that differ only in case or spacing, and so split its history."""
+    """Names that case or spacing has split into several teams, each with only part of the history.
+
+    One row per spelling, with its number of matches and the commonest spelling as ``usual_name``.
+    """
     return quality.team_name_variants(inputs.matches(spark, data_dir))
 
 
 def resolve_team_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every team name in results and requests with the club it means, and the grounds for the link."""
+    """A mapping from every spelling in results and requests to its club, for repairing typos.
+
+    ``link`` gives the grounds for each row; a requested name that fits no club, or several, has a null club.
+    """
     return identities.resolve_team_identities(inputs.stored_matches(spark, data_dir), inputs.requests(spark, data_dir))
 
 
 def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per league, how many rows survive each stage from landed lines to the training and test sets."""
+    """A funnel per league that shows where rows are lost.
+
+    Counts landed lines, clean matches and feature rows, and splits the last into training and test.
+    """
     matches = inputs.stored_matches(spark, data_dir)
     return quality.dataset_counts(read_table(spark, data_dir, "match_results"), matches, form.match_features(matches))
 
 
 def chronological_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every match numbered by date and teams, overall and within its league."""
+    """A gapless number for every match, overall and within its league.
+
+    Matches are ordered by day, host and visitor, so the numbers don't depend on how lines arrived.
+    """
     matches = inputs.stored_matches(spark, data_dir).select("row_id", "league", *MATCH_KEY)
     return with_ranks(matches, match_order(), {"match_no": (), "league_match_no": ("league",)})

@@ -29,113 +29,169 @@ def _saved_weights(spark: SparkSession, model: LinearModel, output_name: str) ->
 
 
 def train_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winner job: fit and save the home/draw/away model and compare it with the majority baseline."""
+    """Trains and saves the home/draw/away model, and shows whether it beats guessing.
+
+    Two rows, winner and baseline, with accuracy and macro F1 on test matches whose result is known.
+    """
     return training.train_winner(spark, *_folders(spark, data_dir)).drop("n_unlabelled")
 
 
 def train_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The goals job: fit and save both expected-goals models and evaluate totals and the over/under call."""
+    """Trains and saves the two expected-goals models, and shows how far off they are.
+
+    One row with the mean absolute error of the total and the accuracy of the over/under call and of its
+    baseline.
+    """
     return training.train_goals(spark, *_folders(spark, data_dir))
 
 
 def train_btts_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each held-out match's chance that both teams score, by its own model and by the goals models."""
+    """Trains and saves a model of both teams scoring.
+
+    Each test match gets that model's chance and, for comparison, the one that follows from expected goals.
+    """
     return training.train_market(spark, *_folders(spark, data_dir), training.BOTH_SCORE)
 
 
 def train_over_under_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each held-out match's chance of more than 2.5 goals, by its own model and by the goals models."""
+    """Trains and saves a model of the 2.5 goal line.
+
+    Each test match gets that model's chance and, for comparison, the one that follows from expected goals.
+    """
     return training.train_market(spark, *_folders(spark, data_dir), training.OVER_LINE)
 
 
 def nonlinear_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out matches scored by a challenger that can learn interactions between the features."""
+    """Trains and saves a richer rival to the winner model, to see whether linearity costs anything.
+
+    Returns its chances and predicted result for every test match.
+    """
     return training.train_challenger(spark, *_folders(spark, data_dir))
 
 
 def winner_models_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a league's own winner model beats the one fitted on all leagues."""
+    """Whether leagues differ enough to deserve a winner model each.
+
+    Per league that has seen all three results and has test matches: the log loss of its own model and of the
+    shared one.
+    """
     return training.train_winner_per_league(spark, *_folders(spark, data_dir))
 
 
 def goals_models_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The goals job run separately for every division."""
+    """Expected-goals models tailored to each division, with their test error.
+
+    A division needs training goals for both sides and at least one test match.
+    """
     return training.train_goals_per_division(spark, *_folders(spark, data_dir))
 
 
 def winner_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved winner model's weight for each result and scaled feature."""
+    """The inside of the saved winner model.
+
+    One row per result and term; ``factor`` is what one standard deviation multiplies that result's odds by.
+    """
     return _saved_weights(spark, fit_winner(training_set(inputs.features(spark, data_dir))), "outcome")
 
 
 def goals_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved goals models' weights, also as multipliers on expected goals."""
+    """The inside of the saved goals models.
+
+    One row per side and term; ``factor`` is what one standard deviation multiplies expected goals by.
+    """
     return _saved_weights(spark, fit_goals(training_set(inputs.features(spark, data_dir))), "side")
 
 
 def winner_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome chances and the predicted result of every held-out match."""
+    """The winner model's three chances and its pick for every test match."""
     train, test = _split(spark, data_dir)
     scored = scoring.predict_results(test, fit_winner(train))
     return scored.select(*MATCH_KEY, "ftr", *PROBABILITIES, "predicted_result")
 
 
 def goal_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected goals and the over/under call of every held-out match."""
+    """The goals models' means for every test match, and whether their sum is over 2.5."""
     train, test = _split(spark, data_dir)
     scored = scoring.predict_goals(test, fit_goals(train))
     return scored.select(*MATCH_KEY, total_goals().alias("total_goals"), *EXPECTED_GOALS, "predicted_over")
 
 
 def winner_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winner model's precision, recall and F1 per result on held-out matches."""
+    """Which results the winner model is good at.
+
+    Always six rows: precision, recall and F1 per result, then accuracy and the plain and weighted means.
+    """
     return evaluation.classification_report(winner_predictions(spark, data_dir))
 
 
 def winner_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out matches counted by actual and predicted result."""
+    """Which results the winner model mistakes for which.
+
+    Always three rows, one per actual result, with a count for each predicted one.
+    """
     return evaluation.confusion_matrix(winner_predictions(spark, data_dir))
 
 
 def sample_match_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest held-out match beside both models' predictions, as a sanity check after training."""
+    """One worked example to eyeball after training: the first test match, predicted and actual."""
     train, test = _split(spark, data_dir)
     return scoring.first_match_prediction(test, *fit_winner_and_goals(train))
 
 
 def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each confidence tier's recommended markets won on held-out matches."""
+    """Whether higher confidence really wins more often.
+
+    Per tier: its share of test matches, and how often the primary market, the secondary one and both came in.
+    """
     train, test = _split(spark, data_dir)
     return evaluation.recommendation_backtest(scoring.recommend(test, *fit_winner_and_goals(train)))
 
 
 def accuracy_gain_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the winner model really beats the majority baseline, by a bootstrap interval for its gain."""
+    """Whether the winner model's lead over the baseline could be luck.
+
+    One row with the gain in test accuracy and its 95% bootstrap interval.
+    """
     train, test = _split(spark, data_dir)
     return evaluation.accuracy_gain_interval(scoring.predict_results(test, fit_winner(train)), train.majority_result())
 
 
 def served_form_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What serving lagging form costs: held-out matches scored from their true form and from the served one."""
+    """What it costs that scoring serves lagging form.
+
+    Two rows with both models' test figures on the same matches: once from true form and once from served form.
+    """
     features = inputs.features(spark, data_dir)
     return evaluation.served_form_backtest(features, *fit_winner_and_goals(training_set(features)))
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both models refitted before each season and tested on it, to see whether their quality holds."""
+    """How the models would have done had they been retrained every summer.
+
+    One row per 1 August, fitted on everything earlier and tested on the following year.
+    """
     return experiments.walk_forward(inputs.features(spark, data_dir))
 
 
 def tune_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winner model's form length and penalty, compared on the season before the test period."""
+    """A grid search over how many matches make up form and how hard the winner model is penalised.
+
+    Candidates are compared by log loss on the last training season, so the test period stays unseen.
+    """
     return experiments.tune_winner(inputs.stored_matches(spark, data_dir))
 
 
 def tune_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each goals model's penalty, compared on the season before the test period."""
+    """A search for the best penalty of each side's goals model.
+
+    Candidates are compared by Poisson deviance on the last training season, so the test period stays unseen.
+    """
     return experiments.tune_goals(inputs.features(spark, data_dir))
 
 
 def winner_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each kind of form adds to the winner model, by refitting without it."""
+    """Which features the winner model would miss.
+
+    One row per group of features left out, with the test log loss of the refitted model.
+    """
     return experiments.winner_ablation(inputs.features(spark, data_dir))

@@ -27,45 +27,74 @@ def _raw_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def load_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every played line of the season files in the raw folder, typed, with the file it came from."""
+    """The played matches in the raw folder, as one typed table.
+
+    Sources disagree on column order, so each file is read by its own header. There is a row for every usable
+    line, repeats included, tagged with ``file_name``.
+    """
     loaded = seasons.load_season_files(spark, _raw_folder(spark, data_dir), scratch_folder(spark, "rejects"))
     return loaded.select("file_name", *MATCH_KEY, *SCORE)
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset job: season files to a CSV table of matches with both sides' last-five form."""
+    """Training data straight from raw downloads, as read back from its CSV table.
+
+    The newest download of a match stands. A match gets a row once all eight form sums are known.
+    """
     folder = scratch_folder(spark, "features")
     seasons.build_feature_table(spark, _raw_folder(spark, data_dir), folder)
     return feature_table(spark, folder).read()
 
 
 def season_files_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dataset, training and scoring jobs in turn: a recommendation for every pairing within a division."""
+    """From raw downloads to advice on every fixture that a division could stage.
+
+    Builds the features, trains both models and scores from what was stored. A team belongs to the division of
+    the file that supplied its last home row.
+    """
     return recommend_from_season_files(spark, _raw_folder(spark, data_dir), scratch_folder(spark, "work"))
 
 
 def dataset_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Source, competition and download day of every raw file, and what loading makes of it."""
+    """A provenance record for each raw file, so that any number can be traced to a download.
+
+    ``status`` is ignored (other name), rejected (columns missing) or loaded; only loaded files have line counts
+    and a date range.
+    """
     return seasons.register_files(_archive(spark, data_dir), scratch_folder(spark, "register"))
 
 
 def rejected_season_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The season files and lines that loading sets aside, with the reason, for repairing or fetching again."""
+    """The files and lines that loading sets aside, for repairing or fetching again.
+
+    ``detail`` is the offending line, or the missing header names when line 1 stands for the whole file.
+    """
     return season_files.rejected_lines(season_files.season_lines(_archive(spark, data_dir)))
 
 
 def season_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which columns each season's files carry and where, so that a change of layout gets noticed."""
+    """An early warning that a source has changed its layout.
+
+    One row per season and header name: how many files have it, their share, and its lowest and highest
+    position.
+    """
     return season_files.header_drift(read_table(spark, data_dir, "season_files"))
 
 
 def season_download_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results that were added, corrected or struck from one download of a season to the next."""
+    """What a source changed between two downloads of the same division and season.
+
+    Each file is compared with the previous one that held matches. A differing match is added, removed or
+    changed, with its old and new score.
+    """
     return season_files.download_changes(_archive(spark, data_dir))
 
 
 def stream_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match table after the raw folder's files have been picked up in several batches."""
+    """The match table that a watcher of the raw folder ends up with.
+
+    Files are picked up over several batches. Whatever their order, each match comes from its newest download.
+    """
     files_per_batch = max(1, math.ceil(read_table(spark, data_dir, "season_files").count() / REPLAY_BATCHES))
     job = follow_season_folder(spark, _raw_folder(spark, data_dir), scratch_folder(spark, "work"), files_per_batch)
     return job.result().select(*MATCH_KEY, *SCORE, "file_name")

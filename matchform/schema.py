@@ -46,11 +46,9 @@ HOME_FEATURES = side_features("home")
 AWAY_FEATURES = side_features("away")
 FEATURES = model_features()
 
+MATCH_SCHEMA = "match_date date, home_team string, away_team string, fthg int, ftag int, ftr string"
 FEATURE_TABLE_COLUMNS = (*MATCH_KEY, *SCORE, *HOME_FEATURES, *AWAY_FEATURES)
-FEATURE_TABLE_SCHEMA = (
-    "match_date date, home_team string, away_team string, fthg int, ftag int, ftr string, "
-    + ", ".join(f"{name} double" for name in HOME_FEATURES + AWAY_FEATURES)
-)
+FEATURE_TABLE_SCHEMA = ", ".join([MATCH_SCHEMA, *(f"{name} double" for name in HOME_FEATURES + AWAY_FEATURES)])
 
 # Layouts of the feeds that can be read as streams.
 MATCH_RESULTS_SCHEMA = (
@@ -58,9 +56,8 @@ MATCH_RESULTS_SCHEMA = (
     "home_team string, away_team string, fthg int, ftag int, ftr string"
 )
 RESULT_UPDATES_SCHEMA = (
-    "update_id bigint, change_kind string, league string, division string, season string, match_date date, "
-    "home_team string, away_team string, fthg int, ftag int, ftr string, "
-    "issued_at timestamp, received_at timestamp"
+    "update_id bigint, change_kind string, league string, division string, season string, "
+    f"{MATCH_SCHEMA}, issued_at timestamp, received_at timestamp"
 )
 FIXTURE_REQUESTS_SCHEMA = "request_id bigint, home_team string, away_team string, requested_at timestamp"
 FORECASTS_SCHEMA = (

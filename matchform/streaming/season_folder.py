@@ -6,11 +6,14 @@ from matchform.jobs.seasons import empty_file_rejects, rejects_table
 from matchform.jobs.tables import match_table
 from matchform.operators import season_files
 from matchform.operators.keyed import newer_than_stored
-from matchform.schema import MATCH_KEY
+from matchform.schema import MATCH_KEY, MATCH_SCHEMA
 from matchform.sources.raw_folder import SEASON_FILE_PATTERN, whole_files, with_download_details
 from matchform.sources.scratch import materialized_briefly
+from matchform.sources.tables import small_table
 from matchform.streaming.runner import RunningJob, folder_reader, start_writing
 
+_MATCHES_SCHEMA = f"{MATCH_SCHEMA}, file_name string, downloaded_at timestamp, division string"
+
 
 def follow_season_folder(
     spark: SparkSession,
@@ -26,6 +29,8 @@ def follow_season_folder(
     set aside whenever the job starts.
     """
     matches = match_table(spark, f"{work_folder}/matches")
+    if not matches.exists():
+        matches.replace(small_table(spark, [], _MATCHES_SCHEMA))
     rejects = rejects_table(spark, f"{work_folder}/rejects").upsert(empty_file_rejects(spark, raw_folder, pattern))
 
     def load(files: DataFrame, batch_id: int) -> None:
@@ -33,9 +38,7 @@ def follow_season_folder(
         with materialized_briefly(parsed) as lines:
             rejects.upsert(season_files.rejected_lines(lines))
             arrived = season_files.distinct_matches(season_files.loaded_lines(lines))
-            if matches.exists():
-                arrived = newer_than_stored(arrived, matches.read(), MATCH_KEY, season_files.download_order())
-            matches.upsert(arrived)
+            matches.upsert(newer_than_stored(arrived, matches.read(), MATCH_KEY, season_files.download_order()))
 
     scan = folder_reader(spark, files_per_batch).text(raw_folder, wholetext=True, pathGlobFilter=pattern)
     return RunningJob([start_writing(whole_files(scan), matches, every, load)], matches)
