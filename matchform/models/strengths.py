@@ -3,8 +3,8 @@
 A side's log expected goals are ``base + home (if it hosts) + its attack + its opponent's leak``, where leak is
 minus defence. All parameters carry the same unit penalty, which makes the optimum unique.
 
-Ordinary tables are tiny, so a task solves thousands of them at once. A table too large for a task is solved
-with joins instead, its parameters staying in a DataFrame.
+Ordinary tables are tiny, so they are dealt into buckets that a task solves in one go. A table too large for
+a task is solved with joins instead, its parameters staying in a DataFrame.
 """
 
 import math
@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.models.linear import sql_double
+from matchform.operators.form import team_matches
 from matchform.operators.keyed import join_on
-from matchform.schema import TEAMS
+from matchform.schema import SCORE, TEAMS
 from matchform.sources.scratch import materialize
 
-TASK_PAIRINGS = 500_000
+TASK_MATCHES = 500_000
+_BUCKET_MATCHES = 3_000
 TOLERANCE = 1e-7
 _MAX_STEPS = 2_000
 _BLENDED = 15
@@ -36,27 +38,22 @@ _LOG_STRENGTHS = (
 )
 
 
-def attack_defence_strengths(matches: DataFrame, task_pairings: int = TASK_PAIRINGS) -> DataFrame:
+def attack_defence_strengths(matches: DataFrame, task_matches: int = TASK_MATCHES) -> DataFrame:
     """Per division, season and team, its attack and defence and the table's goal level and home factor."""
-    pairings = materialize(
-        matches.dropna(subset=[*_TABLE, *TEAMS])
-        .groupBy(*_TABLE, *TEAMS)
-        .agg(F.count("*").alias("n"), F.sum("fthg").alias("fthg"), F.sum("ftag").alias("ftag"))
-    )
-    sizes = pairings.groupBy(*_TABLE).count()
+    placed = matches.select(*_TABLE, *TEAMS, *SCORE).dropna()
+    sizes = placed.groupBy(*_TABLE).count()
     total, largest = sizes.selectExpr("ifnull(sum(count), 0)", "ifnull(max(count), 0)").first()
-    n_buckets = max(matches.sparkSession.sparkContext.defaultParallelism, math.ceil(total / task_pairings))
 
     def in_tasks(small: DataFrame) -> DataFrame:
-        bucketed = small.withColumn("bucket", F.pmod(F.xxhash64(*_TABLE), F.lit(4 * n_buckets)))
-        return bucketed.repartition(n_buckets, "bucket").groupBy("bucket").applyInArrow(_solve_tables, _LOG_STRENGTHS)
+        bucket = F.pmod(F.xxhash64(*_TABLE), F.lit(total // _BUCKET_MATCHES + 1))
+        return small.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(_solve_tables, _LOG_STRENGTHS)
 
-    if largest <= task_pairings:
-        solved = in_tasks(pairings)
+    if largest <= task_matches:
+        solved = in_tasks(placed)
     else:
-        large = materialize(sizes.where(F.col("count") > task_pairings))
-        solved = in_tasks(join_on(pairings, large, _TABLE, "anti")).unionByName(
-            _solve_by_joins(join_on(pairings, large, _TABLE, "semi"))
+        large = materialize(sizes.where(F.col("count") > task_matches))
+        solved = in_tasks(join_on(placed, large, _TABLE, "anti")).unionByName(
+            _solve_by_joins(join_on(placed, large, _TABLE, "semi"))
         )
     return solved.selectExpr(
         *_TABLE,
@@ -78,18 +75,16 @@ def _distinct(*columns: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return firsts, numbers
 
 
-def _solve_tables(pairings: pa.Table) -> pa.Table:
+def _solve_tables(matches: pa.Table) -> pa.Table:
     """Solve a bucket's tables together, by Newton steps whose linear systems are never formed."""
-    names = [*_TABLE, "team", "n", "goals"]
     sides = pa.concat_tables(
-        pairings.select([*_TABLE, team, "n", goals]).rename_columns(names)
+        matches.select([*_TABLE, team, goals]).rename_columns([*_TEAM, "goals"])
         for team, goals in (("home_team", "fthg"), ("away_team", "ftag"))
     )
-    games, goals = sides["n"].to_numpy(), sides["goals"].to_numpy()
-    hosts = np.repeat([1.0, 0.0], len(pairings))
+    goals, hosts = sides["goals"].to_numpy(), np.repeat([1.0, 0.0], len(matches))
     first_of_table, table = _distinct(sides["division"], sides["season"])
     first_of_team, team = _distinct(sides["division"], sides["season"], sides["team"])
-    opponent = np.roll(team, len(pairings))
+    opponent = np.roll(team, len(matches))
     borders = np.cumsum([len(first_of_team), len(first_of_team), len(first_of_table)])
 
     def per_side(parameters: np.ndarray) -> np.ndarray:
@@ -102,7 +97,7 @@ def _solve_tables(pairings: pa.Table) -> pa.Table:
 
     parameters = np.zeros(borders[-1] + len(first_of_table))
     for _ in range(_MAX_STEPS):
-        expected = games * np.exp(per_side(parameters))
+        expected = np.exp(per_side(parameters))
         step = _conjugate_gradient(
             lambda direction: direction + per_parameter(expected * per_side(direction)),
             diagonal=1 + per_parameter(expected),
@@ -118,9 +113,9 @@ def _solve_tables(pairings: pa.Table) -> pa.Table:
 
     attack, leak, base, home = np.split(parameters, borders)
     own_table = table[first_of_team]
-    identity = {name: sides[name].take(first_of_team) for name in (*_TABLE, "team")}
+    identity = {name: sides[name].take(first_of_team) for name in _TEAM}
     values = {"attack": attack, "leak": leak, "base": base[own_table], "home": home[own_table]}
-    return pa.table({**identity, "n_matches": np.bincount(team, games).astype(np.int64), **values})
+    return pa.table({**identity, "n_matches": np.bincount(team), **values})
 
 
 def _conjugate_gradient(
@@ -139,14 +134,13 @@ def _conjugate_gradient(
     return solution
 
 
-def _solve_by_joins(pairings: DataFrame) -> DataFrame:
+def _solve_by_joins(matches: DataFrame) -> DataFrame:
     """Repeat `_sweep` until nothing moves.
 
     Plain repetition would take hundreds of sweeps. Anderson acceleration starts each one from the blend of
     the last few results whose moves best cancel, which takes tens and collects only a few inner products.
     """
-    both_views = "stack(2, home_team, away_team, 1, fthg, ftag, away_team, home_team, 0, ftag, fthg)"
-    sides = materialize(pairings.selectExpr(*_TABLE, "n", f"{both_views} AS (team, opponent, is_home, gf, ga)"))
+    sides = materialize(team_matches(matches).select(*_TEAM, "opponent", "is_home", "gf", "ga"))
     no_history = (f"CAST(array() AS array<array<double>>) AS {name}" for name in ("results", "moves"))
     starts = materialize(sides.select(*_TEAM).distinct().selectExpr("*", "array(0D, 0D, 0D) AS start", *no_history))
     products = np.zeros((0, 0))
@@ -209,12 +203,12 @@ def _best_response(sides: DataFrame, opponents: DataFrame) -> DataFrame:
     fixed = opponents.selectExpr(*_TABLE, "team AS opponent", "value", "base", "home")
     return (
         join_on(sides, fixed, (*_TABLE, "opponent"))
-        .withColumn("exposure", F.expr("n * exp(value + base + by_host * home)"))
+        .withColumn("exposure", F.expr("exp(value + base + by_host * home)"))
         .groupBy(*_TEAM)
         .agg(
             F.max("base").alias("base"),
             F.max("home").alias("home"),
-            F.sum("n").alias("n_matches"),
+            F.count("*").alias("n_matches"),
             F.sum("goals").alias("goals"),
             F.sum("exposure").alias("exposure"),
             F.expr("sum(by_host * goals) AS host_goals"),

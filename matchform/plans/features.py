@@ -23,7 +23,7 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Means and population deviations come from training rows alone, so nothing leaks from the test period.
     """
-    scaled = with_standard_scores(inputs.features(spark, data_dir))
+    scaled = with_standard_scores(inputs.stored_features(spark, data_dir))
     return scaled.select(*MATCH_KEY, split_name().alias("split"), "ftr", *(f"z_{name}" for name in FEATURES))
 
 
@@ -32,7 +32,7 @@ def league_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For the result and for over 2.5: the commonest training value, and its accuracy and macro F1 on test rows.
     """
-    return feature_stats.league_baselines(inputs.features(spark, data_dir))
+    return feature_stats.league_baselines(inputs.features(spark, data_dir, keep=["league"]))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Per league and feature: both periods' means and deviations, and the largest gap between their cumulative
     distributions.
     """
-    return feature_stats.feature_drift(inputs.features(spark, data_dir))
+    return feature_stats.feature_drift(inputs.features(spark, data_dir, keep=["league"]))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

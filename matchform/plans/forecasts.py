@@ -51,7 +51,7 @@ def settle_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     A forecaster's last usable forecast from before the match day stands. It is settled once the match has a
     known result, and open until then.
     """
-    return forecasts.settle(_forecasts(spark, data_dir), inputs.matches(spark, data_dir)).select(
+    return forecasts.settle(_forecasts(spark, data_dir), inputs.matches(spark, data_dir, keep=["league"])).select(
         "forecast_id", "forecaster", "status", "league", "ftr", "total_goals", "result_hit", "over_hit", "goals_error"
     )
 

@@ -1,5 +1,9 @@
-"""The tables that most queries start from, built afresh from a data folder."""
+"""The tables that most queries start from, built afresh from a data folder.
 
+Of league, division and season, only the columns named in `keep` are read and carried along.
+"""
+
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matchform.jobs.results import store_clean_matches, store_match_features
 from matchform.jobs.training import train_for_scoring
 from matchform.operators.cleaning import clean_matches, distinct_requests
+from matchform.operators.form import match_features
+from matchform.schema import COMPETITION
 from matchform.sources.scratch import scratch_folder
 from matchform.sources.tables import read_table
 
@@ -19,9 +25,10 @@ class Folders(NamedTuple):
     models: str
 
 
-def result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_lines(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The result lines as they landed."""
-    return read_table(spark, data_dir, "match_results", spread_by="row_id")
+    lines = read_table(spark, data_dir, "match_results", spread_by="row_id")
+    return lines.drop(*(name for name in COMPETITION if name not in keep))
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,25 +36,30 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_requests(read_table(spark, data_dir, "fixture_requests"))
 
 
-def matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def matches(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The clean matches, for a query that reads them once."""
-    return clean_matches(result_lines(spark, data_dir))
+    return clean_matches(result_lines(spark, data_dir, keep))
 
 
-def stored_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_matches(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The clean matches, for a query that reads them several times."""
-    return store_clean_matches(result_lines(spark, data_dir), scratch_folder(spark, "matches"))
+    return store_clean_matches(result_lines(spark, data_dir, keep), scratch_folder(spark, "matches"))
+
+
+def features(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The feature table, for a query that reads it once."""
+    return match_features(stored_matches(spark, data_dir, keep))
 
 
-def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature table of all clean matches."""
-    return store_match_features(stored_matches(spark, data_dir), scratch_folder(spark, "features"))
+def stored_features(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The feature table, for a query that reads it several times."""
+    return store_match_features(stored_matches(spark, data_dir, keep), scratch_folder(spark, "features"))
 
 
-def prepared_folders(spark: SparkSession, data_dir: str) -> Folders:
+def prepared_folders(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> Folders:
     """New folders that hold the match table and its feature table, and no models yet."""
     folders = Folders(*(scratch_folder(spark, name) for name in Folders._fields))
-    store_match_features(store_clean_matches(result_lines(spark, data_dir), folders.matches), folders.features)
+    store_match_features(store_clean_matches(result_lines(spark, data_dir, keep), folders.matches), folders.features)
     return folders
 
 

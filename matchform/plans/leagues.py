@@ -14,7 +14,7 @@ def division_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     Teams are placed by points, goal difference and goals scored within a division and season. Matches with an
     unknown result don't count.
     """
-    return leagues.division_standings(inputs.matches(spark, data_dir))
+    return leagues.division_standings(inputs.matches(spark, data_dir, keep=["division", "season"]))
 
 
 def league_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ def league_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Result shares and goal rates at four grains: season, league, country and all.
     """
-    return leagues.league_season_summary(inputs.matches(spark, data_dir), read_table(spark, data_dir, "leagues"))
+    matches = inputs.matches(spark, data_dir, keep=["league", "season"])
+    return leagues.league_season_summary(matches, read_table(spark, data_dir, "leagues"))
 
 
 def approx_league_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def approx_league_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Given at three grains: season, league and all.
     """
-    return leagues.league_coverage(inputs.matches(spark, data_dir))
+    return leagues.league_coverage(inputs.matches(spark, data_dir, keep=["league", "season"]))
 
 
 def team_pools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +55,4 @@ def attack_defence_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per division, season and team. Above 1, attack scores more and defence concedes less than usual.
     """
-    return strengths.attack_defence_strengths(inputs.matches(spark, data_dir))
+    return strengths.attack_defence_strengths(inputs.stored_matches(spark, data_dir, keep=["division", "season"]))

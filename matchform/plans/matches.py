@@ -7,7 +7,7 @@ from matchform.jobs.results import quarantine_lines
 from matchform.operators import form, identities, quality
 from matchform.operators.pieces import with_ranks
 from matchform.plans import inputs
-from matchform.schema import MATCH_KEY, SCORE, TEAMS
+from matchform.schema import COMPETITION, MATCH_KEY, SCORE, TEAMS
 from matchform.sources.scratch import scratch_folder
 from matchform.sources.tables import read_table
 
@@ -18,7 +18,7 @@ def clean_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     A line needs a readable date, a full score with 0 to 99 goals a side and teams that differ. The highest
     ``row_id`` of a match stands.
     """
-    return inputs.stored_matches(spark, data_dir)
+    return inputs.stored_matches(spark, data_dir, keep=COMPETITION)
 
 
 def rejected_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,8 @@ def rejected_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ``reason`` is unplayed, bad_date, bad_goals, bad_teams, repeated or corrected; the last two point to the
     line that stands in ``kept_row_id``.
     """
-    rejected = quarantine_lines(inputs.result_lines(spark, data_dir), scratch_folder(spark, "quarantine"))
+    lines = inputs.result_lines(spark, data_dir, keep=COMPETITION)
+    rejected = quarantine_lines(lines, scratch_folder(spark, "quarantine"))
     return rejected.selectExpr("row_id", "reason", "kept_row_id", "match_date AS date_text", *TEAMS)
 
 
@@ -53,7 +54,7 @@ def missing_return_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per return match that a division's finished season has no result for, with the day of the leg that
     was played.
     """
-    return quality.missing_return_matches(inputs.stored_matches(spark, data_dir))
+    return quality.missing_return_matches(inputs.stored_matches(spark, data_dir, keep=["division", "season"]))
 
 
 def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,8 @@ def resolve_team_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``link`` gives the grounds for each row; a requested name that fits no club, or several, has a null club.
     """
-    return identities.resolve_team_identities(inputs.stored_matches(spark, data_dir), inputs.requests(spark, data_dir))
+    matches = inputs.stored_matches(spark, data_dir, keep=["division", "season"])
+    return identities.resolve_team_identities(matches, inputs.requests(spark, data_dir))
 
 
 def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,7 @@ def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Counts landed lines, clean matches and feature rows, and splits the last into training and test.
     """
-    matches = inputs.stored_matches(spark, data_dir)
+    matches = inputs.stored_matches(spark, data_dir, keep=["league"])
     return quality.dataset_counts(read_table(spark, data_dir, "match_results"), matches, form.match_features(matches))
 
 
@@ -86,5 +88,5 @@ def chronological_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Matches are ordered by day, host and visitor, so the numbers don't depend on how lines arrived.
     """
-    matches = inputs.stored_matches(spark, data_dir).select("row_id", "league", *MATCH_KEY)
+    matches = inputs.stored_matches(spark, data_dir, keep=["league"]).select("row_id", "league", *MATCH_KEY)
     return with_ranks(matches, match_order(), {"match_no": (), "league_match_no": ("league",)})

@@ -1,5 +1,7 @@
 """Queries that train, inspect and evaluate the models on the feature table of ``match_results``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.functions.matches import is_training_row, total_goals
@@ -12,13 +14,13 @@ from matchform.schema import EXPECTED_GOALS, MATCH_KEY, PROBABILITIES
 from matchform.sources.scratch import scratch_folder
 
 
-def _folders(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    folders = inputs.prepared_folders(spark, data_dir)
+def _folders(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> tuple[str, str]:
+    folders = inputs.prepared_folders(spark, data_dir, keep)
     return folders.features, folders.models
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, DataFrame]:
-    features = inputs.features(spark, data_dir)
+    features = inputs.stored_features(spark, data_dir)
     return training_set(features), features.where(~is_training_row())
 
 
@@ -75,7 +77,7 @@ def winner_models_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
     Per league that has seen all three results and has test matches: the log loss of its own model and of the
     shared one.
     """
-    return training.train_winner_per_league(spark, *_folders(spark, data_dir))
+    return training.train_winner_per_league(spark, *_folders(spark, data_dir, keep=["league"]))
 
 
 def goals_models_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,7 @@ def goals_models_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A division needs training goals for both sides and at least one test match.
     """
-    return training.train_goals_per_division(spark, *_folders(spark, data_dir))
+    return training.train_goals_per_division(spark, *_folders(spark, data_dir, keep=["division"]))
 
 
 def winner_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,7 @@ def winner_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per result and term; ``factor`` is what one standard deviation multiplies that result's odds by.
     """
-    return _saved_weights(spark, fit_winner(training_set(inputs.features(spark, data_dir))), "outcome")
+    return _saved_weights(spark, fit_winner(training_set(inputs.stored_features(spark, data_dir))), "outcome")
 
 
 def goals_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,7 @@ def goals_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per side and term; ``factor`` is what one standard deviation multiplies expected goals by.
     """
-    return _saved_weights(spark, fit_goals(training_set(inputs.features(spark, data_dir))), "side")
+    return _saved_weights(spark, fit_goals(training_set(inputs.stored_features(spark, data_dir))), "side")
 
 
 def winner_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +163,7 @@ def served_form_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Two rows with both models' test figures on the same matches: once from true form and once from served form.
     """
-    features = inputs.features(spark, data_dir)
+    features = inputs.stored_features(spark, data_dir)
     return evaluation.served_form_backtest(features, *fit_winner_and_goals(training_set(features)))
 
 
@@ -170,7 +172,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per 1 August, fitted on everything earlier and tested on the following year.
     """
-    return experiments.walk_forward(inputs.features(spark, data_dir))
+    return experiments.walk_forward(inputs.stored_features(spark, data_dir))
 
 
 def tune_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +188,7 @@ def tune_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Candidates are compared by Poisson deviance on the last training season, so the test period stays unseen.
     """
-    return experiments.tune_goals(inputs.features(spark, data_dir))
+    return experiments.tune_goals(inputs.stored_features(spark, data_dir))
 
 
 def winner_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,4 +196,4 @@ def winner_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per group of features left out, with the test log loss of the refitted model.
     """
-    return experiments.winner_ablation(inputs.features(spark, data_dir))
+    return experiments.winner_ablation(inputs.stored_features(spark, data_dir))

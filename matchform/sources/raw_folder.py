@@ -15,6 +15,8 @@ from matchform.sources import folders
 from matchform.sources.stored import StoredTable
 
 SEASON_FILE_PATTERN = "EPL_*.csv"
+# Spark budgets 4 MB for opening a file, which leaves a split of season files with very little to do.
+_SPLITS_PER_TASK = 16
 
 
 def download_log(spark: SparkSession, folder: str) -> StoredTable:
@@ -31,9 +33,11 @@ def whole_files(scan: DataFrame) -> DataFrame:
     )
 
 
-def with_download_details(files: DataFrame, folder: str) -> DataFrame:
-    """Give `whole_files` rows their downloaded_at and division."""
-    log = download_log(files.sparkSession, folder)
+def season_file_rows(files: DataFrame, folder: str) -> DataFrame:
+    """Give a batch of `whole_files` their downloaded_at and division."""
+    spark = files.sparkSession
+    files = files.coalesce(max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
+    log = download_log(spark, folder)
     if not log.exists():
         return files.selectExpr("file_name", "modified_at AS downloaded_at", "string(NULL) AS division", "file_text")
     return files.join(log.read(), "file_name", "left").selectExpr(
@@ -48,7 +52,7 @@ def read_season_folder(spark: SparkSession, folder: str, pattern: str = SEASON_F
     """
     if folders.count_files(spark, f"{folder}/{pattern}") == 0:
         raise FileNotFoundError(f"No file in {folder} is named like {pattern}")
-    return with_download_details(whole_files(spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)), folder)
+    return season_file_rows(whole_files(spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)), folder)
 
 
 def restore_season_folder(archive: DataFrame, folder: str) -> None:

@@ -7,7 +7,7 @@ from matchform.jobs.tables import match_table
 from matchform.operators import season_files
 from matchform.operators.keyed import newer_than_stored
 from matchform.schema import MATCH_KEY, MATCH_SCHEMA
-from matchform.sources.raw_folder import SEASON_FILE_PATTERN, whole_files, with_download_details
+from matchform.sources.raw_folder import SEASON_FILE_PATTERN, season_file_rows, whole_files
 from matchform.sources.scratch import materialized_briefly
 from matchform.sources.tables import small_table
 from matchform.streaming.runner import RunningJob, folder_reader, start_writing
@@ -34,7 +34,7 @@ def follow_season_folder(
     rejects = rejects_table(spark, f"{work_folder}/rejects").upsert(empty_file_rejects(spark, raw_folder, pattern))
 
     def load(files: DataFrame, batch_id: int) -> None:
-        parsed = season_files.season_lines(with_download_details(files, raw_folder), pattern)
+        parsed = season_files.season_lines(season_file_rows(files, raw_folder), pattern)
         with materialized_briefly(parsed) as lines:
             rejects.upsert(season_files.rejected_lines(lines))
             arrived = season_files.distinct_matches(season_files.loaded_lines(lines))

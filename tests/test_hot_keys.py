@@ -106,7 +106,7 @@ def test_strengths_of_a_large_table_reach_the_same_optimum(spark):
     matches = match_frame(spark, merged + division_history("FIR-1", 3, [2020]))
 
     expected = brute_force.strengths(matches.collect())
-    assert_same_rows(attack_defence_strengths(matches, task_pairings=40), expected, tolerance=1e-6)
+    assert_same_rows(attack_defence_strengths(matches, task_matches=40), expected, tolerance=1e-6)
 
 
 def test_pairings_of_a_large_division_are_complete(spark):
