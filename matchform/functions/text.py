@@ -18,7 +18,8 @@ def computed_once(value: Column) -> Column:
 
 def split_cells(line: Column) -> Column:
     """The cells of a CSV line of any width, still quoted."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
+    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
+    return F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ","))
 
 
 def unquote(cell: Column) -> Column:

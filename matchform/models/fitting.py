@@ -22,8 +22,8 @@ from matchform.functions.matches import has_known_result, is_training_row
 from matchform.models.linear import LinearModel, Scaling
 from matchform.schema import FEATURES, GOALS_OF, OUTCOMES, SPLIT_DATE
 
-# With these settings both solvers end within about 1e-7 of the exact weights.
-_LOGISTIC = {"standardization": False, "maxIter": 1_000, "tol": 1e-12}
+# With these settings both solvers end within about 1e-6 of the exact weights.
+_LOGISTIC = {"standardization": False, "maxIter": 1_000, "tol": 1e-7}
 _POISSON = {"family": "poisson", "link": "log", "maxIter": 100, "tol": 1e-7}
 _LEAST_VARIANCE = 1e-9
 

@@ -1,10 +1,12 @@
 import os
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from matchform.plans import inputs
 from matchform.session import build_session
 from tests import made_up
 
@@ -41,6 +43,20 @@ def settings(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def shared_inputs():
+    """Builds each read-only input table once for all tests, and not once for every query."""
+
+    def remembered(build):
+        once = cache(build)
+        return lambda spark, data_dir, keep=(): once(spark, data_dir, tuple(keep))
+
+    with pytest.MonkeyPatch.context() as patch:
+        for build in (inputs.stored_matches, inputs.stored_features):
+            patch.setattr(inputs, build.__name__, remembered(build))
+        yield
+
+
 @pytest.fixture(scope="session")
 def made_up_dir(tmp_path_factory):
     """A data folder of small invented tables, odd rows included."""

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from matchform.sources.scratch import materialize
+from matchform.sources import folders
+from matchform.sources.scratch import materialize, materialized_briefly
 from matchform.sources.stored import StoredTable, live_versions, superseded_versions
 from matchform.sources.tables import small_table
 from tests.helpers import assert_same_rows
@@ -80,3 +81,13 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
 
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
+
+
+def test_brief_results_are_removed_and_nothing_else_is(spark):
+    lasting = materialize(spark.range(3))
+
+    with materialized_briefly(lasting) as brief:
+        assert brief.count() == 3
+
+    assert not any(folders.exists(spark, path) for path in brief.inputFiles())
+    assert lasting.count() == 3

@@ -33,7 +33,8 @@ class Inbox:
         self.stream = read_feed(spark, str(self.folder), layout)
 
     def land(self, instalment):
-        pq.write_table(self.rows[2 - instalment :: 3], self.folder / f"{instalment}.parquet")
+        pq.write_table(self.rows[2 - instalment :: 3], self.folder / "_landing")
+        (self.folder / "_landing").rename(self.folder / f"{instalment}.parquet")
 
 
 @pytest.fixture
@@ -119,6 +120,26 @@ def test_requests(spark, made_up_dir, tmp_path, run_with_stops):
     assert_same_rows(result, analyse_requests(read_table(spark, made_up_dir, "fixture_requests"), features, models))
 
 
+def test_an_empty_season_folder_gives_an_empty_table(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+
+    assert follow_season_folder(spark, f"{tmp_path}/raw", f"{tmp_path}/work").result().isEmpty()
+
+
+def test_a_job_on_a_timer_picks_up_files_while_it_runs(updates, tmp_path, expected):
+    job = result_feed.follow_feed_activity(updates.stream, f"{tmp_path}/work", every="100 milliseconds")
+    try:
+        for instalment in range(3):
+            updates.land(instalment)
+            job.queries[0].processAllAvailable()
+        # A wait can be ended by a folder listing that began just before the last file landed.
+        job.queries[0].processAllAvailable()
+    finally:
+        job.stop()
+
+    assert_same_rows(job.table.read(), expected(feeds_sql.FEED_ACTIVITY))
+
+
 def test_season_folder(spark, made_up_dir, tmp_path, run_with_stops, expected):
     raw, archive = f"{tmp_path}/raw", read_table(spark, made_up_dir, "season_files")
     files = archive.orderBy(archive.downloaded_at.desc()).collect()
