@@ -11,6 +11,7 @@ from matchform import schema
 from matchform.functions.decisions import report_labels
 from matchform.jobs import results, scoring, seasons, training
 from matchform.jobs.end_to_end import recommend_from_season_files
+from matchform.models.fitting import NoTrainingRows
 from matchform.plans.catalog import named_queries
 from matchform.session import build_session
 from matchform.sources.raw_folder import SEASON_FILE_PATTERN
@@ -210,10 +211,14 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("matchform").setLevel(logging.INFO)
-    result = options.run(SparkSession.getActiveSession() or build_session(), options)
+    try:
+        result = options.run(SparkSession.getActiveSession() or build_session(), options)
+    except (FileNotFoundError, NoTrainingRows) as missing_input:
+        parser.exit(1, f"{parser.prog}: {missing_input}\n")
     if options.output:
         result.write.parquet(options.output)
     else:

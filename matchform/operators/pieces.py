@@ -8,6 +8,7 @@ materialized table, or a projection of one.
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,28 +26,37 @@ _PIECES_PER_TASK = 4
 _SAMPLES_PER_PIECE = 20
 
 
-def _piece_number(rows: DataFrame, keys: Sequence[str], order: Column, min_piece_rows: int) -> Column | None:
-    """A number that rises along `order` within large groups, or None if no group is large.
+class _Cuts(NamedTuple):
+    """Whether a row's group is cut, and the row's piece: a number that rises along the order, or else 0."""
+
+    is_cut: Column
+    piece: Column
+
+
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Column, min_piece_rows: int) -> _Cuts | None:
+    """How to cut the large groups, or None if there are none.
 
     Pieces grow with the table, so the sample and the list of cuts stay bounded by `MAX_PIECES`.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece_rows = max(min_piece_rows, rows.count() // min(_PIECES_PER_TASK * tasks, MAX_PIECES))
     stride = min(_SAMPLES_PER_PIECE, piece_rows)
-    position = _position(rows, keys, order)
+    position, group = _position(rows, keys, order), F.xxhash64(F.lit(0), *keys)
 
-    sample = rows.select(position.alias("at")).sample(stride / piece_rows, seed=0)
-    n_cuts, cuts_json = (
-        sample.groupBy(*(f"at.{key}" for key in keys))
+    sample = rows.select(group.alias("group_hash"), position.alias("at")).sample(stride / piece_rows, seed=0)
+    n_cuts, cut_groups, cuts_json = (
+        sample.groupBy("group_hash")
         .agg(F.expr("sort_array(collect_list(at)) AS in_order"))
-        .selectExpr("posexplode(in_order) AS (n, at)")
+        .selectExpr("group_hash", "posexplode(in_order) AS (n, at)")
         .where(f"(n + 1) % {stride} = 0")
-        .selectExpr("count(*)", "to_json(sort_array(collect_list(at)))")
+        .selectExpr("count(*)", "collect_set(group_hash)", "to_json(sort_array(collect_list(at)))")
         .first()
     )
     if n_cuts == 0:
         return None
-    return _cuts_passed(position, F.from_json(F.lit(cuts_json), ArrayType(sample.schema["at"].dataType)), n_cuts)
+    cuts = F.from_json(F.lit(cuts_json), ArrayType(sample.schema["at"].dataType))
+    is_cut = group.isin(cut_groups)
+    return _Cuts(is_cut, F.when(is_cut, _cuts_passed(position, cuts, n_cuts)).otherwise(0))
 
 
 def _position(rows: DataFrame, keys: Sequence[str], order: Column) -> Column:
@@ -83,13 +93,13 @@ def split_with_overlap(
     Partition the window by ``(*keys, PIECE)``, with or without `subgroups`, and call `drop_overlap` after it.
     Each piece borrows, per subgroup, the last `overlap` rows before it, however far back they lie.
     """
-    piece = _piece_number(rows, keys, order, min_piece_rows)
-    own = rows.withColumns({PIECE: F.lit(0) if piece is None else piece, _BORROWED: F.lit(False)})
-    if piece is None:
+    cuts = _find_cuts(rows, keys, order, min_piece_rows)
+    own = rows.withColumns({PIECE: cuts.piece if cuts else F.lit(0), _BORROWED: F.lit(False)})
+    if cuts is None:
         return own
 
-    from_end = Window.partitionBy(*keys, *subgroups, PIECE).orderBy(order.desc())
-    tails = own.withColumn("_age", F.row_number().over(from_end)).where(F.col("_age") <= overlap).drop("_age")
+    age = F.row_number().over(Window.partitionBy(*keys, *subgroups, PIECE).orderBy(order.desc()))
+    tails = own.where(cuts.is_cut).withColumn("_age", age).where(F.col("_age") <= overlap).drop("_age")
     needed_until = F.coalesce(
         F.lead(PIECE, overlap).over(Window.partitionBy(*keys, *subgroups).orderBy(order)),
         F.max(PIECE).over(Window.partitionBy(*keys)),
@@ -119,8 +129,8 @@ def with_ranks(
 
     A row's rank is its rank within its piece plus the number of its group's rows in earlier pieces.
     """
-    piece = _piece_number(rows, (), order, min_piece_rows)
-    pieced = rows.withColumn(PIECE, F.lit(0) if piece is None else piece)
+    cuts = _find_cuts(rows, (), order, min_piece_rows)
+    pieced = rows.withColumn(PIECE, cuts.piece if cuts else F.lit(0))
     all_keys = dict.fromkeys(key for keys in groupings.values() for key in keys)
     sizes = materialize(pieced.groupBy(*all_keys, PIECE).count())
     ranked = pieced
@@ -137,7 +147,7 @@ def _add_earlier_rows(ranked: DataFrame, sizes: DataFrame, keys: Sequence[str],
     if not keys:
         size_of = dict(sizes.collect())
         starts = accumulate((size_of.get(piece, 0) for piece in range(max(size_of, default=0))), initial=0)
-        return ranked.withColumn(name, F.expr(f"{name} + array({'L, '.join(map(str, starts))}L)[{PIECE}]"))
+        return ranked.withColumn(name, F.expr(f"bigint({name}) + array({', '.join(map(str, starts))})[{PIECE}]"))
     earlier = Window.partitionBy(*keys).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(*keys, PIECE, F.sum("count").over(earlier).alias("_start")).where("_start > 0")
     shifted = join_on(ranked, starts, (*keys, PIECE))

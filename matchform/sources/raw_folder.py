@@ -1,7 +1,8 @@
 """The folder of downloaded season files, which jobs read and never change.
 
 Beside the files it may hold a download log, a stored table that says when each file was downloaded and which
-division it covers. A file that isn't logged counts as downloaded when it was last modified.
+division it covers. A file that isn't logged counts as downloaded when it was last modified, and a folder
+without any log counts as a single division.
 """
 
 import uuid
@@ -15,6 +16,7 @@ from matchform.sources import folders
 from matchform.sources.stored import StoredTable
 
 SEASON_FILE_PATTERN = "EPL_*.csv"
+SOLE_DIVISION = "all"
 # Spark budgets 4 MB for opening a file, which leaves a split of season files with very little to do.
 _SPLITS_PER_TASK = 16
 
@@ -39,7 +41,8 @@ def season_file_rows(files: DataFrame, folder: str) -> DataFrame:
     files = files.coalesce(max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
     log = download_log(spark, folder)
     if not log.exists():
-        return files.selectExpr("file_name", "modified_at AS downloaded_at", "string(NULL) AS division", "file_text")
+        division = f"'{SOLE_DIVISION}' AS division"
+        return files.selectExpr("file_name", "modified_at AS downloaded_at", division, "file_text")
     return files.join(log.read(), "file_name", "left").selectExpr(
         "file_name", "coalesce(downloaded_at, modified_at) AS downloaded_at", "division", "file_text"
     )

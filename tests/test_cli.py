@@ -1,8 +1,11 @@
 """The command line, from made-up season files to a match report."""
 
+from itertools import permutations
+
 import pytest
 
 from matchform.cli import main
+from tests.helpers import assert_same_rows
 from tests.made_up import division_history, season_text, teams_of
 
 
@@ -19,6 +22,22 @@ def test_build_train_and_analyse(spark, tmp_path, capsys):
     assert all(text in printed for text in ("with_history", "macro_f1", "over_accuracy", "CONFIDENCE", "scoreline"))
 
 
+def test_a_plain_folder_of_season_files_counts_as_one_division(spark, tmp_path):
+    (tmp_path / "EPL_all.csv").write_text(season_text(division_history("ELM-1", 4)), encoding="utf-8")
+
+    main(["run-all", str(tmp_path), f"{tmp_path}/work", "--output", f"{tmp_path}/out"])
+
+    answered = spark.read.parquet(f"{tmp_path}/out").where("status = 'ok'").select("home_team", "away_team")
+    assert_same_rows(answered, permutations(teams_of("ELM-1"), 2))
+
+
+def test_a_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["train-winner", f"{tmp_path}/absent", f"{tmp_path}/models"])
+
+    assert capsys.readouterr().err == f"matchform: No complete table is stored at {tmp_path}/absent\n"
+
+
 def test_a_named_query_can_be_written_out(spark, made_up_dir, tmp_path):
     main(["query", "popular_fixtures", made_up_dir, "--output", f"{tmp_path}/out"])
 
