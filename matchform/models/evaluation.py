@@ -33,7 +33,9 @@ def winner_evaluation(
     ``n_unlabelled`` counts the rows, training or test, that are left out for an unknown result code.
     """
     known, is_train = has_known_result(), is_training_row(split_date)
-    scored = predict_results(features, winner).withColumn("actual", F.when(known & ~is_train, F.col("ftr")))
+    scored = predict_results(features, winner).withColumns(
+        {"actual": F.when(known & ~is_train, F.col("ftr")), "majority": F.lit(majority)}
+    )
     contenders = (
         F.struct(
             F.lit(name).alias("model"),
@@ -43,7 +45,7 @@ def winner_evaluation(
             metrics.macro_f1(F.col("actual"), predicted).alias("macro_f1"),
             F.count_if(~known).alias("n_unlabelled"),
         )
-        for name, predicted in (("winner", F.col("predicted_result")), ("baseline", F.lit(majority)))
+        for name, predicted in (("winner", F.col("predicted_result")), ("baseline", F.col("majority")))
     )
     return scored.agg(F.array(*contenders).alias("contenders")).select(F.inline("contenders"))
 

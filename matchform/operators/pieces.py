@@ -119,17 +119,12 @@ def drop_overlap(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(_BORROWED)).drop(PIECE, _BORROWED)
 
 
-def with_ranks(
-    rows: DataFrame,
-    order: Column,
-    groupings: Mapping[str, Sequence[str]],
-    min_piece_rows: int = MIN_PIECE_ROWS,
-) -> DataFrame:
+def with_ranks(rows: DataFrame, order: Column, groupings: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add a 64-bit rank by `order` for each named grouping; one without keys ranks the whole table.
 
     A row's rank is its rank within its piece plus the number of its group's rows in earlier pieces.
     """
-    cuts = _find_cuts(rows, (), order, min_piece_rows)
+    cuts = _find_cuts(rows, (), order, min_piece_rows=1)
     pieced = rows.withColumn(PIECE, cuts.piece if cuts else F.lit(0))
     all_keys = dict.fromkeys(key for keys in groupings.values() for key in keys)
     sizes = materialize(pieced.groupBy(*all_keys, PIECE).count())

@@ -29,10 +29,15 @@ def match_frame(spark, matches: list[dict]) -> DataFrame:
     return materialize(clean_matches(frame(spark, "match_results", made_up.result_lines(matches))))
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan of rows that have been collected, after adaptive replanning."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(rows: DataFrame) -> str:
-    """The physical plan that was really run, after adaptive replanning."""
+    """Collect rows and return the plan that produced them."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return executed_plan(rows)
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:

@@ -59,7 +59,7 @@ def test_ranks_run_on_across_pieces_and_keep_ties(spark):
     values = [(n, ("a", "b", None)[n % 3], n * n % 41) for n in range(300)]
     rows = small_table(spark, values, "id int, part string, score int")
 
-    ranked = with_ranks(rows, F.col("score"), {"overall": (), "within": ("part",)}, min_piece_rows=1)
+    ranked = with_ranks(rows, F.col("score"), {"overall": (), "within": ("part",)})
 
     def rank(row, rivals):
         return 1 + sum(other[2] < row[2] for other in rivals)

@@ -95,6 +95,12 @@ def test_layout_and_repeats_leave_the_feature_table_as_it_is(spark, tmp_path):
     assert_same_rows(feature_table(spark, output).read(), before)
 
 
+def test_too_short_a_history_gives_an_empty_feature_table(spark, tmp_path):
+    raw = folder_of(tmp_path / "raw", {"EPL_1.csv": HEADER + "1/8/20,Ash,Birch,1,0,H"})
+
+    assert seasons.build_feature_table(spark, raw, f"{tmp_path}/features") == (1, 0, 0)
+
+
 def test_registering_a_file_again_replaces_its_entry(spark, tmp_path):
     def register(*files):
         rows = [{"file_name": name, "file_text": text, "downloaded_at": at(date(2021, 1, 1))} for name, text in files]
