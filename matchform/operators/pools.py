@@ -1,6 +1,6 @@
 """Pools: sets of teams connected by chains of matches."""
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,46 +8,50 @@ from pyspark.sql import functions as F
 
 from matchform.operators.keyed import join_on
 from matchform.schema import TEAMS
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import Steps, materialize
 
 # Once contraction has left no more links than this, one task finishes them.
 FINISHING_LINKS = 100_000
 
 
 def connected_components(links: DataFrame, finishing_links: int = FINISHING_LINKS) -> DataFrame:
-    """``node`` and ``component`` for every name in a table of two text columns; a null links nothing.
+    """``node`` and ``component`` for every value in a table of two columns of one type; a null links nothing.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
     with the smallest hash. The expected number of passes is logarithmic however long the chains are, and
     each is an aggregate and two joins, so a hub is never gathered in one task.
     """
-    return _contract(materialize(_undirected(links).dropna()), finishing_links, depth=0)
+    with Steps() as steps:
+        return materialize(_contract(steps, steps.keep(_undirected(links).dropna()), finishing_links, depth=0))
 
 
 def _undirected(links: DataFrame) -> DataFrame:
     return links.select(F.least(*links.columns).alias("a"), F.greatest(*links.columns).alias("b")).distinct()
 
 
-def _contract(links: DataFrame, finishing_links: int, depth: int) -> DataFrame:
+def _contract(steps: Steps, links: DataFrame, finishing_links: int, depth: int) -> DataFrame:
     draws = (F.struct(F.xxhash64(F.lit(depth), end).alias("draw"), F.col(end).alias("name")) for end in "ab")
     ends = links.select(F.least(*draws).alias("best"), F.explode(F.array("a", "b")).alias("node"))
-    leaders = materialize(ends.groupBy("node").agg(F.min("best")["name"].alias("leader")))
+    leaders = steps.keep(ends.groupBy("node").agg(F.min("best")["name"].alias("leader")))
 
+    led = links
     for end in "ab":
-        links = join_on(links, leaders.toDF(end, f"{end}_leader"), [end])
-    remaining = materialize(_undirected(links.select("a_leader", "b_leader").where("a_leader <> b_leader")))
+        led = join_on(led, leaders.toDF(end, f"{end}_leader"), [end])
+    remaining = steps.keep(_undirected(led.select("a_leader", "b_leader").where("a_leader <> b_leader")))
+    steps.release(links)
     if remaining.count() <= finishing_links:
-        merged = remaining.coalesce(1).mapInArrow(_union_find, "node string, component string")
+        merged = remaining.coalesce(1).mapInArrow(_union_find, remaining.schema)
     else:
-        merged = _contract(remaining, finishing_links, depth + 1)
+        merged = steps.keep(_contract(steps, remaining, finishing_links, depth + 1))
     labelled = join_on(leaders, merged.toDF("leader", "component"), ["leader"])
-    return materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
+    return labelled.selectExpr("node", "coalesce(component, leader) AS component")
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
+    """Replace links by one from every node to the root of its component."""
+    parent: dict[Hashable, Hashable] = {}
 
-    def root(node: str) -> str:
+    def root(node: Hashable) -> Hashable:
         while parent.setdefault(node, node) != node:
             parent[node] = parent[parent[node]]
             node = parent[node]
@@ -57,7 +61,7 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
             parent[root(a)] = root(b)
     if parent:
-        yield pa.record_batch({"node": list(parent), "component": [root(node) for node in parent]})
+        yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=batch.schema)
 
 
 def team_pools(matches: DataFrame, finishing_links: int = FINISHING_LINKS) -> DataFrame:

@@ -34,19 +34,41 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, "step"))
 
 
-@contextmanager
-def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for one block of code, so that a stream doesn't leave files behind with every batch.
+class Steps:
+    """The intermediate results of one computation, removed when its ``with`` block ends.
 
-    What is removed afterwards is the uniquely named folder that this call has just made, and nothing else.
+    What is removed are the uniquely named folders that `keep` has made, and nothing else.
     """
-    own_folder = scratch_folder(rows.sparkSession, "batch")
-    written = _written(rows, own_folder)
-    try:
-        yield written
-    finally:
-        file_system, hadoop_path = folders.resolve(rows.sparkSession, own_folder)
-        file_system.delete(hadoop_path, True)
+
+    def __init__(self) -> None:
+        self._own_folders: dict[str, DataFrame] = {}
+
+    def __enter__(self) -> "Steps":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._own_folders.values())
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """`materialize` until the block ends or the result is released."""
+        own_folder = scratch_folder(rows.sparkSession, "step")
+        self._own_folders[own_folder] = _written(rows, own_folder)
+        return self._own_folders[own_folder]
+
+    def release(self, *results: DataFrame) -> None:
+        """Free results of `keep` that nothing will read again; other DataFrames are left alone."""
+        for own_folder, kept in list(self._own_folders.items()):
+            if any(kept is result for result in results):
+                file_system, hadoop_path = folders.resolve(kept.sparkSession, own_folder)
+                file_system.delete(hadoop_path, True)
+                del self._own_folders[own_folder]
+
+
+@contextmanager
+def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for one block of code, so that a stream doesn't leave files behind with every batch."""
+    with Steps() as steps:
+        yield steps.keep(rows)
 
 
 def _written(rows: DataFrame, new_folder: str) -> DataFrame:
