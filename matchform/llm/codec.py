@@ -1,6 +1,7 @@
 """A tokenizer of the ``tokenizers`` library, applied to Arrow batches and shared by the tasks of a worker."""
 
 import os
+import re
 from collections.abc import Sequence
 from itertools import chain
 from pathlib import Path
@@ -14,10 +15,10 @@ from tokenizers import Tokenizer, decoders
 from matchform.llm.words import bounds_of, is_ascii_space, text_bytes
 
 # Bytes of words and their ids that one worker remembers.
-CACHE_BYTES = 32 << 20
-_WORDS_PER_CALL = 5_000
-# Pieces with what makes tokenizers differ at a space: runs of white space, digits, contractions and marks.
-_PROBE = ("It's", " 1234", " 56", "  'll", " \n\tÉ!?", " ́a", " of", " the", " .", " 日本", " ")
+CACHE_BYTES = 16 << 20
+_WORDS_PER_CALL = 2_000
+# Pieces with what makes tokenizers differ at a cut: runs of white space, digits, contractions and punctuation.
+_PROBE = ("It's", " 1234", " 56", "  'll", " \n\tÉ!?", "\n-", " \u0301a", ".b", ",1", "\tof", ".", "\r\nthe", " 日本", " ")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,6 +31,13 @@ def flat_ids(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ids.flatten().to_numpy(), bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())
 
 
+def packed_ids(ids: pa.Array) -> pa.Array:
+    """Each list of ids as one binary value of little-endian unsigned 32-bit integers."""
+    values, bounds = flat_ids(ids)
+    buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(values.astype("<i4", copy=False))]
+    return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+
+
 def _byte_alphabet() -> dict[str, int]:
     """Byte-level vocabularies write visible bytes as themselves, and the others as U+0100 onwards."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
@@ -40,8 +48,8 @@ def _byte_alphabet() -> dict[str, int]:
 class Codec:
     """Gives the library's ids and texts, without special tokens added, truncation or padding.
 
-    Most tokenizers start a new token at a space that follows a word. For those, the library encodes each distinct
-    word once, and texts are put together from the remembered ids, which is several times faster.
+    Most tokenizers start afresh at the white space, comma or full stop after a word. For those, the library encodes
+    each distinct word once, and texts are put together from the remembered ids, which is several times faster.
     """
 
     def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES) -> None:
@@ -53,9 +61,8 @@ class Codec:
         self.longest_added_token = max((len(token.content) for token in added), default=0)
         self._encodes_by_word = (
             self._tokenizer.pre_tokenizer is not None
-            and len(self._tokenizer.pre_tokenizer.pre_tokenize_str("of the")) > 1
-            and not any(token.rstrip or " " in token.content for token in added)
-            and self.encode_one("".join(_PROBE)) == [*chain.from_iterable(map(self.encode_one, _PROBE))]
+            and not any(token.rstrip or re.search(r"[\s.,]", token.content) for token in added)
+            and self._pre_tokens("".join(_PROBE)) == [*chain.from_iterable(map(self._pre_tokens, _PROBE))]
         )
         self._cache_bytes = cache_bytes
         self._words = pa.array([], pa.string())
@@ -71,13 +78,15 @@ class Codec:
         """The ids of each text."""
         if not self._encodes_by_word:
             return self._library_ids(texts.to_pylist())
-        words, text_bounds = _cut_before_spaces(texts)
+        words, text_bounds = _cut_after_words(texts)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         new_words, entries = coded.dictionary[len(self._words) :], coded.indices[len(self._words) :]
         calls = (new_words[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(new_words), _WORDS_PER_CALL))
         word_ids = pa.concat_arrays([self._word_ids, *map(self._library_ids, calls)])
         self._remember(coded.dictionary, word_ids, entries.to_numpy())
         ids = word_ids.take(entries)
+        # Arrow would hold on to the hash table's memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(ids.offsets.take(text_bounds), ids.values)
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -92,6 +101,11 @@ class Codec:
         texts = np.split(data, token_bounds[bounds[1:]])[:-1]
         return pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
 
+    def _pre_tokens(self, text: str) -> list[str]:
+        if self._tokenizer.normalizer is not None:
+            text = self._tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
     def _library_ids(self, texts: Sequence[str]) -> pa.ListArray:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
@@ -113,11 +127,12 @@ class Codec:
         return pa.array(spelt, pa.large_binary())
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that surely follows no white space; also give each text's bounds in the pieces."""
+def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut where white space begins and at a comma or full stop after A-Z; also give each text's bounds in the pieces."""
     data, text_bounds = text_bytes(texts)
     is_cut = np.zeros(len(data) + 3, bool)
-    is_cut[1 : len(data)] = (data[1:] == 0x20) & ~is_ascii_space(data[:-1])
+    is_space, is_letter, is_stop = is_ascii_space(data), (data | 0x20) - ord("a") < 26, (data == ord(",")) | (data == ord("."))
+    is_cut[1 : len(data)] = (is_space[1:] & ~is_space[:-1]) | (is_stop[1:] & is_letter[:-1])
     # White space beyond ASCII takes two bytes from C2, or three from E1, E2 or E3.
     is_cut[2 : len(data) + 2] &= data != 0xC2
     is_cut[3:] &= (data < 0xE1) | (data > 0xE3)

@@ -40,8 +40,8 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the corpus as token files, and reads each document's place, length and checksum back from them."""
     folder = scratch_folder(spark, "tokens")
     write_token_shards(read_table(spark, data_dir, "documents"), folder, tokenizer_file(WORD_VOCABULARY), END_OF_DOCUMENT)
-    checksum = _ids_digest(zlib.crc32, LongType()).alias("ids_crc32")
-    return read_token_shards(spark, folder).select("doc_id", "start", _n_tokens(), checksum)
+    stored = read_token_shards(spark, folder, packed=True)
+    return stored.selectExpr("doc_id", "start", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

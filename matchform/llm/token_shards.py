@@ -17,7 +17,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchform.llm.codec import SharedCodec, flat_ids
+from matchform.llm.codec import SharedCodec, flat_ids, packed_ids
 from matchform.llm.documents import id_and_text, limit_batch_bytes, text_version
 from matchform.llm.seekable import ShardReader, ShardWriter
 from matchform.llm.words import bounds_of
@@ -52,10 +52,13 @@ def write_token_shards(
     manifest.withColumn("task_no", F.spark_partition_id()).write.parquet(f"{folder}/manifest")
 
 
-def read_token_shards(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+def read_token_shards(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None, packed: bool = False
+) -> DataFrame:
     """``doc_id``, ``start`` (the number of ids before the document) and ``ids``, checked against their checksums.
 
     With `wanted`, a table with a ``doc_id`` column, only the frames of those documents are read and decompressed.
+    The ids are a list, or if `packed`, a binary value of little-endian unsigned 32-bit integers.
     """
     manifest = spark.read.parquet(f"{folder}/manifest")
     shards = _with_starts(manifest.drop("doc_ids"))
@@ -68,8 +71,8 @@ def read_token_shards(spark: SparkSession, folder: str, wanted: DataFrame | None
     # A row here stands for a whole file, so Spark must not merge these partitions for being small.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = shards.select("file", "start", "frames").repartitionByRange(tasks, "start")
-    read = partial(_read_shards, folders.qualified(spark, folder))
-    return spread.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    read = partial(_read_shards, folders.qualified(spark, folder), packed)
+    return spread.mapInArrow(read, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
 
 
 def _with_starts(shards: DataFrame) -> DataFrame:
@@ -109,7 +112,7 @@ def _write_shards(
         yield pa.record_batch({"shard_no": [shard_no], "file": [name], "n_tokens": [n_tokens], "doc_ids": listed})
 
 
-def _read_shards(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_shards(uri: str, packed: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, folder = FileSystem.from_uri(uri)
     for shard in (row for batch in batches for row in batch.to_pylist()):
         with file_system.open_input_file(f"{folder}/{shard['file']}") as file:
@@ -117,11 +120,8 @@ def _read_shards(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             reader = ShardReader(io.BufferedReader(file, _SCAN_BUFFER_BYTES) if is_scan else file, file.size())
             frames = np.arange(len(reader.doc_ids)) if is_scan else np.sort(shard["frames"])
             for run in np.split(frames, np.flatnonzero(np.diff(reader.starts[frames] // _TOKENS_PER_BATCH)) + 1):
-                ids = [reader.ids(frame) for frame in run]
-                yield pa.record_batch(
-                    {
-                        "doc_id": pa.array([reader.doc_ids[frame] for frame in run], pa.int64()),
-                        "start": shard["start"] + reader.starts[run],
-                        "ids": pa.ListArray.from_arrays(bounds_of([*map(len, ids)]), np.concatenate(ids).astype("i4")),
-                    }
-                )
+                read = [reader.ids(frame) for frame in run]
+                ids = pa.ListArray.from_arrays(bounds_of([*map(len, read)]), np.concatenate(read).astype(np.int32))
+                doc_ids = pa.array([reader.doc_ids[frame] for frame in run], pa.int64())
+                starts = shard["start"] + reader.starts[run]
+                yield pa.record_batch({"doc_id": doc_ids, "start": starts, "ids": packed_ids(ids) if packed else ids})
