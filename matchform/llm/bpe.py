@@ -7,7 +7,7 @@ window around their join that grows until the new ids agree with those of both h
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import islice
+from itertools import islice, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm.codec import Codec, SharedCodec
+from matchform.llm.codec import Codec, SharedCodec, packed_ids
 from matchform.llm.documents import BATCH_BYTES, id_and_text, limit_batch_bytes, map_chunks
 
 LEAF_CHARS = 32_768
@@ -23,7 +23,11 @@ FIRST_WINDOW_CHARS = 64
 # A sequence of tokens is the byte-pair encoding of its text exactly if each two neighbours are, so one agreeing
 # token on either side would do. The others cover the few characters that the word pattern looks at.
 AGREEING_TOKENS = 8
-_ENCODED = "doc_id long, ids array<int>"
+# The forms in which ids can be had: as a list, as little-endian unsigned 32-bit integers, or decoded again.
+FORMS = {"ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
+_LEAF = "doc_id long, content binary, copies long, n_leaves int, leaf_no int, text string"
+# Whole batches are encoded at once, since every chunk pays for looking through the remembered words.
+_CHUNK_BYTES = 2 * BATCH_BYTES
 
 
 class Part(NamedTuple):
@@ -33,30 +37,32 @@ class Part(NamedTuple):
     ids: np.ndarray
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
-    """``doc_id`` and ``ids`` for every row, repeated ones and those without an id included.
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str, forms: Sequence[str] = ("ids",), leaf_chars: int = LEAF_CHARS
+) -> DataFrame:
+    """``doc_id`` and the chosen `FORMS` for every row, repeated ones and those without an id included.
 
     The ids are those that the tokenizer gives the whole text, with no special tokens added. A null or empty text
     has none. Texts of up to `leaf_chars` characters are encoded where they are read and never shuffled.
     """
     codec = SharedCodec(docs.sparkSession, tokenizer_path)
-    texts = id_and_text(docs)
-    is_long = F.length("text") > leaf_chars
+    texts, is_long = id_and_text(docs), F.length("text") > leaf_chars
+    layout = ", ".join(["doc_id long", *(f"{form} {FORMS[form]}" for form in forms)])
 
-    def encoded(rows: DataFrame, layout: str) -> DataFrame:
-        def with_ids(chunk: pa.RecordBatch) -> dict:
-            return dict(zip(chunk.schema.names, chunk.columns)) | {"ids": codec.get().encode(chunk["text"])}
+    def encode_whole(chunk: pa.RecordBatch) -> dict:
+        return _in_forms(codec.get(), forms, chunk["doc_id"], codec.get().encode(chunk["text"]))
 
-        return map_chunks(rows, with_ids, layout, 2 * BATCH_BYTES)
+    def encode_leaves(chunk: pa.RecordBatch) -> dict:
+        return dict(zip(chunk.schema.names, chunk.columns)) | {"ids": codec.get().encode(chunk["text"])}
 
     # Leaves find each other by id and content, which a repeated task computes alike; repeated rows travel as one.
     long_texts = texts.where(is_long).groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
-    leaf_layout = "doc_id long, content binary, copies long, n_leaves int, leaf_no int, text string"
     named = long_texts.withColumn("content", F.unhex(F.sha2("text", 256)))
-    leaves = map_chunks(named, partial(_cut_into_leaves, leaf_chars), leaf_layout)
-    leaves = encoded(leaves.repartition("doc_id", "content", "leaf_no"), f"{leaf_layout}, ids array<int>")
-    gathered = leaves.repartition("doc_id", "content").sortWithinPartitions("doc_id", "content", "leaf_no")
-    return encoded(texts.where(~is_long), _ENCODED).union(gathered.mapInArrow(partial(_assemble, codec), _ENCODED))
+    leaves = map_chunks(named, partial(_cut_into_leaves, leaf_chars), _LEAF).repartition("doc_id", "content", "leaf_no")
+    encoded = map_chunks(leaves, encode_leaves, f"{_LEAF}, ids array<int>", _CHUNK_BYTES)
+    trees = encoded.repartition("doc_id", "content").sortWithinPartitions("doc_id", "content", "leaf_no")
+    short = map_chunks(texts.where(~is_long), encode_whole, layout, _CHUNK_BYTES)
+    return short.union(trees.mapInArrow(partial(_assemble, codec, forms), layout))
 
 
 def decoded_text(spark: SparkSession, ids: Column, tokenizer_path: str) -> Column:
@@ -116,6 +122,11 @@ def _handover(side: np.ndarray, edge: np.ndarray, window: np.ndarray) -> tuple[i
     return (in_side, in_window) if agrees else None
 
 
+def _in_forms(codec: Codec, forms: Sequence[str], doc_ids: pa.Array, ids: pa.Array) -> dict:
+    convert = {"ids": lambda same: same, "packed_ids": packed_ids, "decoded": codec.decode}
+    return {"doc_id": doc_ids} | {form: convert[form](ids) for form in forms}
+
+
 def _cut_into_leaves(leaf_chars: int, chunk: pa.RecordBatch) -> dict:
     trees = [halves(text, leaf_chars) for text in chunk["text"].to_pylist()]
     leaves = [(row, len(tree), *leaf) for row, tree in enumerate(trees) for leaf in enumerate(tree)]
@@ -124,12 +135,11 @@ def _cut_into_leaves(leaf_chars: int, chunk: pa.RecordBatch) -> dict:
     return carried | {"n_leaves": n_leaves, "leaf_no": leaf_nos, "text": texts}
 
 
-def _assemble(codec: SharedCodec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assemble(codec: SharedCodec, forms: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn sorted leaves into documents, holding one document at a time."""
     leaves = (batch[row : row + 1] for batch in batches for row in range(len(batch)))
     for first in leaves:
         tree = [first, *islice(leaves, first["n_leaves"][0].as_py() - 1)]
         parts = [Part(leaf["text"][0].as_py(), leaf["ids"].flatten().to_numpy()) for leaf in tree]
         ids = pa.array([concatenate(codec.get(), parts).ids], pa.list_(pa.int32()))
-        for _ in range(first["copies"][0].as_py()):
-            yield pa.record_batch({"doc_id": first["doc_id"], "ids": ids})
+        yield from repeat(pa.record_batch(_in_forms(codec.get(), forms, first["doc_id"], ids)), first["copies"][0].as_py())

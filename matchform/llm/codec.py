@@ -97,9 +97,8 @@ class Codec:
         if self._token_bytes is None:
             self._token_bytes = self._spell_tokens()
         values, bounds = flat_ids(ids)
-        data, token_bounds = text_bytes(self._token_bytes.take(np.minimum(values, self.vocabulary_size)))
-        texts = np.split(data, token_bounds[bounds[1:]])[:-1]
-        return pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
+        tokens = pa.ListArray.from_arrays(bounds, self._token_bytes.take(np.minimum(values, self.vocabulary_size)))
+        return pa.array((text.as_py().decode(errors="replace") for text in pc.binary_join(tokens, b"")), pa.string())
 
     def _pre_tokens(self, text: str) -> list[str]:
         if self._tokenizer.normalizer is not None:
@@ -124,7 +123,7 @@ class Codec:
         alphabet = _byte_alphabet()
         tokens = (self._tokenizer.id_to_token(token_id) or "" for token_id in range(self.vocabulary_size + 1))
         spelt = [bytes(map(alphabet.get, t)) if all(map(alphabet.__contains__, t)) else t.encode() for t in tokens]
-        return pa.array(spelt, pa.large_binary())
+        return pa.array(spelt, pa.binary())
 
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

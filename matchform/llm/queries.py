@@ -1,19 +1,11 @@
 """Named corpus queries: each applies one operator, with its production settings, to a whole table of a data folder."""
 
-import hashlib
-import zlib
-from collections.abc import Callable
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, LongType, StringType
 
 from matchform.llm import pii_candidates, secret_scan
-from matchform.llm.bpe import decoded_text, encode_documents
-from matchform.llm.codec import flat_ids, tokenizer_file
+from matchform.llm.bpe import encode_documents
+from matchform.llm.codec import tokenizer_file
 from matchform.llm.decontamination import contamination_report
 from matchform.llm.licences import scan_licences
 from matchform.llm.near_duplicates import near_duplicate_classes
@@ -51,7 +43,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    return tokenized(read_table(spark, data_dir, "documents")).drop("ids")
+    return tokenized(read_table(spark, data_dir, "documents"))
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,29 +93,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return span_summary(find_personal_data(read_table(spark, data_dir, "documents")), pii_candidates.BASE_KINDS)
 
 
-def tokenized(docs: DataFrame) -> DataFrame:
-    """Each document's byte-level token ``ids``, after their count and digests of them and of their decoded text."""
-    vocabulary = tokenizer_file(BYTE_VOCABULARY)
-    return encode_documents(docs, vocabulary).select(
+def tokenized(docs: DataFrame, *more_forms: str) -> DataFrame:
+    """Each document's number of byte-level tokens and digests of their ids and decoded text, with `more_forms`."""
+    return encode_documents(docs, tokenizer_file(BYTE_VOCABULARY), ["packed_ids", "decoded", *more_forms]).selectExpr(
         "doc_id",
-        _n_tokens(),
-        _ids_digest(lambda data: hashlib.sha256(data).hexdigest(), StringType()).alias("ids_sha256"),
-        F.sha2(decoded_text(docs.sparkSession, F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
-        "ids",
+        "octet_length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        *more_forms,
     )
-
-
-def _n_tokens() -> Column:
-    return F.size("ids").cast("long").alias("n_tokens")
-
-
-def _ids_digest(digest: Callable[[memoryview], int | str], result_type: DataType) -> Column:
-    """A digest of each row's ``ids``, written as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(result_type)
-    def digests(lists: pa.Array) -> pa.Array:
-        ids, bounds = flat_ids(lists)
-        written = ids.astype("<u4").data
-        return pa.array([digest(written[start:end]) for start, end in pairwise(bounds)], to_arrow_type(result_type))
-
-    return digests("ids")

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from matchform.llm import queries
-from matchform.llm.bpe import Part, concatenate, encode_documents, halves
+from matchform.llm.bpe import Part, concatenate, decoded_text, encode_documents, halves
 from matchform.llm.codec import Codec, tokenizer_file
 from matchform.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, sample_dir, sample_rows
@@ -86,14 +86,17 @@ def test_a_tokenizer_that_does_not_split_at_spaces_gets_whole_texts():
 
 
 def test_odd_rows_get_the_library_s_ids_through_the_tree(spark):
-    encoded = encode_documents(documents(spark, ODD_ROWS), tokenizer_file(BYTE_VOCABULARY), leaf_chars=300).collect()
+    path = tokenizer_file(BYTE_VOCABULARY)
 
-    assert bag((doc_id, *ids) for doc_id, ids in encoded) == bag((doc_id, *library_ids(text)) for doc_id, text in ODD_ROWS)
+    encoded = encode_documents(documents(spark, ODD_ROWS), path, leaf_chars=300)
+
+    rows = encoded.select("doc_id", decoded_text(spark, encoded.ids, path), "ids").collect()
+    assert bag((*row[:2], *row.ids) for row in rows) == bag((n, text or "", *library_ids(text)) for n, text in ODD_ROWS)
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_rows_and_empty_tables_make_the_round_trip(spark, rows):
-    assert bag(queries.tokenized(documents(spark, rows)).drop("ids")) == bag(digests(*row) for row in rows)
+    assert bag(queries.tokenized(documents(spark, rows))) == bag(digests(*row) for row in rows)
 
 
 def test_the_query_equals_the_library(spark):
