@@ -37,7 +37,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ids, and digests of them and of their decoded text. A null text has no ids."""
-    return tokenized(docs)
+    return tokenized(docs, "ids")
 
 
 STAGES = [
