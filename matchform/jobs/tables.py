@@ -1,16 +1,26 @@
 """The stored tables that jobs hand to each other."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
+from matchform.functions.dates import season_year
 from matchform.schema import FEATURE_TABLE_SCHEMA, MATCH_KEY
 from matchform.sources.stored import StoredTable
 
+# Days beyond these seasons, which only placeholders have, share the first or the last partition.
+FIRST_SEASON, LAST_SEASON = 1990, 2100
+
+
+def season_partition() -> Column:
+    """The partition of a match: the year in which its season began."""
+    return F.least(F.greatest(season_year(F.col("match_date")), F.lit(FIRST_SEASON)), F.lit(LAST_SEASON))
+
 
 def match_table(spark: SparkSession, folder: str) -> StoredTable:
     """A table with one row per match or fixture."""
-    return StoredTable(spark, folder, MATCH_KEY)
+    return StoredTable(spark, folder, MATCH_KEY, season_partition)
 
 
 def feature_table(spark: SparkSession, folder: str) -> StoredTable:
     """Matches with their eight form sums, whether stored as Parquet or CSV."""
-    return StoredTable(spark, folder, MATCH_KEY, csv_schema=FEATURE_TABLE_SCHEMA)
+    return StoredTable(spark, folder, MATCH_KEY, season_partition, FEATURE_TABLE_SCHEMA)

@@ -9,7 +9,7 @@ from matchform.functions import metrics, poisson
 from matchform.functions.dates import utc_day
 from matchform.functions.decisions import expected_total, predicted_over, predicted_result, top_probability
 from matchform.functions.matches import has_known_result, has_two_teams, total_goals, went_over
-from matchform.operators.keyed import join_on, latest_per, within_range
+from matchform.operators.keyed import join_on, latest_per, within_days
 from matchform.schema import GOAL_LINE, MATCH_KEY, PROBABILITIES, PROBABILITY_OF
 
 MAX_EXPECTED_GOALS = 20
@@ -58,8 +58,9 @@ def hits() -> dict[str, Column]:
 
 def settle(forecasts: DataFrame, matches: DataFrame) -> DataFrame:
     """Each forecaster's last timely forecast for a match, ``settled`` against its result or still ``open``."""
-    standing = latest_per(timely_forecasts(forecasts), FORECAST_KEY, forecast_order())
-    results = within_range(matches, forecasts, "match_date").where(has_known_result())
+    timely = timely_forecasts(forecasts)
+    standing = latest_per(timely, FORECAST_KEY, forecast_order())
+    results = within_days(matches, timely, "match_date").where(has_known_result())
     return join_on(standing, results, MATCH_KEY).withColumns(
         {
             "status": F.when(F.col("ftr").isNotNull(), "settled").otherwise("open"),

@@ -29,23 +29,17 @@ def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def within_range(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The rows whose value lies between the least and the greatest in `wanted`, as a filter that Spark pushes down."""
-    least, greatest = wanted.agg(F.min(column), F.max(column)).first()
-    return rows.where(F.col(column).between(least, greatest))
+def within_days(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose date lies between the first and the last in `wanted`, as a filter that Spark pushes down.
 
-
-def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in `wanted`. The first key column, such as a date, must not be null.
-
-    Its range is pushed into the scan, and a small batch of keys is broadcast, so looking up a batch neither
-    reads all of a table that is sorted by that column nor shuffles it.
+    The bounds travel as day numbers, because Python can't hold every date that Spark can.
     """
-    return join_on(within_range(stored, wanted, keys[0]), wanted.select(*keys).distinct(), keys, "semi")
+    bounds = wanted.agg(F.min(F.unix_date(column)), F.max(F.unix_date(column))).first()
+    return rows.where(F.col(column).between(*(F.date_from_unix_date(F.lit(day)) for day in bounds)))
 
 
 def newer_than_stored(changes: DataFrame, stored: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    """The changes whose key is not stored yet, or is stored with a smaller `order`."""
-    touched = matching(stored, changes, keys).select(*keys, order.alias("_stored_order"))
+    """The changes whose key is not among the `stored` rows, or is there with a smaller `order`."""
     is_newer = F.col("_stored_order").isNull() | (order > F.col("_stored_order"))
-    return join_on(changes, touched, keys).where(is_newer).drop("_stored_order")
+    orders = stored.select(*keys, order.alias("_stored_order"))
+    return join_on(changes, orders, keys).where(is_newer).drop("_stored_order")

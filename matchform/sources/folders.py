@@ -1,11 +1,13 @@
 """The few file-system calls that the jobs need, made through Hadoop so that any shared store works."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -21,10 +23,32 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fail if it exists."""
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The address by which tasks reach a path through ``pyarrow.fs``."""
+    return qualified(spark, path).replace("s3a://", "s3://", 1)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, hadoop_path = resolve(spark, path)
-    file_system.create(hadoop_path, False).close()
+    stream = file_system.open(hadoop_path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears only when complete; fail if it exists."""
+    file_system, hadoop_path = resolve(spark, path)
+    pending = hadoop_path.suffix(f".{uuid.uuid4().hex}")
+    stream = file_system.create(pending, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(hadoop_path) or not file_system.rename(pending, hadoop_path):
+        raise FileExistsError(f"Another writer has made {path}")
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -35,27 +59,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """Bytes in a file, or None for a folder."""
-    file_system, hadoop_path = resolve(spark, path)
-    status = file_system.getFileStatus(hadoop_path)
-    return status.getLen() if status.isFile() else None
-
-
 def total_size(spark: SparkSession, folder: str) -> int:
     """Bytes in all files under a folder."""
     file_system, hadoop_path = resolve(spark, folder)
     return file_system.getContentSummary(hadoop_path).getLength()
-
-
-def count_files(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob."""
-    file_system, hadoop_path = resolve(spark, pattern)
-    return len(file_system.globStatus(hadoop_path) or ())
-
-
-def empty_file_names(spark: SparkSession, pattern: str) -> list[str]:
-    """Names of the zero-byte files that match a glob. Spark's readers pass over such files silently."""
-    file_system, hadoop_path = resolve(spark, pattern)
-    statuses = file_system.globStatus(hadoop_path) or ()
-    return [status.getPath().getName() for status in statuses if status.getLen() == 0 and status.isFile()]

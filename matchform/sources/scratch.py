@@ -1,23 +1,30 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.sources import folders
 
+# How a computation stores its result: `materialize`, or the `Steps.keep` of a caller that needs it only for a while.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="matchform-"))
+    own_folder = tempfile.mkdtemp(prefix="matchform-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -49,10 +56,10 @@ class Steps:
     def __exit__(self, *_) -> None:
         self.release(*self._own_folders.values())
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """`materialize` until the block ends or the result is released."""
+    def keep(self, rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+        """`materialize` until the block ends or the result is released, optionally for another session to read."""
         own_folder = scratch_folder(rows.sparkSession, "step")
-        self._own_folders[own_folder] = _written(rows, own_folder)
+        self._own_folders[own_folder] = _written(rows, own_folder, reader)
         return self._own_folders[own_folder]
 
     def release(self, *results: DataFrame) -> None:
@@ -65,12 +72,12 @@ class Steps:
 
 
 @contextmanager
-def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized_briefly(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """`materialize` for one block of code, so that a stream doesn't leave files behind with every batch."""
     with Steps() as steps:
-        yield steps.keep(rows)
+        yield steps.keep(rows, reader)
 
 
-def _written(rows: DataFrame, new_folder: str) -> DataFrame:
+def _written(rows: DataFrame, new_folder: str, reader: SparkSession | None = None) -> DataFrame:
     rows.write.mode("errorifexists").parquet(new_folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(new_folder)

@@ -1,93 +1,48 @@
-"""Tables and models that are replaced or amended all at once.
+"""Tables that are replaced or upserted all at once, as `matchform.sources.versions` of a folder."""
 
-Every write goes to a new numbered subfolder and counts only once its marker file exists. A job that stops
-midway therefore leaves the previous state readable, and a job may read the table it is replacing. Nothing
-is deleted here; `superseded_versions` lists what a retention policy may expire. A folder has one writer at
-a time.
-"""
-
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchform.operators.keyed import join_on, latest_per
 from matchform.sources import folders
+from matchform.sources.versions import Version, live_versions, publish
 
 DELETED = "is_deleted"
+PARTITION = "part"
 _VERSION = "change_no"
 # Kinds of version that amend a whole one: a single upsert, or all upserts since the whole version in one.
 _CHANGES, _DIGEST = "changes", "digest"
 # A table is rewritten once its changes have grown to this share of its size.
 _REWRITE_SHARE = 0.25
-_MARKER = "_COMMITTED"
 
 # Text survives exactly: quotes are doubled, outer spaces are kept and only a line feed ends a record.
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "lineSep": "\n",
-        "dateFormat": "yyyy-MM-dd",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "enforceSchema": False,
-        "mode": "FAILFAST",
-    },
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
 }
 
 
-class Version(NamedTuple):
-    """One write: a whole table in some file format, a set of changed rows, or a model."""
-
-    number: int
-    kind: str
-    path: str
-
-
-def _all_versions(spark: SparkSession, folder: str) -> list[Version]:
-    names = (re.fullmatch(r"v(\d+)-(\w+)", name) for name in folders.child_names(spark, folder))
-    return sorted(Version(int(name[1]), name[2], f"{folder}/{name[0]}") for name in names if name)
-
-
-def live_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """The newest complete whole version and the complete changes that apply to it, oldest first."""
-    live: list[Version] = []
-    for version in reversed(_all_versions(spark, folder)):
-        is_whole = version.kind not in (_CHANGES, _DIGEST)
-        is_digested = not is_whole and bool(live) and live[-1].kind == _DIGEST
-        if not is_digested and folders.exists(spark, f"{version.path}/{_MARKER}"):
-            live.append(version)
-            if is_whole:
-                break
-    return live[::-1]
-
-
-def superseded_versions(spark: SparkSession, folder: str) -> list[str]:
-    """Paths that no new reader will open."""
-    live = live_versions(spark, folder)
-    return [old.path for old in _all_versions(spark, folder) if live and old < live[-1] and old not in live]
-
-
-def publish(spark: SparkSession, folder: str, kind: str, write: Callable[[Version], None]) -> None:
-    """Have `write` fill the folder's next version, then mark that version complete."""
-    number = max((version.number for version in _all_versions(spark, folder)), default=0) + 1
-    version = Version(number, kind, f"{folder}/v{number:06d}-{kind}")
-    write(version)
-    folders.touch(spark, f"{version.path}/{_MARKER}")
-
-
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in a folder. `key` is needed to upsert rows, and `csv_schema` to read CSV."""
+    """A table in a folder. `key` is needed to upsert rows, and CSV is read by `csv_schema` if that is given.
+
+    `partition` computes, from the key, one of a few hundred whole numbers by which Parquet files are laid out.
+    """
 
     spark: SparkSession
     folder: str
     key: Sequence[str] = ()
+    partition: Callable[[], Column] | None = None
     csv_schema: str | None = None
     compact_after: int = 32
 
@@ -95,27 +50,42 @@ class StoredTable:
         """Whether a complete write has been made."""
         return bool(live_versions(self.spark, self.folder))
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes don't affect the returned DataFrame."""
-        live = live_versions(self.spark, self.folder)
-        if not live:
-            raise FileNotFoundError(f"No complete table is stored at {self.folder}")
-        whole, *amendments = live
-        schema = self.csv_schema if whole.kind == "csv" else None
-        rows = self.spark.read.load(whole.path, whole.kind, schema, **_FORMAT_OPTIONS[whole.kind])
-        if not amendments:
-            return rows
-        changes = self._newest_changes(amendments)
-        untouched = join_on(rows, changes.select(*self.key), self.key, "anti")
-        return untouched.unionByName(changes.where(~F.col(DELETED)).drop(DELETED), allowMissingColumns=True)
-
-    def replace(self, rows: DataFrame, file_format: str = "parquet") -> "StoredTable":
+    def version(self) -> int:
+        """A number that rises with every write."""
+        return self._live()[-1].number
+
+    def source_version(self) -> int:
+        """The `version` of the table that this one is derived from, as noted with the last write."""
+        return self._live()[-1].facts["source_version"]
+
+    def rows_written(self) -> int:
+        """The number of rows, counted as they were written. After upserts it is an upper bound."""
+        return sum(version.facts["n_rows"] for version in self._live())
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows as they are now, of all or some partitions; later writes don't affect the returned DataFrame."""
+        whole, *amendments = self._live()
+        rows = self._scan([whole], partitions)
+        if amendments:
+            changes = self._newest_changes(amendments, partitions)
+            touched = F.col(PARTITION).isin({part for version in amendments for part in version.facts["partitions"]})
+            unchanged = join_on(rows.where(touched), changes.select(*self.key), self.key, "anti")
+            rows = rows.where(~touched).union(unchanged)
+            rows = rows.unionByName(changes.where(~F.col(DELETED)).drop(DELETED), allowMissingColumns=True)
+        return rows.drop(PARTITION)
+
+    def look_up(self, wanted: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+        """The rows whose key, or given part of it, occurs in `wanted`. Only their partitions are read."""
+        columns = columns or self.key
+        partitions = wanted.agg(F.collect_set(self._partition())).first()[0]
+        return join_on(self.read(partitions), wanted.select(*columns).distinct(), columns, "semi")
+
+    def replace(self, rows: DataFrame, file_format: str = "parquet", source_version: int = 0) -> "StoredTable":
         """Make `rows` the table's whole content."""
-        writer = rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format])
-        publish(self.spark, self.folder, file_format, lambda version: writer.save(version.path))
+        self._write(rows, file_format, (), source_version)
         return self
 
-    def upsert(self, changes: DataFrame) -> "StoredTable":
+    def upsert(self, changes: DataFrame, source_version: int = 0) -> "StoredTable":
         """Insert or replace one row per key, and remove the keys whose optional ``is_deleted`` is true.
 
         Only the changes are written. Every `compact_after` upserts they are folded together, and into the
@@ -126,32 +96,63 @@ class StoredTable:
             changes = changes.withColumn(DELETED, F.lit(False))
         live = live_versions(self.spark, self.folder)
         if not live:
-            return self.replace(changes.where(~F.col(DELETED)).drop(DELETED))
-        self._amend(changes, _CHANGES)
+            return self.replace(changes.where(~F.col(DELETED)).drop(DELETED), source_version=source_version)
+        self._write(changes, _CHANGES, live, source_version)
         if len(live) >= self.compact_after:
             self._compact()
         return self
 
-    def _amend(self, changes: DataFrame, kind: str) -> None:
-        def write(version: Version) -> None:
-            changes.withColumn(_VERSION, F.lit(version.number)).write.parquet(version.path)
-
-        publish(self.spark, self.folder, kind, write)
+    def _live(self) -> list[Version]:
+        live = live_versions(self.spark, self.folder)
+        if not live:
+            raise FileNotFoundError(f"No complete table is stored at {self.folder}")
+        return live
+
+    def _partition(self) -> Column:
+        return (self.partition() if self.partition else F.lit(0)).cast("int")
+
+    def _write(self, rows: DataFrame, kind: str, base: Sequence[Version], source_version: int) -> None:
+        def write(version: Version) -> dict:
+            seen = Observation()
+            partitions = F.collect_set(self._partition()).alias("partitions")
+            written = rows.observe(seen, F.count("*").alias("n_rows"), partitions)
+            if base:
+                written = written.withColumn(_VERSION, F.lit(version.number))
+            if kind == "csv":
+                written.write.options(**_CSV_OPTIONS).csv(version.path)
+            elif self.partition and not base:
+                written = written.withColumn(PARTITION, self._partition())
+                written.write.partitionBy(PARTITION).parquet(version.path)
+            else:
+                written.write.parquet(version.path)
+            return {**seen.get, "schema": written.schema.jsonValue(), "source_version": source_version}
+
+        publish(self.spark, self.folder, kind, write, base)
+
+    def _scan(self, versions: Sequence[Version], partitions: Collection[int] | None) -> DataFrame:
+        paths, schema = [version.path for version in versions], StructType.fromJson(versions[-1].facts["schema"])
+        if versions[-1].kind == "csv":
+            rows = self.spark.read.load(paths, "csv", self.csv_schema or schema, **_CSV_OPTIONS)
+        else:
+            rows = self.spark.read.load(paths, "parquet", schema)
+        if PARTITION not in schema.names:
+            rows = rows.withColumn(PARTITION, self._partition())
+        return rows if partitions is None else rows.where(F.col(PARTITION).isin(list(partitions)))
 
-    def _newest_changes(self, amendments: Sequence[Version]) -> DataFrame:
+    def _newest_changes(self, amendments: Sequence[Version], partitions: Collection[int] | None = None) -> DataFrame:
         self._require_key()
-        changes = self.spark.read.parquet(*(version.path for version in amendments))
+        changes = self._scan(amendments, partitions)
         if len(amendments) > 1:
             changes = latest_per(changes, self.key, F.col(_VERSION))
         return changes.drop(_VERSION)
 
     def _compact(self) -> None:
-        whole, *amendments = live_versions(self.spark, self.folder)
+        whole, *amendments = self._live()
         changed_bytes = sum(folders.total_size(self.spark, version.path) for version in amendments)
         if changed_bytes >= _REWRITE_SHARE * folders.total_size(self.spark, whole.path):
-            self.replace(self.read(), whole.kind)
+            self.replace(self.read(), whole.kind, self.source_version())
         else:
-            self._amend(self._newest_changes(amendments), _DIGEST)
+            self._write(self._newest_changes(amendments).drop(PARTITION), _DIGEST, [whole], self.source_version())
 
     def _require_key(self) -> None:
         if not self.key:

@@ -7,23 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matchform.sources import folders
 
-SMALL_FILE_BYTES = 64 << 20
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``.
-
-    One small file is scanned by a single task. Naming a unique column in `spread_by` deals such a file's
-    rows out to all cores before costly parsing; larger tables are left as they are split.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.parquet(path)
-    size = folders.file_size(spark, path) if spread_by else None
-    if size is not None and size < SMALL_FILE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, spread_by)
-    return rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

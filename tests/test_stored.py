@@ -8,8 +8,9 @@ from pyspark.errors import SparkRuntimeException
 
 from matchform.sources import folders
 from matchform.sources.scratch import materialize, materialized_briefly
-from matchform.sources.stored import StoredTable, live_versions, superseded_versions
+from matchform.sources.stored import StoredTable
 from matchform.sources.tables import small_table
+from matchform.sources.versions import commit_path, live_versions, superseded_versions
 from tests.helpers import assert_same_rows
 
 LAYOUT = "team string, points int"
@@ -64,6 +65,23 @@ def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
     assert_same_rows(table.read().where("points < 4"), [("0", 0), ("2", -3), ("3", 3), ("Ash", -4)])
 
 
+def test_an_upsert_lists_nothing_and_makes_few_more_calls_after_ten_thousand_commits(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, str(tmp_path), ["team"]).replace(small_table(spark, [("Ash", 1)], LAYOUT))
+    resolve, calls, first_commit = folders.resolve, {}, Path(commit_path(table.folder, 1)).read_bytes()
+    monkeypatch.delattr(folders, "child_names")
+
+    for n_commits in (10, 10_000):
+        for path in (Path(commit_path(table.folder, number)) for number in range(1, n_commits + 1)):
+            if not path.exists():
+                path.write_bytes(first_commit)
+        made = calls.setdefault(n_commits, [])
+        monkeypatch.setattr(folders, "resolve", lambda *given, made=made: made.append(given) or resolve(*given))
+        table.upsert(small_table(spark, [("Birch", n_commits)], LAYOUT))
+
+    assert len(calls[10_000]) < len(calls[10]) + 50
+    assert_same_rows(table.read(), [("Ash", 1), ("Birch", 10_000)])
+
+
 def test_awkward_names_survive_csv(spark, tmp_path):
     # Made-up names with everything that CSV treats specially.
     names = [" Ash ", 'The "Owls"', '"', "a,b", "back\\slash", 'end\\"', "#1", "tab\t", "mid\rline", " ", "null"]
