@@ -1,12 +1,12 @@
 """Jobs over landed result lines and the result feed: the match table, form and their upkeep."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.jobs.tables import feature_table, match_table
-from matchform.operators import cleaning, form, updates
+from matchform.jobs.tables import LAST_SEASON, feature_table, match_table, season_partition
+from matchform.operators import cleaning, form, identities, updates
 from matchform.schema import COMPETITION, FORM, MATCH_KEY, SCORE
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import Keep, Steps, materialize
 from matchform.sources.stored import DELETED, StoredTable
 
 
@@ -22,16 +22,27 @@ def quarantine_lines(lines: DataFrame, quarantine_folder: str) -> DataFrame:
 
 def _feature_inputs(stored_matches: DataFrame) -> DataFrame:
     competition = (name for name in COMPETITION if name in stored_matches.columns)
-    return updates.standing_matches(stored_matches).select("row_id", *competition, *MATCH_KEY, *SCORE)
+    return updates.standing_matches(stored_matches).select(*competition, *MATCH_KEY, *SCORE)
 
 
-def store_match_features(stored_matches: DataFrame, feature_folder: str) -> DataFrame:
-    """Replace the feature table with the form of a match table's rows and read it back."""
-    matches = _feature_inputs(stored_matches)
-    if "update_id" in stored_matches.columns:
-        # Matches that only the feed has reported have no row id.
-        matches = materialize(form.with_row_ids(matches))
-    return feature_table(matches.sparkSession, feature_folder).replace(form.match_features(matches)).read()
+def store_match_features(spark: SparkSession, match_folder: str, feature_folder: str) -> DataFrame:
+    """Replace the feature table with the form of the match table's rows and read it back."""
+    matches = match_table(spark, match_folder)
+    features = form.match_features(_feature_inputs(matches.read()), n_matches=matches.rows_written())
+    return feature_table(spark, feature_folder).replace(features, source_version=matches.version()).read()
+
+
+def store_club_features(matches: DataFrame, feature_folder: str) -> DataFrame:
+    """Replace the feature table with the form of stored clean matches under their clubs' names.
+
+    Returns the rows that differ from the form under the names as written, by ``row_id`` and with both names.
+    """
+    renamed = materialize(identities.with_clubs(matches).withColumn("match_id", F.col("row_id")))
+    rebuilt = form.match_features(materialize(identities.under_club_names(renamed)))
+    stored = feature_table(matches.sparkSession, feature_folder).replace(rebuilt).read()
+    as_written = form.match_features(renamed.select("match_id", *MATCH_KEY, *SCORE)).drop(*MATCH_KEY)
+    names = renamed.select("match_id", "row_id", *MATCH_KEY, *identities.CLUBS)
+    return updates.differences(as_written, stored, ["match_id"]).join(names, "match_id").drop("match_id")
 
 
 def store_team_form(matches: DataFrame, form_folder: str) -> DataFrame:
@@ -43,23 +54,35 @@ def store_team_form(matches: DataFrame, form_folder: str) -> DataFrame:
 def merge_updates(messages: DataFrame, match_folder: str, quarantine_folder: str) -> DataFrame:
     """Apply feed messages to the stored match table in one write, and return the matches that stand.
 
-    Messages may be applied again or in any order. Invalid ones are added to the quarantine table.
+    Messages may be applied again or in any order, and only their seasons are read. Invalid ones are added to the
+    quarantine table.
     """
     spark = messages.sparkSession
     table = match_table(spark, match_folder)
-    changes = updates.match_changes(table.read(), messages)
+    changes = updates.match_changes(table.look_up(updates.valid_updates(messages)), messages, table.version())
     StoredTable(spark, quarantine_folder, key=["update_id"]).upsert(updates.invalid_updates(messages))
     return updates.standing_matches(table.upsert(changes).read())
 
 
-def refresh_features(messages: DataFrame, match_folder: str, feature_folder: str) -> DataFrame:
+def seasons_from_first(changed: DataFrame) -> range:
+    """The partitions that changes to these matches can reach: the first one's season and all later ones."""
+    return range(changed.agg(F.min(season_partition())).first()[0] or LAST_SEASON, LAST_SEASON + 1)
+
+
+def refresh_features(
+    spark: SparkSession, match_folder: str, feature_folder: str, keep: Keep = materialize
+) -> DataFrame:
     """After `merge_updates`, bring the feature table up to date in one write and return the rows that differed.
 
-    The rows are found by comparing the two stored tables, so a rerun finds just what is still to do.
+    The feature table notes which version of the match table it reflects. Only scores that have changed since then
+    count, so confirmations and repeated messages cost nothing, and a rerun finds just what is still to do.
     """
-    spark = messages.sparkSession
-    table = feature_table(spark, feature_folder)
-    matches = _feature_inputs(match_table(spark, match_folder).read())
-    changes = materialize(updates.feature_changes(table.read(), matches, updates.valid_updates(messages)))
-    table.upsert(changes.withColumn(DELETED, F.col("change_type") == "removed").drop("change_type"))
+    matches, features = match_table(spark, match_folder), feature_table(spark, feature_folder)
+    with Steps() as steps:
+        changed = steps.keep(updates.changed_since(matches.read(), features.source_version()))
+        seasons = seasons_from_first(changed)
+        recent, history = _feature_inputs(matches.read(seasons)), _feature_inputs(matches.read())
+        changes = keep(updates.feature_changes(steps, features.read(seasons), recent, history, changed))
+    is_removed = F.col("change_type") == "removed"
+    features.upsert(changes.withColumn(DELETED, is_removed).drop("change_type"), matches.version())
     return changes

@@ -1,5 +1,7 @@
 """From landed result lines to one typed row per played match."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +28,16 @@ def _checks() -> dict[str, Column]:
     }
 
 
-def valid_lines(lines: DataFrame) -> DataFrame:
+def valid_lines(lines: DataFrame, details: Sequence[str] = COMPETITION) -> DataFrame:
     """The lines that describe a played match, with their dates parsed. Works on streams too.
 
     One unnamed team is tolerated, since the match still counts for the other. The result code is trusted.
+    Those of `details` that the lines have are kept.
     """
     valid = _with_parsed_date(lines)
     for check in _checks().values():
         valid = valid.where(check)
-    return valid.select("row_id", *(name for name in COMPETITION if name in lines.columns), *MATCH_KEY, *SCORE)
+    return valid.select("row_id", *(name for name in details if name in lines.columns), *MATCH_KEY, *SCORE)
 
 
 def clean_matches(lines: DataFrame) -> DataFrame:
@@ -74,15 +77,19 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def upcoming_fixtures(lines: DataFrame, matches: DataFrame) -> DataFrame:
-    """The distinct fixtures listed without a score, unless either team has played on or after their day."""
+def listed_fixtures(lines: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """The distinct fixtures that the lines list without a score, with `details` that are all known."""
+    blank = lines.where("fthg IS NULL AND ftag IS NULL AND ftr IS NULL").where(has_two_teams())
+    return _with_parsed_date(blank).select(*MATCH_KEY, *details).dropna().distinct()
+
+
+def upcoming_fixtures(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
+    """The `listed_fixtures` of which neither team has played on or after their day."""
     last_played = (
         matches.select(F.explode(F.array(*TEAMS)).alias("team"), "match_date")
         .groupBy("team")
         .agg(F.max("match_date").alias("last_played"))
     )
-    blank = lines.where("fthg IS NULL AND ftag IS NULL AND ftr IS NULL").where(has_two_teams())
-    fixtures = _with_parsed_date(blank).select(*MATCH_KEY).dropna().distinct()
     for side in TEAMS:
         dated = join_on(fixtures, last_played.withColumnRenamed("team", side), [side])
         fixtures = dated.where("last_played IS NULL OR last_played < match_date").drop("last_played")

@@ -39,14 +39,17 @@ def rolling_form(
     lengths: Sequence[int] = (FORM_LENGTH,),
     include_match: bool = False,
     min_piece_rows: int = MIN_PIECE_ROWS,
+    n_matches: int | None = None,
 ) -> DataFrame:
     """`team_matches` with the four `form_columns` for each length, taken before the match.
 
     With `include_match` they are taken after it. ``has_history`` says whether the team has played enough
-    matches at this venue for the longest sum. All windows share one shuffle.
+    matches at this venue for the longest sum. All windows share one shuffle. The matches are counted, to
+    size the pieces of a hot team, unless `n_matches` gives about their number.
     """
     longest, end = max(lengths), 0 if include_match else -1
-    sides = split_with_overlap(team_matches(matches), ["team"], match_order(), longest, ["is_home"], min_piece_rows)
+    sides, n_sides = team_matches(matches), n_matches and 2 * n_matches
+    sides = split_with_overlap(sides, ["team"], match_order(), longest, ["is_home"], min_piece_rows, n_sides)
     # Among one team's rows this is match order, and it keeps the two team columns out of the shuffle.
     sides = sides.selectExpr("*", "CASE WHEN is_home = 1 THEN 0 WHEN opponent < team THEN -1 ELSE 1 END AS host_rank")
     in_order = ("match_date", "host_rank", F.asc_nulls_last("opponent"))
@@ -66,29 +69,36 @@ def rolling_form(
     return drop_overlap(sides.withColumns(overall).withColumns(by_venue)).drop("host_rank")
 
 
-def with_row_ids(matches: DataFrame) -> DataFrame:
-    """Give matches a unique ``row_id``. The ids are arbitrary, so store the result before using it twice."""
-    return matches.withColumn("row_id", F.monotonically_increasing_id())
-
-
 def match_features(
-    matches: DataFrame, lengths: Sequence[int] = (FORM_LENGTH,), min_piece_rows: int = MIN_PIECE_ROWS
+    matches: DataFrame,
+    lengths: Sequence[int] = (FORM_LENGTH,),
+    min_piece_rows: int = MIN_PIECE_ROWS,
+    n_matches: int | None = None,
 ) -> DataFrame:
     """The matches for which both sides' pre-match form is fully known, with eight sums per length.
 
-    Only the unique ``row_id`` and the numbers go through the windows. One shuffle on that id then serves
-    both to fold a match's two team rows together and to join its other columns back on.
+    One shuffle by team serves the windows. Either team's row says all about its match, so a second one folds the
+    two together and nothing is joined back.
     """
-    sums = {
-        feature: F.expr(f"max(if(is_home = {is_home}, {name}, NULL)) AS {feature}")
+    sums = (
+        F.expr(f"max(if(is_home = {is_home}, {name}, NULL)) AS {feature}")
         for length in lengths
         for side, is_home in SIDES.items()
         for name, feature in zip(form_columns(length), side_features(side, length))
-    }
-    form = rolling_form(matches, lengths, min_piece_rows=min_piece_rows)
-    known = form.dropna(subset=form_columns(max(lengths)))
-    paired = known.repartition("row_id").groupBy("row_id").agg(*sums.values()).dropna()
-    return matches.join(paired.hint("merge"), "row_id").drop("row_id")
+    )
+    columns = matches.drop("row_id").columns
+    form = rolling_form(matches, lengths, min_piece_rows=min_piece_rows, n_matches=n_matches)
+    known = form.dropna(subset=form_columns(max(lengths))).withColumns(
+        {
+            "home_team": F.expr("if(is_home = 1, team, opponent)"),
+            "away_team": F.expr("if(is_home = 1, opponent, team)"),
+            "fthg": F.expr("if(is_home = 1, gf, ga)"),
+            "ftag": F.expr("if(is_home = 1, ga, gf)"),
+        }
+    )
+    # A match's two rows start in different tasks, so aggregating before the shuffle would gain nothing.
+    paired = known.repartition(*MATCH_KEY).groupBy(*columns).agg(F.count("*").alias("n_sides"), *sums)
+    return paired.where("n_sides = 2").drop("n_sides")
 
 
 def attach_form(matches: DataFrame, form: DataFrame) -> DataFrame:
@@ -119,6 +129,15 @@ def recent_matches(sides: DataFrame) -> DataFrame:
     return kept.groupBy("team").agg(F.sort_array(F.collect_list(entry), asc=False).alias("recent"))
 
 
+def newest_per_venue(newest_first: Column) -> Column:
+    """Cut a list of a team's matches, each with ``is_home``, down to those that `recent_matches` keeps."""
+
+    def newest(is_home: int) -> Column:
+        return F.slice(F.filter(newest_first, lambda match: match["is_home"] == is_home), 1, FORM_LENGTH)
+
+    return F.sort_array(F.concat(*map(newest, SIDES.values())), asc=False)
+
+
 def with_current_sums(teams: DataFrame) -> DataFrame:
     """Add last_date and the five current sums to rows that have the ``recent`` of `recent_matches`."""
 

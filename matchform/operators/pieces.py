@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from matchform.functions.text import let
 from matchform.operators.keyed import join_on
 from matchform.sources.scratch import materialize
 
@@ -33,13 +34,16 @@ class _Cuts(NamedTuple):
     piece: Column
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Column, min_piece_rows: int) -> _Cuts | None:
+def _find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Column, min_piece_rows: int, n_rows: int | None = None
+) -> _Cuts | None:
     """How to cut the large groups, or None if there are none.
 
     Pieces grow with the table, so the sample and the list of cuts stay bounded by `MAX_PIECES`.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece_rows = max(min_piece_rows, rows.count() // min(_PIECES_PER_TASK * tasks, MAX_PIECES))
+    n_rows = rows.count() if n_rows is None else n_rows
+    piece_rows = max(min_piece_rows, n_rows // min(_PIECES_PER_TASK * tasks, MAX_PIECES))
     stride = min(_SAMPLES_PER_PIECE, piece_rows)
     position, group = _position(rows, keys, order), F.xxhash64(F.lit(0), *keys)
 
@@ -76,8 +80,7 @@ def _cuts_passed(position: Column, cuts: Column, n_cuts: int) -> Column:
 
         return F.aggregate(steps, F.lit(0), advance)
 
-    # Passing the position through a one-element array has it built once per row and not once per step.
-    return F.transform(F.array(position), search)[0]
+    return let(position, search)
 
 
 def split_with_overlap(
@@ -87,13 +90,15 @@ def split_with_overlap(
     overlap: int,
     subgroups: Sequence[str] = (),
     min_piece_rows: int = MIN_PIECE_ROWS,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Prepare rows for a window that looks back at most `overlap` rows along a unique `order`.
 
     Partition the window by ``(*keys, PIECE)``, with or without `subgroups`, and call `drop_overlap` after it.
     Each piece borrows, per subgroup, the last `overlap` rows before it, however far back they lie.
+    Rows are counted unless `n_rows` gives about their number.
     """
-    cuts = _find_cuts(rows, keys, order, min_piece_rows)
+    cuts = _find_cuts(rows, keys, order, min_piece_rows, n_rows)
     own = rows.withColumns({PIECE: cuts.piece if cuts else F.lit(0), _BORROWED: F.lit(False)})
     if cuts is None:
         return own

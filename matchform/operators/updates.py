@@ -4,24 +4,28 @@ A match table that takes updates remembers each match's deciding message and kee
 without a score. An older message can then never undo a newer one, in whichever batch it arrives.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.dates import utc_day
 from matchform.functions.matches import has_plausible_goals, has_two_teams, is_played
-from matchform.operators.form import match_features, with_row_ids
-from matchform.operators.keyed import join_on, latest_per, matching
+from matchform.operators.form import match_features
+from matchform.operators.keyed import join_on, latest_per
 from matchform.schema import AWAY_FEATURES, COMPETITION, HOME_FEATURES, MATCH_KEY, SCORE, TEAMS
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import Steps
 
 LATE_AFTER_SECONDS = 3_600
 _MICROS = 1_000_000
 
-# Columns that updates add to a clean match table. loaded_score is the score before any update.
+# Columns that updates add to a clean match table. loaded_score is the score before any update, and
+# changed_after the table's version when the score last changed.
 _UPDATE_COLUMNS = {
     "issued_at": "timestamp",
     "update_id": "bigint",
     "loaded_score": "struct<fthg: int, ftag: int, ftr: string>",
+    "changed_after": "bigint",
 }
 
 
@@ -58,22 +62,28 @@ def _with_update_columns(stored: DataFrame) -> DataFrame:
     return stored.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in absent.items()))
 
 
-def match_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The rows to upsert into a stored match table: one per match that gets a newer deciding message."""
-    valid = valid_updates(updates).select(*MATCH_KEY, *COMPETITION, *SCORE, "issued_at", "update_id")
-    before = matching(_with_update_columns(stored), valid, MATCH_KEY).select(*MATCH_KEY, F.struct("*").alias("old"))
+def match_changes(stored: DataFrame, updates: DataFrame, version: int) -> DataFrame:
+    """The rows to upsert into a match table that is at `version`: one per match that gets a newer deciding message.
+
+    `stored` need hold only the table's rows for the matches that the updates name.
+    """
+    competition = [name for name in COMPETITION if name in stored.columns]
+    valid = valid_updates(updates).select(*MATCH_KEY, *competition, *SCORE, "issued_at", "update_id")
+    before = _with_update_columns(stored).select(*MATCH_KEY, F.struct("*").alias("old"))
+    is_same_score = " AND ".join(f"{name} <=> old.{name}" for name in SCORE)
     return (
         join_on(latest_per(valid, MATCH_KEY, update_order()), before, MATCH_KEY)
         .where(F.col("old.update_id").isNull() | (update_order() > F.struct("old.issued_at", "old.update_id")))
         .selectExpr(
             "old.row_id",
-            *(f"if(old.row_id IS NULL, {name}, old.{name}) AS {name}" for name in COMPETITION),
+            *(f"if(old.row_id IS NULL, {name}, old.{name}) AS {name}" for name in competition),
             *MATCH_KEY,
             *SCORE,
             "issued_at",
             "update_id",
             """CASE WHEN old.update_id IS NOT NULL THEN old.loaded_score
                     WHEN old IS NOT NULL THEN struct(old.fthg, old.ftag, old.ftr) END AS loaded_score""",
+            f"if({is_same_score}, old.changed_after, {version}L) AS changed_after",
         )
     )
 
@@ -89,41 +99,55 @@ def standing_matches(stored: DataFrame) -> DataFrame:
     return _with_update_columns(stored).where(is_played()).withColumn("origin", origin)
 
 
-def _first_days(matches: DataFrame) -> DataFrame:
+def changed_since(stored: DataFrame, version: int) -> DataFrame:
+    """The keys of the matches that were added, corrected or voided since a match table was at `version`."""
+    return _with_update_columns(stored).where(F.col("changed_after") >= version).select(*MATCH_KEY)
+
+
+def first_days(matches: DataFrame) -> DataFrame:
+    """Each ``team`` of these matches, and the day of its first as ``since``."""
     teams = matches.select(F.explode(F.array(*TEAMS)).alias("team"), "match_date").dropna()
-    return materialize(teams.groupBy("team").agg(F.min("match_date").alias("since")))
+    return teams.groupBy("team").agg(F.min("match_date").alias("since"))
 
 
-def _involving(rows: DataFrame, first_days: DataFrame, whole_history: bool = False) -> DataFrame:
-    """The rows in which one of the teams plays, from that team's first day on or at any time."""
+def involving(rows: DataFrame, teams: DataFrame, whole_history: bool = False) -> DataFrame:
+    """The rows in which a team of the stored `first_days` plays, from its first day on or at any time."""
     for side in TEAMS:
-        rows = join_on(rows, first_days.toDF(side, f"{side}_since"), [side])
+        rows = join_on(rows, teams.toDF(side, f"{side}_since"), [side])
     since = F.least("home_team_since", "away_team_since")
     kept = rows.where(since.isNotNull() if whole_history else since <= F.col("match_date"))
     return kept.drop("home_team_since", "away_team_since")
 
 
-def feature_changes(features: DataFrame, matches: DataFrame, changed: DataFrame) -> DataFrame:
+def feature_changes(
+    steps: Steps, features: DataFrame, recent: DataFrame, matches: DataFrame, changed: DataFrame
+) -> DataFrame:
     """The feature rows to add, change or remove now that the `changed` match keys differ in `matches`.
 
-    A changed result reaches only its two teams' matches from that day on, and those need the history of
-    only their own two teams. Nothing else is recomputed. Removed rows keep their old values.
+    A changed result reaches only its two teams' matches from that day on, and those need the history of only
+    their own two teams. Nothing else is recomputed, so `features` and the `recent` part of `matches` need go back
+    only to the first changed day. Removed rows keep their old values.
     """
-    reach = _first_days(changed)
-    needed = _involving(matches, _first_days(_involving(matches, reach)), whole_history=True)
-    history = materialize(with_row_ids(needed))
-    details = [name for name in features.columns if name not in MATCH_KEY]
+    reach = steps.keep(first_days(changed))
+    reached_teams = steps.keep(first_days(involving(recent, reach)))
+    rebuilt = match_features(steps.keep(involving(matches, reached_teams, whole_history=True)))
+    return differences(involving(features, reach), involving(rebuilt, reach), MATCH_KEY)
+
+
+def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of two feature tables whose score or sums differ, with ``change_type`` and the columns of `old`."""
+    details = [name for name in old.columns if name not in key]
     compared = F.struct(*SCORE, *HOME_FEATURES, *AWAY_FEATURES)
     old, new = (
-        _involving(rows, reach).select(*MATCH_KEY, F.struct(*details).alias(name), compared.alias(f"{name}_values"))
-        for name, rows in (("old", features), ("new", match_features(history)))
+        rows.select(*key, F.struct(*details).alias(name), compared.alias(f"{name}_values"))
+        for name, rows in (("old", old), ("new", new))
     )
     return (
-        old.join(new, list(MATCH_KEY), "full")
+        old.join(new, list(key), "full")
         .where("old_values IS DISTINCT FROM new_values")
         .selectExpr(
             "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_type",
-            *MATCH_KEY,
+            *key,
             *(f"coalesce(new, old).{name} AS {name}" for name in details),
         )
     )

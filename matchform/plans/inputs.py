@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.jobs.results import store_clean_matches, store_match_features
-from matchform.jobs.training import train_for_scoring
+from matchform.jobs.tables import feature_table
+from matchform.jobs.training import Market, read_training_set, train_for_scoring
 from matchform.operators.cleaning import clean_matches, distinct_requests
 from matchform.operators.form import match_features
 from matchform.schema import COMPETITION
@@ -27,7 +28,7 @@ class Folders(NamedTuple):
 
 def result_lines(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The result lines as they landed."""
-    lines = read_table(spark, data_dir, "match_results", spread_by="row_id")
+    lines = read_table(spark, data_dir, "match_results")
     return lines.drop(*(name for name in COMPETITION if name not in keep))
 
 
@@ -53,18 +54,19 @@ def features(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> Da
 
 def stored_features(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The feature table, for a query that reads it several times."""
-    return store_match_features(stored_matches(spark, data_dir, keep), scratch_folder(spark, "features"))
+    return feature_table(spark, prepared_folders(spark, data_dir, keep).features).read()
 
 
 def prepared_folders(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> Folders:
     """New folders that hold the match table and its feature table, and no models yet."""
     folders = Folders(*(scratch_folder(spark, name) for name in Folders._fields))
-    store_match_features(store_clean_matches(result_lines(spark, data_dir, keep), folders.matches), folders.features)
+    store_clean_matches(result_lines(spark, data_dir, keep), folders.matches)
+    store_match_features(spark, folders.matches, folders.features)
     return folders
 
 
-def trained_folders(spark: SparkSession, data_dir: str) -> Folders:
-    """`prepared_folders` with the winner and goals models saved as well."""
+def trained_folders(spark: SparkSession, data_dir: str, markets: Sequence[Market] = ()) -> Folders:
+    """`prepared_folders` with the winner and goals models, and those of `markets`, saved as well."""
     folders = prepared_folders(spark, data_dir)
-    train_for_scoring(spark, folders.features, folders.models)
+    train_for_scoring(read_training_set(spark, folders.features), folders.models, markets)
     return folders

@@ -4,6 +4,7 @@ import re
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import DataFrame
 
 from matchform.operators import cleaning, form, serving
 from matchform.schema import AWAY_FEATURES, FORM, HOME_FEATURES
@@ -62,10 +63,14 @@ def test_served_form_leaves_out_the_latest_matches(spark, derby):
     assert form.current_form(derby).where("team = 'Ash'").first().points_last_5 == 5
 
 
-def test_features_shuffle_by_team_once_and_use_no_python(derby):
-    plan = final_plan(form.match_features(derby))
+def test_features_take_one_scan_two_shuffles_no_count_and_no_python(derby, monkeypatch):
+    monkeypatch.delattr(type(derby), "count")
+    monkeypatch.delattr(DataFrame, "count")
 
-    assert re.findall(r"Exchange \w+\((\w+)", plan) == ["row_id", "row_id", "team"]
+    plan = final_plan(form.match_features(derby, n_matches=len(SCORES)))
+
+    assert re.findall(r"Exchange \w+\((\w+)", plan) == ["match_date", "team"]
+    assert plan.count("FileScan") == 1
     assert plan.count("Window [") == 2
     assert not any(word in plan for word in ("Python", "Arrow", "Broadcast"))
 

@@ -1,16 +1,21 @@
 """Keeping the match and feature tables up to date from the result feed."""
 
 from collections import Counter
+from datetime import date
+from pathlib import Path
 
 import pytest
 
 from matchform.jobs import results, scoring
 from matchform.jobs.tables import feature_table, match_table
+from matchform.operators.updates import changed_since
 from matchform.plans import feeds_sql
 from matchform.schema import MATCH_KEY, SCORE
+from matchform.sources import folders
 from matchform.sources.stored import StoredTable
 from matchform.sources.tables import read_table
-from tests.helpers import assert_same_rows, connect
+from tests.helpers import assert_same_rows, connect, frame
+from tests.made_up import at, division_history
 
 
 @pytest.fixture
@@ -39,19 +44,52 @@ def test_messages_may_come_newest_first_and_again(spark, made_up_dir, messages,
     assert reasons == {"unknown_kind": 3, "incomplete_score": 2, "bad_date": 1, "bad_teams": 1, "bad_goals": 1}
 
 
-def test_a_refresh_equals_a_rebuild_and_a_rerun_finds_nothing(spark, messages, match_folder, tmp_path):
+def test_a_refresh_equals_a_rebuild_and_a_rerun_finds_nothing(spark, messages, match_folder, tmp_path, monkeypatch):
     folder = f"{tmp_path}/features"
-    results.store_match_features(match_table(spark, match_folder).read(), folder)
+    results.store_match_features(spark, match_folder, folder)
+    results.merge_updates(messages, match_folder, f"{tmp_path}/bad")
+    with monkeypatch.context() as stopped, pytest.raises(AttributeError, match="write_new_text"):
+        stopped.delattr(folders, "write_new_text")
+        results.refresh_features(spark, match_folder, folder)
     results.merge_updates(messages, match_folder, f"{tmp_path}/bad")
 
-    changes = results.refresh_features(messages, match_folder, folder)
+    changes = results.refresh_features(spark, match_folder, folder)
 
     assert {row.change_type for row in changes.collect()} == {"added", "changed", "removed"}
-    assert results.refresh_features(messages, match_folder, folder).isEmpty()
-    rebuilt = results.store_match_features(match_table(spark, match_folder).read(), f"{tmp_path}/rebuilt")
+    assert results.refresh_features(spark, match_folder, folder).isEmpty()
+    rebuilt = results.store_match_features(spark, match_folder, f"{tmp_path}/rebuilt")
     assert_same_rows(feature_table(spark, folder).read(), rebuilt)
 
 
+def feed(spark, lines):
+    sent = {"change_kind": "result", "issued_at": at(date(2025, 5, 1)), "received_at": at(date(2025, 5, 1))}
+    return frame(spark, "result_updates", [line | sent | {"update_id": n} for n, line in enumerate(lines)])
+
+
+def test_an_old_and_a_new_update_read_only_their_own_seasons(spark, match_folder, tmp_path):
+    history = division_history("OAK-1", 0)
+    others = list(Path(match_folder).glob("*/*=202[1-3]/*.parquet"))
+    for file in others:
+        # Deliberate damage, made up for the test: opening this file would fail.
+        file.write_text("not Parquet")
+
+    messages = feed(spark, [history[0] | {"fthg": 9}, history[-1] | {"fthg": 8}])
+    results.merge_updates(messages, match_folder, f"{tmp_path}/bad")
+
+    updated = match_table(spark, match_folder).read([2020, 2024]).where("update_id IS NOT NULL")
+    assert others
+    assert_same_rows(updated.select("fthg", "loaded_score.fthg"), [(9, history[0]["fthg"]), (8, history[-1]["fthg"])])
+
+
+def test_confirmations_and_repeated_messages_are_no_changes(spark, match_folder, tmp_path):
+    table, (first, second, *_) = match_table(spark, match_folder), division_history("OAK-1", 0)
+
+    for expected in ([(second["match_date"],)], []):
+        version = table.version()
+        results.merge_updates(feed(spark, [first, second | {"fthg": 9}]), match_folder, f"{tmp_path}/bad")
+        assert_same_rows(changed_since(table.read(), version).select("match_date"), expected)
+
+
 def test_quarantined_lines_keep_all_their_raw_columns(spark, made_up_dir, tmp_path):
     lines = read_table(spark, made_up_dir, "match_results")
 
