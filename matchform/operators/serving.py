@@ -69,7 +69,7 @@ def selectable_teams(features: DataFrame, details: Sequence[str]) -> DataFrame:
 
 
 def division_pairings(teams: DataFrame, teams_per_block: int = TEAMS_PER_BLOCK) -> DataFrame:
-    """The home-and-away programme of every division of `selectable_teams`, with ``can_score``.
+    """Every division's home-and-away programme. A ``has_away_form`` of the visitor comes along as ``can_score``.
 
     The pairings are the result, so their number is what it is. A large division is dealt into blocks and
     joined block against block, which bounds what any one join key produces.
@@ -77,22 +77,20 @@ def division_pairings(teams: DataFrame, teams_per_block: int = TEAMS_PER_BLOCK)
     placed = materialize(teams.where("division IS NOT NULL"))
     blocks = placed.groupBy("division").agg(F.ceil(F.count("*") / teams_per_block).alias("n_blocks"))
     dealt = join_on(placed, blocks, ["division"]).selectExpr(
-        "division",
-        "team",
-        "has_away_form",
+        "*",
         "pmod(xxhash64(team), n_blocks) AS own_block",
         "explode(sequence(0L, n_blocks - 1)) AS other_block",
     )
     tile = ["division", "home_block", "away_block"]
     hosts = dealt.select("division", "own_block", "other_block", "team").toDF(*tile, "home_team")
-    visitors = dealt.select("division", "other_block", "own_block", "team", "has_away_form")
+    names = {"other_block": "home_block", "own_block": "away_block", "team": "away_team", "has_away_form": "can_score"}
     # A fixed partition count keeps Spark from merging tiles, whose input is small but whose output is not.
     tasks = int(teams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         hosts.repartition(tasks, *tile)
-        .join(visitors.toDF(*tile, "away_team", "can_score").hint("merge"), tile)
+        .join(dealt.withColumnsRenamed(names).hint("merge"), tile)
         .where("home_team <> away_team")
-        .select("division", "home_team", "away_team", "can_score")
+        .drop("home_block", "away_block", "n_blocks")
     )
 
 

@@ -1,14 +1,16 @@
 """Queries that clean, check and order ``match_results``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchform.functions.dates import utc_day
 from matchform.functions.matches import match_order
 from matchform.jobs.results import quarantine_lines
-from matchform.operators import form, identities, quality
+from matchform.operators import form, identities, quality, schedule
 from matchform.operators.pieces import with_ranks
 from matchform.plans import inputs
 from matchform.schema import COMPETITION, MATCH_KEY, SCORE, TEAMS
-from matchform.sources.scratch import scratch_folder
+from matchform.sources.scratch import materialize, scratch_folder
 from matchform.sources.tables import read_table
 
 
@@ -51,10 +53,13 @@ def same_day_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_return_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in the history, which make a last-five window reach back further than it should.
 
-    One row per return match that a division's finished season has no result for, with the day of the leg that
-    was played.
+    One row per match that a division's season, finished by the last load, has no result for once typos are
+    repaired. It has the day of the other leg, if that was played, and the likely ``cause``.
     """
-    return quality.missing_return_matches(inputs.stored_matches(spark, data_dir, keep=["division", "season"]))
+    matches = identities.with_clubs(inputs.stored_matches(spark, data_dir, keep=["division", "season"]))
+    last_load = read_table(spark, data_dir, "match_results").agg(F.unix_date(utc_day(F.max("loaded_at")))).first()[0]
+    today = F.date_from_unix_date(F.lit(last_load))
+    return schedule.missing_return_matches(materialize(identities.under_club_names(matches)), today)
 
 
 def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,15 +52,6 @@ SELECT team, match_date, count(*) AS n_matches, sum(is_home)::BIGINT AS n_home,
        arg_min(row_id, match_no) AS first_row_id, arg_max(row_id, match_no) AS last_row_id
 FROM ({TEAM_VIEWS}) GROUP BY team, match_date HAVING count(*) > 1"""
 
-MISSING_RETURN_MATCHES = f"""
-WITH m AS (FROM ({CLEAN_MATCHES}) WHERE division IS NOT NULL AND season IS NOT NULL AND home_team <> away_team)
-SELECT division, season, away_team AS home_team, home_team AS away_team, min(match_date) AS first_leg_date
-FROM m leg
-WHERE EXISTS (FROM m WHERE m.division = leg.division AND m.season > leg.season)
-      AND NOT EXISTS (FROM m WHERE m.division = leg.division AND m.season = leg.season
-                                   AND m.home_team = leg.away_team AND m.away_team = leg.home_team)
-GROUP BY division, season, leg.home_team, leg.away_team"""
-
 TEAM_NAME_VARIANTS = rf"""
 WITH spellings AS (
     SELECT team, count(*) AS n_matches, trim(regexp_replace(lower(team), '[ \t\xA0]+', ' ', 'g'), ' ') AS folded

@@ -29,6 +29,11 @@ def match_frame(spark, matches: list[dict]) -> DataFrame:
     return materialize(clean_matches(frame(spark, "match_results", made_up.result_lines(matches))))
 
 
+def data_folder(folder: Path, **tables: list[dict]) -> str:
+    """A data folder with the given rows. Its other tables are empty."""
+    return made_up.write_tables(folder, {name: made_up.table(name, tables.get(name, [])) for name in made_up.SCHEMAS})
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan of rows that have been collected, after adaptive replanning."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

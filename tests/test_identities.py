@@ -1,13 +1,17 @@
 """Linking names, measured on typos that are made up and planted for the test."""
 
+import os
 import random
 import unicodedata
+from collections import Counter
 
 import pytest
 
 from matchform.operators.identities import resolve_team_identities
-from tests.helpers import frame, match_frame
-from tests.made_up import division_history, teams_of
+from matchform.plans import form, form_sql
+from matchform.plans import matches as checks
+from tests.helpers import assert_same_rows, connect, data_folder, frame, match_frame
+from tests.made_up import division_history, result_lines, teams_of
 
 # The two Marlows and the two Ashbys are different clubs, one letter apart.
 CLUBS = {
@@ -16,9 +20,9 @@ CLUBS = {
 }
 
 
-def history():
+def history(years=(2020, 2021, 2022)):
     names = {old: new for division, clubs in CLUBS.items() for old, new in zip(teams_of(division), clubs)}
-    lines = (line for seed, name in enumerate(CLUBS) for line in division_history(name, seed, [2020, 2021, 2022]))
+    lines = (line for seed, name in enumerate(CLUBS) for line in division_history(name, seed, years))
     return [line | {side: names[line[side]] for side in ("home_team", "away_team")} for line in lines]
 
 
@@ -75,3 +79,70 @@ def test_requested_names_are_linked_only_on_clear_grounds(planted):
     assert resolved[unicodedata.normalize("NFD", "Évreux Stars")] == ("Évreux Stars", "same_name")
     assert resolved["Ashy United"] == ("Ashby United", "opponent_division")
     assert {resolved[name] for name in ("Barlow Town", "Redbrock City", "Nowhere Athletic")} == {(None, "unknown")}
+
+
+def test_a_one_season_club_that_is_misspelt_in_all_home_matches_is_one_club(spark):
+    matches = [line | {"home_team": line["home_team"].replace("Kingsfield", "Kingsfeld")} for line in history([2020])]
+    once_more = next(line for line in matches if line["home_team"] == "Kingsfeld")
+    once_more["home_team"] = "Kingsfelld"
+
+    resolved = resolve(spark, matches)
+
+    assert {resolved[name][0] for name in ("Kingsfeld", "Kingsfelld", "Kingsfield")} == {"Kingsfield"}
+    assert len({club for club, _ in resolved.values()}) == 12
+
+
+def test_every_spelling_of_the_sample_tables_gets_one_row_and_a_club_that_is_its_own(spark):
+    rows = checks.resolve_team_identities(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).collect()
+
+    clubs, links = {row.team: row.club for row in rows}, Counter(row.link for row in rows)
+    assert len(clubs) == len(rows)
+    assert all(clubs[club] == club for club in clubs.values() if club is not None)
+    assert all(row.club is not None for row in rows if row.n_matches)
+    assert links["schedule_gap"] and links["same_name"]
+
+
+def test_holes_of_finished_seasons_are_reported_and_typos_are_not(spark, tmp_path):
+    oak = {(line["home_team"], line["away_team"]): line for line in history([2020]) if line["division"] == "OAK-1"}
+    first_leg = oak["Ashby United", "Marlow Town"]["match_date"]
+    del oak["Marlow Town", "Ashby United"], oak["Harlow Town", "Kingsfield"], oak["Kingsfield", "Harlow Town"]
+    oak["Kingsfield", "Marlow Town"]["away_team"] = "MARLOW TOWN"
+    oak["Kingsfield", "Ashby United"]["home_team"] = "Kingsfeld"
+    oak["Évreux Stars", "Kingsfield"] |= {"season": None, "division": None}
+    oak["Évreux Stars", "Marlow Town"]["away_team"] = None
+    running = [line for line in history([2024]) if line["division"] == "FIR-1"][:20]
+
+    folder = data_folder(tmp_path, match_results=result_lines([*oak.values(), *running]))
+    holes = checks.missing_return_matches(spark, folder)
+
+    assert_same_rows(
+        holes.drop("division", "season"),
+        [
+            ("Marlow Town", "Ashby United", first_leg, "no_result"),
+            ("Harlow Town", "Kingsfield", None, "no_result"),
+            ("Kingsfield", "Harlow Town", None, "no_result"),
+            ("Évreux Stars", "Marlow Town", oak["Marlow Town", "Évreux Stars"]["match_date"], "doubtful_name"),
+        ],
+    )
+
+
+def test_repairing_names_gives_the_features_of_the_history_without_typos(spark, tmp_path):
+    def features(matches):
+        attached = connect(data_folder(tmp_path, match_results=result_lines(matches))).sql(form_sql.ATTACH_FORM)
+        return {row[0]: (row[1:4], row[4:12] if row[12] == "complete" else None) for row in attached.fetchall()}
+
+    clean, dirty = history(), history()
+    for place, side, misspell in ((50, "away_team", str.upper), (70, "home_team", lambda name: name[:3] + name[4:])):
+        dirty[place][side] = misspell(dirty[place][side])
+    # A later copy under another spelling replaces the match that it repeats.
+    dirty.append(dirty[150] | {"home_team": dirty[150]["home_team"].lower()})
+    new, old = features([*clean, clean[150]]), features(dirty)
+    expected = []
+    for row_id, (written, old_sums) in old.items():
+        (_, *clubs), new_sums = new.get(row_id, (written, None))
+        if old_sums != new_sums:
+            change = "added" if old_sums is None else "removed" if new_sums is None else "changed"
+            expected.append((row_id, change, *written, *clubs, *(new_sums or old_sums)))
+
+    assert {row[1] for row in expected} == {"added", "removed", "changed"}
+    assert_same_rows(form.features_with_resolved_names(spark, str(tmp_path)), expected)
