@@ -1,19 +1,21 @@
-"""All four jobs in order: from raw season files to a recommendation for every pairing within a division."""
+"""Whole runs that start from raw season files: to a training report, or to advice on every pairing of a division."""
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.jobs import seasons, training
 from matchform.jobs.scoring import Analyst
 from matchform.jobs.tables import feature_table, match_table
-from matchform.models.fitting import side_by_side
-from matchform.operators.form import with_row_ids
+from matchform.models.fitting import side_by_side, training_set
 from matchform.operators.season_files import distinct_matches
-from matchform.operators.serving import division_pairings, selectable_teams
+from matchform.operators.serving import division_pairings
 from matchform.schema import MATCH_KEY
 from matchform.sources.raw_folder import SEASON_FILE_PATTERN
+from matchform.sources.scratch import materialized_briefly
 from matchform.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -26,13 +28,29 @@ def _stage(output: StoredTable, run: Callable[[], object]) -> None:
         run()
 
 
-def recommend_from_season_files(
+def report_on_season_files(
     spark: SparkSession, raw_folder: str, work_folder: str, pattern: str = SEASON_FILE_PATTERN
+) -> DataFrame:
+    """Build the feature table, train and save the winner and goals models, and return their stored report."""
+    seasons.build_feature_table(spark, raw_folder, f"{work_folder}/features", pattern)
+    with materialized_briefly(feature_table(spark, f"{work_folder}/features").read()) as parsed:
+        return training.train_and_report(training_set(parsed), f"{work_folder}/models")
+
+
+def recommend_from_season_files(
+    spark: SparkSession,
+    raw_folder: str,
+    work_folder: str,
+    pattern: str = SEASON_FILE_PATTERN,
+    division: str | None = None,
 ) -> DataFrame:
     """Run the stages that `work_folder` doesn't hold a finished result of, and return the recommendations.
 
     A stage's result becomes visible only when complete, so a stopped run resumes by being started again.
     Use a new work folder to start afresh from changed raw files.
+
+    Files that the download log gives no division count as `division`. Without one they feed form and models, but
+    their teams are paired with nobody; such files are listed in ``unplaced_files``.
     """
     matches = match_table(spark, f"{work_folder}/matches")
     features = feature_table(spark, f"{work_folder}/features")
@@ -40,23 +58,30 @@ def recommend_from_season_files(
     recommendations = StoredTable(spark, f"{work_folder}/recommendations")
 
     def load() -> None:
-        loaded = seasons.load_season_files(spark, raw_folder, f"{work_folder}/rejects", pattern)
-        matches.replace(with_row_ids(distinct_matches(loaded)))
+        loaded = seasons.load_season_files(spark, raw_folder, f"{work_folder}/rejects", pattern, division=division)
+        unplaced = StoredTable(spark, f"{work_folder}/unplaced_files")
+        if n_files := unplaced.replace(loaded.where("division IS NULL").select("file_name").distinct()).rows_written():
+            log.warning("%d files have no division, so their teams get no advice; see %s", n_files, unplaced.folder)
+        matches.replace(distinct_matches(loaded))
 
-    def train(name: str, job: Callable[[SparkSession, str, str], DataFrame]) -> None:
-        _stage(training.evaluation_table(spark, models, name), lambda: job(spark, features.folder, models))
+    def train() -> None:
+        jobs = {training.WINNER: training.train_winner, training.GOALS: training.train_goals}
+        waiting = [job for name, job in jobs.items() if not training.evaluation_table(spark, models, name).exists()]
+        if waiting:
+            # The CSV table is parsed and summarised once for all fits and evaluations.
+            with materialized_briefly(features.read()) as parsed:
+                summary = training_set(parsed)
+                side_by_side(spark, *(partial(job, summary, models) for job in waiting))
 
     def score() -> None:
-        placed = features.read().join(matches.read().select(*MATCH_KEY, "division"), list(MATCH_KEY))
-        pairings = division_pairings(selectable_teams(placed, ["division"])).drop("can_score")
-        recommendations.replace(Analyst.load(spark, features.folder, models).answer(pairings))
+        analyst = Analyst.load(spark, features.folder, models)
+        with materialized_briefly(analyst.served) as served:
+            last_hosted = served.where("side = 'home'").select("match_date", "team", "opponent").toDF(*MATCH_KEY)
+            teams = last_hosted.join(matches.read(), list(MATCH_KEY)).selectExpr("division", "home_team AS team")
+            recommendations.replace(replace(analyst, served=served).answer(division_pairings(teams)))
 
     _stage(matches, load)
-    _stage(features, lambda: seasons.store_season_features(matches.read(), features.folder))
-    side_by_side(
-        spark,
-        lambda: train(training.WINNER, training.train_winner),
-        lambda: train(training.GOALS, training.train_goals),
-    )
+    _stage(features, lambda: seasons.store_season_features(matches.read(), matches.rows_written(), features.folder))
+    train()
     _stage(recommendations, score)
     return recommendations.read()

@@ -3,17 +3,16 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from matchform.jobs.tables import feature_table
 from matchform.operators import season_files
-from matchform.operators.form import match_features, with_row_ids
+from matchform.operators.form import match_features
 from matchform.schema import MATCH_KEY, SCORE
-from matchform.sources import folders
 from matchform.sources.raw_folder import SEASON_FILE_PATTERN, read_season_folder
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import materialize, materialized_briefly
 from matchform.sources.stored import StoredTable
-from matchform.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -31,44 +30,52 @@ def rejects_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, folder, key=["file_name", "line_no"])
 
 
-def empty_file_rejects(spark: SparkSession, raw_folder: str, pattern: str = SEASON_FILE_PATTERN) -> DataFrame:
-    """Reject rows for zero-byte season files, which no scan returns."""
-    lacking = ",".join(season_files.REQUIRED_HEADERS)
-    names = folders.empty_file_names(spark, f"{raw_folder}/{pattern}")
-    rows = ((name, 1, "missing_columns", lacking) for name in names)
-    return small_table(spark, rows, "file_name string, line_no int, reason string, detail string")
-
-
 def load_season_files(
-    spark: SparkSession, raw_folder: str, rejects_folder: str, pattern: str = SEASON_FILE_PATTERN, strict: bool = False
+    spark: SparkSession,
+    raw_folder: str,
+    rejects_folder: str,
+    pattern: str = SEASON_FILE_PATTERN,
+    strict: bool = False,
+    division: str | None = None,
+    counted: Observation | None = None,
 ) -> DataFrame:
     """The played matches in a folder's season files; what can't be loaded is stored in `rejects_folder`.
 
-    In `strict` mode a file that lacks a column, or a played match with an unreadable date, is an error.
+    In `strict` mode a file that can't be read or lacks a column, or a played match with an unreadable date, is an
+    error. Files that the log gives no division get `division`. `counted` receives ``n_loaded`` and, of those,
+    ``n_identified``, the lines that name a match.
     """
-    lines = materialize(season_files.season_lines(read_season_folder(spark, raw_folder, pattern), pattern))
-    rejected = season_files.rejected_lines(lines).unionByName(empty_file_rejects(spark, raw_folder, pattern))
+    folder = read_season_folder(spark, raw_folder, pattern, division)
+    counts = (
+        F.expr("count_if(verdict = 'loaded') AS n_loaded"),
+        F.expr(f"count_if(verdict = 'loaded' AND {season_files.IDENTIFIES_MATCH}) AS n_identified"),
+    )
+    lines = materialize(season_files.season_lines(folder.files, pattern).observe(counted or Observation(), *counts))
+    unread = folder.listed.join(lines.where("line_no <= 2"), "file_name", "anti")
+    rejected = season_files.rejected_lines(lines).unionByName(season_files.rejected_files(unread))
     rejects = rejects_table(spark, rejects_folder).replace(rejected)
     if strict and (fault := rejects.read().where("reason <> 'bad_goals'").orderBy("file_name", "line_no").first()):
         raise ValueError(f"{fault.file_name}, line {fault.line_no}: {fault.reason}: {fault.detail}")
     return season_files.loaded_lines(lines)
 
 
-def store_season_features(matches: DataFrame, feature_folder: str) -> DataFrame:
-    """Replace the feature table, as CSV, with the form of stored distinct matches, and read it back."""
-    features = match_features(matches.select("row_id", *MATCH_KEY, *SCORE))
-    return feature_table(matches.sparkSession, feature_folder).replace(features, "csv").read()
+def store_season_features(matches: DataFrame, n_matches: int, feature_folder: str) -> StoredTable:
+    """Replace the feature table, as CSV, with the form of so many stored distinct matches."""
+    features = match_features(matches.select(*MATCH_KEY, *SCORE), n_matches=n_matches)
+    return feature_table(matches.sparkSession, feature_folder).replace(features, "csv")
 
 
 def build_feature_table(
     spark: SparkSession, raw_folder: str, feature_folder: str, pattern: str = SEASON_FILE_PATTERN, strict: bool = False
 ) -> DatasetCounts:
     """The whole dataset job. Rejected files and lines go to the subfolder ``rejects``."""
-    loaded = load_season_files(spark, raw_folder, f"{feature_folder}/rejects", pattern, strict)
-    matches = materialize(with_row_ids(season_files.distinct_matches(loaded).select(*MATCH_KEY, *SCORE)))
-    features = store_season_features(matches, feature_folder)
-    n_loaded, n_identified = loaded.selectExpr("count(*)", f"count_if({season_files.IDENTIFIES_MATCH})").first()
-    counts = DatasetCounts(n_loaded, n_identified - matches.count(), features.count())
+    of_lines, of_matches = Observation(), Observation()
+    loaded = load_season_files(spark, raw_folder, f"{feature_folder}/rejects", pattern, strict, counted=of_lines)
+    distinct = season_files.distinct_matches(loaded.drop("division")).select(*MATCH_KEY, *SCORE)
+    with materialized_briefly(distinct.observe(of_matches, F.count("*").alias("n"))) as matches:
+        features = store_season_features(matches, of_matches.get["n"], feature_folder)
+    repeats = of_lines.get["n_identified"] - of_matches.get["n"]
+    counts = DatasetCounts(of_lines.get["n_loaded"], repeats, features.rows_written())
     log.info("Loaded %d matches, dropped %d repeats and stored %d with a full history", *counts)
     return counts
 

@@ -14,7 +14,7 @@ from matchform.functions.text import cell_value, computed_once, parse_goals, spl
 from matchform.operators.keyed import join_on, latest_per
 from matchform.operators.pieces import PIECE, drop_overlap, split_with_overlap
 from matchform.schema import COMPETITION, MATCH_KEY, SCORE
-from matchform.sources.raw_folder import SEASON_FILE_PATTERN
+from matchform.sources.raw_folder import SEASON_FILE_PATTERN, can_be_opened
 from matchform.sources.scratch import materialize
 
 # The header names that a season file must have, in the order of MATCH_KEY and SCORE.
@@ -96,6 +96,17 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return rejected.selectExpr("file_name", "line_no", "verdict AS reason", "detail")
 
 
+def rejected_files(unread: DataFrame) -> DataFrame:
+    """Rows like `rejected_lines` for files that no scan returns: empty ones, and those with an unusable name."""
+    is_empty = can_be_opened(F.col("file_name"))
+    return unread.select(
+        "file_name",
+        F.lit(1).alias("line_no"),
+        F.when(is_empty, "missing_columns").otherwise("bad_file_name").alias("reason"),
+        F.when(is_empty, ",".join(REQUIRED_HEADERS)).otherwise("a name must have no colon").alias("detail"),
+    )
+
+
 def download_order() -> Column:
     """Of several lines for one match, the greatest by this value stands."""
     return F.struct("downloaded_at", "file_name", *SCORE)

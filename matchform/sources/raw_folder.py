@@ -1,61 +1,121 @@
 """The folder of downloaded season files, which jobs read and never change.
 
 Beside the files it may hold a download log, a stored table that says when each file was downloaded and which
-division it covers. A file that isn't logged counts as downloaded when it was last modified, and a folder
-without any log counts as a single division.
+division it covers. A file that isn't logged counts as downloaded when it was last modified, and has no division
+unless the caller names one.
 """
 
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchform.sources import folders
 from matchform.sources.stored import StoredTable
 
 SEASON_FILE_PATTERN = "EPL_*.csv"
-SOLE_DIVISION = "all"
 # Spark budgets 4 MB for opening a file, which leaves a split of season files with very little to do.
 _SPLITS_PER_TASK = 16
+# Names that a file system refuses, that Hadoop takes for a URI, or that Spark hides.
+_UNUSABLE_NAME = r"\A(?:[._]|\z)|[/:\x00]"
+_LONGEST_NAME_BYTES = 240
+
+
+class SeasonFolder(NamedTuple):
+    """The ``files`` that could be read, and the ``file_name`` of all that were ``listed``, empty ones included."""
+
+    files: DataFrame
+    listed: DataFrame
 
 
 def download_log(spark: SparkSession, folder: str) -> StoredTable:
-    """The folder's log: one row per file_name, with at least downloaded_at and division."""
+    """The folder's log: one row per file_name, with at least downloaded_at and division.
+
+    An ``original_name`` is what a download was called if it had to be stored under another name.
+    """
     return StoredTable(spark, f"{folder}/_downloads", key=["file_name"])
 
 
+def can_be_opened(file_name: Column) -> Column:
+    """Hadoop lists a file with a colon in its name, but fails to open it."""
+    return ~file_name.contains(":")
+
+
+def _decoded(name_in_uri: Column) -> Column:
+    return F.url_decode(F.replace(name_in_uri, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def whole_files(scan: DataFrame) -> DataFrame:
-    """Name the columns of a whole-text scan, batch or streaming."""
-    return scan.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_modification_time AS modified_at",
-        "value AS file_text",
-    )
+    """Name the columns of a whole-text scan, batch or streaming, and keep it from files that can't be opened."""
+    name, modified_at = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time")
+    readable = scan.where(can_be_opened(name))
+    return readable.select(_decoded(name), modified_at.alias("modified_at"), F.col("value").alias("file_text"))
+
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The names in the listing that Spark has made for a scan. They don't pass through Python."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(listing, spark).select(_decoded(F.substring_index("value", "/", -1)))
 
-def season_file_rows(files: DataFrame, folder: str) -> DataFrame:
-    """Give a batch of `whole_files` their downloaded_at and division."""
-    spark = files.sparkSession
-    files = files.coalesce(max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
-    log = download_log(spark, folder)
+
+def with_log(files: DataFrame, folder: str) -> DataFrame:
+    """Add the logged downloaded_at and division, or nulls, and restore original names."""
+    log = download_log(files.sparkSession, folder)
     if not log.exists():
-        division = f"'{SOLE_DIVISION}' AS division"
-        return files.selectExpr("file_name", "modified_at AS downloaded_at", division, "file_text")
-    return files.join(log.read(), "file_name", "left").selectExpr(
-        "file_name", "coalesce(downloaded_at, modified_at) AS downloaded_at", "division", "file_text"
+        return files.selectExpr("*", "timestamp(NULL) AS downloaded_at", "string(NULL) AS division")
+    logged = files.join(log.read(), "file_name", "left")
+    names = (name for name in ("original_name", "file_name") if name in logged.columns)
+    return logged.withColumn("file_name", F.coalesce(*names)).select(*files.columns, "downloaded_at", "division")
+
+
+def season_file_rows(files: DataFrame, folder: str, division: str | None = None) -> DataFrame:
+    """Give a batch of `whole_files` their downloaded_at and division, which is `division` if the log has none."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    packed = files.coalesce(max(cores, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
+    return with_log(packed, folder).select(
+        "file_name",
+        F.coalesce("downloaded_at", "modified_at").alias("downloaded_at"),
+        F.coalesce("division", F.lit(division)).alias("division"),
+        "file_text",
     )
 
 
-def read_season_folder(spark: SparkSession, folder: str, pattern: str = SEASON_FILE_PATTERN) -> DataFrame:
-    """One row per non-empty season file: file_name, downloaded_at, division and file_text.
+def read_season_folder(
+    spark: SparkSession, folder: str, pattern: str = SEASON_FILE_PATTERN, division: str | None = None
+) -> SeasonFolder:
+    """List a folder once. Its files have file_name, downloaded_at, division and file_text.
 
     Files are read whole because Spark's CSV source would bind all of them to the column order of one.
     """
-    if folders.count_files(spark, f"{folder}/{pattern}") == 0:
-        raise FileNotFoundError(f"No file in {folder} is named like {pattern}")
-    return season_file_rows(whole_files(spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)), folder)
+    if folders.exists(spark, folder):
+        scan = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
+        listed = listed_files(scan)
+        if not listed.isEmpty():
+            files = season_file_rows(whole_files(scan), folder, division)
+            return SeasonFolder(files, with_log(listed, folder).select("file_name"))
+    raise FileNotFoundError(f"No file in {folder} is named like {pattern}")
+
+
+def unreadable_files(spark: SparkSession, folder: str, pattern: str = SEASON_FILE_PATTERN) -> DataFrame:
+    """The names of the files that no scan returns, being empty or impossible to open. No content is read."""
+    scan = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
+    name = F.col("_metadata.file_name")
+    readable = scan.where(can_be_opened(name)).select(_decoded(name)).coalesce(spark.sparkContext.defaultParallelism)
+    return with_log(listed_files(scan).join(readable, "file_name", "anti"), folder).select("file_name")
+
+
+def _stored_name() -> Column:
+    """A download's own name, or if that is unusable, its harmless beginning and end around a hash."""
+    name = F.col("file_name")
+    harmless = F.regexp_replace(name, r"\A[._]|[^\w.]", "-")
+    substitute = F.concat_ws("-", F.left(harmless, F.lit(40)), F.sha2(name, 256), F.right(harmless, F.lit(20)))
+    return F.when(name.rlike(_UNUSABLE_NAME) | (F.octet_length(name) > _LONGEST_NAME_BYTES), substitute).otherwise(name)
 
 
 def restore_season_folder(archive: DataFrame, folder: str) -> None:
@@ -63,15 +123,14 @@ def restore_season_folder(archive: DataFrame, folder: str) -> None:
     spark = archive.sparkSession
     if folders.exists(spark, folder):
         raise FileExistsError(f"Raw files are never overwritten, and {folder} exists")
+    archive = archive.withColumns({"original_name": F.col("file_name"), "file_name": _stored_name()})
     download_log(spark, folder).replace(archive.drop("file_text"))
-    uri = folders.qualified(spark, folder).replace("s3a://", "s3://", 1)
+    uri = folders.arrow_uri(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = FileSystem.from_uri(uri)
         for batch in batches:
             for name, text in zip(batch["file_name"].to_pylist(), batch["file_text"]):
-                if "/" in name:
-                    raise ValueError(f"{name!r} is not a plain file name")
                 # A file appears only when complete, so a retried task can't leave half of one.
                 pending = f"{path}/.{uuid.uuid4().hex}"
                 with file_system.open_output_stream(pending) as stream:

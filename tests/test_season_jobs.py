@@ -2,17 +2,18 @@
 
 import os
 from datetime import date
+from itertools import permutations
 
 import pytest
-from pyspark.errors import PythonException
 
 from matchform.jobs import end_to_end, seasons, training
 from matchform.jobs.tables import feature_table
 from matchform.operators.season_files import distinct_matches
-from matchform.sources.raw_folder import restore_season_folder
+from matchform.sources.raw_folder import download_log, restore_season_folder
+from matchform.sources.stored import StoredTable
 from tests.brute_force import BruteForce
 from tests.helpers import assert_same_rows, connect, frame
-from tests.made_up import at, division_history, match, season_text
+from tests.made_up import at, division_history, match, season_text, teams_of
 
 HEADER = "Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR\n"
 
@@ -111,13 +112,44 @@ def test_registering_a_file_again_replaces_its_entry(spark, tmp_path):
     assert_same_rows(register(("EPL_a.csv", HEADER)), [("EPL_a.csv", "loaded"), ("notes.txt", "ignored")])
 
 
-def test_restoring_writes_only_into_a_new_folder(spark, tmp_path):
-    archive = frame(spark, "season_files", [{"file_name": "../EPL_a.csv", "file_text": HEADER}])
+def test_restoring_writes_only_into_a_new_folder_and_keeps_files_with_odd_names(spark, tmp_path):
+    names = ["EPL_2020-08-01T10:00.csv", "EPL_2020/21.csv", f"EPL_{'é' * 300}.csv", "../EPL_a.csv", "notes 1/2.txt", ""]
+    rows = [{"file_name": name, "file_text": HEADER + "1/8/20,Ash,Birch,1,0,H"} for name in names]
 
     with pytest.raises(FileExistsError):
-        restore_season_folder(archive, str(tmp_path))
-    with pytest.raises(PythonException, match="not a plain file name"):
-        restore_season_folder(archive, f"{tmp_path}/raw")
+        restore_season_folder(frame(spark, "season_files", rows), str(tmp_path))
+    restore_season_folder(frame(spark, "season_files", rows), f"{tmp_path}/raw")
+
+    assert os.listdir(tmp_path) == ["raw"]
+    loaded = seasons.load_season_files(spark, f"{tmp_path}/raw", f"{tmp_path}/rejects")
+    assert_same_rows(loaded.select("file_name"), zip(names[:3]))
+
+
+def test_a_file_that_can_not_be_opened_is_set_aside(spark, tmp_path):
+    text = HEADER + "1/8/20,Ash,Birch,1,0,H"
+    raw = folder_of(tmp_path / "raw", {"EPL_10:00.csv": text, "EPL_é 5%.csv": text})
+
+    loaded = seasons.load_season_files(spark, raw, f"{tmp_path}/rejects")
+
+    assert_same_rows(loaded.select("file_name"), [("EPL_é 5%.csv",)])
+    rejects = seasons.rejects_table(spark, f"{tmp_path}/rejects").read()
+    assert_same_rows(rejects.select("file_name", "reason"), [("EPL_10:00.csv", "bad_file_name")])
+
+
+@pytest.mark.parametrize("logged", [[], ["ELM-1"]], ids=["no log", "one file logged"])
+def test_files_without_a_division_are_reported_and_not_paired(spark, tmp_path, logged):
+    texts = {name: season_text(division_history(name, seed)) for seed, name in enumerate(("ELM-1", "ELM-2"))}
+    raw = folder_of(tmp_path / "raw", {f"EPL_{name}.csv": text for name, text in texts.items()})
+    for name in logged:
+        entry = frame(spark, "season_files", [{"file_name": f"EPL_{name}.csv", "division": name}])
+        download_log(spark, raw).upsert(entry.drop("file_text"))
+
+    advice = end_to_end.recommend_from_season_files(spark, raw, f"{tmp_path}/work")
+
+    expected = [pair for name in logged for pair in permutations(teams_of(name), 2)]
+    assert_same_rows(advice.select("home_team", "away_team"), expected)
+    unplaced = StoredTable(spark, f"{tmp_path}/work/unplaced_files").read()
+    assert_same_rows(unplaced, [(f"EPL_{name}.csv",) for name in texts if name not in logged])
 
 
 def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, made_up_dir, tmp_path, monkeypatch):
