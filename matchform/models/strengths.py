@@ -19,7 +19,7 @@ from matchform.models.linear import sql_double
 from matchform.operators.form import team_matches
 from matchform.operators.keyed import join_on
 from matchform.schema import SCORE, TEAMS
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import Steps, materialize
 
 TASK_MATCHES = 500_000
 _BUCKET_MATCHES = 3_000
@@ -52,9 +52,9 @@ def attack_defence_strengths(matches: DataFrame, task_matches: int = TASK_MATCHE
         solved = in_tasks(placed)
     else:
         large = materialize(sizes.where(F.col("count") > task_matches))
-        solved = in_tasks(join_on(placed, large, _TABLE, "anti")).unionByName(
-            _solve_by_joins(join_on(placed, large, _TABLE, "semi"))
-        )
+        with Steps() as steps:
+            by_joins = materialize(_solve_by_joins(steps, join_on(placed, large, _TABLE, "semi")))
+        solved = in_tasks(join_on(placed, large, _TABLE, "anti")).unionByName(by_joins)
     return solved.selectExpr(
         *_TABLE,
         "team",
@@ -134,27 +134,27 @@ def _conjugate_gradient(
     return solution
 
 
-def _solve_by_joins(matches: DataFrame) -> DataFrame:
+def _solve_by_joins(steps: Steps, matches: DataFrame) -> DataFrame:
     """Repeat `_sweep` until nothing moves.
 
     Plain repetition would take hundreds of sweeps. Anderson acceleration starts each one from the blend of
     the last few results whose moves best cancel, which takes tens and collects only a few inner products.
     """
-    sides = materialize(team_matches(matches).select(*_TEAM, "opponent", "is_home", "gf", "ga"))
+    sides = steps.keep(team_matches(matches).select(*_TEAM, "opponent", "is_home", "gf", "ga"))
     no_history = (f"CAST(array() AS array<array<double>>) AS {name}" for name in ("results", "moves"))
-    starts = materialize(sides.select(*_TEAM).distinct().selectExpr("*", "array(0D, 0D, 0D) AS start", *no_history))
-    products = np.zeros((0, 0))
+    swept = steps.keep(sides.select(*_TEAM).distinct().selectExpr("*", "array(0D, 0D, 0D) AS start", *no_history))
+    starts, products = swept, np.zeros((0, 0))
     for _ in range(_MAX_STEPS):
-        swept = materialize(
-            _sweep(sides, starts)
-            .join(starts, list(_TEAM))
-            .selectExpr(
+        with Steps() as sweep_steps:
+            moved_on = _sweep(sweep_steps, sides, starts).join(starts, list(_TEAM))
+            with_history = moved_on.selectExpr(
                 "* EXCEPT (start, results, moves)",
                 f"slice(array_prepend(results, array(leak, base, home)), 1, {_BLENDED}) AS results",
                 "array(leak - start[0], base - start[1], home - start[2]) AS move",
                 f"slice(array_prepend(moves, move), 1, {_BLENDED}) AS moves",
             )
-        )
+            previous, swept = swept, steps.keep(with_history)
+        steps.release(previous)
         kept = range(min(len(products) + 1, _BLENDED))
         with_newest = (f"sum({' + '.join(f'move[{i}] * moves[{age}][{i}]' for i in range(3))})" for age in kept)
         moved, *newest = swept.selectExpr("max(greatest(array_max(move), -array_min(move)))", *with_newest).first()
@@ -170,12 +170,12 @@ def _solve_by_joins(matches: DataFrame) -> DataFrame:
     raise ArithmeticError("Team strengths did not converge.")
 
 
-def _sweep(sides: DataFrame, starts: DataFrame) -> DataFrame:
+def _sweep(steps: Steps, sides: DataFrame, starts: DataFrame) -> DataFrame:
     """From each team's starting leak, base and home: the best attacks, then the best leaks, then the best home."""
     leaks = starts.selectExpr(*_TEAM, "start[0] AS value", "start[1] AS base", "start[2] AS home")
-    attacks = materialize(_best_response(sides.selectExpr("*", "gf AS goals", "is_home AS by_host"), leaks))
+    attacks = steps.keep(_best_response(sides.selectExpr("*", "gf AS goals", "is_home AS by_host"), leaks))
     leaks = _best_response(sides.selectExpr("*", "ga AS goals", "1 - is_home AS by_host"), attacks)
-    teams = materialize(leaks.join(attacks.selectExpr(*_TEAM, "value AS attack"), list(_TEAM)))
+    teams = steps.keep(leaks.join(attacks.selectExpr(*_TEAM, "value AS attack"), list(_TEAM)))
 
     # Expected goals depend only on the sum of base, mean attack and mean leak. That level is dealt out to
     # the three in the way that costs the least penalty, which alternation alone would only creep towards.

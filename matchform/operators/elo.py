@@ -2,14 +2,15 @@
 
 A match needs both teams' latest ratings, so the work is sequential within a pool of connected teams and
 independent between pools. A pool too large for one task is cut into periods that are rated in turn. Within a
-short period it falls apart into small pools again, typically its divisions, which run in parallel.
+short period it falls apart into small pools again, typically its divisions, which run in parallel. Only teams with
+matches still ahead are carried from one period to the next.
 """
 
-from collections.abc import Iterator
-from itertools import chain, groupby, islice
-from operator import itemgetter
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from matchform.operators.keyed import join_on
 from matchform.operators.pieces import with_ranks
 from matchform.operators.pools import connected_components
 from matchform.schema import MATCH_KEY, TEAMS
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import Steps, materialize
 from matchform.sources.tables import small_table
 
 # The rating scale: where teams start, the most a match can move them, and the gap that means 10-to-1 odds.
@@ -29,78 +30,91 @@ HOST_OUTCOME = {"H": 1.0, "D": 0.5, "A": 0.0}
 
 TASK_MATCHES = 2_000_000
 _PERIODS = 4
-_OUTPUT_BATCH = 10_000
+_BUCKET_MATCHES = 50_000
 _RATINGS = "team string, n_matches bigint, rating double, peak_rating double"
 
 
 def elo_ratings(matches: DataFrame, task_matches: int = TASK_MATCHES) -> DataFrame:
     """Each team's number of rated matches, final rating and highest rating after a match."""
     rated = matches.where(has_two_teams() & has_known_result()).select(*MATCH_KEY, "ftr")
-    return _advance(small_table(matches.sparkSession, [], _RATINGS), rated, task_matches)
-
-
-def _advance(ratings: DataFrame, matches: DataFrame, task_matches: int) -> DataFrame:
-    """The ratings once these matches have been played as well."""
-    pools = connected_components(matches.select(*TEAMS)).toDF("home_team", "pool")
-    pooled = join_on(matches, pools, ["home_team"])
-    large = materialize(pooled.groupBy("pool").count().where(F.col("count") > task_matches))
-    ratings = _play_pools(ratings, join_on(pooled, large, ["pool"], "anti"))
-
-    n_waiting = large.agg(F.sum("count")).first()[0]
+    with Steps() as steps:
+        return materialize(_advance(steps, small_table(matches.sparkSession, [], _RATINGS), rated, task_matches))
+
+
+def _advance(steps: Steps, starts: DataFrame, matches: DataFrame, task_matches: int) -> DataFrame:
+    """The ratings of the teams in these matches once they have been played, beginning from `starts`."""
+    pools = connected_components(matches.select(*TEAMS), keep=steps.keep).toDF("home_team", "pool")
+    pooled = steps.keep(join_on(matches, pools, ["home_team"]).withColumn("pool", F.xxhash64("pool")))
+    sizes = steps.keep(pooled.groupBy("pool").count().withColumn("is_large", F.col("count") > task_matches))
+    n_all, n_waiting = sizes.selectExpr("ifnull(sum(count), 0)", "sum(if(is_large, count, 0))").first()
+    small, large = (join_on(pooled, sizes.where("is_large"), ["pool"], how) for how in ("anti", "semi"))
+    finished = [_play_pools(starts, small, n_all)]
     if n_waiting:
-        waiting = materialize(join_on(pooled, large, ["pool"], "semi"))
-        numbered = materialize(with_ranks(waiting, match_order(), {"match_no": ()}))
-        span = max(task_matches, -(-n_waiting // _PERIODS))
-        for first in range(1, n_waiting + 1, span):
-            period = numbered.where(F.col("match_no").between(first, first + span - 1)).drop("match_no")
+        finished += _play_periods(steps, starts, steps.keep(large), n_waiting, task_matches)
+    return reduce(DataFrame.union, finished)
+
+
+def _play_periods(
+    steps: Steps, active: DataFrame, pooled: DataFrame, n_matches: int, task_matches: int
+) -> list[DataFrame]:
+    """For each period of the large pools, the final ratings of the teams whose last match lies in it."""
+    numbered = steps.keep(with_ranks(pooled, match_order(), {"match_no": ()}))
+    last_matches = steps.keep(_teams(numbered, "match_no").groupBy("team").agg(F.max("match_no").alias("last_no")))
+    span, finished = max(task_matches, -(-n_matches // _PERIODS)), []
+    for end in range(span, n_matches + span, span):
+        period = numbered.where(F.col("match_no").between(end - span + 1, end)).drop("match_no")
+        with Steps() as period_steps:
             if span > task_matches:
-                ratings = _advance(materialize(ratings), period.drop("pool"), task_matches)
+                played = _advance(period_steps, active, period.drop("pool"), task_matches)
             else:
-                ratings = _play_pools(materialize(ratings), period)
-    return ratings
-
-
-def _play_pools(ratings: DataFrame, pooled: DataFrame) -> DataFrame:
-    """Play through the matches of pools that each fit a task; other teams keep their ratings."""
-    started = pooled
-    for side in TEAMS:
-        start = F.struct("n_matches", "rating", "peak_rating").alias(f"{side}_start")
-        started = join_on(started, ratings.select(F.col("team").alias(side), start), [side])
-    played = (
-        started.repartition("pool")
-        .sortWithinPartitions("pool", *MATCH_KEY)
-        .select("pool", *TEAMS, "ftr", "home_team_start", "away_team_start")
-        .mapInArrow(_play_partition, _RATINGS)
-    )
-    playing = pooled.select(F.explode(F.array(*TEAMS)).alias("team")).distinct()
-    return ratings.join(playing, "team", "anti").unionByName(played)
-
-
-def _play_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    matches = chain.from_iterable(
-        zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)) for batch in batches
-    )
-    records = chain.from_iterable(_play_pool(pool) for _, pool in groupby(matches, itemgetter(0)))
-    while batch := list(islice(records, _OUTPUT_BATCH)):
-        yield pa.RecordBatch.from_pylist(batch)
-
-
-def _play_pool(matches: Iterator[tuple]) -> Iterator[dict]:
-    newcomer = {"n_matches": 0, "rating": START_RATING, "peak_rating": float("-inf")}
-    teams: dict[str, dict] = {}
-
-    def enter(team: str, start: dict | None) -> dict:
-        start = start or newcomer
-        teams[team] = {"team": team, **start, "n_matches": int(start["n_matches"])}
-        return teams[team]
-
-    for _, home_team, away_team, result, home_start, away_start in matches:
-        host = teams.get(home_team) or enter(home_team, home_start)
-        visitor = teams.get(away_team) or enter(away_team, away_start)
-        expected = 1 / (1 + 10 ** ((visitor["rating"] - host["rating"]) / RATING_SPREAD))
-        gain = K_FACTOR * (HOST_OUTCOME[result] - expected)
-        for record, change in ((host, gain), (visitor, -gain)):
-            record["n_matches"] += 1
-            record["rating"] += change
-            record["peak_rating"] = max(record["peak_rating"], record["rating"])
-    return iter(teams.values())
+                played = _play_pools(active, period, span)
+            resting = active.join(_teams(period).distinct(), "team", "anti")
+            ratings = steps.keep(played.union(resting).join(last_matches, "team"))
+        finished.append(ratings.where(F.col("last_no") <= end).drop("last_no"))
+        active = ratings.where(F.col("last_no") > end).drop("last_no")
+    return finished
+
+
+def _teams(matches: DataFrame, *details: str) -> DataFrame:
+    return matches.select(F.explode(F.array(*TEAMS)).alias("team"), *details)
+
+
+def _play_pools(starts: DataFrame, pooled: DataFrame, n_matches: int) -> DataFrame:
+    """Play through pools that each fit a task. Small ones are dealt into buckets and played together."""
+    dealt = pooled.withColumn("pool", F.pmod("pool", F.lit(n_matches // _BUCKET_MATCHES + 1)))
+    entering = starts.join(_teams(dealt, "pool").toDF("team", "bucket").distinct(), "team")
+    return dealt.groupBy("pool").cogroup(entering.groupBy("bucket")).applyInArrow(_play_bucket, _RATINGS)
+
+
+def _wave_starts(pairs: np.ndarray) -> list[int]:
+    """Where to cut a sequence of matches so that no team plays twice between two cuts."""
+    by_team = np.argsort(pairs, axis=None, kind="stable")
+    previous = np.full(pairs.size, -1)
+    previous[by_team[1:]] = np.where(np.diff(pairs.ravel()[by_team]) == 0, by_team[:-1] // 2, -1)
+    waits_for = np.maximum.accumulate(previous.reshape(-1, 2).max(axis=1))
+    starts = [0]
+    while (start := int(np.searchsorted(waits_for, starts[-1]))) < len(pairs):
+        starts.append(start)
+    return starts[1:]
+
+
+def _play_bucket(matches: pa.Table, starts: pa.Table) -> pa.Table:
+    """Matches without a team in common are rated at once, on numbered teams."""
+    matches = matches.sort_by([(name, "ascending") for name in MATCH_KEY])
+    teams = pa.concat_arrays([matches[side].combine_chunks() for side in TEAMS]).dictionary_encode()
+    pairs = teams.indices.to_numpy().reshape(2, -1).T
+    outcomes = np.array([*HOST_OUTCOME.values()])[pc.index_in(matches["ftr"], pa.array([*HOST_OUTCOME])).to_numpy()]
+
+    counts = np.bincount(pairs.ravel())
+    ratings, peaks = np.full(len(counts), START_RATING), np.full(len(counts), -np.inf)
+    known = pc.index_in(starts["team"], teams.dictionary).to_numpy()
+    counts[known] += starts["n_matches"].to_numpy()
+    ratings[known], peaks[known] = starts["rating"].to_numpy(), starts["peak_rating"].to_numpy()
+
+    cuts = _wave_starts(pairs)
+    for wave, outcome in zip(np.split(pairs, cuts), np.split(outcomes, cuts)):
+        host, visitor = ratings[wave].T
+        gain = K_FACTOR * (outcome - 1 / (1 + 10 ** ((visitor - host) / RATING_SPREAD)))
+        ratings[wave] += gain[:, None] * (1, -1)
+        peaks[wave] = np.maximum(peaks[wave], ratings[wave])
+    return pa.table({"team": teams.dictionary, "n_matches": counts, "rating": ratings, "peak_rating": peaks})

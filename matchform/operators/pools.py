@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from matchform.operators.keyed import join_on
 from matchform.schema import TEAMS
-from matchform.sources.scratch import Steps, materialize
+from matchform.sources.scratch import Keep, Steps, materialize
 
 # Once contraction has left no more links than this, one task finishes them.
 FINISHING_LINKS = 100_000
 
 
-def connected_components(links: DataFrame, finishing_links: int = FINISHING_LINKS) -> DataFrame:
+def connected_components(
+    links: DataFrame, finishing_links: int = FINISHING_LINKS, keep: Keep = materialize
+) -> DataFrame:
     """``node`` and ``component`` for every value in a table of two columns of one type; a null links nothing.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
@@ -22,7 +24,7 @@ def connected_components(links: DataFrame, finishing_links: int = FINISHING_LINK
     each is an aggregate and two joins, so a hub is never gathered in one task.
     """
     with Steps() as steps:
-        return materialize(_contract(steps, steps.keep(_undirected(links).dropna()), finishing_links, depth=0))
+        return keep(_contract(steps, steps.keep(_undirected(links).dropna()), finishing_links, depth=0))
 
 
 def _undirected(links: DataFrame) -> DataFrame:

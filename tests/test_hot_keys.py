@@ -15,6 +15,7 @@ from matchform.operators.elo import elo_ratings
 from matchform.operators.keyed import join_on
 from matchform.operators.pieces import PIECE, split_with_overlap, with_ranks
 from matchform.operators.pools import team_pools
+from matchform.sources import scratch
 from matchform.sources.tables import small_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, final_plan, match_frame
@@ -109,6 +110,16 @@ def test_strengths_of_a_large_table_reach_the_same_optimum(spark):
     assert_same_rows(attack_defence_strengths(matches, task_matches=40), expected, tolerance=1e-6)
 
 
+def test_loops_leave_only_their_results_behind(spark, tmp_path, monkeypatch):
+    matches = match_frame(spark, division_history("OAK-1", 1, [2020]))
+    monkeypatch.setattr(scratch, "_shared_folder", lambda session: str(tmp_path))
+
+    elo_ratings(matches)
+    team_pools(matches, finishing_links=0)
+
+    assert len(list(tmp_path.glob("*/*"))) == 2
+
+
 def test_pairings_of_a_large_division_are_complete(spark):
     names = [f"Team {n}" for n in range(23)]
     teams = small_table(
