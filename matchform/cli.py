@@ -10,21 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from matchform import schema
 from matchform.functions.decisions import report_labels
 from matchform.jobs import results, scoring, seasons, training
-from matchform.jobs.end_to_end import recommend_from_season_files
-from matchform.models.fitting import NoTrainingRows
+from matchform.jobs.end_to_end import recommend_from_season_files, report_on_season_files
+from matchform.models.fitting import NoTrainingRows, TrainingSet
 from matchform.plans.catalog import named_queries
 from matchform.session import build_session
 from matchform.sources.raw_folder import SEASON_FILE_PATTERN
 from matchform.sources.tables import small_table
 from matchform.streaming import result_feed
+from matchform.streaming.predictions import follow_predictions
 from matchform.streaming.requests import follow_requests
-from matchform.streaming.runner import read_feed
+from matchform.streaming.runner import FILES_PER_BATCH, read_feed
 from matchform.streaming.season_folder import follow_season_folder
 from matchform.streaming.team_form import follow_team_form
 
 Options = argparse.Namespace
 
-_MARKETS = {market.label: market for market in (training.BOTH_SCORE, training.OVER_LINE)}
+_PRINTED_ROWS = 200
+_MARKETS = {market.label: market for market in training.MARKETS}
 _ARGUMENTS = {
     "raw": {"help": "folder of season CSV files"},
     "lines": {"help": "Parquet folder of landed result lines"},
@@ -49,7 +51,9 @@ _ARGUMENTS = {
         "help": "first held-out day (default: %(default)s)",
     },
     "--every": {"help": "keep running, with a batch this often, such as '1 minute' (default: stop when caught up)"},
-    "--files-per-batch": {"type": int, "help": "most input files in one batch"},
+    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "most files (default: %(default)s)"},
+    "--division": {"help": "division of the files that the download log gives none (default: they are not paired)"},
+    "--all-models": {"action": "store_true", "help": "also use the models of both teams scoring and of the goal line"},
     "--output": {"help": "new folder to write the result to as Parquet (default: print its first rows)"},
 }
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame], Sequence[str]]] = {}
@@ -76,7 +80,8 @@ def _load_results(spark: SparkSession, options: Options) -> DataFrame:
     """Clean landed result lines into the match table, quarantine the rest and build the feature table."""
     lines = spark.read.parquet(options.lines)
     results.quarantine_lines(lines, f"{options.matches}/rejected_lines")
-    return results.store_match_features(results.store_clean_matches(lines, options.matches), options.features)
+    results.store_clean_matches(lines, options.matches)
+    return results.store_match_features(spark, options.matches, options.features)
 
 
 @_command("apply-updates", "updates", "matches", "features")
@@ -84,19 +89,35 @@ def _apply_updates(spark: SparkSession, options: Options) -> DataFrame:
     """Merge feed messages into the match table and refresh the feature rows that they reach."""
     messages = spark.read.parquet(options.updates)
     results.merge_updates(messages, options.matches, f"{options.matches}/rejected_updates")
-    return results.refresh_features(messages, options.matches, options.features)
+    return results.refresh_features(spark, options.matches, options.features)
+
+
+def _training_set(spark: SparkSession, options: Options) -> TrainingSet:
+    return training.read_training_set(spark, options.features, options.split_date)
+
+
+@_command("train", "features", "models", "--split-date")
+def _train(spark: SparkSession, options: Options) -> DataFrame:
+    """Fit and save the winner and goals models, with their class report, confusion matrix and a sample match."""
+    return training.train_and_report(_training_set(spark, options), options.models).orderBy("section", "item")
+
+
+@_command("train-from-files", "raw", "work", "--pattern")
+def _train_from_files(spark: SparkSession, options: Options) -> DataFrame:
+    """Run build-features and train on a folder of season files."""
+    return report_on_season_files(spark, options.raw, options.work, options.pattern).orderBy("section", "item")
 
 
 @_command("train-winner", "features", "models", "--split-date")
 def _train_winner(spark: SparkSession, options: Options) -> DataFrame:
     """Fit, save and evaluate the home/draw/away model."""
-    return training.train_winner(spark, options.features, options.models, options.split_date)
+    return training.train_winner(_training_set(spark, options), options.models)
 
 
 @_command("train-goals", "features", "models", "--split-date")
 def _train_goals(spark: SparkSession, options: Options) -> DataFrame:
     """Fit, save and evaluate the expected-goals models."""
-    return training.train_goals(spark, options.features, options.models, options.split_date)
+    return training.train_goals(_training_set(spark, options), options.models)
 
 
 @_command("train-market", "market", "features", "models", "--split-date")
@@ -123,17 +144,27 @@ def _train_per_division(spark: SparkSession, options: Options) -> DataFrame:
     return training.train_goals_per_division(spark, options.features, options.models, options.split_date)
 
 
-@_command("analyse", "features", "models", "home", "away")
+@_command("teams", "features")
+def _teams(spark: SparkSession, options: Options) -> DataFrame:
+    """List the teams that can be chosen for a fixture."""
+    return scoring.choosable_teams(spark, options.features)
+
+
+@_command("analyse", "features", "models", "home", "away", "--all-models")
 def _analyse(spark: SparkSession, options: Options) -> DataFrame:
-    """Report on one fixture."""
+    """Report on one fixture, after a table of both teams' form."""
     fixture = small_table(spark, [(options.home, options.away)], "home_team string, away_team string")
-    return scoring.Analyst.load(spark, options.features, options.models).answer(fixture).withColumns(report_labels())
+    markets = training.MARKETS if options.all_models else ()
+    analyst = scoring.Analyst.load(spark, options.features, options.models, markets)
+    analyst.form_tables(fixture).select("metric", "home_value", "away_value").show(truncate=False)
+    return analyst.answer_in_full(fixture).drop(*schema.FEATURES).withColumns(report_labels())
 
 
-@_command("analyse-requests", "requests", "features", "models")
+@_command("analyse-requests", "requests", "features", "models", "--all-models")
 def _analyse_requests(spark: SparkSession, options: Options) -> DataFrame:
     """Answer a table of fixture requests."""
-    return scoring.analyse_requests(spark.read.parquet(options.requests), options.features, options.models)
+    answer = scoring.serve_requests if options.all_models else scoring.analyse_requests
+    return answer(spark.read.parquet(options.requests), options.features, options.models)
 
 
 @_command("score-upcoming", "lines", "matches", "features", "models", "predictions")
@@ -143,10 +174,10 @@ def _score_upcoming(spark: SparkSession, options: Options) -> DataFrame:
     return scoring.score_upcoming(lines, options.matches, options.features, options.models, options.predictions)
 
 
-@_command("run-all", "raw", "work", "--pattern")
+@_command("run-all", "raw", "work", "--pattern", "--division")
 def _run_all(spark: SparkSession, options: Options) -> DataFrame:
     """Go from season files to recommendations, resuming after a stop."""
-    return recommend_from_season_files(spark, options.raw, options.work, options.pattern)
+    return recommend_from_season_files(spark, options.raw, options.work, options.pattern, options.division)
 
 
 @_command("follow-season-files", "raw", *_STREAM_OPTIONS, "--pattern")
@@ -192,6 +223,14 @@ def _follow_requests(spark: SparkSession, options: Options) -> DataFrame:
     return follow_requests(requests, options.features, options.models, options.work, options.every).result()
 
 
+@_command("follow-predictions", "updates", "lines", "matches", "features", "models", *_STREAM_OPTIONS)
+def _follow_predictions(spark: SparkSession, options: Options) -> DataFrame:
+    """Keep matches, form and the predictions of upcoming fixtures current from the result feed."""
+    messages = read_feed(spark, options.updates, schema.RESULT_UPDATES_SCHEMA, options.files_per_batch)
+    folders = options.matches, options.features, options.models, options.work
+    return follow_predictions(messages, spark.read.parquet(options.lines), *folders, options.every).result()
+
+
 @_command("query", "name", "data")
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run a named query over a data folder."""
@@ -222,4 +261,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(truncate=False, vertical=options.run is _analyse)
+        result.show(_PRINTED_ROWS, truncate=False, vertical=options.run is _analyse)

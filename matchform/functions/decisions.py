@@ -74,25 +74,27 @@ def calls() -> dict[str, Column]:
     }
 
 
-def report_labels() -> dict[str, Column]:
-    """The texts of a match report, for a row that has the `CALLS` columns."""
+def fixed_text(number: Column, decimals: int) -> Column:
+    """A number of at least 0, rounded by its exact binary value with halves to even, alike in any locale."""
+    return F.format_number(F.abs(number), decimals)
+
 
-    def fixed(number: Column, decimals: int) -> Column:
-        # format_number goes by the exact binary value, halves to even, in any locale; abs removes a -0.0.
-        return F.format_number(F.abs(number), decimals)
+def percent_text(probability: Column, decimals: int) -> Column:
+    """A probability as a percentage, rounded like `fixed_text`."""
+    return F.concat(fixed_text(probability * 100, decimals), F.lit("%"))
 
-    def percent(probability: str) -> Column:
-        return F.concat(fixed(F.col(probability) * 100, 1), F.lit("%"))
 
+def report_labels(percent_decimals: int = 1) -> dict[str, Column]:
+    """The texts of a match report, for a row that has the `CALLS` columns."""
     over = F.col("predicted_over")
     return {
         "verdict": F.concat("predicted_result", F.lit(" ("), "confidence", F.lit(")")),
-        "scoreline": F.concat(fixed(F.col("exp_home"), 1), F.lit(" - "), fixed(F.col("exp_away"), 1)),
-        "home_goals_text": fixed(F.col("exp_home"), 2),
-        "away_goals_text": fixed(F.col("exp_away"), 2),
-        "total_text": fixed(expected_total(), 2),
+        "scoreline": F.concat(fixed_text(F.col("exp_home"), 1), F.lit(" - "), fixed_text(F.col("exp_away"), 1)),
+        "home_goals_text": fixed_text(F.col("exp_home"), 2),
+        "away_goals_text": fixed_text(F.col("exp_away"), 2),
+        "total_text": fixed_text(expected_total(), 2),
         "goals_call": F.when(over, f"OVER {GOAL_LINE}").when(~over, f"UNDER {GOAL_LINE}"),
-        "home_pct": percent("p_home"),
-        "draw_pct": percent("p_draw"),
-        "away_pct": percent("p_away"),
+        "home_pct": percent_text(F.col("p_home"), percent_decimals),
+        "draw_pct": percent_text(F.col("p_draw"), percent_decimals),
+        "away_pct": percent_text(F.col("p_away"), percent_decimals),
     }

@@ -5,8 +5,9 @@ linear model is reloaded before it is evaluated, so its figures describe what sc
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +21,10 @@ from matchform.models import challenger, evaluation, fitting
 from matchform.models.batch import fit_per_group
 from matchform.models.linear import LinearModel, load_model, save_model, with_expected_goals, with_probabilities
 from matchform.models.newton import Recipe
+from matchform.models.report import training_report
 from matchform.schema import GOAL_LINE, MATCH_KEY, PROBABILITIES, SPLIT_DATE
 from matchform.sources.stored import StoredTable
+from matchform.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -29,18 +32,22 @@ WINNER, GOALS, CHALLENGER = "winner", "goals", "challenger"
 
 
 class Market(NamedTuple):
-    """A yes-or-no goal market: its label and probability columns, when it wins and its Poisson chance."""
+    """A yes-or-no goal market: its label, probability and call columns, when it wins and its Poisson chance."""
 
     label: str
     probability: str
+    call: str
     happened: Callable[[], Column]
     implied_chance: Callable[[], Column]
 
 
 BOTH_SCORE = Market(
-    "btts", "p_btts", both_scored, lambda: poisson.chance_both_score(F.col("exp_home"), F.col("exp_away"))
+    "btts", "p_btts", "btts_call", both_scored, lambda: poisson.chance_both_score(F.col("exp_home"), F.col("exp_away"))
 )
-OVER_LINE = Market("over_2_5", "p_over", went_over, lambda: poisson.chance_over(GOAL_LINE, F.col("exp_total")))
+OVER_LINE = Market(
+    "over_2_5", "p_over", "over_model_call", went_over, lambda: poisson.chance_over(GOAL_LINE, F.col("exp_total"))
+)
+MARKETS = (BOTH_SCORE, OVER_LINE)
 
 
 def evaluation_table(spark: SparkSession, model_folder: str, name: str) -> StoredTable:
@@ -61,33 +68,42 @@ def _report(figures: DataFrame, model_folder: str, name: str) -> DataFrame:
     return stored
 
 
-def train_winner(
-    spark: SparkSession, feature_folder: str, model_folder: str, split_date: date = SPLIT_DATE, c: float = 1.0
-) -> DataFrame:
+def read_training_set(spark: SparkSession, feature_folder: str, split_date: date = SPLIT_DATE) -> fitting.TrainingSet:
+    """Summarise a stored feature table for any number of fits; fail if it has no training rows."""
+    return fitting.training_set(feature_table(spark, feature_folder).read(), split_date)
+
+
+def train_winner(training: fitting.TrainingSet, model_folder: str, c: float = 1.0) -> DataFrame:
     """Fit and save the home/draw/away model, and compare it with the majority baseline."""
-    features = feature_table(spark, feature_folder).read()
-    training = fitting.training_set(features, split_date)
-    winner = _saved(spark, fitting.fit_winner(training, c), model_folder, WINNER)
-    figures = evaluation.winner_evaluation(features, winner, training.majority_result(), split_date)
+    winner = _saved(training.rows.sparkSession, fitting.fit_winner(training, c), model_folder, WINNER)
+    figures = evaluation.winner_evaluation(training.features, winner, training.majority_result(), training.split_date)
     return _report(figures, model_folder, WINNER)
 
 
-def train_goals(
-    spark: SparkSession, feature_folder: str, model_folder: str, split_date: date = SPLIT_DATE, alpha: float = 1.0
-) -> DataFrame:
+def train_goals(training: fitting.TrainingSet, model_folder: str, alpha: float = 1.0) -> DataFrame:
     """Fit and save both expected-goals models, and evaluate their total and the over/under call."""
-    features = feature_table(spark, feature_folder).read()
-    goals = _saved(spark, fitting.fit_goals(fitting.training_set(features, split_date), alpha), model_folder, GOALS)
-    return _report(evaluation.goals_evaluation(features, goals, split_date), model_folder, GOALS)
+    goals = _saved(training.rows.sparkSession, fitting.fit_goals(training, alpha), model_folder, GOALS)
+    return _report(evaluation.goals_evaluation(training.features, goals, training.split_date), model_folder, GOALS)
 
 
 def train_for_scoring(
-    spark: SparkSession, feature_folder: str, model_folder: str, split_date: date = SPLIT_DATE
-) -> None:
-    """Fit and save the winner and goals models together, without evaluating them."""
-    training = fitting.training_set(feature_table(spark, feature_folder).read(), split_date)
-    for name, model in zip((WINNER, GOALS), fitting.fit_winner_and_goals(training)):
-        save_model(spark, model, f"{model_folder}/{name}")
+    training: fitting.TrainingSet, model_folder: str, markets: Sequence[Market] = ()
+) -> list[LinearModel]:
+    """Fit, save and reload the winner and goals models, and those of `markets`, without evaluating them."""
+    spark = training.rows.sparkSession
+    fits = {WINNER: fitting.fit_winner, GOALS: fitting.fit_goals}
+    fits |= {market.label: partial(fitting.fit_event, happened=market.happened()) for market in markets}
+
+    def fit_and_save(name: str) -> LinearModel:
+        return _saved(spark, fits[name](training), model_folder, name)
+
+    return fitting.side_by_side(spark, *(partial(fit_and_save, name) for name in fits))
+
+
+def train_and_report(training: fitting.TrainingSet, model_folder: str) -> DataFrame:
+    """Fit and save the winner and goals models, and store their `training_report` in the subfolder ``report``."""
+    report = training_report(training, *train_for_scoring(training, model_folder))
+    return StoredTable(report.sparkSession, f"{model_folder}/report").replace(report).read()
 
 
 def train_market(
@@ -133,11 +149,15 @@ def train_winner_per_league(
     """Fit and save a winner model for every league, and compare each with the model of all leagues."""
     features = feature_table(spark, feature_folder).read()
     table = StoredTable(spark, f"{model_folder}/{WINNER}_by_league")
-    models, shared = fitting.side_by_side(
-        spark,
-        lambda: table.replace(fit_per_group(features, "league", Recipe("winner", before=split_date))).read(),
-        lambda: fitting.fit_winner(fitting.training_set(features, split_date)),
-    )
+    try:
+        models, shared = fitting.side_by_side(
+            spark,
+            lambda: table.replace(fit_per_group(features, "league", Recipe("winner", before=split_date))).read(),
+            lambda: fitting.fit_winner(fitting.training_set(features, split_date)),
+        )
+    except fitting.NoTrainingRows:
+        layout = "league string, n_train bigint, n_test bigint, log_loss double, shared_log_loss double"
+        return small_table(spark, [], layout)
     return evaluation.winner_evaluation_by(features, models, "league", shared, split_date)
 
 

@@ -34,12 +34,14 @@ class NoTrainingRows(ValueError):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows with the statistics that every fit needs.
+    """A feature table, its training ``rows`` before the split, and the statistics that every fit needs.
 
     ``axes`` holds the principal axes of the scaled features as columns. Rotating onto them leaves a ridge
     penalty, and so the optimum, unchanged, but removes the correlations that would triple L-BFGS's passes.
     """
 
+    features: DataFrame
+    split_date: date
     rows: DataFrame
     size: int
     scaling: Scaling
@@ -90,6 +92,8 @@ def training_set(features: DataFrame, split_date: date = SPLIT_DATE) -> Training
     deviations = np.sqrt(np.where(covariance.diagonal() > 0, covariance.diagonal(), 1.0))
     variances, axes = np.linalg.eigh(covariance / np.outer(deviations, deviations))
     return TrainingSet(
+        features=features,
+        split_date=split_date,
         rows=rows,
         size=size,
         scaling=Scaling(list(FEATURES), (sums / size).tolist(), deviations.tolist()),

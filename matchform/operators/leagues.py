@@ -22,14 +22,13 @@ from matchform.sources.scratch import materialize
 _SKETCH_BITS = 14
 
 
-def division_standings(matches: DataFrame) -> DataFrame:
-    """The points table of every division and season; teams level on points and goals share a place."""
-    table = ("division", "season")
+def team_records(matches: DataFrame) -> DataFrame:
+    """Each team's results, goals and points per division and season. Matches with an unknown result don't count."""
     results = {"won": WIN_POINTS, "drawn": DRAW_POINTS, "lost": LOSS_POINTS}
-    records = materialize(
+    return (
         team_matches(matches)
-        .dropna(subset=[*table, "points"])
-        .groupBy(*table, "team")
+        .dropna(subset=["division", "season", "points"])
+        .groupBy("division", "season", "team")
         .agg(
             F.count("*").alias("played"),
             *(F.count_if(F.col("points") == earned).alias(name) for name, earned in results.items()),
@@ -38,11 +37,14 @@ def division_standings(matches: DataFrame) -> DataFrame:
             F.sum("points").alias("points"),
         )
     )
+
+
+def division_standings(matches: DataFrame) -> DataFrame:
+    """The points table of every division and season; teams level on points and goals share a place."""
+    records = materialize(team_records(matches))
     best_first = F.expr("struct(division, season, -points, goals_against - goals_for, -goals_for)")
-    ranked = with_ranks(records, best_first, {"place": table})
-    return ranked.select(
-        *table, "team", F.col("place").cast("int"), "played", *results, "goals_for", "goals_against", "points"
-    )
+    ranked = with_ranks(records, best_first, {"place": ("division", "season")})
+    return ranked.select(*records.columns[:3], F.col("place").cast("int"), *records.columns[3:])
 
 
 def _grain(*levels: str) -> Column:

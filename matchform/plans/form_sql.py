@@ -1,6 +1,6 @@
 """DuckDB statements of the form queries."""
 
-from matchform.plans.matches_sql import CLEAN_MATCHES, MATCH_ORDER, TEAM_VIEWS
+from matchform.plans.matches_sql import CHECKED_LINES, CLEAN_MATCHES, MATCH_ORDER, TEAM_VIEWS
 
 TEAM_MATCHES = f"SELECT row_id, is_home, match_date, team, opponent, gf, ga, ftr, points FROM ({TEAM_VIEWS})"
 
@@ -96,3 +96,30 @@ SELECT row_id, league, match_date, count(*) OVER past AS n_past,
 FROM ({CLEAN_MATCHES}) WHERE league IS NOT NULL
 WINDOW past AS (PARTITION BY league ORDER BY match_date
                 RANGE BETWEEN INTERVAL 365 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)"""
+
+LATE_RESULT_LEAKAGE = f"""
+WITH f AS ({MATCH_FEATURES}),
+lines AS (
+    SELECT *, if(is_home = 1, home_team, away_team) AS team, dense_rank() OVER (ORDER BY {MATCH_ORDER}) AS match_no,
+           if(is_home = 1, fthg, ftag) AS gf, if(is_home = 1, ftag, fthg) AS ga,
+           CASE ftr WHEN 'D' THEN 1 WHEN 'H' THEN 3 * is_home WHEN 'A' THEN 3 - 3 * is_home END AS points
+    FROM (SELECT *, unnest([0, 1]) AS is_home FROM ({CHECKED_LINES}) WHERE fault IS NULL)),
+seen AS (
+    SELECT * FROM (SELECT DISTINCT unnest([home_team, away_team]) AS team, match_date AS day FROM f)
+    JOIN lines USING (team) WHERE match_date < day AND epoch_us(loaded_at) < epoch_us(day::TIMESTAMP)
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY team, day, match_no)),
+known AS (SELECT team, day, {LAST_FIVE_SUMS} FROM seen GROUP BY team, day)
+SELECT match_date, home_team, away_team, if(match_date < DATE '2023-08-01', 'train', 'test') AS split,
+       (8 - len(list_filter([
+           h.points_last_5 = home_points_last_5, h.gf_last_5 = home_goals_for_last_5,
+           h.ga_last_5 = home_goals_against_last_5, h.home_venue_points = home_home_points_last_5,
+           a.points_last_5 = away_points_last_5, a.gf_last_5 = away_goals_for_last_5,
+           a.ga_last_5 = away_goals_against_last_5, a.away_venue_points = away_away_points_last_5
+       ], lambda same: same)))::INT AS n_differing,
+       h.points_last_5 AS known_home_points_last_5, h.gf_last_5 AS known_home_goals_for_last_5,
+       h.ga_last_5 AS known_home_goals_against_last_5, h.home_venue_points AS known_home_home_points_last_5,
+       a.points_last_5 AS known_away_points_last_5, a.gf_last_5 AS known_away_goals_for_last_5,
+       a.ga_last_5 AS known_away_goals_against_last_5, a.away_venue_points AS known_away_away_points_last_5
+FROM f LEFT JOIN known h ON h.team = home_team AND h.day = match_date
+LEFT JOIN known a ON a.team = away_team AND a.day = match_date
+WHERE n_differing > 0"""

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.models import strengths
+from matchform.jobs import scoring, training
+from matchform.jobs.tables import match_table
+from matchform.models import projections, strengths
 from matchform.operators import elo, leagues, pools
 from matchform.plans import inputs
 from matchform.sources.tables import read_table
@@ -17,6 +19,29 @@ def division_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return leagues.division_standings(inputs.matches(spark, data_dir, keep=["division", "season"]))
 
 
+def _matches_and_remaining_games(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    folders = inputs.prepared_folders(spark, data_dir, keep=projections.TABLE)
+    training.train_winner(training.read_training_set(spark, folders.features), folders.models)
+    games = scoring.score_remaining_games(inputs.result_lines(spark, data_dir, keep=projections.TABLE), *folders)
+    return match_table(spark, folders.matches).read(), games
+
+
+def projected_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables that running seasons are heading for.
+
+    Each team's points so far, plus what the winner model expects from its remaining games, and the place they give.
+    """
+    return projections.projected_standings(*_matches_and_remaining_games(spark, data_dir))
+
+
+def finishing_place_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's chance of the title, of last place and of every place between, in all running seasons.
+
+    The remaining games are played out 10,000 times with the winner model's chances.
+    """
+    return projections.finishing_place_chances(*_matches_and_remaining_games(spark, data_dir))
+
+
 def league_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each thing that we predict happens anyway.
 

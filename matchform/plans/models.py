@@ -35,7 +35,8 @@ def train_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Two rows, winner and baseline, with accuracy and macro F1 on test matches whose result is known.
     """
-    return training.train_winner(spark, *_folders(spark, data_dir)).drop("n_unlabelled")
+    train, _ = _split(spark, data_dir)
+    return training.train_winner(train, scratch_folder(spark, "models")).drop("n_unlabelled")
 
 
 def train_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def train_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
     One row with the mean absolute error of the total and the accuracy of the over/under call and of its
     baseline.
     """
-    return training.train_goals(spark, *_folders(spark, data_dir))
+    train, _ = _split(spark, data_dir)
+    return training.train_goals(train, scratch_folder(spark, "models"))
 
 
 def train_btts_model(spark: SparkSession, data_dir: str) -> DataFrame:

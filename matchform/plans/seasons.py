@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.jobs import seasons
-from matchform.jobs.end_to_end import recommend_from_season_files
+from matchform.jobs.end_to_end import recommend_from_season_files, report_on_season_files
 from matchform.jobs.tables import feature_table
 from matchform.operators import season_files
 from matchform.schema import MATCH_KEY, SCORE
@@ -17,7 +17,7 @@ from matchform.streaming.season_folder import follow_season_folder
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "season_files", spread_by="file_name")
+    return read_table(spark, data_dir, "season_files")
 
 
 def _raw_folder(spark: SparkSession, data_dir: str) -> str:
@@ -55,6 +55,14 @@ def season_files_to_recommendations(spark: SparkSession, data_dir: str) -> DataF
     return recommend_from_season_files(spark, _raw_folder(spark, data_dir), scratch_folder(spark, "work"))
 
 
+def season_files_training_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw downloads to saved models and all that there is to say about them.
+
+    One row per figure: both models beside their baselines, the class report, the confusion matrix and a sample.
+    """
+    return report_on_season_files(spark, _raw_folder(spark, data_dir), scratch_folder(spark, "work"))
+
+
 def dataset_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """A provenance record for each raw file, so that any number can be traced to a download.
 

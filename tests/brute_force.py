@@ -13,7 +13,7 @@ from statistics import fmean
 
 import numpy as np
 
-from matchform.plans import fixtures_sql, form_sql, matches_sql, seasons_sql
+from matchform.plans import feeds_sql, fixtures_sql, form_sql, leagues_sql, matches_sql, seasons_sql
 from matchform.schema import AWAY_FEATURES, FEATURES, HOME_FEATURES
 
 SPLIT, VALIDATION = date(2023, 8, 1), date(2022, 8, 1)
@@ -143,10 +143,10 @@ class Desk:
 
     Fixture = namedtuple("Fixture", ("home_team", "away_team", *HOME_FEATURES, *AWAY_FEATURES))
 
-    def __init__(self, features):
+    def __init__(self, features, models=None):
         self.hosts = {row.home_team: row for row in sorted(features, key=key)}
         self.visitors = {row.away_team: row for row in sorted(features, key=key)}
-        self.models = Winner(between(features, end=SPLIT)), Goals(between(features, end=SPLIT))
+        self.models = models or (Winner(between(features, end=SPLIT)), Goals(between(features, end=SPLIT)))
 
     def answer(self, home, away):
         for status, applies in (
@@ -196,9 +196,9 @@ def weight_rows(model, outputs):
 
 
 class BruteForce:
-    def __init__(self, connection):
+    def __init__(self, connection, features_sql=form_sql.MATCH_FEATURES):
         self.connection = connection
-        self.features = self.rows(form_sql.MATCH_FEATURES)
+        self.features = self.rows(features_sql)
         self.train, self.test = between(self.features, end=SPLIT), between(self.features, SPLIT)
 
     def rows(self, sql):
@@ -392,15 +392,106 @@ class BruteForce:
 
         return [(*row[:4], *(texts(*row[4:]) if row[3] == "ok" else [None] * 12)) for row in self.fixture_analysis()]
 
-    def score_unplayed_matches(self):
-        last = dict(self.rows(f"SELECT team, max(match_date) AS day FROM ({matches_sql.TEAM_VIEWS}) GROUP BY team"))
+    def serve_all_models(self):
+        events = Event(self.train, lambda row: row.fthg * row.ftag > 0), Event(self.train, is_over)
+        rows = []
+        for row in self.rows(fixtures_sql.FIXTURE_FEATURES):
+            scores = [None] * 17
+            if row.status == "ok":
+                main, (btts, over) = answer(row, self.winner, self.goals), (event.chance(row) for event in events)
+                scores = (*main[:6], btts, over, *main[6:], btts > 0.5, over > 0.5, (over > 0.5) == main[7])
+            rows.append((*row[:4], *(getattr(row, name) for name in HOME_FEATURES + AWAY_FEATURES), *scores))
+        return rows
+
+    def _upcoming(self, matches):
+        in_order = self.rows(f"FROM ({matches}) ORDER BY match_date")
+        last = {team: row.match_date for row in in_order for team in key(row)[1:]}
         blank = self.rows(
-            f"""SELECT DISTINCT match_date, home_team, away_team FROM ({matches_sql.CHECKED_LINES})
+            f"""SELECT division, season, match_date, home_team, away_team FROM ({matches_sql.CHECKED_LINES})
                 WHERE coalesce(fthg, ftag) IS NULL AND ftr IS NULL
                       AND match_date IS NOT NULL AND home_team <> away_team"""
         )
-        ahead = ((day, teams) for day, *teams in blank if all(last.get(team, date.min) < day for team in teams))
-        return [(day, *self.desk.answer(*teams)) for day, teams in ahead]
+        return [row for row in blank if all(last.get(team, date.min) < row.match_date for team in key(row)[1:])]
+
+    def score_unplayed_matches(self):
+        upcoming = set(map(key, self._upcoming(matches_sql.CLEAN_MATCHES)))
+        return [(day, *self.desk.answer(*teams)) for day, *teams in upcoming]
+
+    def stream_live_predictions(self):
+        numbered = f"SELECT row_number() OVER (ORDER BY {matches_sql.MATCH_ORDER}) AS row_id, *"
+        features = self.rows(
+            f"""WITH matches AS ({numbered} FROM ({feeds_sql.MERGED_MATCHES})), {form_sql.FORM_STEPS}
+                FROM attached WHERE status = 'complete'"""
+        )
+        desk = Desk(features, self.desk.models)
+        return [(day, *desk.answer(*teams)) for day, *teams in set(map(key, self._upcoming(feeds_sql.MERGED_MATCHES)))]
+
+    def running_seasons(self):
+        """For each running table, its teams' played, points, goals for and goals against, and its games."""
+        shares = [fmean(row.ftr == code for row in labelled(self.train)) for code in "HDA"]
+        standings = grouped(self.rows(leagues_sql.DIVISION_STANDINGS), "division", "season")
+        for table, upcoming in grouped(self._upcoming(matches_sql.CLEAN_MATCHES), "division", "season").items():
+            answers = {self.desk.answer(row.home_team, row.away_team)[:6] for row in upcoming}
+            games = [(*row[:3], *(row[3:] if row[2] == "ok" else shares)) for row in answers]
+            records = {team: (0, 0, 0, 0) for game in games for team in game[:2]}
+            records |= {r.team: (r.played, r.points, r.goals_for, r.goals_against) for r in standings.get(table, ())}
+            yield table, records, games
+
+    def projected_standings(self):
+        rows = []
+        for table, records, games in self.running_seasons():
+            figures, order = {}, {}
+            for team, (_, points, scored, conceded) in records.items():
+                own = [(status, 3 * win + draw) for home, _, status, win, draw, _ in games if home == team]
+                own += [(status, 3 * win + draw) for _, away, status, _, draw, win in games if away == team]
+                expected = math.fsum(gain for _, gain in own)
+                figures[team] = len(own), sum(status != "ok" for status, _ in own), expected, points + expected
+                order[team] = points + expected, scored - conceded, scored
+            places = {team: 1 + sum(other > order[team] for other in order.values()) for team in records}
+            rows += [(*table, team, *records[team], *figures[team], places[team]) for team in records]
+        return rows
+
+    def finishing_place_chances(self):
+        rows = []
+        for table, records, games in self.running_seasons():
+            chances = dict.fromkeys(product(records, range(1, len(records) + 1)), 0.0)
+            for results in product(range(3), repeat=len(games)):
+                order = {team: [points, gf - ga, gf] for team, (_, points, gf, ga) in records.items()}
+                for (home, away, *_), result in zip(games, results):
+                    order[home][0] += (3, 1, 0)[result]
+                    order[away][0] += (0, 1, 3)[result]
+                chance = math.prod(game[3 + result] for game, result in zip(games, results))
+                for team in records:
+                    chances[team, 1 + sum(other > order[team] for other in order.values())] += chance
+            rows += [(*table, *cell, chance) for cell, chance in chances.items()]
+        return rows
+
+    def season_files_training_report(self):
+        plain = BruteForce(self.connection, seasons_sql.SEASON_FEATURE_TABLE)
+        sample = """match_date home_team away_team fthg ftag ftr total_goals p_home p_draw p_away predicted_result
+                    exp_home exp_away exp_total called_over actual_over"""
+        goals = "n_train n_test mae over_accuracy baseline_over baseline_accuracy"
+        sections = (
+            ("winner", "n_train n_test accuracy macro_f1", plain.train_winner_model()),
+            ("winner", "predicted_result", [("baseline", majority(plain.train))]),
+            ("goals", goals, [("all", *plain.train_goals_model()[0])]),
+            ("report", "precision recall f1 support", plain.winner_classification_report()),
+            ("confusion", "pred_a pred_d pred_h support", plain.winner_confusion_matrix()),
+            ("sample", sample, [("first", *plain.sample_match_prediction()[0])]),
+        )
+
+        def cell(measure, value):
+            if isinstance(value, (str, date)):
+                return measure, None, str(value)
+            text = {"p": "{:.2%}", "exp": "{:.2f}"}.get(measure.split("_")[0])
+            return measure, None if value is None else float(value), text and text.format(value)
+
+        return [
+            (section, item, *cell(*pair))
+            for section, measures, rows in sections
+            for item, *values in rows
+            for pair in zip(measures.split(), values, strict=True)
+        ]
 
     def explain_fixture_predictions(self):
         pairs = self.rows(

@@ -5,6 +5,7 @@ from itertools import permutations
 import pytest
 
 from matchform.cli import main
+from matchform.sources.stored import StoredTable
 from tests.helpers import assert_same_rows
 from tests.made_up import division_history, season_text, teams_of
 
@@ -16,16 +17,30 @@ def test_build_train_and_analyse(spark, tmp_path, capsys):
     main(["build-features", str(tmp_path), features, "--strict"])
     main(["train-winner", features, models, "--split-date", "2024-08-01"])
     main(["train-goals", features, models])
-    main(["analyse", features, models, *teams_of("ELM-1")[:2]])
+    main(["train-market", "btts", features, models])
+    main(["train-market", "over_2_5", features, models])
+    main(["analyse", features, models, *teams_of("ELM-1")[:2], "--all-models"])
 
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("with_history", "macro_f1", "over_accuracy", "CONFIDENCE", "scoreline"))
+    assert all(text in printed for text in ("Goals Conceded (Last 5)", "btts_call", "over_model_call"))
 
 
-def test_a_plain_folder_of_season_files_counts_as_one_division(spark, tmp_path):
+def test_training_from_files_stores_the_full_report_and_teams_are_listed_in_order(spark, tmp_path, capsys):
     (tmp_path / "EPL_all.csv").write_text(season_text(division_history("ELM-1", 4)), encoding="utf-8")
 
-    main(["run-all", str(tmp_path), f"{tmp_path}/work", "--output", f"{tmp_path}/out"])
+    main(["train-from-files", str(tmp_path), f"{tmp_path}/work", "--output", f"{tmp_path}/out"])
+    main(["teams", f"{tmp_path}/work/features"])
+
+    report = StoredTable(spark, f"{tmp_path}/work/models/report").read()
+    assert {row.section for row in report.collect()} == {"winner", "goals", "report", "confusion", "sample"}
+    assert sorted(teams_of("ELM-1"), key=capsys.readouterr().out.index) == sorted(teams_of("ELM-1"))
+
+
+def test_a_plain_folder_of_season_files_counts_as_one_division_on_request(spark, tmp_path):
+    (tmp_path / "EPL_all.csv").write_text(season_text(division_history("ELM-1", 4)), encoding="utf-8")
+
+    main(["run-all", str(tmp_path), f"{tmp_path}/work", "--division", "all", "--output", f"{tmp_path}/out"])
 
     answered = spark.read.parquet(f"{tmp_path}/out").where("status = 'ok'").select("home_team", "away_team")
     assert_same_rows(answered, permutations(teams_of("ELM-1"), 2))
