@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from matchform.jobs.scoring import Analyst
 from matchform.schema import TEAMS
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import Steps, materialize
 from matchform.sources.stored import StoredTable
-from matchform.streaming.runner import RunningJob, start_writing
+from matchform.streaming.runner import RunningJob, is_new, start_writing, with_batch_time
 
 
 def follow_requests(
@@ -21,6 +21,11 @@ def follow_requests(
     analyst = Analyst.load(requests.sparkSession, feature_folder, model_folder)
     analyst = replace(analyst, served=materialize(analyst.served))
     answers = StoredTable(requests.sparkSession, f"{work_folder}/answers", key=["request_id"])
-    unanswered = requests.select("request_id", *TEAMS).dropDuplicates(["request_id"])
-    query = start_writing(unanswered, answers, every, lambda batch, batch_id: answers.upsert(analyst.answer(batch)))
-    return RunningJob([query], answers)
+    # Unlike dropDuplicates, an aggregate merges the retries of a request in every task before the shuffle.
+    mentioned = with_batch_time(requests).groupBy("request_id", *TEAMS).agg(is_new())
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        with Steps() as steps:
+            answers.upsert(analyst.for_teams_of(batch, steps.keep).answer(batch))
+
+    return RunningJob([start_writing(mentioned.where("is_new").drop("is_new"), answers, every, answer)], answers)

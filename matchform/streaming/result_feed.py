@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.matches import has_known_result
-from matchform.jobs.tables import match_table
+from matchform.jobs.tables import match_table, season_partition
 from matchform.operators import updates
 from matchform.operators.forecasts import FORECAST_KEY, hits, timely_forecasts
-from matchform.operators.keyed import join_on, latest_per, matching
+from matchform.operators.keyed import join_on, latest_per
 from matchform.schema import MATCH_KEY, PROBABILITIES, SCORE
 from matchform.sources.scratch import materialized_briefly
 from matchform.sources.stored import DELETED, StoredTable
@@ -49,18 +49,16 @@ def follow_settlements(
     settles its matches anew.
     """
     spark = forecasts.sparkSession
-    standing = StoredTable(spark, f"{work_folder}/standing", FORECAST_KEY)
-    settlements = StoredTable(spark, f"{work_folder}/settlements", FORECAST_KEY)
+    standing = StoredTable(spark, f"{work_folder}/standing", FORECAST_KEY, season_partition)
+    settlements = StoredTable(spark, f"{work_folder}/settlements", FORECAST_KEY, season_partition)
     opinions = timely_forecasts(forecasts).select(*_OPINION, "issued_at")
     results = updates.valid_updates(messages).select(*_RESULT, "issued_at")
     statements = opinions.unionByName(results, allowMissingColumns=True)
     latest = latest_per(statements, FORECAST_KEY, F.expr("struct(issued_at, coalesce(forecast_id, update_id))"))
 
-    def settle(batch: DataFrame, batch_id: int) -> None:
-        with materialized_briefly(batch) as changed:
-            touched = matching(standing.upsert(changed).read(), changed, MATCH_KEY)
-            with materialized_briefly(touched) as of_changed_matches:
-                settlements.upsert(_verdicts(of_changed_matches))
+    def settle(changed: DataFrame, batch_id: int) -> None:
+        with materialized_briefly(standing.upsert(changed).look_up(changed, MATCH_KEY)) as of_changed_matches:
+            settlements.upsert(_verdicts(of_changed_matches))
 
     return RunningJob([start_writing(latest, settlements, every, settle)], settlements)
 

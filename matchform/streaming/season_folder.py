@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.jobs.seasons import empty_file_rejects, rejects_table
+from matchform.jobs.seasons import rejects_table
 from matchform.jobs.tables import match_table
 from matchform.operators import season_files
 from matchform.operators.keyed import newer_than_stored
 from matchform.schema import MATCH_KEY, MATCH_SCHEMA
-from matchform.sources.raw_folder import SEASON_FILE_PATTERN, season_file_rows, whole_files
+from matchform.sources.raw_folder import SEASON_FILE_PATTERN, season_file_rows, unreadable_files, whole_files
 from matchform.sources.scratch import materialized_briefly
 from matchform.sources.tables import small_table
 from matchform.streaming.runner import RunningJob, folder_reader, start_writing
@@ -25,20 +25,22 @@ def follow_season_folder(
 ) -> RunningJob:
     """Keep each match's newest download in ``matches`` and what can't be loaded in ``rejects``.
 
-    Log a download before its file is put in the folder. Zero-byte files never reach a stream, so they are
-    set aside whenever the job starts.
+    Log a download before its file is put in the folder. An empty file starts a batch but brings no row, so
+    each batch looks for such files as well.
     """
     matches = match_table(spark, f"{work_folder}/matches")
     if not matches.exists():
         matches.replace(small_table(spark, [], _MATCHES_SCHEMA))
-    rejects = rejects_table(spark, f"{work_folder}/rejects").upsert(empty_file_rejects(spark, raw_folder, pattern))
+    rejects = rejects_table(spark, f"{work_folder}/rejects")
 
     def load(files: DataFrame, batch_id: int) -> None:
         parsed = season_files.season_lines(season_file_rows(files, raw_folder), pattern)
         with materialized_briefly(parsed) as lines:
-            rejects.upsert(season_files.rejected_lines(lines))
-            arrived = season_files.distinct_matches(season_files.loaded_lines(lines))
-            matches.upsert(newer_than_stored(arrived, matches.read(), MATCH_KEY, season_files.download_order()))
+            unread = season_files.rejected_files(unreadable_files(spark, raw_folder, pattern))
+            rejects.upsert(season_files.rejected_lines(lines).unionByName(unread))
+            loaded = season_files.loaded_lines(lines)
+            arrived, known = season_files.distinct_matches(loaded), matches.look_up(loaded)
+            matches.upsert(newer_than_stored(arrived, known, MATCH_KEY, season_files.download_order()))
 
     scan = folder_reader(spark, files_per_batch).text(raw_folder, wholetext=True, pathGlobFilter=pattern)
     return RunningJob([start_writing(whole_files(scan), matches, every, load)], matches)

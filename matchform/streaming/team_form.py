@@ -8,39 +8,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.operators.cleaning import valid_lines
-from matchform.operators.form import SIDES, recent_matches, team_matches, with_current_sums
-from matchform.operators.keyed import matching
-from matchform.schema import FORM_LENGTH, MATCH_KEY, SCORE
-from matchform.sources.scratch import materialized_briefly
+from matchform.operators.form import newest_per_venue, recent_matches, team_matches, with_current_sums
+from matchform.schema import MATCH_KEY, SCORE
 from matchform.sources.stored import StoredTable
-from matchform.streaming.runner import RunningJob, start_writing
+from matchform.streaming.runner import RunningJob, is_new, start_writing, with_batch_time
+
+TEAM_PARTITIONS = 16
+
+
+def _team_partition() -> Column:
+    return F.pmod(F.xxhash64("team"), F.lit(TEAM_PARTITIONS))
 
 
 def follow_team_form(lines: DataFrame, work_folder: str, every: str | None = None) -> RunningJob:
     """Keep `current_form`, and the recent matches behind it, in ``team_form``."""
-    table = StoredTable(lines.sparkSession, f"{work_folder}/team_form", key=["team"])
+    table = StoredTable(lines.sparkSession, f"{work_folder}/team_form", ["team"], _team_partition)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        with materialized_briefly(batch) as matches:
-            sides = team_matches(matches)
-            teams = _arrivals(sides, batch_id)
-            if table.exists():
-                teams = _merged(teams, matching(table.read(), sides, ["team"]))
-            table.upsert(with_current_sums(teams))
+    def update(matches: DataFrame, batch_id: int) -> None:
+        sides = team_matches(matches)
+        teams = _arrivals(sides, batch_id)
+        if table.exists():
+            teams = _merged(teams, table.look_up(sides))
+        table.upsert(with_current_sums(teams))
 
     return RunningJob([start_writing(_standing_scores(lines), table, every, update)], table)
 
 
 def _standing_scores(lines: DataFrame) -> DataFrame:
-    """For each match that a batch mentions, the score of its highest row so far and whether it ``is_new``.
-
-    In a stream the current timestamp is the batch's own, and stays the same when a batch is run again.
-    """
+    """For each match that a batch mentions, the score of its highest row so far and whether it ``is_new``."""
     return (
-        valid_lines(lines)
-        .withColumn("seen_at", F.current_timestamp())
+        with_batch_time(valid_lines(lines))
         .groupBy(*MATCH_KEY)
-        .agg(F.max_by(F.struct(*SCORE), "row_id").alias("score"), F.expr("min(seen_at) = max(seen_at) AS is_new"))
+        .agg(F.max_by(F.struct(*SCORE), "row_id").alias("score"), is_new())
         .select(*MATCH_KEY, "score.*", "is_new")
     )
 
@@ -60,11 +59,6 @@ def _merged(arrivals: DataFrame, known: DataFrame) -> DataFrame:
     return (
         arrivals.join(stored, "team", "left")
         .withColumns({"n_matches": n_matches, "recent": F.sort_array(F.concat("recent", remembered), asc=False)})
-        .withColumn("recent", _newest_per_venue())
+        .withColumn("recent", newest_per_venue(F.col("recent")))
         .drop("old")
     )
-
-
-def _newest_per_venue() -> Column:
-    venues = (f"slice(filter(recent, m -> m.is_home = {is_home}), 1, {FORM_LENGTH})" for is_home in SIDES.values())
-    return F.sort_array(F.concat(*map(F.expr, venues)), asc=False)

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,11 +18,14 @@ from matchform.sources.raw_folder import download_log
 from matchform.sources.stored import StoredTable
 from matchform.sources.tables import read_table
 from matchform.streaming import result_feed
+from matchform.streaming.predictions import follow_predictions
 from matchform.streaming.requests import follow_requests
 from matchform.streaming.runner import read_feed
 from matchform.streaming.season_folder import follow_season_folder
 from matchform.streaming.team_form import follow_team_form
-from tests.helpers import assert_same_rows, connect
+from tests.brute_force import BruteForce
+from tests.helpers import assert_same_rows, connect, data_folder, final_plan
+from tests.made_up import at, division_history, result_lines
 
 
 class Inbox:
@@ -44,8 +48,8 @@ def run_with_stops(monkeypatch):
     def run(start, *landings):
         upsert = StoredTable.upsert
 
-        def upsert_and_die(table, changes):
-            upsert(table, changes)
+        def upsert_and_die(table, *changes):
+            upsert(table, *changes)
             if table.folder == output:
                 raise InterruptedError
             return table
@@ -120,6 +124,65 @@ def test_requests(spark, made_up_dir, tmp_path, run_with_stops):
     assert_same_rows(result, analyse_requests(read_table(spark, made_up_dir, "fixture_requests"), features, models))
 
 
+def test_a_hot_team_is_split_within_a_batch_of_requests(spark, made_up_dir, tmp_path, settings, monkeypatch):
+    _, features, models = inputs.trained_folders(spark, made_up_dir)
+    teams = ("if(id % 3 = 0, 'OAK-1 Town', string(id % 997)) AS home_team", "string(id % 991) AS away_team")
+    spark.range(0, 60_000, numPartitions=8).selectExpr("id AS request_id", *teams).write.parquet(f"{tmp_path}/requests")
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "12",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    plans, upsert = [], StoredTable.upsert
+    monkeypatch.setattr(StoredTable, "upsert", lambda into, rows: plans.append(final_plan(rows)) or upsert(into, rows))
+    requests = read_feed(spark, f"{tmp_path}/requests", schema.FIXTURE_REQUESTS_SCHEMA)
+
+    answers = follow_requests(requests, features, models, f"{tmp_path}/work").result()
+
+    assert answers.count() == 60_000
+    assert "SortMergeJoin(skew=true)" in plans[0]
+
+
+def test_live_predictions(spark, tmp_path, run_with_stops):
+    """Fixtures are overtaken by new results, brought back by a void and predicted anew after corrections."""
+    oak, fir = (division_history(name, seed) for seed, name in enumerate(("OAK-1", "FIR-1")))
+    blank = dict.fromkeys(schema.SCORE)
+    lines = [*oak[:-8], *(line | blank for line in oak[-8:]), *fir[:-6], *(line | blank for line in fir[-6:]), fir[-1]]
+    sent = [*oak[-8:-5], fir[-1] | {"change_kind": "void"}, fir[-12] | {"fthg": 9}, oak[-8] | {"ftag": 7}]
+    sent.append(fir[0] | blank)
+    usual = {"change_kind": "result", "issued_at": at(date(2025, 5, 1))}
+    messages = [usual | {"update_id": number} | line for number, line in enumerate(sent)]
+    data_dir = data_folder(tmp_path, match_results=result_lines(lines), result_updates=messages + messages[:2])
+    feed = Inbox(spark, data_dir, "result_updates", schema.RESULT_UPDATES_SCHEMA, tmp_path)
+    given = inputs.result_lines(spark, data_dir), *inputs.trained_folders(spark, data_dir), f"{tmp_path}/work"
+
+    result = run_with_stops(lambda: follow_predictions(feed.stream, *given), feed.land)
+
+    plain = BruteForce(connect(data_dir))
+    assert_same_rows(result.drop("narrative"), plain.stream_live_predictions(), tolerance=1e-5)
+    before, after = ({row[:3] for row in rows} for rows in (plain.score_unplayed_matches(), result.collect()))
+    assert before - after and after - before
+    assert StoredTable(spark, f"{tmp_path}/work/quarantine", ["update_id"]).read().first().reason == "incomplete_score"
+
+
+def test_an_empty_file_is_set_aside_while_the_job_runs(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    job = follow_season_folder(spark, f"{tmp_path}/raw", f"{tmp_path}/work", every="100 milliseconds")
+    try:
+        job.queries[0].processAllAvailable()
+        (tmp_path / "raw" / "EPL_empty.csv").touch()
+        # A wait can be ended by a folder listing that began just before the file landed.
+        job.queries[0].processAllAvailable()
+        job.queries[0].processAllAvailable()
+    finally:
+        job.stop()
+
+    assert_same_rows(rejects_table(spark, f"{tmp_path}/work/rejects").read().select("file_name"), [("EPL_empty.csv",)])
+
+
 def test_an_empty_season_folder_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "raw").mkdir()
 
