@@ -1,10 +1,12 @@
 import os
+import re
 from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from matchform.plans import inputs
 from matchform.session import build_session
@@ -43,6 +45,26 @@ def settings(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of everything that is written during a test, intermediate results included."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def start_and_record(writer, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", start_and_record)
+    return plans
+
+
+@pytest.fixture
+def scalable_plans(written_plans):
+    """Fails a test in which a written plan, or one added to this list, has a cross join or row-wise Python."""
+    yield written_plans
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(written_plans))
+
+
 @pytest.fixture(scope="session", autouse=True)
 def shared_inputs():
     """Builds each read-only input table once for all tests, and not once for every query."""
