@@ -9,9 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchform.functions.text import let
 from matchform.llm.documents import id_and_text
 from matchform.llm.licence_catalog import FAMILIES, KEYWORDS, RULES, SENTENCES, UNKNOWN_STATEMENT, LicenceRule
-from matchform.llm.text_measures import let
 
 # A single line break ends no sentence, because licence headers are wrapped. Nor does the dot of "v. 2.0".
 _SENTENCE_END = r"\.(?<!\bv\.)\s|\n[ \t\r]*\n"
@@ -34,13 +34,14 @@ def scan_licences(
         return F.exists(F.lit(list(keywords)), lambda keyword: text.contains(keyword))
 
     def identifiers(lowered: Column) -> Column:
-        legal = F.filter(F.when(has_keyword(lowered), F.split(lowered, _SENTENCE_END)).otherwise(F.array()), has_keyword)
+        every_sentence = F.when(has_keyword(lowered), F.split(lowered, _SENTENCE_END)).otherwise(F.array())
+        legal = F.filter(every_sentence, has_keyword)
         return F.flatten(F.transform(F.transform(legal, _normalised), lambda sentence: _identify(sentence, sentences)))
 
     identified = id_and_text(docs).select("doc_id", let(F.lower("text"), identifiers).alias("sentence_ids"))
     matched = F.when(F.size("sentence_ids") > 0, _apply_rules(F.col("sentence_ids"), rules)).otherwise(F.array())
     members = {family: [rule.licence for rule in rules if rule.family == family] for family in FAMILIES}
-    families = (F.when(F.arrays_overlap("licences", F.lit(names)), family) for family, names in members.items() if names)
+    families = (F.when(F.arrays_overlap("licences", F.lit(own)), family) for family, own in members.items() if own)
     return identified.withColumn("licences", matched).withColumn("family", F.coalesce(*families))
 
 
@@ -58,7 +59,8 @@ def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
 
     def or_unknown(names: Column) -> Column:
         says_no_more = F.forall(names, lambda name: name.isin("Copyright", "Denial"))
-        return F.when(says_no_more & sentence.rlike(UNKNOWN_STATEMENT), F.array_append(names, "Unknown")).otherwise(names)
+        is_unknown = says_no_more & sentence.rlike(UNKNOWN_STATEMENT)
+        return F.when(is_unknown, F.array_append(names, "Unknown")).otherwise(names)
 
     return let(found, or_unknown)
 

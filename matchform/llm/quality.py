@@ -10,8 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchform.functions.text import let
 from matchform.llm.documents import id_and_text, whole_text
-from matchform.llm.text_measures import let, measure, words_of
+from matchform.llm.text_measures import measure, words_of
 
 SAMPLE_DOCUMENTS = 2_000
 REPORTED_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

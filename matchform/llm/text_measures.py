@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from matchform.functions.text import let
+
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW_WORDS = 5
 # Common English insults.
@@ -14,11 +16,6 @@ ABUSIVE_WORDS = """
 """.split()
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` of a value that is computed once. A plain column may be inlined into a loop and computed per element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def words_of(text: Column) -> Column:
     """The runs of anything but ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)
@@ -33,28 +30,40 @@ def _duplicate_lines(text: Column) -> Column:
     return let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _n_repeats)
 
 
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key occurs more than once. Entries must sort by their key first."""
+
+    def among(ordered: Column) -> Column:
+        ties = F.transform(ordered, lambda entry, at: F.when(key(entry) == key(F.get(ordered, at + 1)), at))
+        tied = F.flatten(F.transform(F.array_compact(ties), lambda at: F.array(at, at + 1)))
+        return F.transform(F.array_distinct(tied), lambda at: ordered[at])
+
+    return let(F.sort_array(entries), among)
+
+
 def _repeat_words(words: Column) -> Column:
-    """Words within any window that occurs twice or more. Windows are sorted only if a hash set has found a repeat."""
-    places = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    """Words within any window that occurs twice or more.
 
-    def window_at(place: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, place + skip) for skip in range(WINDOW_WORDS)))
+    Sorting numbers is cheap, so windows are first sorted by a hash of three of their words, with their place in the
+    low bits. Only those that tie there are spelt out and sorted as text, which makes the count exact.
+    """
 
-    def repeated_places(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+    def numbered(word: Column, place: Column) -> Column:
+        some_words = (word, F.get(words, place + WINDOW_WORDS // 2), F.get(words, place + (WINDOW_WORDS - 1)))
+        return F.shiftleft(F.xxhash64(*some_words), 32) + place
 
-        return F.sort_array(F.filter(ordered, has_twin)["place"])
+    def spelt_out(number: Column) -> Column:
+        place = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.array_join(F.slice(words, place + 1, WINDOW_WORDS), " ").alias("text"), place.alias("place"))
 
     def covered_words(starts: Column) -> Column:
         added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("place")))
-        return F.when(_n_repeats(windows) > 0, let(let(F.sort_array(entries), repeated_places), covered_words))
-
-    return F.coalesce(F.when(F.size(words) > WINDOW_WORDS, let(F.transform(places, window_at), count)), F.lit(0))
+    # The windows that the end of the text cuts short all differ in length, so they have no twin.
+    suspects = _with_twin(F.transform(words, numbered), lambda number: F.shiftright(number, 32))
+    repeated = _with_twin(F.transform(suspects, spelt_out), lambda window: window["text"])
+    return let(F.sort_array(repeated["place"]), covered_words)
 
 
 def _echoed_words(words: Column) -> Column:
