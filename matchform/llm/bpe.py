@@ -142,4 +142,5 @@ def _assemble(codec: SharedCodec, forms: Sequence[str], batches: Iterator[pa.Rec
         tree = [first, *islice(leaves, first["n_leaves"][0].as_py() - 1)]
         parts = [Part(leaf["text"][0].as_py(), leaf["ids"].flatten().to_numpy()) for leaf in tree]
         ids = pa.array([concatenate(codec.get(), parts).ids], pa.list_(pa.int32()))
-        yield from repeat(pa.record_batch(_in_forms(codec.get(), forms, first["doc_id"], ids)), first["copies"][0].as_py())
+        document = pa.record_batch(_in_forms(codec.get(), forms, first["doc_id"], ids))
+        yield from repeat(document, first["copies"][0].as_py())

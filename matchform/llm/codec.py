@@ -18,7 +18,7 @@ from matchform.llm.words import bounds_of, is_ascii_space, text_bytes
 CACHE_BYTES = 16 << 20
 _WORDS_PER_CALL = 2_000
 # Pieces with what makes tokenizers differ at a cut: runs of white space, digits, contractions and punctuation.
-_PROBE = ("It's", " 1234", " 56", "  'll", " \n\tÉ!?", "\n-", " \u0301a", ".b", ",1", "\tof", ".", "\r\nthe", " 日本", " ")
+_PROBE = ("It's", " 1234", " 56", "  'll", " \n\tÉ!?", "\n-", " ́a", ".b", ",1", "\tof", ".", "\r\n日本", " ")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -127,10 +127,11 @@ class Codec:
 
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut where white space begins and at a comma or full stop after A-Z; also give each text's bounds in the pieces."""
+    """Cut where white space begins and at a comma or full stop after A-Z; also give each text's bounds."""
     data, text_bounds = text_bytes(texts)
     is_cut = np.zeros(len(data) + 3, bool)
-    is_space, is_letter, is_stop = is_ascii_space(data), (data | 0x20) - ord("a") < 26, (data == ord(",")) | (data == ord("."))
+    is_space, is_letter = is_ascii_space(data), (data | 0x20) - ord("a") < 26
+    is_stop = (data == ord(",")) | (data == ord("."))
     is_cut[1 : len(data)] = (is_space[1:] & ~is_space[:-1]) | (is_stop[1:] & is_letter[:-1])
     # White space beyond ASCII takes two bytes from C2, or three from E1, E2 or E3.
     is_cut[2 : len(data) + 2] &= data != 0xC2

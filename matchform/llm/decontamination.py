@@ -65,8 +65,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
         needed = F.greatest(F.least(share, F.lit(overlap.matching_words)), F.lit(overlap.fewest_words))
         # Marked so that Spark doesn't run it once for the filter and again for the result.
         verify = F.arrow_udf(_verifier(overlap), "matching int, first int, last int").asNondeterministic()
-        verified = hits.withColumn("near", verify("context", "item_context", needed)).where(F.col("near.matching") >= needed)
-        passages = verified.groupBy("doc_id", "version", "item_id", F.expr("place - item_place").alias("alignment")).agg(
+        compared = hits.withColumn("near", verify("context", "item_context", needed))
+        verified = compared.where(F.col("near.matching") >= needed).selectExpr("*", "place - item_place AS alignment")
+        passages = verified.groupBy("doc_id", "version", "item_id", "alignment").agg(
             F.min(F.expr("place + near.first")).alias("first_word"),
             F.max(F.expr("place + near.last + 1")).alias("end_word"),
             F.max("near.matching").alias("matching_words"),

@@ -11,7 +11,10 @@ KEYWORDS = ("licen", "right", "permi", "redistribut", "endorse", "advertising",
 # From the most to the least restrictive.
 FAMILIES = ("noncommercial", "no_derivatives", "copyleft", "permissive", "public_domain", "proprietary", "unknown")
 
-_UNDER = r"(?:under|license identifier|license is|license|subject to|governed by)(?: the| an?)?(?: terms (?:and conditions )?of(?: the)?)?"
+_UNDER = (
+    r"(?:under|license identifier|license is|license|subject to|governed by)(?: the| an?)?"
+    r"(?: terms (?:and conditions )?of(?: the)?)?"
+)
 _CC = r"(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = r"(?:nc|non ?commercial)", r"(?:sa|share ?alike)", r"(?:nd|no ?deriv\w*)"
 _GNU_NAMES = {
@@ -29,7 +32,7 @@ SENTENCES = {
     "MitGrant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": r"the above copyright notice and this permission notice shall be included",
     "IscName": rf"{_UNDER} isc license|license identifier isc",
-    "IscGrant": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "IscGrant": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "ZlibGrant": r"permission is granted to anyone to use this software for any purpose including commercial",
     "Bsd2Name": r"(?:bsd 2 clause|2 clause bsd|simplified bsd) license|license identifier bsd 2 clause",
     "Bsd3Name": r"(?:bsd 3 clause|3 clause bsd|new bsd) license|license identifier bsd 3 clause",
@@ -38,7 +41,7 @@ SENTENCES = {
     "BsdBinary": r"redistributions in binary form must reproduce the above copyright notice",
     "BsdAdvertising": r"all advertising materials mentioning features or use of this software",
     "BsdEndorsement": r"used to endorse or promote products derived from this software",
-    "Apache2": r"apache (?:software )?license (?:version |v ?)?2|apache 2(?: 0)? license|license (?:identifier )?apache 2",
+    "Apache2": r"apache license (?:version |v ?)?2|apache 2(?: 0)? license|license (?:identifier )?apache 2",
     "Mpl2": r"mozilla public license (?:version |v ?)?2|mpl 2(?: 0)? license|license (?:identifier )?mpl 2",
     "Epl2": r"eclipse public license (?:version |v ?)?2|license (?:identifier )?epl 2",
     **{f"{name}{n}": rf"(?:^|{_UNDER} ){words}{_VERSION}{n}" for name, words in _GNU_NAMES.items() for n in (2, 3)},

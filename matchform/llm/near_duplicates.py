@@ -55,7 +55,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         comparable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
         distinct_sets = steps.keep(comparable.groupBy("fingerprint", "buckets").agg(F.min("doc_id").alias("doc_id")))
 
-        members = connected_components(_links(steps, texts, distinct_sets, similarity))
+        members = connected_components(_links(steps, texts, distinct_sets, similarity), keep=steps.keep)
         least = members.groupBy("component").agg(F.min("node").alias("least_id"))
         classes = join_on(
             distinct_sets.selectExpr("fingerprint", "doc_id AS node"), join_on(members, least, ["component"]), ["node"]

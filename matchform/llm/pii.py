@@ -49,7 +49,8 @@ def fit_span_classifier(docs: DataFrame, training_spans: int = TRAINING_SPANS) -
         patterns = examples.groupBy("votes").count().toArrow()
         counts = patterns["count"].to_numpy()
         draw = F.pmod(F.xxhash64("doc_id", "start", "features"), F.lit(max(int(counts.sum()), 1)))
-        sample = examples.where(draw < training_spans).orderBy(draw, "features", "votes").limit(training_spans).toArrow()
+        drawn = examples.where(draw < training_spans)
+        sample = drawn.orderBy(draw, "features", "votes").limit(training_spans).toArrow()
     reliabilities = estimate_reliabilities(_matrix(patterns["votes"], len(LABELERS)), counts)
     votes, features = _matrix(sample["votes"], len(LABELERS)), _matrix(sample["features"], _N_FEATURES)
     return train_classifier(reliabilities, votes, features)

@@ -53,7 +53,8 @@ def candidates(texts: pa.Array) -> dict[int, list[Span]]:
         for row, text in texts_matching(texts, gate):
             for kind, pattern in compiled.items():
                 # In "Contact Ann Lee", the first two words must not hide the name.
-                found[row] += [Span(kind, *match.span()) for match in pattern.finditer(text, overlapped=kind == "person")]
+                matches = pattern.finditer(text, overlapped=kind == "person")
+                found[row] += [Span(kind, *match.span()) for match in matches]
     return {row: spans for row, spans in found.items() if spans}
 
 

@@ -29,7 +29,7 @@ _FAMILY_NAMES = frozenset(
     williams wilson
     """.split()
 )
-_STREET_KINDS = frozenset("avenue ave boulevard blvd court drive lane place road rd square street st terrace way".split())
+_STREET_KINDS = frozenset("avenue ave boulevard blvd court drive lane place road rd square street st way".split())
 _IMPERSONAL_WORDS = frozenset(
     """
     association bank city college commons company corporation east foundation general hospital hotel inc institute
@@ -54,7 +54,7 @@ _CUES = {
     "address": r"\b(?:address|deliver|home|lives?|resides?|ship)\b",
     "birth_date": r"\b(?:birth|birthday|born|dob|geboren|nacid[ao]|née?)\b",
     "masked_email": _MAIL_CUE,
-    "person": r"\b(?:dear|dr\.?|frau|herr|madame|monsieur|mrs?\.?|ms\.?|mx\.?|name is|name:|prof\.?|señora?|signed by) $",
+    "person": r"\b(?:dear|dr|frau|herr|madame|monsieur|mrs?|ms|mx|name is|name:|prof|señora?|signed by)\.? $",
 }
 _COUNTER_CUE = r"\b(?:build|invoice|isbn|model|order|part|published|released?|serial|sku|ticket|version)\W+(?:\w+\W+)?$"
 # Well-formed social security numbers, North American phone numbers and deliberately disguised mail addresses.
@@ -76,7 +76,8 @@ class Mention(NamedTuple):
     @classmethod
     def of(cls, text: str, span: Span) -> "Mention":
         """Cut a span and its surroundings out of a text."""
-        before, after = text[max(span.start - _CONTEXT_CHARS, 0) : span.start], text[span.end : span.end + _CONTEXT_CHARS]
+        before = text[max(span.start - _CONTEXT_CHARS, 0) : span.start]
+        after = text[span.end : span.end + _CONTEXT_CHARS]
         return cls(span.kind, text[span.start : span.end], before.lower(), after.lower())
 
     @property

@@ -20,7 +20,12 @@ from matchform.sources.tables import read_table, small_table
 
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
-URL_RULES = ((BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/"))
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +36,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the corpus as token files, and reads each document's place, length and checksum back from them."""
     folder = scratch_folder(spark, "tokens")
-    write_token_shards(read_table(spark, data_dir, "documents"), folder, tokenizer_file(WORD_VOCABULARY), END_OF_DOCUMENT)
+    docs = read_table(spark, data_dir, "documents")
+    write_token_shards(docs, folder, tokenizer_file(WORD_VOCABULARY), END_OF_DOCUMENT)
     stored = read_token_shards(spark, folder, packed=True)
     return stored.selectExpr("doc_id", "start", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 

@@ -72,7 +72,8 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     with Steps() as steps:
         findings = steps.keep(_compared_neighbours(_shared_suffixes(steps, texts, search), search))
         marks = findings.where("window IS NULL").drop("anchor", "window").unionByName(_grouped_windows(findings))
-        by_document = marks.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("first", "last", "is_later")).alias("marks"))
+        mark = F.struct("first", "last", "is_later")
+        by_document = marks.groupBy(*_DOCUMENT).agg(F.collect_set(mark).alias("marks"))
         marked = materialize(by_document)
     affected, untouched = split_by_keys(texts, marked, *_DOCUMENT)
     layout = f"doc_id long, repeated {_SPANS}, removed {_SPANS}, text string"
@@ -186,7 +187,8 @@ def _grouped_windows(findings: DataFrame) -> DataFrame:
     """The open windows that equal another. A first occurrence is always among the open ones, so none is missed."""
     occurrence = F.struct(*_DOCUMENT, "first")
     windows = findings.where("window IS NOT NULL")
-    ends = windows.groupBy("anchor", "window").agg(F.min(occurrence).alias("earliest"), F.max(occurrence).alias("latest"))
+    earliest, latest = F.min(occurrence).alias("earliest"), F.max(occurrence).alias("latest")
+    ends = windows.groupBy("anchor", "window").agg(earliest, latest)
     repeated = join_on(windows, ends.where("earliest <> latest"), ["anchor", "window"], "inner")
     return repeated.select(*_DOCUMENT, "first", "last", (occurrence != F.col("earliest")).alias("is_later"))
 

@@ -137,7 +137,8 @@ def _novel_spans(meter: NoveltyMeter, text: str) -> Iterator[Span]:
         if is_plain_word or not is_sensitive:
             continue
         # A second copy of a key must not explain the first.
-        context = (text[max(start - _CONTEXT_CHARS, 0) : start] + text[end : end + _CONTEXT_CHARS]).replace(candidate, "")
+        surroundings = text[max(start - _CONTEXT_CHARS, 0) : start] + text[end : end + _CONTEXT_CHARS]
+        context = surroundings.replace(candidate, "")
         if meter.is_novel(candidate, context):
             yield Span(NOVEL, start, end)
             # The next line of a key file, or the next part of a dotted token, is as sensitive as this one.

@@ -47,7 +47,7 @@ def write_token_shards(
     ranged = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange("doc_id", "version", "origin")
     ordered = ranged.sortWithinPartitions("doc_id", "version").select("doc_id", "text")
     codec = SharedCodec(spark, tokenizer_path)
-    write = partial(_write_shards, codec, folders.qualified(spark, folder), end_id, shard_tokens)
+    write = partial(_write_shards, codec, folders.arrow_uri(spark, folder), end_id, shard_tokens)
     manifest = ordered.mapInArrow(write, "shard_no long, file string, n_tokens long, doc_ids array<long>")
     manifest.withColumn("task_no", F.spark_partition_id()).write.parquet(f"{folder}/manifest")
 
@@ -71,7 +71,7 @@ def read_token_shards(
     # A row here stands for a whole file, so Spark must not merge these partitions for being small.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = shards.select("file", "start", "frames").repartitionByRange(tasks, "start")
-    read = partial(_read_shards, folders.qualified(spark, folder), packed)
+    read = partial(_read_shards, folders.arrow_uri(spark, folder), packed)
     return spread.mapInArrow(read, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
 
 

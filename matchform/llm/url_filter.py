@@ -38,7 +38,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         fitting = prefix_join(steps.keep(under_hosts.select(path_key, "row_no")), listed.select(path_key, "ranked"))
         winners = fitting.groupBy("row_no").agg(F.max("ranked").alias("winner"))
         verdict = F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
-        return materialize(urls.join(winners, "row_no", "left").select("page_id", "host", "path", "winner.rule", verdict))
+        judged = urls.join(winners, "row_no", "left")
+        return materialize(judged.select("page_id", "host", "path", "winner.rule", verdict))
 
 
 def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:

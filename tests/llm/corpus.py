@@ -63,6 +63,10 @@ def sample_rows(table, *columns):
     return [tuple(row.values()) for row in rows]
 
 
+def sample_documents():
+    return sample_rows("documents", "doc_id", "text")
+
+
 def bag(rows):
     """Rows as a multiset, from a DataFrame or from tuples."""
     return Counter(map(tuple, rows.collect() if hasattr(rows, "collect") else rows))

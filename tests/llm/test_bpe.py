@@ -15,10 +15,11 @@ from matchform.llm import queries
 from matchform.llm.bpe import Part, concatenate, decoded_text, encode_documents, halves
 from matchform.llm.codec import Codec, tokenizer_file
 from matchform.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose, sample_dir, sample_rows
+from tests.llm.corpus import ODD_ROWS, bag, documents, prose, sample_dir, sample_documents
 
 FRAGMENTS = [
-    *(" ", "  ", "\n", "\n\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "'", "'s", "'ll", "!!", "-", "12", "0"),
+    *(" ", "  ", "\n", "\n\n", "\t", "\x1c", "\x85", "\xa0", " ", "　"),
+    *("'", "'s", "'ll", "!!", "-", ".", ",", "12", "0"),
     *("a", "aaaa", "the", "Σ", "é", "\u0301", "ß", "語", "の", "😀", "<|endoftext|>", "<|startoftext|>", "<|", "\0"),
 ]
 TEXTS = st.lists(st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 90])), max_size=120).map(
@@ -44,7 +45,8 @@ def library_ids(text, vocabulary=BYTE_VOCABULARY):
 def digests(doc_id, text):
     ids = library_ids(text)
     decoded = library(BYTE_VOCABULARY).decode(ids, skip_special_tokens=False).encode()
-    return doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), decoded))
+    packed = struct.pack(f"<{len(ids)}I", *ids)
+    return doc_id, len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded).hexdigest()
 
 
 @VOCABULARIES
@@ -100,6 +102,6 @@ def test_odd_rows_and_empty_tables_make_the_round_trip(spark, rows):
 
 
 def test_the_query_equals_the_library(spark):
-    expected = [digests(*row) for row in sample_rows("documents", "doc_id", "text")]
+    expected = [digests(*row) for row in sample_documents()]
 
     assert bag(queries.bpe_round_trip(spark, sample_dir())) == bag(expected)

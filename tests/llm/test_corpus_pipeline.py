@@ -22,7 +22,8 @@ ROWS = [
 def data_folder(path, rows):
     for name, key, content in (("documents", "doc_id", rows), ("benchmark", "item_id", [(0, ITEM)])):
         layout = pa.schema({key: pa.int64(), "text": pa.string()})
-        pq.write_table(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in content], layout), path / f"{name}.parquet")
+        records = [dict(zip(layout.names, row)) for row in content]
+        pq.write_table(pa.Table.from_pylist(records, layout), path / f"{name}.parquet")
     return str(path)
 
 

@@ -7,10 +7,10 @@ import pytest
 from matchform.llm import queries
 from matchform.llm.decontamination import Overlap, benchmark_overlaps, contamination_report, drop_contaminated
 from matchform.sources.tables import small_table
-from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose, sample_dir, sample_rows, words
+from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose, sample_dir, sample_documents, sample_rows, words
 
 ITEM, SHORT_ITEM = words("item", 40), words("short item", 10)
-ITEMS = [(1, " ".join(ITEM)), (1, " ".join(ITEM)), (None, " ".join(SHORT_ITEM)), (3, None), (4, ""), (5, "too few words")]
+ITEMS = [*[(1, " ".join(ITEM))] * 2, (None, " ".join(SHORT_ITEM)), (3, None), (4, ""), (5, "too few words")]
 
 
 def benchmark(spark, rows=ITEMS):
@@ -60,7 +60,7 @@ def test_passages_with_random_substitutions_are_caught_and_other_texts_are_not(s
 
 
 def test_odd_rows_are_judged_by_their_own_text(spark):
-    leaks = [(None, within_prose(ITEM)), (905, within_prose(SHORT_ITEM)), (1, within_prose(ITEM)), (1, within_prose(ITEM))]
+    leaks = [(None, within_prose(ITEM)), (905, within_prose(SHORT_ITEM)), *[(1, within_prose(ITEM))] * 2]
     docs = documents(spark, ODD_ROWS + leaks)
 
     clean, report = drop_contaminated(docs, benchmark(spark)), contamination_report(docs, benchmark(spark))
@@ -81,6 +81,6 @@ def test_the_query_finds_exactly_the_documents_that_share_thirteen_words_with_an
         return {tuple(found[at : at + 13]) for at in range(len(found) - 12)}
 
     known = set().union(*(runs(text) for (text,) in sample_rows("benchmark", "text")))
-    expected = [(doc_id, bool(runs(text) & known)) for doc_id, text in sample_rows("documents", "doc_id", "text")]
+    expected = [(doc_id, bool(runs(text) & known)) for doc_id, text in sample_documents()]
 
     assert bag(queries.benchmark_leaks(spark, sample_dir()).select("doc_id", "contaminated")) == bag(expected)

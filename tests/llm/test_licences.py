@@ -5,14 +5,14 @@ import re
 from matchform.llm import queries
 from matchform.llm.licence_catalog import FAMILIES, RULES, SENTENCES
 from matchform.llm.licences import scan_licences
-from tests.llm.corpus import ODD_ROWS, bag, documents, plan, prose, sample_dir, sample_rows
+from tests.llm.corpus import ODD_ROWS, bag, documents, plan, prose, sample_dir, sample_documents
 
 GRANT = " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted if:\n"
 SOURCE = " * 1. Redistributions of source code must retain the above copyright\n *    notice.\n"
 BINARY = " * 2. Redistributions in binary form must reproduce the above copyright notice.\n"
 ENDORSE = " * 3. No name may be used to endorse or promote products derived from this software.\n"
 CASES = {
-    f"Copyright (c) 2020 Nobody. All rights reserved.\n{GRANT}{SOURCE}{BINARY}{ENDORSE}": ("permissive", "BSD-3-Clause"),
+    f"Copyright 2020 Nobody. All rights reserved.\n{GRANT}{SOURCE}{BINARY}{ENDORSE}": ("permissive", "BSD-3-Clause"),
     GRANT + SOURCE + BINARY: ("permissive", "BSD-2-Clause"),
     GRANT + BINARY + SOURCE: ("unknown", "Unrecognised"),
     "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of it.": ("permissive", "MIT"),
@@ -64,10 +64,10 @@ def test_the_query_finds_what_a_plain_search_finds(spark):
         "by nc": "CC-BY-NC",
         "all rights reserved": "All-Rights-Reserved",
     }
-    plain = {doc_id: re.sub(r"\W+", " ", text.lower()) for doc_id, text in sample_rows("documents", "doc_id", "text")}
+    plain = {doc_id: re.sub(r"\W+", " ", text.lower()) for doc_id, text in sample_documents()}
 
     scanned = queries.licences(spark, sample_dir())
 
     found = {(row.doc_id, name) for row in scanned.collect() if row.has_licence for name in row.licences.split(",")}
-    assert found == {(doc_id, name) for doc_id, text in plain.items() for phrase, name in phrases.items() if phrase in text}
+    assert found == {(doc_id, name) for doc_id in plain for phrase, name in phrases.items() if phrase in plain[doc_id]}
     assert not re.search("Python|Arrow|Pandas|Exchange", plan(scanned))

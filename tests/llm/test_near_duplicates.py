@@ -52,13 +52,19 @@ def test_classes_equal_the_comparison_of_all_pairs(spark):
 def test_the_query_equals_its_statement(spark):
     duckdb.read_parquet(f"{sample_dir()}/documents.parquet").create_view("documents")
 
-    assert bag(queries.near_duplicates(spark, sample_dir())) == bag(duckdb.sql(statements.NEAR_DUPLICATE_CLASSES).fetchall())
+    expected = duckdb.sql(statements.NEAR_DUPLICATE_CLASSES).fetchall()
+    assert bag(queries.near_duplicates(spark, sample_dir())) == bag(expected)
 
 
 def test_a_large_family_is_verified_with_a_few_pairs_per_member(spark, monkeypatch):
     template, verified, verify = words("template", 200), [], near_duplicates._verified
     rows = [(seed, " ".join(edited(template, seed, seed % 4))) for seed in range(1, 2_001)]
-    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest))
+
+    def count_and_verify(pairs, *others):
+        verified.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified", count_and_verify)
 
     classes = near_duplicate_classes(documents(spark, rows))
 

@@ -16,7 +16,7 @@ from matchform.llm.quality import (
     profile_rules,
     quality_report,
 )
-from tests.llm.corpus import ODD_ROWS, bag, documents, plan, prose, sample_dir, sample_rows, words
+from tests.llm.corpus import ODD_ROWS, bag, documents, plan, prose, sample_dir, sample_documents, sample_rows, words
 
 # Deliberately bad texts, made up for the test.
 JUNK = {
@@ -52,7 +52,7 @@ def test_measures_equal_brute_force_and_the_filter_agrees_with_the_report(spark)
     report, kept = quality_report(docs).collect(), drop_low_quality(docs)
 
     assert bag(row[:7] for row in report) == bag(brute_force(*row) for row in rows)
-    assert {row.doc_id: row.kept for row in report if row.doc_id in (539, 540, 900)} == {539: False, 540: True, 900: False}
+    assert [row.doc_id for row in report if row.doc_id in (539, 540, 900) and row.kept] == [540]
     assert bag(kept.select("doc_id")) == bag(row[:1] for row in report if row.kept)
     assert kept.columns == docs.columns
     assert not re.search("Python|Arrow|Pandas", plan(kept))
@@ -63,7 +63,7 @@ def test_the_query_equals_brute_force_and_the_quality_labels(spark):
     report, labels = verdicts.collect(), dict(sample_rows("labels", "doc_id", "quality"))
     agrees = [row.kept == labels[row.doc_id] for row in report if row.doc_id in labels and not row.base_failed]
 
-    assert bag(row[:7] for row in report) == bag(brute_force(*row) for row in sample_rows("documents", "doc_id", "text"))
+    assert bag(row[:7] for row in report) == bag(brute_force(*row) for row in sample_documents())
     assert sum(agrees) >= 0.99 * len(agrees)
     assert not re.search("Python|Arrow|Pandas|Exchange", plan(verdicts))
 
@@ -73,7 +73,8 @@ def test_each_kind_of_junk_is_rejected_and_abuse_only_on_request(spark):
 
     report = quality_report(docs).select("doc_id", "base_failed", "kept", "abusive")
 
-    assert bag(report) == bag([*((n, False, False, False) for n in JUNK), (7, False, True, True), (8, False, True, False)])
+    rejected = [(doc_id, False, False, False) for doc_id in JUNK]
+    assert bag(report) == bag([*rejected, (7, False, True, True), (8, False, True, False)])
     assert drop_low_quality(docs, [ABUSE_RULE]).where("doc_id > 6").first().doc_id == 8
 
 
@@ -82,7 +83,9 @@ def test_rules_are_ordered_by_what_they_still_reject_per_second():
     seconds = {"slow": 10, "shadowed": 2, "idle": 1, "quick": 1}
     rejections = {frozenset({"quick", "shadowed"}): 50, frozenset({"slow"}): 80, frozenset(): 870}
 
-    assert [rule.name for rule in order_rules(rules, RuleProfile(seconds, rejections))] == ["quick", "slow", "idle", "shadowed"]
+    cascade = order_rules(rules, RuleProfile(seconds, rejections))
+
+    assert [rule.name for rule in cascade] == ["quick", "slow", "idle", "shadowed"]
 
 
 def test_the_profile_measures_cost_and_selectivity(spark):
@@ -95,7 +98,7 @@ def test_the_profile_measures_cost_and_selectivity(spark):
 
 
 def test_the_cascade_stops_at_the_first_rejection(spark):
-    cascade = [Rule("first", lambda measured: measured("id") >= 0), Rule("never", lambda _: F.raise_error("ran").isNull())]
+    cascade = [Rule("first", lambda m: m("id") >= 0), Rule("never", lambda m: F.raise_error("ran").isNull())]
 
     assert bag(spark.range(3).select(first_rejection(cascade, F.col))) == bag([("first",)] * 3)
 

@@ -8,7 +8,7 @@ import pytest
 
 from matchform.llm import queries
 from matchform.llm.repeats import RepeatSearch, remove_repeats
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose, sample_dir, sample_rows, words
+from tests.llm.corpus import ODD_ROWS, bag, documents, prose, sample_dir, sample_documents, words
 
 
 def brute_force(rows, width):
@@ -51,7 +51,7 @@ def test_dense_partial_repeats_equal_brute_force_however_suffixes_are_split(spar
 
 def test_fifty_words_repeat_and_forty_nine_do_not(spark):
     draw, passage = random.Random(10), words("passage", 120)
-    rows = [(n, f"{prose(n, 9)} {prose(size, size)} {prose(-n, 9)}x") for n, size in ((1, 50), (2, 50), (3, 49), (4, 49))]
+    rows = [(n, f"{prose(n, 9)} {prose(size, size)} {prose(-n, 9)}x") for n, size in enumerate((50, 50, 49, 49), 1)]
     for n in range(10, 700):
         start = draw.randrange(60)
         rows.append((n, f"{prose(f'own {n}', 20)} {' '.join(passage[start : start + draw.randint(40, 70)])} end{n}"))
@@ -74,7 +74,7 @@ def test_odd_rows_keep_their_text(spark):
 def test_the_query_equals_brute_force(spark):
     expected = [
         (doc_id, *(sum(span[2] for span in spans) for spans in both), hashlib.sha256(text.encode()).hexdigest())
-        for doc_id, (*both, text) in brute_force(sample_rows("documents", "doc_id", "text"), 50).items()
+        for doc_id, (*both, text) in brute_force(sample_documents(), 50).items()
     ]
 
     assert bag(queries.repeated_passages(spark, sample_dir()).drop("has_repeat", "removed_spans")) == bag(expected)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from matchform.llm import queries
 from matchform.llm.secret_scan import BASE_KINDS, build_dictionary, find_secrets, mask_secrets, scan_texts
 from matchform.llm.spans import span_summary
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose, sample_dir, sample_rows
+from tests.llm.corpus import ODD_ROWS, bag, documents, prose, sample_dir, sample_documents
 
 KEY = "q7Zp2LxV9mKd4RtW8yBn3HcF"
 NAMES = """
@@ -39,8 +39,8 @@ def novel_strings(texts):
 
 def test_base_spans_equal_brute_force(spark):
     draw = random.Random(5)
-    parts = ["Token", "PASSWD", "api_key", "apikey", "ſecret", "to\u212aen", "=", ": ", '"', " ", "😀", "AKIA", "AKIA0123AB"]
-    parts += ["0123456789abcdef", "0123456789012345", "x", "\n"]
+    parts = ["Token", "PASSWD", "api_key", "apikey", "ſecret", "toKen", "=", ": ", '"', " ", "😀", "AKIA"]
+    parts += ["AKIA0123AB", "0123456789abcdef", "0123456789012345", "x", "\n"]
     rows = [(n, "".join(draw.choices(parts, k=60))) for n in range(400)] + ODD_ROWS + [(1, "token=" + "a" * 300_000)]
 
     summary = span_summary(find_secrets(documents(spark, rows)), BASE_KINDS)
@@ -51,14 +51,14 @@ def test_base_spans_equal_brute_force(spark):
 def test_the_query_equals_brute_force_and_adds_nothing_to_prose(spark):
     summary = queries.secrets(spark, sample_dir()).collect()
 
-    assert bag(row[:-1] for row in summary) == bag(brute_force(*row) for row in sample_rows("documents", "doc_id", "text"))
+    assert bag(row[:-1] for row in summary) == bag(brute_force(*row) for row in sample_documents())
     assert not any("novel" in row.spans for row in summary)
 
 
 def test_generated_keys_are_novel_and_identifiers_are_not():
     draw = random.Random(6)
     alphabets = (ascii_letters + digits, ascii_letters + digits + "+/", digits + "ABCDEF", ascii_letters[:26] + digits)
-    keys = ["".join(draw.choices(letters, k=size)) for letters in alphabets for size in (16, 24, 40, 130) for _ in range(20)]
+    keys = ["".join(draw.choices(letters, k=size)) for letters in alphabets for size in sorted((16, 24, 40, 130) * 20)]
     templates = ("Authorization: Bearer {}", f"{prose(1, 60)}\nclient.signing_key({{}})\n{prose(2, 60)}")
 
     for template in templates:

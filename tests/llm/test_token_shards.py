@@ -12,7 +12,7 @@ from matchform.llm.codec import tokenizer_file
 from matchform.llm.queries import WORD_VOCABULARY
 from matchform.llm.seekable import CorruptShard, ShardReader, ShardWriter
 from matchform.llm.token_shards import read_token_shards, write_token_shards
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose, sample_dir, sample_rows
+from tests.llm.corpus import ODD_ROWS, bag, documents, prose, sample_dir, sample_documents
 from tests.llm.test_bpe import library_ids
 
 STORED = {7: [1, 70_000, 2], None: [2], 9: list(range(500))}
@@ -83,7 +83,7 @@ def test_no_documents_give_an_empty_corpus(spark, tmp_path):
 
 def test_the_query_equals_the_library(spark):
     expected, start = [], 0
-    for doc_id, text in sorted(sample_rows("documents", "doc_id", "text")):
+    for doc_id, text in sorted(sample_documents()):
         ids = ended_ids(text)
         expected.append((doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
         start += len(ids)

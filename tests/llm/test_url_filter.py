@@ -17,7 +17,8 @@ def pages(spark, rows):
 def brute_force(page_id, url, rules):
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
-    fitting = [(len(h + p), len(h), h + p, v) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    of_host = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}")]
+    fitting = [(len(h + p), len(h), h + p, verdict) for verdict, h, p in of_host if path.startswith(p)]
     return page_id, host, path, *max(fitting, default=(0, 0, None, "allow"))[2:]
 
 
@@ -34,10 +35,11 @@ def test_hand_worked_urls(spark):
         None: ("", "", None, "allow"),
     }
     unusable = [("block", None, "/"), ("block", "", ""), ("maybe", "com", ""), (None, "org", None)]
-    rules, given = small_table(spark, [*queries.URL_RULES, *unusable], RULE_SCHEMA), pages(spark, [(1, u) for u in cases])
+    rules = small_table(spark, [*queries.URL_RULES, *unusable], RULE_SCHEMA)
+    given = pages(spark, [(1, url) for url in cases])
 
     assert bag(judge_urls(given, rules).drop("page_id")) == bag(cases.values())
-    assert bag(drop_blocked(given, rules)) == bag((1, url, 1, 2, 3) for url, case in cases.items() if case[3] == "allow")
+    assert bag(drop_blocked(given, rules)) == bag((1, url, 1, 2, 3) for url in cases if cases[url][3] == "allow")
 
 
 def test_nested_and_tied_rules_equal_brute_force_across_many_ranges(spark, settings):
