@@ -149,7 +149,7 @@ def with_current_sums(teams: DataFrame) -> DataFrame:
     return teams.withColumns(
         {name: F.expr(f"filter(recent, m -> m.is_home = {is_home}).points") for name, is_home in venues.items()}
     ).withColumns(
-        {"last_date": F.expr("recent[0].place.match_date"), **sums, **{name: full_sum(name) for name in venues}}
+        {"last_date": F.expr("get(recent, 0).place.match_date"), **sums, **{name: full_sum(name) for name in venues}}
     )
 
 
