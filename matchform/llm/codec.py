@@ -15,7 +15,7 @@ from tokenizers import Tokenizer, decoders
 from matchform.llm.words import bounds_of, is_ascii_space, text_bytes
 
 # Bytes of words and their ids that one worker remembers.
-CACHE_BYTES = 16 << 20
+CACHE_BYTES = 48 << 20
 _WORDS_PER_CALL = 2_000
 # Pieces with what makes tokenizers differ at a cut: runs of white space, digits, contractions and punctuation.
 _PROBE = ("It's", " 1234", " 56", "  'll", " \n\tÉ!?", "\n-", " ́a", ".b", ",1", "\tof", ".", "\r\n日本", " ")
