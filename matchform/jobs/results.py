@@ -22,13 +22,18 @@ def quarantine_lines(lines: DataFrame, quarantine_folder: str) -> DataFrame:
 
 def _feature_inputs(stored_matches: DataFrame) -> DataFrame:
     competition = (name for name in COMPETITION if name in stored_matches.columns)
-    return updates.standing_matches(stored_matches).select(*competition, *MATCH_KEY, *SCORE)
+    return updates.standing_matches(stored_matches).select("row_id", *competition, *MATCH_KEY, *SCORE)
 
 
 def store_match_features(spark: SparkSession, match_folder: str, feature_folder: str) -> DataFrame:
     """Replace the feature table with the form of the match table's rows and read it back."""
     matches = match_table(spark, match_folder)
-    features = form.match_features(_feature_inputs(matches.read()), n_matches=matches.rows_written())
+    stored = matches.read()
+    rows = _feature_inputs(stored)
+    if "update_id" in stored.columns:
+        # Matches that only the feed has reported have no row id.
+        rows = materialize(form.with_row_ids(rows))
+    features = form.match_features(rows, n_matches=matches.rows_written())
     return feature_table(spark, feature_folder).replace(features, source_version=matches.version()).read()
 
 
@@ -40,7 +45,7 @@ def store_club_features(matches: DataFrame, feature_folder: str) -> DataFrame:
     renamed = materialize(identities.with_clubs(matches).withColumn("match_id", F.col("row_id")))
     rebuilt = form.match_features(materialize(identities.under_club_names(renamed)))
     stored = feature_table(matches.sparkSession, feature_folder).replace(rebuilt).read()
-    as_written = form.match_features(renamed.select("match_id", *MATCH_KEY, *SCORE)).drop(*MATCH_KEY)
+    as_written = form.match_features(renamed.select("row_id", "match_id", *MATCH_KEY, *SCORE)).drop(*MATCH_KEY)
     names = renamed.select("match_id", "row_id", *MATCH_KEY, *identities.CLUBS)
     return updates.differences(as_written, stored, ["match_id"]).join(names, "match_id").drop("match_id")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matchform.jobs.tables import feature_table
 from matchform.operators import season_files
-from matchform.operators.form import match_features
+from matchform.operators.form import match_features, with_row_ids
 from matchform.schema import MATCH_KEY, SCORE
 from matchform.sources.raw_folder import SEASON_FILE_PATTERN, read_season_folder
 from matchform.sources.scratch import materialize, materialized_briefly
@@ -61,7 +61,7 @@ def load_season_files(
 
 def store_season_features(matches: DataFrame, n_matches: int, feature_folder: str) -> StoredTable:
     """Replace the feature table, as CSV, with the form of so many stored distinct matches."""
-    features = match_features(matches.select(*MATCH_KEY, *SCORE), n_matches=n_matches)
+    features = match_features(matches.select("row_id", *MATCH_KEY, *SCORE), n_matches=n_matches)
     return feature_table(matches.sparkSession, feature_folder).replace(features, "csv")
 
 
@@ -71,7 +71,7 @@ def build_feature_table(
     """The whole dataset job. Rejected files and lines go to the subfolder ``rejects``."""
     of_lines, of_matches = Observation(), Observation()
     loaded = load_season_files(spark, raw_folder, f"{feature_folder}/rejects", pattern, strict, counted=of_lines)
-    distinct = season_files.distinct_matches(loaded.drop("division")).select(*MATCH_KEY, *SCORE)
+    distinct = with_row_ids(season_files.distinct_matches(loaded.drop("division")).select(*MATCH_KEY, *SCORE))
     with materialized_briefly(distinct.observe(of_matches, F.count("*").alias("n"))) as matches:
         features = store_season_features(matches, of_matches.get["n"], feature_folder)
     repeats = of_lines.get["n_identified"] - of_matches.get["n"]

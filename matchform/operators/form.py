@@ -69,6 +69,11 @@ def rolling_form(
     return drop_overlap(sides.withColumns(overall).withColumns(by_venue)).drop("host_rank")
 
 
+def with_row_ids(matches: DataFrame) -> DataFrame:
+    """Give matches a unique ``row_id``. The ids are arbitrary, so store the result before using it twice."""
+    return matches.withColumn("row_id", F.monotonically_increasing_id())
+
+
 def match_features(
     matches: DataFrame,
     lengths: Sequence[int] = (FORM_LENGTH,),
@@ -77,8 +82,8 @@ def match_features(
 ) -> DataFrame:
     """The matches for which both sides' pre-match form is fully known, with eight sums per length.
 
-    One shuffle by team serves the windows. Either team's row says all about its match, so a second one folds the
-    two together and nothing is joined back.
+    Only the unique ``row_id`` and the numbers go through the windows. A shuffle on that id then serves both to fold
+    a match's two team rows together and to join its other columns back on, which is faster than carrying them along.
     """
     sums = (
         F.expr(f"max(if(is_home = {is_home}, {name}, NULL)) AS {feature}")
@@ -86,19 +91,10 @@ def match_features(
         for side, is_home in SIDES.items()
         for name, feature in zip(form_columns(length), side_features(side, length))
     )
-    columns = matches.drop("row_id").columns
     form = rolling_form(matches, lengths, min_piece_rows=min_piece_rows, n_matches=n_matches)
-    known = form.dropna(subset=form_columns(max(lengths))).withColumns(
-        {
-            "home_team": F.expr("if(is_home = 1, team, opponent)"),
-            "away_team": F.expr("if(is_home = 1, opponent, team)"),
-            "fthg": F.expr("if(is_home = 1, gf, ga)"),
-            "ftag": F.expr("if(is_home = 1, ga, gf)"),
-        }
-    )
-    # A match's two rows start in different tasks, so aggregating before the shuffle would gain nothing.
-    paired = known.repartition(*MATCH_KEY).groupBy(*columns).agg(F.count("*").alias("n_sides"), *sums)
-    return paired.where("n_sides = 2").drop("n_sides")
+    known = form.dropna(subset=form_columns(max(lengths)))
+    paired = known.repartition("row_id").groupBy("row_id").agg(*sums).dropna()
+    return matches.join(paired.hint("merge"), "row_id").drop("row_id")
 
 
 def attach_form(matches: DataFrame, form: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchform.functions.dates import utc_day
 from matchform.functions.matches import has_plausible_goals, has_two_teams, is_played
-from matchform.operators.form import match_features
+from matchform.operators.form import match_features, with_row_ids
 from matchform.operators.keyed import join_on, latest_per
 from matchform.schema import AWAY_FEATURES, COMPETITION, HOME_FEATURES, MATCH_KEY, SCORE, TEAMS
 from matchform.sources.scratch import Steps
@@ -130,7 +130,7 @@ def feature_changes(
     """
     reach = steps.keep(first_days(changed))
     reached_teams = steps.keep(first_days(involving(recent, reach)))
-    rebuilt = match_features(steps.keep(involving(matches, reached_teams, whole_history=True)))
+    rebuilt = match_features(steps.keep(with_row_ids(involving(matches, reached_teams, whole_history=True))))
     return differences(involving(features, reach), involving(rebuilt, reach), MATCH_KEY)
 
 
