@@ -4,12 +4,11 @@ No bucket is ever expanded into its pairs, so one family of copies may hold a la
 
 1. Documents with equal shingle sets are reduced to one by an aggregate.
 2. Each document is verified against one pivot, the most central document that shares a bucket with it.
-3. A bucket is settled if that has put all its members in one group. Between the members of other buckets, a
-   prefix filter finds every pair from different groups that could still be a link, and those are verified.
+3. A bucket is settled if that has put all its members in one group. The members of other buckets go through a
+   prefix filter, and those that could still link two groups are compared exactly, block against block.
 4. The verified links are contracted into connected components.
 """
 
-from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -19,28 +18,15 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchform.llm.documents import id_and_text, map_chunks, split_by_keys, text_version
-from matchform.llm.sketches import band_keys, exact_shingles, fill_sketches, hashed_shingles
+from matchform.llm.documents import id_and_text, map_chunks, split_by_keys
+from matchform.llm.group_links import links_between_groups
+from matchform.llm.sketches import Similarity, band_keys, exact_shingles, fill_sketches, hashed_shingles
 from matchform.llm.words import bounds_of
 from matchform.operators.keyed import join_on
 from matchform.operators.pools import connected_components
 from matchform.sources.scratch import Steps, materialize
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """What makes a link, and the banding that looks for links.
-
-    With the defaults, a pair exactly at the threshold shares no bucket about five times in a million, and a pair
-    with a similarity of 0.8 five times in a hundred million.
-    """
-
-    shingle_words: int = 5
-    percent: int = 75
-    bands: int = 32
-    band_size: int = 4
-
-
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the least id reachable by links) and ``kept`` for every row.
 
@@ -109,18 +95,16 @@ def _links(steps: Steps, texts: DataFrame, distinct_sets: DataFrame, similarity:
 
     unsettled = steps.keep(_unsettled(members, pivot_links))
     leftovers = steps.keep(join_on(candidates, unsettled, ["doc_id"], "inner"))
-    return pivot_links.union(_verified(_possible_links(steps, leftovers, similarity), leftovers, similarity))
+    return pivot_links.union(links_between_groups(steps, leftovers, similarity))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ``doc_id`` and ``other_id`` whose full sets of shingles, compared word by word, make a link."""
 
     def confirm(chunk: pa.RecordBatch) -> dict:
-        is_link = []
-        for pair in zip(*(chunk[side].cast(pa.large_binary()).to_pylist() for side in ("text", "other_text"))):
-            own, other = (exact_shingles(text, similarity.shingle_words) for text in pair)
-            common = len(own & other)
-            is_link.append(common > 0 and 100 * common >= similarity.percent * (len(own) + len(other) - common))
+        sides = (chunk[side].cast(pa.large_binary()).to_pylist() for side in ("text", "other_text"))
+        shingles = partial(exact_shingles, width=similarity.shingle_words)
+        is_link = [similarity.links(shingles(own), shingles(other)) for own, other in zip(*sides)]
         return {name: chunk[name].filter(is_link) for name in ("doc_id", "other_id")}
 
     # The join on the possibly hot pivot comes second, when rows weigh enough for Spark to see the skew.
@@ -130,61 +114,14 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 
 def _unsettled(members: DataFrame, pivot_links: DataFrame) -> DataFrame:
-    """The members of buckets that still hold several groups. A group is a pivot and documents linked to it."""
+    """The members of buckets that still hold several groups. A group is a pivot and documents linked to it.
+
+    Each pivot makes two families: the documents that are linked to it, and those that were tried and are not.
+    """
     followers = pivot_links.withColumnRenamed("other_id", "group_id")
     grouped = join_on(members, followers, ["doc_id"]).withColumn("group_id", F.coalesce("group_id", "doc_id"))
     is_verified_pair = "count(*) = 2 AND min(other_id) = max(other_id) AND bool_or(doc_id = other_id)"
     is_open = F.expr(f"min(group_id) < max(group_id) AND NOT ({is_verified_pair})").alias("is_open")
     open_buckets = grouped.groupBy("bucket").agg(is_open).where("is_open")
-    return join_on(grouped, open_buckets, ["bucket"], "semi").select("doc_id", "group_id").distinct()
-
-
-def _shingle_lists(similarity: Similarity, chunk: pa.RecordBatch) -> dict:
-    shingles, sizes = hashed_shingles(chunk["text"], similarity.shingle_words)
-    lists = pa.ListArray.from_arrays(bounds_of(sizes), shingles.view(np.int64))
-    return {name: chunk[name] for name in ("doc_id", "group_id", "version")} | {"size": sizes, "shingles": lists}
-
-
-def _prefixes(steps: Steps, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles that could be the rarest one which a document shares with a linked partner.
-
-    A pair can share no more shingles than come from its rarest shared one on. That limits the partner's size, and
-    ``reach`` is the limit.
-    """
-    layout = "doc_id long, group_id long, version long, size long, shingles array<long>"
-    sets = steps.keep(map_chunks(docs.select("*", text_version()), partial(_shingle_lists, similarity), layout))
-    entries = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    shared = join_on(entries, entries.groupBy("shingle").count().where("count > 1"), ["shingle"], "inner")
-    commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "shingle")
-    ranked = shared.withColumn("rest", F.row_number().over(commonest_first).cast("long"))
-    reach = f"rest * {100 + similarity.percent} DIV {similarity.percent} - size AS reach"
-    prefixes = ranked.where(f"100 * rest >= {similarity.percent} * size")
-    return steps.keep(prefixes.selectExpr("shingle", "doc_id", "group_id", "size", reach))
-
-
-def _possible_links(steps: Steps, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair from different groups that the prefix filter can't rule out.
-
-    Only documents outside a shingle's largest group look for partners, so that group is never paired with itself.
-    """
-    prefixes = _prefixes(steps, docs, similarity)
-    by_group = prefixes.groupBy("shingle", "group_id").agg(
-        F.count("*").alias("count"), F.min("size").alias("size"), F.max("reach").alias("reach")
-    )
-    by_shingle = by_group.groupBy("shingle").agg(
-        F.count("*").alias("n_groups"),
-        F.max(F.struct("count", "group_id"))["group_id"].alias("largest_group"),
-        F.min("size").alias("least_size"),
-        F.max("reach").alias("most_reach"),
-    )
-    contested = join_on(prefixes, by_shingle.where("n_groups > 1"), ["shingle"], "inner")
-    viable = steps.keep(contested.where("least_size <= reach AND size <= most_reach"))
-    partners = viable.selectExpr(
-        "shingle", "doc_id AS other_id", "group_id AS other_group", "size AS other_size", "reach AS other_reach"
-    )
-    pairs = join_on(viable.where("group_id <> largest_group"), partners, ["shingle"], "inner").where(
-        "(other_group = largest_group OR other_group < group_id) AND other_size <= reach AND size <= other_reach"
-    )
-    return pairs.select(
-        F.greatest("doc_id", "other_id").alias("doc_id"), F.least("doc_id", "other_id").alias("other_id")
-    ).distinct()
+    family = F.xxhash64("other_id", F.col("group_id") == F.col("other_id")).alias("family")
+    return join_on(grouped, open_buckets, ["bucket"], "semi").select("doc_id", "group_id", family).distinct()

@@ -1,14 +1,41 @@
 """Shingle sets and their fast similarity sketches (Dahlgaard, Knudsen and Thorup, 2017)."""
 
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 
 from matchform.llm.words import GOLDEN, bounds_of, mix, ragged, spaced_words, window_hashes
 
 EMPTY_BIN = np.iinfo(np.uint64).max
+# Sets are multiplied in slices of this many cells, few enough for 32-bit floats to count them exactly.
+_MATRIX_CELLS = 1 << 22
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """What makes a link, the banding that looks for links, and the size of the blocks that are compared exactly.
+
+    With the defaults, a pair exactly at the threshold shares no bucket about five times in a million, and a pair
+    with a similarity of 0.8 five times in a hundred million.
+    """
+
+    shingle_words: int = 5
+    percent: int = 75
+    bands: int = 32
+    band_size: int = 4
+    block_bytes: int = 2 << 20
+
+    def is_reached(self, common: ArrayLike, size: ArrayLike, other_size: ArrayLike) -> ArrayLike:
+        """Whether sets of these sizes, with so many shingles in common, are similar enough."""
+        return (100 + self.percent) * common >= self.percent * (size + other_size)
+
+    def links(self, own: set, other: set) -> bool:
+        """Whether two sets of shingles make a link. An empty one never does."""
+        return bool(own) and self.is_reached(len(own & other), len(own), len(other))
 
 
 def exact_shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
@@ -36,6 +63,21 @@ def hashed_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
     return shingles[is_new], np.bincount(owners[is_new], minlength=len(texts))
 
 
+def intersection_sizes(elements: np.ndarray, sizes: np.ndarray, cells: int = _MATRIX_CELLS) -> np.ndarray:
+    """How many elements each two different sets share, as a matrix whose diagonal means nothing."""
+    _, codes, counts = np.unique(elements, return_inverse=True, return_counts=True)
+    is_shared = counts > 1
+    owners, columns = (values[is_shared[codes]] for values in (ragged(sizes)[0], np.cumsum(is_shared)[codes] - 1))
+    width = max(min(cells // len(sizes), is_shared.sum()), 1)
+    slice_nos, columns = np.divmod(columns, width)
+    common = np.zeros((len(sizes), len(sizes)), np.int64)
+    for slice_no in np.unique(slice_nos):
+        holds, inside = np.zeros((len(sizes), width), np.float32), slice_nos == slice_no
+        holds[owners[inside], columns[inside]] = 1
+        np.add(common, holds @ holds.T, out=common, casting="unsafe")
+    return common
+
+
 def fill_sketches(elements: np.ndarray, sizes: np.ndarray, bins: int) -> np.ndarray:
     """One row of `bins` coordinates per set. Two rows agree in a coordinate with the sets' Jaccard similarity.
 

@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from matchform.llm import near_duplicates, queries, statements
+from matchform.llm import group_links, near_duplicates, queries, statements
 from matchform.llm.documents import split_by_keys
 from matchform.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from matchform.llm.sketches import EMPTY_BIN, fill_sketches, hashed_shingles
+from matchform.llm.sketches import EMPTY_BIN, Similarity, fill_sketches, hashed_shingles, intersection_sizes
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, plan, prose, sample_dir, words
 
 
@@ -43,10 +43,48 @@ def families():
     return list(enumerate(texts))
 
 
-def test_classes_equal_the_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(block_bytes=30_000)], ids=["whole", "split"])
+def test_classes_equal_the_comparison_of_all_pairs(spark, similarity):
     rows = families() + ODD_ROWS
 
-    assert bag(near_duplicate_classes(documents(spark, rows))) == bag(brute_force(rows))
+    assert bag(near_duplicate_classes(documents(spark, rows), similarity)) == bag(brute_force(rows))
+
+
+def test_a_family_just_below_the_threshold_takes_a_few_tiles_and_loses_no_link(spark, monkeypatch):
+    template, n_tiles, list_tiles = words("template", 150), [], group_links._tiles
+    rows = [(seed, " ".join(edited(template, seed, 4))) for seed in range(800)]
+
+    def list_and_count(prefixes):
+        n_tiles.append(list_tiles(prefixes).count())
+        return list_tiles(prefixes)
+
+    monkeypatch.setattr(group_links, "_tiles", list_and_count)
+
+    classes, expected = near_duplicate_classes(documents(spark, rows)), brute_force(rows)
+
+    assert bag(classes) == bag(expected)
+    assert 50 < sum(kept for *_, kept in expected) < 750
+    assert 0 < sum(n_tiles) < 50
+
+
+def test_a_tile_gives_one_link_for_each_group_that_it_joins_to_another():
+    texts = [" ".join(edited(words("template", 200), seed, 1)) for seed in range(6)] + [prose("other", 200)]
+    groups = [1, 1, 1, 2, 2, 3, 4]
+
+    links = group_links.spanning_links(pa.array(texts), pa.array(groups), Similarity())
+
+    assert [(groups[a], groups[b]) for a, b in links] == [(1, 2), (1, 3)]
+
+
+@pytest.mark.parametrize("cells", [1, 100, 10_000])
+def test_intersections_are_counted_exactly_in_slices_of_any_width(cells):
+    draw = random.Random(2)
+    sets = [set(draw.sample(range(90), draw.randint(0, 40))) for _ in range(12)]
+    elements, sizes = np.array([element for own in sets for element in own]), np.array([*map(len, sets)])
+
+    common = intersection_sizes(elements, sizes, cells)
+
+    assert all(common[a, b] == len(sets[a] & sets[b]) for a, b in combinations(range(len(sets)), 2))
 
 
 def test_the_query_equals_its_statement(spark):
