@@ -1,7 +1,9 @@
 """Deduplication and joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,21 @@ def latest_per(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame
     return latest.select(*(name if name in keys else f"_latest.{name}" for name in columns))
 
 
+def once_per(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each key, null keys being equal, where rows with the same key are copies. Works on streams.
+
+    Spark thins out a table's copies before the shuffle, but sends all of a stream's to one task. So a stream first
+    loses those that lie in the same Arrow batch.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    thinned = rows.mapInArrow(first_of_each, rows.schema) if rows.isStreaming else rows
+    return thinned.dropDuplicates([key])
+
+
 def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows per key to a table with few rows per key, null keys being equal.
 

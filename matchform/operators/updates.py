@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matchform.functions.dates import utc_day
 from matchform.functions.matches import has_plausible_goals, has_two_teams, is_played
 from matchform.operators.form import match_features, with_row_ids
-from matchform.operators.keyed import join_on, latest_per
+from matchform.operators.keyed import join_on, latest_per, once_per
 from matchform.schema import AWAY_FEATURES, COMPETITION, HOME_FEATURES, MATCH_KEY, SCORE, TEAMS
 from matchform.sources.scratch import Steps
 
@@ -156,8 +156,7 @@ def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
 def match_states(updates: DataFrame) -> DataFrame:
     """The state of every match according to the feed alone. Works on streams, in update mode."""
     return (
-        valid_updates(updates)
-        .dropDuplicates(["update_id"])
+        once_per(valid_updates(updates).select(*MATCH_KEY, *SCORE, "issued_at", "update_id"), "update_id")
         .groupBy(*MATCH_KEY)
         .agg(F.max_by(F.struct(*SCORE, "update_id"), update_order()).alias("deciding"), F.count("*").alias("n_updates"))
         .selectExpr(*MATCH_KEY, "if(deciding.ftr IS NULL, 'void', 'played') AS status", "deciding.*", "n_updates")
@@ -174,7 +173,7 @@ def feed_activity(updates: DataFrame) -> DataFrame:
         F.expr("unix_micros(received_at) - unix_micros(issued_at) AS delay"),
     )
     return (
-        messages.dropDuplicates(["update_id"])
+        once_per(messages, "update_id")
         .groupBy("league", "issue_date")
         .agg(
             F.expr("count_if(valid_kind = 'result') AS n_results"),

@@ -12,11 +12,13 @@ from matchform.functions.matches import match_order
 from matchform.models.strengths import attack_defence_strengths
 from matchform.operators import form, serving
 from matchform.operators.elo import elo_ratings
-from matchform.operators.keyed import join_on
+from matchform.operators.keyed import join_on, once_per
 from matchform.operators.pieces import PIECE, split_with_overlap, with_ranks
 from matchform.operators.pools import team_pools
 from matchform.sources import scratch
+from matchform.sources.stored import StoredTable
 from matchform.sources.tables import small_table
+from matchform.streaming.runner import RunningJob, read_feed, start_writing
 from tests import brute_force
 from tests.helpers import assert_same_rows, final_plan, match_frame
 from tests.made_up import division_history, match, teams_of
@@ -130,3 +132,17 @@ def test_pairings_of_a_large_division_are_complete(spark):
 
     expected = [("BIG", home, away, away != "Team 3") for home, away in permutations(names, 2)]
     assert_same_rows(serving.division_pairings(teams, teams_per_block=4), expected)
+
+
+def test_a_flood_of_copies_is_thinned_before_a_stream_shuffles_it(spark, tmp_path):
+    # A made-up feed in which one message is delivered 50,000 times. Its day is one that Python can't hold.
+    flood = spark.range(50_100, numPartitions=2)
+    flood.selectExpr("nullif(least(id, 100), 0) AS id", "DATE'10000-01-01' AS day").write.parquet(f"{tmp_path}/feed")
+    table = StoredTable(spark, f"{tmp_path}/messages", key=["id"])
+
+    query = start_writing(once_per(read_feed(spark, f"{tmp_path}/feed", "id long, day date"), "id"), table, None)
+    messages = RunningJob([query], table).result()
+
+    assert_same_rows(messages.select("id", F.year("day")), [(number or None, 10_000) for number in range(101)])
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    assert 0 < sum(state.customMetrics["numDroppedDuplicateRows"] for state in states) < 10
