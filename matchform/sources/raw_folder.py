@@ -102,12 +102,10 @@ def read_season_folder(
     raise FileNotFoundError(f"No file in {folder} is named like {pattern}")
 
 
-def unreadable_files(spark: SparkSession, folder: str, pattern: str = SEASON_FILE_PATTERN) -> DataFrame:
-    """The names of the files that no scan returns, being empty or impossible to open. No content is read."""
-    scan = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
-    name = F.col("_metadata.file_name")
-    readable = scan.where(can_be_opened(name)).select(_decoded(name)).coalesce(spark.sparkContext.defaultParallelism)
-    return with_log(listed_files(scan).join(readable, "file_name", "anti"), folder).select("file_name")
+def unreadable_files(paths: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """The name of every ``path`` that its scan's `whole_files` lack, being empty or impossible to open."""
+    names = paths.select(_decoded(F.substring_index("path", "/", -1)))
+    return with_log(names.join(files, "file_name", "anti"), folder).select("file_name")
 
 
 def _stored_name() -> Column:
