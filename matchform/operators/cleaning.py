@@ -9,6 +9,7 @@ from matchform.functions.dates import parse_match_date
 from matchform.functions.matches import has_plausible_goals, has_two_teams, is_played
 from matchform.functions.text import computed_once
 from matchform.operators.keyed import join_on, latest_per
+from matchform.operators.packing import PAIR, by_pair
 from matchform.schema import COMPETITION, MATCH_KEY, SCORE, TEAMS
 from matchform.sources.tables import require_columns
 
@@ -41,8 +42,11 @@ def valid_lines(lines: DataFrame, details: Sequence[str] = COMPETITION) -> DataF
 
 
 def clean_matches(lines: DataFrame) -> DataFrame:
-    """One row per played match: its valid line that was loaded last."""
-    return latest_per(valid_lines(lines), MATCH_KEY, F.col("row_id"))
+    """One row per played match: its valid line that was loaded last.
+
+    The matches of two teams come out side by side, which makes later shuffles of the stored result smaller.
+    """
+    return latest_per(by_pair(valid_lines(lines)), (PAIR, *MATCH_KEY), F.col("row_id")).drop(PAIR)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -4,13 +4,15 @@ Every function that takes ``matches`` expects one row per match key, as `clean_m
 resets: it runs across seasons, leagues and gaps. A sum is null unless all of its values are known.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchform.functions.matches import has_two_teams, match_order, points
+from matchform.functions.text import computed_once
 from matchform.operators.keyed import join_on
+from matchform.operators.packing import PAIR, by_pair, repartition_packed
 from matchform.operators.pieces import MIN_PIECE_ROWS, PIECE, drop_overlap, split_with_overlap
 from matchform.schema import FEATURES, FORM, FORM_LENGTH, MATCH_KEY, TEAMS, form_columns, side_features
 from matchform.sources.scratch import materialize
@@ -27,13 +29,64 @@ def team_matches(matches: DataFrame) -> DataFrame:
         {
             "team": F.expr("if(is_home = 1, home_team, away_team)"),
             "opponent": F.expr("if(is_home = 1, away_team, home_team)"),
-            "gf": F.expr("if(is_home = 1, fthg, ftag)"),
-            "ga": F.expr("if(is_home = 1, ftag, fthg)"),
-            "points": points(F.col("is_home") == 1),
+            **_own_score(),
         }
     ).where("team IS NOT NULL")
 
 
+def feature_sides(features: DataFrame) -> DataFrame:
+    """The `team_matches` of feature rows, each with its own side's sums under the names of `FORM`."""
+    own = zip(FORM, side_features("home"), side_features("away"))
+    sums = {name: F.expr(f"if(is_home = 1, {home}, {away})") for name, home, away in own}
+    return team_matches(features).withColumns(sums).drop(*FEATURES)
+
+
+def _own_score() -> dict[str, Column]:
+    return {
+        "gf": F.expr("if(is_home = 1, fthg, ftag)"),
+        "ga": F.expr("if(is_home = 1, ftag, fthg)"),
+        "points": points(F.col("is_home") == 1),
+    }
+
+
+def host_and_visitor() -> dict[str, Column]:
+    """The two teams of a match, from the team, opponent and is_home of one of its sides."""
+    return {name: F.expr(f"if(is_home = {is_home}, team, opponent)") for name, is_home in zip(TEAMS, SIDES.values())}
+
+
+def by_team(sides: DataFrame) -> DataFrame:
+    """Shuffle `team_matches` by team and `PIECE`, leaving behind the columns that follow from the others.
+
+    Among one team's rows, match order is that of match_date, the added ``host_rank`` and opponent, nulls last.
+    """
+    # A constant piece would be dropped from a window's keys but not from these, and cost a second shuffle.
+    shuffled = repartition_packed(sides.withColumn(PIECE, computed_once(F.col(PIECE))), "team", PIECE)
+    host_rank = F.expr("CASE WHEN is_home = 1 THEN 0 WHEN opponent < team THEN -1 ELSE 1 END")
+    return shuffled.withColumns({**host_and_visitor(), **_own_score(), "host_rank": host_rank})
+
+
+def both_sides(sides: DataFrame, shared: Sequence[str], own: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Fold `team_matches` into one row for each match that has both sides among them.
+
+    It has the match key, the `shared` columns and, for ``home`` and ``away``, that side's `own` ones under new names.
+    """
+    of_host = (F.when(F.col("is_home") == 1, F.col(name)).alias(name) for name in shared)
+    narrow = sides.select("team", "opponent", "match_date", "is_home", *own["home"], *of_host)
+    values = (
+        F.expr(f"max(if(is_home = {is_home}, {name}, NULL)) AS {new_name}")
+        for side, is_home in SIDES.items()
+        for name, new_name in own[side].items()
+    )
+    return (
+        by_pair(narrow, ("team", "opponent"))
+        .withColumns(host_and_visitor())
+        .groupBy(PAIR, *MATCH_KEY)
+        .agg(F.count("*").alias("_n_sides"), *(F.first(name, ignorenulls=True).alias(name) for name in shared), *values)
+        .where("_n_sides > 1")
+        .drop(PAIR, "_n_sides")
+    )
+
+
 def rolling_form(
     matches: DataFrame,
     lengths: Sequence[int] = (FORM_LENGTH,),
@@ -49,9 +102,7 @@ def rolling_form(
     """
     longest, end = max(lengths), 0 if include_match else -1
     sides, n_sides = team_matches(matches), n_matches and 2 * n_matches
-    sides = split_with_overlap(sides, ["team"], match_order(), longest, ["is_home"], min_piece_rows, n_sides)
-    # Among one team's rows this is match order, and it keeps the two team columns out of the shuffle.
-    sides = sides.selectExpr("*", "CASE WHEN is_home = 1 THEN 0 WHEN opponent < team THEN -1 ELSE 1 END AS host_rank")
+    sides = by_team(split_with_overlap(sides, ["team"], match_order(), longest, ["is_home"], min_piece_rows, n_sides))
     in_order = ("match_date", "host_rank", F.asc_nulls_last("opponent"))
     anywhere = Window.partitionBy("team", PIECE).orderBy(*in_order)
     at_venue = Window.partitionBy("team", PIECE, "is_home").orderBy(*in_order)
@@ -82,19 +133,19 @@ def match_features(
 ) -> DataFrame:
     """The matches for which both sides' pre-match form is fully known, with eight sums per length.
 
-    Only the unique ``row_id`` and the numbers go through the windows. A shuffle on that id then serves both to fold
-    a match's two team rows together and to join its other columns back on, which is faster than carrying them along.
+    A match's two team rows go through the windows and are folded together again, so nothing is joined back on.
+    A ``row_id`` is left out.
     """
-    sums = (
-        F.expr(f"max(if(is_home = {is_home}, {name}, NULL)) AS {feature}")
-        for length in lengths
-        for side, is_home in SIDES.items()
-        for name, feature in zip(form_columns(length), side_features(side, length))
-    )
+    matches = matches.drop("row_id")
+    sums = {
+        side: {name: new for length in lengths for name, new in zip(form_columns(length), side_features(side, length))}
+        for side in SIDES
+    }
     form = rolling_form(matches, lengths, min_piece_rows=min_piece_rows, n_matches=n_matches)
-    known = form.dropna(subset=form_columns(max(lengths)))
-    paired = known.repartition("row_id").groupBy("row_id").agg(*sums).dropna()
-    return matches.join(paired.hint("merge"), "row_id").drop("row_id")
+    known = form.dropna(subset=["opponent", *form_columns(max(lengths))])
+    paired = both_sides(known, [name for name in matches.columns if name not in MATCH_KEY], sums)
+    features = (name for length in lengths for side in SIDES for name in side_features(side, length))
+    return paired.select(*matches.columns, *features)
 
 
 def attach_form(matches: DataFrame, form: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from matchform.sources import folders
 
 # How a computation stores its result: `materialize`, or the `Steps.keep` of a caller that needs it only for a while.
 Keep = Callable[[DataFrame], DataFrame]
+# Team names are too many for Parquet's dictionaries, and Snappy does little for them.
+PARQUET_CODEC = "zstd"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -79,5 +81,5 @@ def materialized_briefly(rows: DataFrame, reader: SparkSession | None = None) ->
 
 
 def _written(rows: DataFrame, new_folder: str, reader: SparkSession | None = None) -> DataFrame:
-    rows.write.mode("errorifexists").parquet(new_folder)
+    rows.write.mode("errorifexists").parquet(new_folder, compression=PARQUET_CODEC)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(new_folder)

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchform.operators.keyed import join_on, latest_per
+from matchform.operators.sieve import Sieve
 from matchform.sources import folders
+from matchform.sources.scratch import PARQUET_CODEC
 from matchform.sources.versions import Version, live_versions, publish
 
 DELETED = "is_deleted"
 PARTITION = "part"
 _VERSION = "change_no"
+_TOUCHED = "_touched"
 # Kinds of version that amend a whole one: a single upsert, or all upserts since the whole version in one.
 _CHANGES, _DIGEST = "changes", "digest"
 # A table is rewritten once its changes have grown to this share of its size.
@@ -64,21 +67,17 @@ class StoredTable:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows as they are now, of all or some partitions; later writes don't affect the returned DataFrame."""
-        whole, *amendments = self._live()
-        rows = self._scan([whole], partitions)
-        if amendments:
-            changes = self._newest_changes(amendments, partitions)
-            touched = F.col(PARTITION).isin({part for version in amendments for part in version.facts["partitions"]})
-            unchanged = join_on(rows.where(touched), changes.select(*self.key), self.key, "anti")
-            rows = rows.where(~touched).union(unchanged)
-            rows = rows.unionByName(changes.where(~F.col(DELETED)).drop(DELETED), allowMissingColumns=True)
-        return rows.drop(PARTITION)
+        return self._read(partitions)
 
     def look_up(self, wanted: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """The rows whose key, or given part of it, occurs in `wanted`. Only their partitions are read."""
         columns = columns or self.key
-        partitions = wanted.agg(F.collect_set(self._partition())).first()[0]
-        return join_on(self.read(partitions), wanted.select(*columns).distinct(), columns, "semi")
+        return join_on(self.candidates(wanted, columns), wanted.select(*columns).distinct(), columns, "semi")
+
+    def candidates(self, wanted: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+        """The rows of `look_up` and a few more, which saves a shuffle if they are joined to `wanted` anyway."""
+        partitions, n_wanted = wanted.agg(F.collect_set(self._partition()), F.count("*")).first()
+        return self._read(partitions, Sieve(wanted, columns or self.key, n_wanted))
 
     def replace(self, rows: DataFrame, file_format: str = "parquet", source_version: int = 0) -> "StoredTable":
         """Make `rows` the table's whole content."""
@@ -122,14 +121,16 @@ class StoredTable:
                 written.write.options(**_CSV_OPTIONS).csv(version.path)
             elif self.partition and not base:
                 written = written.withColumn(PARTITION, self._partition())
-                written.write.partitionBy(PARTITION).parquet(version.path)
+                written.write.partitionBy(PARTITION).parquet(version.path, compression=PARQUET_CODEC)
             else:
-                written.write.parquet(version.path)
+                written.write.parquet(version.path, compression=PARQUET_CODEC)
             return {**seen.get, "schema": written.schema.jsonValue(), "source_version": source_version}
 
         publish(self.spark, self.folder, kind, write, base)
 
-    def _scan(self, versions: Sequence[Version], partitions: Collection[int] | None) -> DataFrame:
+    def _scan(
+        self, versions: Sequence[Version], partitions: Collection[int] | None, wanted: Sieve | None = None
+    ) -> DataFrame:
         paths, schema = [version.path for version in versions], StructType.fromJson(versions[-1].facts["schema"])
         if versions[-1].kind == "csv":
             rows = self.spark.read.load(paths, "csv", self.csv_schema or schema, **_CSV_OPTIONS)
@@ -137,11 +138,28 @@ class StoredTable:
             rows = self.spark.read.load(paths, "parquet", schema)
         if PARTITION not in schema.names:
             rows = rows.withColumn(PARTITION, self._partition())
-        return rows if partitions is None else rows.where(F.col(PARTITION).isin(list(partitions)))
+        if partitions is not None:
+            rows = rows.where(F.col(PARTITION).isin(list(partitions)))
+        return wanted.narrow(rows) if wanted else rows
+
+    def _read(self, partitions: Collection[int] | None, wanted: Sieve | None = None) -> DataFrame:
+        """Of the whole version, only the rows that an amendment may have replaced are shuffled."""
+        whole, *amendments = self._live()
+        rows = self._scan([whole], partitions, wanted)
+        if amendments:
+            changes = self._newest_changes(amendments, partitions, wanted)
+            n_changes = sum(version.facts["n_rows"] for version in amendments)
+            rows = Sieve(self._scan(amendments, partitions), self.key, n_changes).mark(rows, _TOUCHED)
+            unchanged = join_on(rows.where(_TOUCHED), changes.select(*self.key), self.key, "anti")
+            rows = rows.where(~F.col(_TOUCHED)).union(unchanged).drop(_TOUCHED)
+            rows = rows.unionByName(changes.where(~F.col(DELETED)).drop(DELETED), allowMissingColumns=True)
+        return rows.drop(PARTITION)
 
-    def _newest_changes(self, amendments: Sequence[Version], partitions: Collection[int] | None = None) -> DataFrame:
+    def _newest_changes(
+        self, amendments: Sequence[Version], partitions: Collection[int] | None = None, wanted: Sieve | None = None
+    ) -> DataFrame:
         self._require_key()
-        changes = self._scan(amendments, partitions)
+        changes = self._scan(amendments, partitions, wanted)
         if len(amendments) > 1:
             changes = latest_per(changes, self.key, F.col(_VERSION))
         return changes.drop(_VERSION)

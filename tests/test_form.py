@@ -69,7 +69,7 @@ def test_features_shuffle_by_team_once_and_need_no_count_and_no_python(derby, mo
 
     plan = final_plan(form.match_features(derby, n_matches=len(SCORES)))
 
-    assert re.findall(r"Exchange \w+\((\w+)", plan) == ["row_id", "row_id", "team"]
+    assert re.findall(r"Exchange \w+\((\w+)", plan) == ["xxhash64", "team"]
     assert plan.count("Window [") == 2
     assert not any(word in plan for word in ("Python", "Arrow", "Broadcast"))
 
