@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from matchform.jobs.tables import LAST_SEASON, feature_table, match_table, season_partition
 from matchform.operators import cleaning, form, identities, updates
-from matchform.schema import COMPETITION, FORM, MATCH_KEY, SCORE
+from matchform.operators.sieve import Sieve
+from matchform.schema import COMPETITION, FORM, MATCH_KEY, SCORE, TEAMS
 from matchform.sources.scratch import Keep, Steps, materialize
 from matchform.sources.stored import DELETED, StoredTable
 
@@ -22,18 +23,13 @@ def quarantine_lines(lines: DataFrame, quarantine_folder: str) -> DataFrame:
 
 def _feature_inputs(stored_matches: DataFrame) -> DataFrame:
     competition = (name for name in COMPETITION if name in stored_matches.columns)
-    return updates.standing_matches(stored_matches).select("row_id", *competition, *MATCH_KEY, *SCORE)
+    return updates.standing_matches(stored_matches).select(*competition, *MATCH_KEY, *SCORE)
 
 
 def store_match_features(spark: SparkSession, match_folder: str, feature_folder: str) -> DataFrame:
     """Replace the feature table with the form of the match table's rows and read it back."""
     matches = match_table(spark, match_folder)
-    stored = matches.read()
-    rows = _feature_inputs(stored)
-    if "update_id" in stored.columns:
-        # Matches that only the feed has reported have no row id.
-        rows = materialize(form.with_row_ids(rows))
-    features = form.match_features(rows, n_matches=matches.rows_written())
+    features = form.match_features(_feature_inputs(matches.read()), n_matches=matches.rows_written())
     return feature_table(spark, feature_folder).replace(features, source_version=matches.version()).read()
 
 
@@ -64,7 +60,7 @@ def merge_updates(messages: DataFrame, match_folder: str, quarantine_folder: str
     """
     spark = messages.sparkSession
     table = match_table(spark, match_folder)
-    changes = updates.match_changes(table.look_up(updates.valid_updates(messages)), messages, table.version())
+    changes = updates.match_changes(table.candidates(updates.valid_updates(messages)), messages, table.version())
     StoredTable(spark, quarantine_folder, key=["update_id"]).upsert(updates.invalid_updates(messages))
     return updates.standing_matches(table.upsert(changes).read())
 

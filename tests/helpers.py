@@ -1,5 +1,6 @@
 """Building small DataFrames and comparing results."""
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -45,6 +46,13 @@ def final_plan(rows: DataFrame) -> str:
     return executed_plan(rows)
 
 
+def shuffle_sizes(rows: DataFrame) -> list[int]:
+    """Collect rows and return about how many rows each shuffle of the final plan moved."""
+    rows.collect()
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [int(float(size)) for size in re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan)]
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """The same rows in any order, with floating-point values equal within a tolerance."""
 
