@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.dates import season_year
+from matchform.functions.matches import has_two_teams
 from matchform.operators.form import team_matches
 from matchform.operators.keyed import join_on
 from matchform.operators.serving import division_pairings
+from matchform.operators.sieve import Sieve, among
 from matchform.schema import TEAMS
 from matchform.sources.scratch import materialize
 
@@ -23,19 +25,28 @@ def missing_return_matches(matches: DataFrame, today: Column) -> DataFrame:
     """
     dated = matches.withColumn("year", season_year(F.col("match_date")))
     placed = dated.dropna(subset=_TABLE)
-    members = _members(placed, today)
-    regulars = members.where("is_regular")
+    meetings = materialize(_meetings(placed))
+    members = _members(placed, meetings, today)
 
-    programme = division_pairings(regulars.select(F.struct(*_TABLE).alias("division"), "team"))
-    swapped = ("away_team AS home_team", "home_team AS away_team")
-    return_legs = placed.dropna(subset=TEAMS).selectExpr(*_TABLE, *swapped, "match_date")
-    due = (
+    # Only a pair with one leg, or two teams that each have someone left to meet, can lack a match.
+    waiting = members.where("is_regular AND NOT has_met_all")
+    programme = division_pairings(waiting.select(F.struct(*_TABLE).alias("division"), "team"))
+    return_legs = meetings.where("other IS NOT NULL AND (hosted IS NULL OR visited IS NULL)").selectExpr(
+        *_TABLE,
+        "if(hosted IS NULL, one, other) AS home_team",
+        "if(hosted IS NULL, other, one) AS away_team",
+        "coalesce(hosted, visited) AS match_date",
+    )
+    due = materialize(
         return_legs.unionByName(programme.select("division.*", *TEAMS), allowMissingColumns=True)
         .groupBy(*_TABLE, *TEAMS)
         .agg(F.min("match_date").alias("first_leg_date"))
     )
-    opponents = regulars.withColumnRenamed("team", "opponent")
-    unclear = join_on(team_matches(placed), opponents, (*_TABLE, "opponent"), "anti")
+    played = materialize(Sieve(due, TEAMS, due.count()).narrow(dated).select("season", "year", *TEAMS))
+
+    sides = team_matches(placed)
+    irregulars = members.where("NOT is_regular").withColumnRenamed("team", "opponent")
+    unclear = among(sides, irregulars, (*_TABLE, "opponent")).union(sides.where("opponent IS NULL"))
     venues = unclear.groupBy(*_TABLE, "team").agg(F.collect_set("is_home").alias("unclear_venues"))
     teams = materialize(join_on(members, venues, (*_TABLE, "team")))
     for side, is_home in zip(TEAMS, (1, 0)):
@@ -43,15 +54,31 @@ def missing_return_matches(matches: DataFrame, today: Column) -> DataFrame:
         of_side = teams.selectExpr(*_TABLE, f"team AS {side}", "year", is_doubtful)
         due = join_on(due.drop("year"), of_side, (*_TABLE, side), "inner")
     for period in ("season", "year"):
-        due = join_on(due, dated.select(period, *TEAMS).distinct(), (period, *TEAMS), "anti")
+        due = join_on(due, played.select(period, *TEAMS), (*TEAMS, period), "anti")
     cause = "if(home_team_doubtful OR away_team_doubtful, 'doubtful_name', 'no_result') AS cause"
     return due.selectExpr(*_TABLE, *TEAMS, "first_leg_date", cause)
 
 
-def _members(placed: DataFrame, today: Column) -> DataFrame:
-    """The teams of every finished table, with the ``year`` in which most of its matches fall and ``is_regular``."""
-    met = materialize(team_matches(placed).groupBy(*_TABLE, "team").agg(F.countDistinct("opponent").alias("n_met")))
-    years = placed.groupBy(*_TABLE).agg(F.mode("year", deterministic=True).alias("year"))
+def _meetings(placed: DataFrame) -> DataFrame:
+    """Each pair of a table once, with the first days on which ``one`` hosted and visited the ``other``, if named."""
+    one, other = F.least(*TEAMS), F.when(has_two_teams(), F.greatest(*TEAMS))
+    return (
+        placed.withColumns({"one": one, "other": other})
+        .groupBy(*_TABLE, "one", "other")
+        .agg(
+            F.expr("min(if(home_team = one, match_date, NULL)) AS hosted"),
+            F.expr("min(if(away_team = one, match_date, NULL)) AS visited"),
+        )
+    )
+
+
+def _members(placed: DataFrame, meetings: DataFrame, today: Column) -> DataFrame:
+    """The teams of every finished table, with the ``year`` of most of its matches, is_regular and has_met_all."""
+    sides = meetings.selectExpr(*_TABLE, "other", "explode(array(one, other)) AS team").where("team IS NOT NULL")
+    met = materialize(sides.groupBy(*_TABLE, "team").agg(F.count("other").alias("n_met")))
+    per_year = placed.groupBy(*_TABLE, "year").count()
+    years = per_year.groupBy(*_TABLE).agg(F.expr("min_by(year, struct(-count, year)) AS year"))
     tables = met.groupBy(*_TABLE).count().join(years, list(_TABLE))
     finished = join_on(met, tables.where(F.col("year") < season_year(today)), _TABLE, "inner")
-    return materialize(finished.selectExpr(*_TABLE, "team", "year", "2 * n_met >= count - 1 AS is_regular"))
+    facts = ("2 * n_met >= count - 1 AS is_regular", "n_met = count - 1 AS has_met_all")
+    return materialize(finished.selectExpr(*_TABLE, "team", "year", *facts))
