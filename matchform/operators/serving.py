@@ -6,14 +6,33 @@ that match, so it lags the truth; `served_form_staleness` measures by how much.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.functions.matches import has_two_teams, match_order
-from matchform.operators.form import current_form, team_matches
+from matchform.operators.form import (
+    both_sides,
+    by_team,
+    feature_sides,
+    host_and_visitor,
+    recent_matches,
+    team_matches,
+    with_current_sums,
+)
 from matchform.operators.keyed import join_on, latest_per
-from matchform.operators.pieces import PIECE, drop_overlap, split_with_overlap
-from matchform.schema import AWAY_FEATURES, FEATURES, FORM, HOME_FEATURES, MATCH_KEY, side_features
+from matchform.operators.pieces import PIECE, drop_overlap, split_with_overlap, with_pieces
+from matchform.operators.sieve import of_last_days
+from matchform.schema import (
+    AWAY_FEATURES,
+    FEATURES,
+    FORM,
+    FORM_LENGTH,
+    HOME_FEATURES,
+    MATCH_KEY,
+    SCORE,
+    TEAMS,
+    side_features,
+)
 from matchform.sources.scratch import materialize
 
 # Captions of the four form sums, in the order of FORM.
@@ -111,22 +130,40 @@ def with_form_as_served(features: DataFrame) -> DataFrame:
     return served
 
 
+def _counted_back(served: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per piece of a team's history, its last five matches at each venue and its served rows, which have a ``side``.
+
+    ``n_since`` counts the piece's matches from a row on, and ``n_in_piece`` all of them.
+    """
+    marks = served.selectExpr("team", "side", "match_date", "opponent", "int(side = 'home') AS is_home")
+    sides = team_matches(matches.select(*MATCH_KEY, *SCORE))
+    timeline = sides.unionByName(marks.withColumns(host_and_visitor()), allowMissingColumns=True)
+    timeline, _ = with_pieces(timeline, ["team"], match_order(), n_rows=2 * matches.count())
+    newest_first = (*map(F.desc_nulls_first, ("match_date", "host_rank", "opponent")), "side")
+    piece = Window.partitionBy("team", PIECE).orderBy(*newest_first)
+    since, whole = (piece.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    counts = {
+        "n_since": F.expr("count_if(side IS NULL)").over(since),
+        "n_at_home": F.expr("count_if(side IS NULL AND is_home = 1)").over(since),
+        "n_in_piece": F.expr("count_if(side IS NULL)").over(whole),
+    }
+    is_needed = f"side IS NOT NULL OR if(is_home = 1, n_at_home, n_since - n_at_home) <= {FORM_LENGTH}"
+    return by_team(timeline).withColumns(counts).where(is_needed)
+
+
 def served_form_staleness(served: DataFrame, matches: DataFrame) -> DataFrame:
-    """How many matches, days, points and goals each `latest_form` row is behind the team's true form."""
-    served_match = served.selectExpr(
-        "team",
-        "side",
-        "match_date",
-        "if(side = 'home', team, opponent) AS home_team",
-        "if(side = 'home', opponent, team) AS away_team",
-    ).select("team", "side", match_order().alias("served_place"))
+    """How many matches, days, points and goals each stored `latest_form` row is behind the team's true form."""
+    counted = materialize(_counted_back(served, matches).drop(*TEAMS)).withColumns(host_and_visitor())
+    newest = counted.where("side IS NULL")
+    pieces = newest.where("n_since = 1").selectExpr("team", f"{PIECE} AS other", "n_in_piece AS n_other")
     missed = (
-        join_on(team_matches(matches), served_match, ["team"], "inner")
-        .where(match_order() >= F.col("served_place"))
+        join_on(counted.where("side IS NOT NULL"), pieces, ["team"], "inner")
+        .where(F.col("other") >= F.col(PIECE))
         .groupBy("team", "side")
-        .agg(F.count("*").alias("matches_missed"))
+        .agg(F.expr(f"sum(if(other = {PIECE}, n_since, n_other)) AS matches_missed"))
+        .where("matches_missed > 0")
     )
-    now = current_form(matches).select("team", F.struct("*").alias("now"))
+    now = with_current_sums(recent_matches(newest)).drop("recent").select("team", F.struct("*").alias("now"))
     *overall, venue = FORM
     return (
         served.join(missed, ["team", "side"])
