@@ -14,6 +14,7 @@ from matchform.operators.keyed import join_on
 from matchform.operators.leagues import team_records
 from matchform.operators.pieces import with_ranks
 from matchform.operators.serving import fixture_features
+from matchform.operators.sieve import Sieve
 from matchform.schema import PROBABILITIES, PROBABILITY_OF, TEAMS
 from matchform.sources.scratch import materialize
 
@@ -22,8 +23,8 @@ TABLE = ("division", "season")
 SIMULATIONS = 10_000
 _CELLS_PER_TASK = 4_000_000
 _RECORD = ("played", "points", "goals_for", "goals_against")
-# The points of host and visitor for a home win, a draw and an away win.
-_EARNED = np.array([[WIN_POINTS, DRAW_POINTS, LOSS_POINTS], [LOSS_POINTS, DRAW_POINTS, WIN_POINTS]])
+# Up to so many teams, comparing each with all is faster than sorting every simulated table.
+_SMALL_TABLE = 100
 
 
 def remaining_games(
@@ -91,15 +92,29 @@ def _play_out(teams: pa.Table) -> pa.Table:
     hosted = teams["hosted"].combine_chunks()
     visitors, *chances = hosted.flatten().flatten()
     pairs = np.column_stack([hosted.value_parent_indices(), pc.index_in(visitors, teams["team"])])
-    totals = np.tile(points[:, None], n_runs)
-    for pair, limits in zip(pairs, np.cumsum(np.column_stack(chances), axis=1)):
-        totals[pair] += _EARNED[:, np.searchsorted(limits[:2], random.random(n_runs) * limits[2], side="right")]
+    totals = np.tile(points[:, None].astype(np.int32), n_runs)
+    for_draw, for_win = np.int8(DRAW_POINTS - LOSS_POINTS), np.int8(WIN_POINTS - DRAW_POINTS)
+    for (host, visitor), (home, draw, whole) in zip(pairs, np.cumsum(np.column_stack(chances), axis=1)):
+        drawn = random.random(n_runs) * whole
+        has_won, is_unbeaten = drawn < home, drawn < draw
+        totals[host] += LOSS_POINTS + for_draw * is_unbeaten + for_win * has_won
+        totals[visitor] += LOSS_POINTS + for_draw * ~has_won + for_win * ~is_unbeaten
 
     _, tie_break = np.unique(np.column_stack([scored - conceded, scored]), axis=0, return_inverse=True)
-    scores = (totals * len(teams) + tie_break[:, None]).T
-    order = np.argsort(-scores, axis=1)
-    is_behind = np.diff(np.take_along_axis(scores, order, axis=1), axis=1, prepend=-1) != 0
-    places = np.maximum.accumulate(is_behind * np.arange(len(teams)), axis=1)
-    cells, counts = np.unique(order * len(teams) + places, return_counts=True)
+    narrow = np.min_scalar_type(-(int(totals.max()) + 2) * len(teams))
+    cells, counts = _place_counts(totals.astype(narrow) * len(teams) + tie_break[:, None].astype(narrow))
     identity = {name: teams[name].take(cells // len(teams)) for name in (*TABLE, "team")}
     return pa.table({**identity, "place": (cells % len(teams) + 1).astype(np.int32), "n": counts})
+
+
+def _place_counts(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From scores by team and run: the cells ``team * n_teams + teams ahead`` that occur, and how often they do."""
+    n_teams = len(scores)
+    if n_teams <= _SMALL_TABLE:
+        ahead = ((scores > own).view(np.uint8).sum(axis=0, dtype=np.uint8) for own in scores)
+        counts = np.concatenate([np.bincount(n_ahead, minlength=n_teams) for n_ahead in ahead])
+        return np.flatnonzero(counts), counts[counts > 0]
+    order = np.argsort(-scores.T, axis=1)
+    is_behind = np.diff(np.take_along_axis(scores.T, order, axis=1), axis=1, prepend=-1) != 0
+    places = np.maximum.accumulate(is_behind * np.arange(n_teams), axis=1)
+    return np.unique(order * n_teams + places, return_counts=True)
