@@ -47,7 +47,8 @@ def season_outlook(matches: DataFrame, games: DataFrame) -> DataFrame:
         F.expr("count_if(status <> 'ok') AS n_unscored"),
         F.sum(WIN_POINTS * F.col("p_win") + DRAW_POINTS * F.col("p_draw")).alias("expected_points"),
     )
-    records = team_records(join_on(matches, games.select(*TABLE).distinct(), TABLE, "semi"))
+    tables = materialize(games.select(*TABLE).distinct())
+    records = join_on(team_records(Sieve(tables, TABLE, tables.count()).narrow(matches)), tables, TABLE, "semi")
     outlook = records.select(*TABLE, "team", *_RECORD).join(ahead, [*TABLE, "team"], "full").fillna(0)
     return materialize(outlook.withColumn("projected_points", F.expr("points + expected_points")))
 
