@@ -118,16 +118,21 @@ def with_form_as_served(features: DataFrame) -> DataFrame:
 
     They come from the team's previous feature row on that side, and are null if there is none.
     """
-    in_turn = F.struct("match_date", "opponent")
-    served = features
-    for side in ("home", "away"):
-        rows = split_with_overlap(_side_rows(features, side), ["team"], in_turn, overlap=1)
-        sums = F.struct(*(F.col(name).alias(feature) for name, feature in zip(FORM, side_features(side))))
-        previous = F.lag(sums).over(Window.partitionBy("team", PIECE).orderBy("match_date", "opponent"))
-        lagged = drop_overlap(rows.withColumn("served", previous)).select("match_date", "team", "opponent", "served")
-        lagged = lagged.toDF("match_date", f"{side}_team", _OPPONENT[side], f"{side}_served")
-        served = served.join(lagged.hint("merge"), list(MATCH_KEY))
-    return served
+    in_turn = F.struct("match_date", "opponent", "is_home")
+    sides = by_team(split_with_overlap(feature_sides(features), ["team"], in_turn, 1, ["is_home"]))
+    on_side = Window.partitionBy("team", PIECE, "is_home").orderBy("match_date", "opponent")
+    lagged = drop_overlap(sides.withColumns({f"served_{name}": F.lag(name).over(on_side) for name in FORM}))
+    own = {
+        side: {start + name: start + new for name, new in zip(FORM, side_features(side)) for start in ("", "served_")}
+        for side in _OPPONENT
+    }
+    paired = both_sides(lagged, [name for name in features.columns if name not in (*MATCH_KEY, *FEATURES)], own)
+
+    def served(side: str) -> Column:
+        sums = [F.col(f"served_{name}").alias(name) for name in side_features(side)]
+        return F.when(F.coalesce(*sums).isNotNull(), F.struct(*sums)).alias(f"{side}_served")
+
+    return paired.select(*features.columns, *map(served, _OPPONENT))
 
 
 def _counted_back(served: DataFrame, matches: DataFrame) -> DataFrame:
