@@ -49,7 +49,8 @@ def _side_rows(features: DataFrame, side: str) -> DataFrame:
 def latest_form(features: DataFrame) -> DataFrame:
     """Each team's newest feature row as host and as visitor."""
     in_turn = F.struct("match_date", "opponent")
-    hosts, visitors = (latest_per(_side_rows(features, side), ("team", "side"), in_turn) for side in _OPPONENT)
+    newest = (of_last_days(_side_rows(features, side), "team") for side in _OPPONENT)
+    hosts, visitors = (latest_per(rows, ("team", "side"), in_turn) for rows in newest)
     return hosts.unionByName(visitors)
 
 
@@ -82,7 +83,8 @@ def form_comparison(fixtures: DataFrame) -> DataFrame:
 def selectable_teams(features: DataFrame, details: Sequence[str]) -> DataFrame:
     """The teams that have hosted a feature row, with `details` of the last one and ``has_away_form``."""
     last_home_row = F.max_by(F.struct(*details), F.struct("match_date", "away_team"))
-    hosts = features.groupBy(F.col("home_team").alias("team")).agg(last_home_row.alias("last"))
+    newest = of_last_days(features, "home_team")
+    hosts = newest.groupBy(F.col("home_team").alias("team")).agg(last_home_row.alias("last"))
     visitors = features.select(F.col("away_team").alias("team"), F.lit(True).alias("visited")).distinct()
     return hosts.join(visitors, "team", "left").selectExpr("team", "last.*", "visited IS NOT NULL AS has_away_form")
 
