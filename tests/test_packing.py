@@ -22,7 +22,7 @@ def test_values_that_do_not_fit_their_fields_survive(spark):
     shuffled = repartition_packed(materialize(small_table(spark, [usual, *rows], layout)), "team")
 
     assert_same_rows(shuffled, [usual, *rows])
-    assert re.search(r"Project \[team#\d+, _word_0#\w+, _word_1#\w+, _unusual#\d+\]", executed_plan(shuffled))
+    assert re.search(r"\[team#\d+, _word_0#\w+, _word_1#\w+\], false, \[_unusual#\d+\]", executed_plan(shuffled))
 
 
 def test_the_match_table_keeps_both_legs_together_and_compressed(spark, tmp_path):
