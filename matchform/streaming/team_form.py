@@ -1,19 +1,25 @@
 """Every team's current form, kept up to date as result lines arrive.
 
 A team's row holds its last five home and away matches beside the sums. Matches are never withdrawn, so these
-ten and the new lines are all that a batch needs: a late or corrected match outside them changes no sum.
+ten and the new lines are all that the sums need: a late or corrected match outside them changes none.
+
+Which matches are known is kept in a table beside the form, not in streaming state, so no executor holds the history.
+Both tables note how many batches they reflect, so a batch that was stopped is completed and never counted twice.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.operators.cleaning import valid_lines
-from matchform.operators.form import newest_per_venue, recent_matches, team_matches, with_current_sums
-from matchform.schema import MATCH_KEY, SCORE
+from matchform.operators.cleaning import changed_matches, valid_lines
+from matchform.operators.form import advanced_form
+from matchform.operators.sieve import Sieve
+from matchform.schema import MATCH_KEY, TEAMS
 from matchform.sources.stored import StoredTable
-from matchform.streaming.runner import RunningJob, is_new, start_writing, with_batch_time
+from matchform.streaming.runner import RunningJob, start_writing
 
 TEAM_PARTITIONS = 16
+# From this share of the history on, a sieve of a batch's matches costs about as much as it saves.
+_SIEVED_SHARE = 0.25
 
 
 def _team_partition() -> Column:
@@ -23,42 +29,37 @@ def _team_partition() -> Column:
 def follow_team_form(lines: DataFrame, work_folder: str, every: str | None = None) -> RunningJob:
     """Keep `current_form`, and the recent matches behind it, in ``team_form``."""
     table = StoredTable(lines.sparkSession, f"{work_folder}/team_form", ["team"], _team_partition)
+    known = StoredTable(lines.sparkSession, f"{table.folder}/matches", MATCH_KEY)
+
+    def update(arrived: DataFrame, batch_id: int) -> None:
+        if _lacks_batch(known, batch_id):
+            changes = changed_matches(arrived, _lines_so_far(known, arrived))
+            known.upsert(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id + 1)
+        if _lacks_batch(table, batch_id):
+            changes = known.revisions().where(F.col("batch_id") == batch_id)
+            table.upsert(advanced_form(changes, _form_so_far(table, changes)), batch_id + 1)
+
+    return RunningJob([start_writing(valid_lines(lines, details=()), table, every, update)], table)
+
+
+def _lacks_batch(table: StoredTable, batch_id: int) -> bool:
+    return not table.exists() or table.source_version() != batch_id + 1
+
+
+def _lines_so_far(known: StoredTable, arrived: DataFrame) -> DataFrame | None:
+    """The stored lines of at least the matches that a batch mentions."""
+    if not known.exists():
+        return None
+    n_arrived = arrived.count()
+    if n_arrived >= _SIEVED_SHARE * known.rows_written():
+        return known.revisions()
+    return Sieve(arrived, MATCH_KEY, n_arrived).narrow(known.revisions())
+
 
-    def update(matches: DataFrame, batch_id: int) -> None:
-        sides = team_matches(matches)
-        teams = _arrivals(sides, batch_id)
-        if table.exists():
-            teams = _merged(teams, table.look_up(sides))
-        table.upsert(with_current_sums(teams))
-
-    return RunningJob([start_writing(_standing_scores(lines), table, every, update)], table)
-
-
-def _standing_scores(lines: DataFrame) -> DataFrame:
-    """For each match that a batch mentions, the score of its highest row so far and whether it ``is_new``."""
-    return (
-        with_batch_time(valid_lines(lines))
-        .groupBy(*MATCH_KEY)
-        .agg(F.max_by(F.struct(*SCORE), "row_id").alias("score"), is_new())
-        .select(*MATCH_KEY, "score.*", "is_new")
-    )
-
-
-def _arrivals(sides: DataFrame, batch_id: int) -> DataFrame:
-    """Per team, a batch's number of new matches and the most recent ones that it mentions."""
-    counts = sides.groupBy("team").agg(F.count_if("is_new").alias("n_matches"))
-    return counts.join(recent_matches(sides), "team").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-
-
-def _merged(arrivals: DataFrame, known: DataFrame) -> DataFrame:
-    """`_arrivals` on top of the teams' stored rows."""
-    stored = known.select("team", F.struct("n_matches", "recent", "batch_id").alias("old"))
-    # A row that this batch has written before, in a run that stopped, already includes its count.
-    n_matches = F.expr("ifnull(old.n_matches, 0) + if(old.batch_id <=> batch_id, 0, n_matches)")
-    remembered = F.expr("ifnull(filter(old.recent, m -> NOT array_contains(recent.place, m.place)), array())")
-    return (
-        arrivals.join(stored, "team", "left")
-        .withColumns({"n_matches": n_matches, "recent": F.sort_array(F.concat("recent", remembered), asc=False)})
-        .withColumn("recent", newest_per_venue(F.col("recent")))
-        .drop("old")
-    )
+def _form_so_far(table: StoredTable, matches: DataFrame) -> DataFrame | None:
+    """The stored rows of at least these matches' teams. Picking them out pays only if the matches are few."""
+    if not table.exists():
+        return None
+    if matches.count() >= table.rows_written():
+        return table.read()
+    return table.candidates(matches.select(F.explode(F.array(*TEAMS)).alias("team")))
