@@ -5,8 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from matchform.jobs.scoring import Analyst
-from matchform.schema import TEAMS
-from matchform.sources.scratch import Steps, materialize
+from matchform.schema import FORM, TEAMS
+from matchform.sources.scratch import materialize
 from matchform.sources.stored import StoredTable
 from matchform.streaming.runner import RunningJob, is_new, start_writing, with_batch_time
 
@@ -19,13 +19,12 @@ def follow_requests(
     Form and models are loaded once, before the stream starts, and stay as they are until it is restarted.
     """
     analyst = Analyst.load(requests.sparkSession, feature_folder, model_folder)
-    analyst = replace(analyst, served=materialize(analyst.served))
+    analyst = replace(analyst, served=materialize(analyst.served.select("team", "side", *FORM)))
     answers = StoredTable(requests.sparkSession, f"{work_folder}/answers", key=["request_id"])
     # Unlike dropDuplicates, an aggregate merges the retries of a request in every task before the shuffle.
     mentioned = with_batch_time(requests).groupBy("request_id", *TEAMS).agg(is_new())
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        with Steps() as steps:
-            answers.upsert(analyst.for_teams_of(batch, steps.keep).answer(batch))
+        answers.upsert(analyst.for_teams_of(batch).answer(batch))
 
     return RunningJob([start_writing(mentioned.where("is_new").drop("is_new"), answers, every, answer)], answers)
