@@ -1,7 +1,6 @@
-"""Fitting the production models with MLlib.
+"""Fitting the production models: the classifiers with MLlib, and the goals models by Newton steps.
 
-MLlib averages losses and penalises in its own units, so each function says how the stated objective maps to
-``regParam``.
+MLlib averages losses and penalises in its own units, so each stated objective is restated as a ``regParam``.
 """
 
 import math
@@ -14,17 +13,17 @@ import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.functions.matches import has_known_result, is_training_row
+from matchform.models.batch import fit_recipes
 from matchform.models.linear import LinearModel, Scaling
+from matchform.models.newton import Recipe
 from matchform.schema import FEATURES, GOALS_OF, OUTCOMES, SPLIT_DATE
 
-# With these settings both solvers end within about 1e-6 of the exact weights.
+# With these settings MLlib ends within about 1e-6 of the exact weights.
 _LOGISTIC = {"standardization": False, "maxIter": 1_000, "tol": 1e-7}
-_POISSON = {"family": "poisson", "link": "log", "maxIter": 100, "tol": 1e-7}
 _LEAST_VARIANCE = 1e-9
 
 
@@ -157,8 +156,7 @@ def fit_event(training: TrainingSet, happened: Column, c: float = 1.0) -> Linear
 def fit_goals(training: TrainingSet, alpha: float = 1.0) -> LinearModel:
     """Poisson regressions of each side's goals, minimising half the mean deviance plus alpha/2 squared weights.
 
-    MLlib scales the penalty by the sum of its working weights, which at the optimum is the number of goals
-    and not of rows. Dividing alpha by the mean goals undoes that.
+    Both sides share each Newton step's scan of the rows, and nothing is cached. MLlib would fit them one by one.
     """
     for side, goals in training.goals.items():
         if goals == 0:
@@ -166,18 +164,7 @@ def fit_goals(training: TrainingSet, alpha: float = 1.0) -> LinearModel:
     mean_goals = {side: goals / training.size for side, goals in training.goals.items()}
     if training.axes.size == 0:
         return training.constant({side: math.log(mean) for side, mean in mean_goals.items()})
-
-    def fit(side: str) -> list[float]:
-        estimator = GeneralizedLinearRegression(labelCol=GOALS_OF[side], regParam=alpha / mean_goals[side], **_POISSON)
-        fitted = estimator.fit(rows)
-        return training.weights(fitted.coefficients.toArray(), fitted.intercept)
-
-    rows = training.rows.select(training.vector(), *GOALS_OF.values()).persist()
-    try:
-        home, away = side_by_side(rows.sparkSession, lambda: fit("home"), lambda: fit("away"))
-    finally:
-        rows.unpersist()
-    return LinearModel(training.scaling, {"away": away, "home": home})
+    return fit_recipes(training.rows, [Recipe("goals", penalty=alpha, before=training.split_date)])[0]
 
 
 def fit_winner_and_goals(training: TrainingSet) -> list[LinearModel]:

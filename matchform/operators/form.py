@@ -20,6 +20,8 @@ from matchform.sources.scratch import materialize
 # The is_home flag of each side.
 SIDES = {"home": 1, "away": 0}
 CURRENT_FORM = ("team", "n_matches", "last_date", *FORM[:3], "home_venue_points", "away_venue_points")
+# What an unknown value adds to a running total: far more than any sum of known ones.
+_UNKNOWN = 1 << 36
 
 
 def team_matches(matches: DataFrame) -> DataFrame:
@@ -75,8 +77,11 @@ def both_sides(sides: DataFrame, shared: Sequence[str], own: Mapping[str, Mappin
 
     It has the match key, the `shared` columns and, for ``home`` and ``away``, that side's `own` ones under new names.
     """
-    of_host = (F.when(F.col("is_home") == 1, F.col(name)).alias(name) for name in shared)
-    narrow = sides.select("team", "opponent", "match_date", "is_home", *own["home"], *of_host)
+    # Texts join the key: with numbers alone to remember, Spark groups by hashing and not by sorting.
+    texts = [name for name, kind in sides.dtypes if name in shared and kind == "string"]
+    others = [name for name in shared if name not in texts]
+    of_host = (F.when(F.col("is_home") == 1, F.col(name)).alias(name) for name in others)
+    narrow = sides.select("team", "opponent", "match_date", "is_home", *own["home"], *of_host, *texts)
     values = (
         F.expr(f"max(if(is_home = {is_home}, {name}, NULL)) AS {new_name}")
         for side, is_home in SIDES.items()
@@ -85,8 +90,8 @@ def both_sides(sides: DataFrame, shared: Sequence[str], own: Mapping[str, Mappin
     return (
         by_pair(narrow, ("team", "opponent"))
         .withColumns(host_and_visitor())
-        .groupBy(PAIR, *MATCH_KEY)
-        .agg(F.count("*").alias("_n_sides"), *(F.first(name, ignorenulls=True).alias(name) for name in shared), *values)
+        .groupBy(PAIR, *MATCH_KEY, *texts)
+        .agg(F.count("*").alias("_n_sides"), *(F.first(name, ignorenulls=True).alias(name) for name in others), *values)
         .where("_n_sides > 1")
         .drop(PAIR, "_n_sides")
     )
@@ -102,27 +107,35 @@ def rolling_form(
     """`team_matches` with the four `form_columns` for each length, taken before the match.
 
     With `include_match` they are taken after it. ``has_history`` says whether the team has played enough
-    matches at this venue for the longest sum. All windows share one shuffle. The matches are counted, to
-    size the pieces of a hot team, unless `n_matches` gives about their number.
+    matches at this venue for the longest sum. Each sum is the difference of two running totals, so all share one
+    shuffle and one sort. The matches are counted, to size the pieces of a hot team, unless `n_matches` gives about
+    their number.
     """
-    longest, end = max(lengths), 0 if include_match else -1
+    longest = max(lengths)
     sides, n_sides = team_matches(matches), n_matches and 2 * n_matches
     sides = by_team(split_with_overlap(sides, ["team"], match_order(), longest, ["is_home"], min_piece_rows, n_sides))
-    in_order = ("match_date", "host_rank", F.asc_nulls_last("opponent"))
-    anywhere = Window.partitionBy("team", PIECE).orderBy(*in_order)
-    at_venue = Window.partitionBy("team", PIECE, "is_home").orderBy(*in_order)
-
-    def full_sum(value: str, window: WindowSpec, length: int) -> Column:
-        frame = window.rowsBetween(end - length + 1, end)
-        return F.when(F.count(value).over(frame) == length, F.sum(value).over(frame)).cast("double")
-
-    overall, by_venue = {}, {}
+    in_order = Window.partitionBy("team", PIECE).orderBy("match_date", "host_rank", F.asc_nulls_last("opponent"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    values = {name: name for name in ("points", "gf", "ga")}
+    values |= {side: f"if(is_home = {is_home}, points, 0)" for side, is_home in SIDES.items()}
+    values = {f"_{name}_so_far": F.expr(f"coalesce({value}, {_UNKNOWN})") for name, value in values.items()}
+    totals = {name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in values.items()}
+    *overall, at_home, away = totals
+
+    def gain(total: str, length: int, is_home: int | None = None) -> Column:
+        """What the last matches, of all or of one venue, have added to a running total; null if they are too few."""
+        back = length - include_match
+        at_venue = f"lag(if(is_home = {is_home}, {total}, NULL), {back}) IGNORE NULLS"
+        start = F.expr(f"lag({total}, {back})" if is_home is None else at_venue).over(in_order)
+        return F.col(total) - start + (values[total] if include_match else 0)
+
+    gains = {}
     for length in lengths:
-        *names, venue_name = form_columns(length)
-        overall |= {name: full_sum(value, anywhere, length) for name, value in zip(names, ("points", "gf", "ga"))}
-        by_venue[venue_name] = full_sum("points", at_venue, length)
-    by_venue["has_history"] = F.row_number().over(at_venue) + end >= longest
-    return drop_overlap(sides.withColumns(overall).withColumns(by_venue)).drop("host_rank")
+        by_venue = F.when(F.col("is_home") == 1, gain(at_home, length, 1)).otherwise(gain(away, length, 0))
+        gains |= zip(form_columns(length), (*(gain(total, length) for total in overall), by_venue))
+    sums = {name: F.expr(f"double(if({name} < {_UNKNOWN // 2}, {name}, NULL))") for name in gains}
+    sums["has_history"] = F.col(form_columns(longest)[-1]).isNotNull()
+    return drop_overlap(sides.withColumns(totals).withColumns(gains).withColumns(sums)).drop("host_rank", *totals)
 
 
 def with_row_ids(matches: DataFrame) -> DataFrame:
