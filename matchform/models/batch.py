@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 from matchform.functions.matches import is_training_row
 from matchform.models.linear import MODEL_TYPE, LinearModel
 from matchform.models.newton import Fit, Recipe
-from matchform.operators.keyed import join_on
-from matchform.schema import GOALS_OF, OUTCOMES
+from matchform.operators.packing import repartition_packed
+from matchform.schema import GOALS_OF, OUTCOMES, SCORE
 from matchform.sources.scratch import materialize
 from matchform.sources.tables import small_table
 
@@ -62,7 +62,10 @@ def fit_per_group(features: DataFrame, key: str, recipe: Recipe, task_rows: int
         fitted = [{key: group[key][0].as_py(), "model": asdict(fit.model)}] if fit.model else []
         return pa.Table.from_pylist(fitted, arrow_schema)
 
-    models = join_on(rows, large, [key], "anti").groupBy(key).applyInArrow(fit_in_task, schema)
+    # There is one large group per `task_rows` rows at most, so their names are few enough to broadcast.
+    training = features.where(is_training_row(recipe.before) & F.col(key).isNotNull())
+    small = training.select(key, "match_date", *SCORE, *recipe.features).join(F.broadcast(large), key, "anti")
+    models = _numeric_rows(repartition_packed(small, key), [recipe], key).groupBy(key).applyInArrow(fit_in_task, schema)
 
     waiting = (row[key] for row in large.toLocalIterator())
     while wave := list(islice(waiting, _GROUPS_PER_WAVE)):

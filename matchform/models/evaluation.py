@@ -12,8 +12,9 @@ from matchform.functions.matches import has_known_result, is_training_row, total
 from matchform.models.linear import LinearModel, joined_margins, with_expected_goals, with_probabilities
 from matchform.models.scoring import predict_goals, predict_results
 from matchform.operators.keyed import join_on
+from matchform.operators.packing import while_packed
 from matchform.operators.serving import with_form_as_served
-from matchform.schema import GOALS_OF, OUTCOMES, PROBABILITY_OF, SPLIT_DATE, side_features
+from matchform.schema import FEATURES, GOALS_OF, OUTCOMES, PROBABILITY_OF, SCORE, SPLIT_DATE, side_features
 from matchform.sources.tables import small_table
 
 # How the classification report names the results.
@@ -192,13 +193,18 @@ def _with_training_counts(measured: DataFrame, rows: DataFrame, key: str, split_
     return counts.join(measured, key)
 
 
+def _test_rows_with_models(features: DataFrame, models: DataFrame, key: str, split_date: date) -> DataFrame:
+    held_out = features.where(~is_training_row(split_date)).select(key, *SCORE, *FEATURES)
+    return while_packed(held_out, lambda rows: join_on(rows, models, [key], "inner"))
+
+
 def winner_evaluation_by(
     features: DataFrame, models: DataFrame, key: str, shared: LinearModel, split_date: date = SPLIT_DATE
 ) -> DataFrame:
     """Test log loss of each group's own winner model, if it knows all three results, beside the shared one's."""
     labelled = features.where(has_known_result())
     complete = models.where(F.size("model.weights") == len(OUTCOMES))
-    tested = join_on(labelled.where(~is_training_row(split_date)), complete, [key], "inner")
+    tested = _test_rows_with_models(labelled, complete, key, split_date)
     of_shared = probability_columns("shared")
     scored = with_probabilities(tested, joined_margins("model", OUTCOMES))
     scored = with_probabilities(scored, shared.margins(), of_shared)
@@ -213,7 +219,7 @@ def winner_evaluation_by(
 def goals_evaluation_by(features: DataFrame, models: DataFrame, key: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """Test figures of each group's own goals models, if it has one for both sides."""
     complete = models.where(F.size("model.weights") == len(GOALS_OF))
-    tested = join_on(features.where(~is_training_row(split_date)), complete, [key], "inner")
+    tested = _test_rows_with_models(features, complete, key, split_date)
     measured = (
         with_expected_goals(tested, joined_margins("model", list(GOALS_OF)))
         .groupBy(key)

@@ -5,6 +5,7 @@ travel as bit fields, and the rows of one pair of teams are kept together, where
 """
 
 import re
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -37,7 +38,12 @@ _NUMBERS = ("int", "bigint", "double")
 
 
 def repartition_packed(rows: DataFrame, *by: int | str | Column) -> DataFrame:
-    """``rows.repartition(*by)``, where `by` names none of the dates, scores, sums and ids, which are packed.
+    """``rows.repartition(*by)``, where `by` names none of the columns that `while_packed` packs."""
+    return while_packed(rows, lambda packed: packed.repartition(*by))
+
+
+def while_packed(rows: DataFrame, move: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``move(rows)`` for a shuffle or join that reads none of the dates, scores, sums and ids, which are packed.
 
     Nothing is lost: a row with a value that its field can't hold takes its numbers along as they are.
     """
@@ -56,18 +62,19 @@ def repartition_packed(rows: DataFrame, *by: int | str | Column) -> DataFrame:
         unpacked[name] = F.expr(f"if({field} = {ones}, NULL, {decode.format(field)})")
         used += bits
     if not words:
-        return rows.repartition(*by)
+        return move(rows)
 
     fits = reduce(and_, (value.eqNullSafe(F.col(name)) for name, value in unpacked.items()))
     unusual = F.col(_UNUSUAL)
     restored = {name: F.when(unusual.isNull(), value).otherwise(unusual[name]) for name, value in unpacked.items()}
-    return (
+    packed = (
         rows.selectExpr("*", *(f"{' | '.join(fields)} AS {word}" for word, fields in words.items()))
         .withColumn(_UNUSUAL, computed_once(F.when(~fits, F.struct(*unpacked))))
         .drop(*unpacked)
-        .repartition(*by)
-        .select(*(restored[name].alias(name) if name in restored else name for name in rows.columns))
     )
+    moved = move(packed)
+    names = (*rows.columns, *(name for name in moved.columns if name not in packed.columns))
+    return moved.select(*(restored[name].alias(name) if name in restored else name for name in names))
 
 
 def by_pair(rows: DataFrame, teams: tuple[str, str] = TEAMS) -> DataFrame:
