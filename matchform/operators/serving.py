@@ -46,6 +46,13 @@ def _side_rows(features: DataFrame, side: str) -> DataFrame:
     return rows.toDF("team", "side", "match_date", "opponent", *FORM)
 
 
+def _last_days(features: DataFrame) -> DataFrame:
+    """Each team's last day at ``home`` and ``away``, and whether it has ``visited``, from one aggregate."""
+    sides = features.selectExpr("match_date", "stack(2, home_team, 'home', away_team, 'away') AS (team, side)")
+    days = (F.expr(f"max(if(side = '{side}', match_date, NULL)) AS {side}") for side in _OPPONENT)
+    return sides.groupBy("team").agg(*days, F.expr("some(side = 'away') AS visited"))
+
+
 def latest_form(features: DataFrame) -> DataFrame:
     """Each team's newest feature row as host and as visitor."""
     in_turn = F.struct("match_date", "opponent")
@@ -83,10 +90,11 @@ def form_comparison(fixtures: DataFrame) -> DataFrame:
 def selectable_teams(features: DataFrame, details: Sequence[str]) -> DataFrame:
     """The teams that have hosted a feature row, with `details` of the last one and ``has_away_form``."""
     last_home_row = F.max_by(F.struct(*details), F.struct("match_date", "away_team"))
-    newest = of_last_days(features, "home_team")
+    days = materialize(_last_days(features))
+    last_hosted = days.selectExpr("team AS home_team", "home AS match_date")
+    newest = of_last_days(features, "home_team", last_hosted, days.count())
     hosts = newest.groupBy(F.col("home_team").alias("team")).agg(last_home_row.alias("last"))
-    visitors = features.select(F.col("away_team").alias("team"), F.lit(True).alias("visited")).distinct()
-    return hosts.join(visitors, "team", "left").selectExpr("team", "last.*", "visited IS NOT NULL AS has_away_form")
+    return hosts.join(days, "team", "left").selectExpr("team", "last.*", "ifnull(visited, false) AS has_away_form")
 
 
 def division_pairings(teams: DataFrame, teams_per_block: int = TEAMS_PER_BLOCK) -> DataFrame:

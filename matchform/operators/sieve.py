@@ -15,13 +15,13 @@ _WORDS = tuple(f"_bits_{number}" for number in range(8))
 _KEYS_PER_BLOCK = 32
 # A block is a row of 80 bytes, so a filter has 21 MB at most.
 _MAX_BLOCKS = 1 << 18
-_USUAL_KEYS = 4_000_000
+USUAL_KEYS = 4_000_000
 
 
 class Sieve:
     """The `keys` of some rows, null keys being equal. `n_keys` is about their number, if that is known."""
 
-    def __init__(self, wanted: DataFrame, keys: Sequence[str], n_keys: int = _USUAL_KEYS) -> None:
+    def __init__(self, wanted: DataFrame, keys: Sequence[str], n_keys: int = USUAL_KEYS) -> None:
         self._wanted = wanted.select(*keys)
         self._n_blocks = min(n_keys // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
 
@@ -54,7 +54,11 @@ def among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_on(narrowed, wanted.select(*keys).distinct(), keys, "semi")
 
 
-def of_last_days(rows: DataFrame, key: str) -> DataFrame:
-    """Of stored rows, those on the last match_date of their key and a few more, found without sorting any."""
-    last_days = rows.groupBy(key).agg(F.max("match_date").alias("match_date"))
-    return Sieve(last_days, (key, "match_date")).narrow(rows)
+def of_last_days(rows: DataFrame, key: str, last_days: DataFrame | None = None, n_keys: int = USUAL_KEYS) -> DataFrame:
+    """Of stored rows, those on the last match_date of their key and a few more, found without sorting any.
+
+    A caller that knows those days, by the key or a finer one, passes them as `last_days`, with about `n_keys` rows.
+    """
+    if last_days is None:
+        last_days = rows.groupBy(key).agg(F.max("match_date").alias("match_date"))
+    return Sieve(last_days, last_days.columns, n_keys).narrow(rows)
