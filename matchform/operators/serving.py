@@ -21,7 +21,7 @@ from matchform.operators.form import (
 )
 from matchform.operators.keyed import join_on, latest_per
 from matchform.operators.pieces import PIECE, drop_overlap, split_with_overlap, with_pieces
-from matchform.operators.sieve import of_last_days
+from matchform.operators.sieve import USUAL_KEYS, of_last_days
 from matchform.schema import (
     AWAY_FEATURES,
     FEATURES,
@@ -56,7 +56,9 @@ def _last_days(features: DataFrame) -> DataFrame:
 def latest_form(features: DataFrame) -> DataFrame:
     """Each team's newest feature row as host and as visitor."""
     in_turn = F.struct("match_date", "opponent")
-    newest = (of_last_days(_side_rows(features, side), "team") for side in _OPPONENT)
+    days = _last_days(features).selectExpr("team", "stack(2, 'home', home, 'away', away) AS (side, match_date)")
+    # Both sides go through the same sieve, so Spark builds it once.
+    newest = (of_last_days(_side_rows(features, side), "team", days, 2 * USUAL_KEYS) for side in _OPPONENT)
     hosts, visitors = (latest_per(rows, ("team", "side"), in_turn) for rows in newest)
     return hosts.unionByName(visitors)
 
