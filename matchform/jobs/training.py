@@ -89,15 +89,20 @@ def train_goals(training: fitting.TrainingSet, model_folder: str, alpha: float =
 def train_for_scoring(
     training: fitting.TrainingSet, model_folder: str, markets: Sequence[Market] = ()
 ) -> list[LinearModel]:
-    """Fit, save and reload the winner and goals models, and those of `markets`, without evaluating them."""
+    """Fit, save and reload the winner and goals models, and those of `markets`, without evaluating them.
+
+    MLlib caches a copy of the training rows for each classifier, so they take turns beside the goals models.
+    """
     spark = training.rows.sparkSession
     fits = {WINNER: fitting.fit_winner, GOALS: fitting.fit_goals}
     fits |= {market.label: partial(fitting.fit_event, happened=market.happened()) for market in markets}
 
-    def fit_and_save(name: str) -> LinearModel:
-        return _saved(spark, fits[name](training), model_folder, name)
+    def fit_and_save(*names: str) -> list[LinearModel]:
+        return [_saved(spark, fits[name](training), model_folder, name) for name in names]
 
-    return fitting.side_by_side(spark, *(partial(fit_and_save, name) for name in fits))
+    classifiers = partial(fit_and_save, *(name for name in fits if name != GOALS))
+    (winner, *of_markets), (goals,) = fitting.side_by_side(spark, classifiers, partial(fit_and_save, GOALS))
+    return [winner, goals, *of_markets]
 
 
 def train_and_report(training: fitting.TrainingSet, model_folder: str) -> DataFrame:
