@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchform.jobs.tables import LAST_SEASON, feature_table, match_table, season_partition
 from matchform.operators import cleaning, form, identities, updates
 from matchform.operators.sieve import Sieve
+from matchform.operators.sizing import sized_scans
 from matchform.schema import COMPETITION, FORM, MATCH_KEY, SCORE, TEAMS
 from matchform.sources.scratch import Keep, Steps, materialize
 from matchform.sources.stored import DELETED, StoredTable
@@ -13,7 +14,9 @@ from matchform.sources.stored import DELETED, StoredTable
 
 def store_clean_matches(lines: DataFrame, match_folder: str, by_season: bool = True) -> DataFrame:
     """Replace the match table with the cleaned lines and read it back."""
-    return match_table(lines.sparkSession, match_folder, by_season).replace(cleaning.clean_matches(lines)).read()
+    spark, n_lines = lines.sparkSession, lines.count()
+    with sized_scans(spark, n_lines):
+        return match_table(spark, match_folder, by_season).replace(cleaning.clean_matches(lines, n_lines)).read()
 
 
 def quarantine_lines(lines: DataFrame, quarantine_folder: str) -> DataFrame:
@@ -31,8 +34,10 @@ def store_match_features(
 ) -> DataFrame:
     """Replace the feature table with the form of the match table's rows and read it back."""
     matches = match_table(spark, match_folder)
-    features = form.match_features(_feature_inputs(matches.read()), n_matches=matches.rows_written())
-    return feature_table(spark, feature_folder, by_season).replace(features, source_version=matches.version()).read()
+    table, n_matches = feature_table(spark, feature_folder, by_season), matches.rows_written()
+    features = form.match_features(_feature_inputs(matches.read()), n_matches=n_matches)
+    with sized_scans(spark, 2 * n_matches):
+        return table.replace(features, source_version=matches.version()).read()
 
 
 def store_club_features(matches: DataFrame, feature_folder: str) -> DataFrame:

@@ -41,13 +41,13 @@ def valid_lines(lines: DataFrame, details: Sequence[str] = COMPETITION) -> DataF
     return valid.select("row_id", *(name for name in details if name in lines.columns), *MATCH_KEY, *SCORE)
 
 
-def clean_matches(lines: DataFrame) -> DataFrame:
+def clean_matches(lines: DataFrame, n_lines: int | None = None) -> DataFrame:
     """One row per played match: its valid line that was loaded last.
 
     The matches of two teams come out side by side, which makes later shuffles of the stored result smaller.
-    The lines are counted to size the tasks, so pass a stored table.
+    The lines are counted to size the tasks, unless `n_lines` gives about their number.
     """
-    paired = by_pair(valid_lines(lines), n_rows=lines.count())
+    paired = by_pair(valid_lines(lines), n_rows=lines.count() if n_lines is None else n_lines)
     return latest_per(paired, (PAIR, *MATCH_KEY), F.col("row_id")).drop(PAIR)
 
 

@@ -5,10 +5,13 @@ sort or an aggregate, so tasks of the usual size would spill.
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 TASK_ROWS = 1_000_000
+_MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int | None:
@@ -17,3 +20,23 @@ def task_count(spark: SparkSession, n_rows: int) -> int | None:
         return None
     cores = spark.sparkContext.defaultParallelism
     return cores * math.ceil(n_rows / (cores * TASK_ROWS))
+
+
+@contextmanager
+def sized_scans(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Within the block, the session splits files among enough tasks to send `n_rows` into a shuffle.
+
+    A task that feeds more than 200 partitions buffers all of its rows, and a usual split holds too many.
+    """
+    tasks, before = task_count(spark, n_rows), spark.conf.get(_MIN_SCAN_TASKS, None)
+    if tasks is None:
+        yield
+        return
+    spark.conf.set(_MIN_SCAN_TASKS, max(tasks, int(before or 0)))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_MIN_SCAN_TASKS)
+        else:
+            spark.conf.set(_MIN_SCAN_TASKS, before)

@@ -9,9 +9,11 @@ from matchform.models.batch import fit_per_group
 from matchform.models.newton import Recipe
 from matchform.operators import form, sizing
 from matchform.plans import inputs
+from matchform.sources.stored import StoredTable
 from tests.helpers import assert_same_rows, final_plan
 
 TASK_ROWS = 40
+MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 STEPS = {
     "cleaning": inputs.matches,
     "form": lambda spark, data_dir: form.rolling_form(inputs.stored_matches(spark, data_dir)),
@@ -39,3 +41,33 @@ def test_groups_are_fitted_in_tasks_sized_by_rows(spark, made_up_dir, monkeypatc
 
     (tasks,) = re.findall(r"hashpartitioning\(division#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
     assert int(tasks) >= n_training / TASK_ROWS
+
+
+def test_files_are_split_by_rows_while_matches_and_features_are_stored(spark, made_up_dir, settings, monkeypatch):
+    n_matches, splits, replace = inputs.stored_matches(spark, made_up_dir).count(), [], StoredTable.replace
+
+    def record_and_replace(table, rows, **options):
+        splits.append(spark.read.parquet(*rows.inputFiles()).rdd.getNumPartitions())
+        return replace(table, rows, **options)
+
+    settings({"spark.sql.files.openCostInBytes": "1"})
+    monkeypatch.setattr(sizing, "TASK_ROWS", TASK_ROWS)
+    monkeypatch.setattr(StoredTable, "replace", record_and_replace)
+
+    inputs.prepared_folders(spark, made_up_dir)
+
+    of_lines, of_matches = splits
+    assert of_lines >= n_matches / TASK_ROWS
+    assert of_matches >= 2 * n_matches / TASK_ROWS
+    assert spark.conf.get(MIN_SCAN_TASKS, None) is None
+
+
+def test_a_session_gets_its_own_setting_back_after_a_failure(spark):
+    session = spark.newSession()
+    session.conf.set(MIN_SCAN_TASKS, "3")
+
+    with pytest.raises(InterruptedError), sizing.sized_scans(session, 100 * sizing.TASK_ROWS):
+        assert session.conf.get(MIN_SCAN_TASKS) == "100"
+        raise InterruptedError
+
+    assert session.conf.get(MIN_SCAN_TASKS) == "3"
